@@ -1,0 +1,35 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import re
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds ``path``, and the path as it takes it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def literal_pattern(path: str) -> str:
+    """A path pattern that matches ``path`` alone, whatever brackets or stars it holds."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path pattern matches."""
+    file_system, hadoop_pattern = locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_pattern) or []]
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, hadoop_pattern = locate(spark, pattern)
+    return bool(file_system.globStatus(hadoop_pattern))
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = locate(spark, path)
+    file_system.create(hadoop_path, False).close()

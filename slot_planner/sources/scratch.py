@@ -1,0 +1,53 @@
+"""Intermediate results, kept in the cluster's shared folder so that they survive lost executors."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slot_planner.sources.files import literal_pattern
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, or else the context's checkpoint folder.
+
+    With neither, a session on a single machine gets a temporary folder. A cluster must name one.
+    """
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or current
+    if folder is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="slot_planner-")
+    if current is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/slot_planner/{label}-{uuid.uuid4().hex}"
+
+
+def pin(table: DataFrame) -> DataFrame:
+    """Compute a table once, now, into a reliable checkpoint."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+def stage(table: DataFrame, label: str) -> DataFrame:
+    """Compute a table once, now, into Parquet files.
+
+    Unlike ``pin``, this lets later scans prune columns and gives the optimizer the table's true
+    size. Loops need that: estimates that are carried from pass to pass grow without bound.
+    """
+    spark = table.sparkSession
+    path = scratch_path(spark, label)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(literal_pattern(path))

@@ -1,0 +1,26 @@
+"""Naming tables for SQL, and running the caller's SQL over them."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def register_views(**tables: DataFrame) -> None:
+    """Name tables for SQL. A name in use is replaced, even by a table derived from the old one."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+
+
+def named(table: DataFrame, view: str | None) -> DataFrame:
+    """The table itself, also named ``view`` for SQL if a name is given."""
+    if view is not None:
+        table.createOrReplaceTempView(view)
+    return table
+
+
+def run_sql(spark: SparkSession, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+    """Run SQL over the named tables. ``parameters`` are bound to its ``:name`` markers as values."""
+    return spark.sql(text, args=dict(parameters or {}))
