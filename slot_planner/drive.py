@@ -36,6 +36,10 @@ class Drive:
     def day_of_date(self, calendar_date: Column | str) -> Column:
         return F.datediff(calendar_date, F.lit(self.start)).cast("long")
 
+    def day_after(self, moment: Column | str) -> Column:
+        """The first day of the drive that comes after the date of a timestamp."""
+        return F.greatest(self.day_of_date(F.to_date(moment)) + 1, F.lit(0))
+
     def date_of_day(self, day: Column | str) -> Column:
         return add_days(F.lit(self.start), day)
 

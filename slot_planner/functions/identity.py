@@ -26,8 +26,11 @@ def person_key(email: Column | str = "email") -> Column:
 
 def phone_key(phone: Column | str) -> Column:
     """A phone's digits as a number, if there are exactly ten and not all are zero."""
-    digits = F.regexp_replace(phone, "[^0-9]+", "")
-    return F.nullifzero(F.when(F.length(digits) == PHONE_DIGITS, digits).cast("long"))
+    # Behind a leading 1, ten digits make a number from 10**10 up to twice that. Any other count is
+    # clamped to one of these bounds, which leaves 0. This way the costly pattern runs only once.
+    number = F.concat(F.lit("1"), F.regexp_replace(phone, "[^0-9]+", "")).try_cast("long")
+    bound = 10**PHONE_DIGITS
+    return F.nullifzero(F.least(F.greatest(number, F.lit(bound)), F.lit(2 * bound)) % bound)
 
 
 def city_key(city: Column | str = "city") -> Column:
@@ -43,5 +46,7 @@ def zip_key(zip_code: Column | str = "zip") -> Column:
 
 def plain_text(text: Column | str) -> Column:
     """Only the letters and digits of a text, in lower case and without accents. May be empty."""
-    unaccented = F.translate(F.lower(text), "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values()))
+    lower = F.lower(text)
+    translated = F.translate(lower, "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values()))
+    unaccented = F.when(F.octet_length(text) == F.length(text), lower).otherwise(translated)
     return F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}]|\p{InCombiningDiacriticalMarks}", "")

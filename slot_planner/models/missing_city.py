@@ -17,11 +17,15 @@ UNSEEN_ROWS = 0.5
 def learn_cities(roster: DataFrame) -> DataFrame:
     """The model, as a table: for every ``clue``, the most frequent ``city`` and its ``confidence``.
 
-    A clue is a zip, a county, a state or an employer, and ``level`` says which, most telling first.
+    A clue is a zip, a county within its state, a county or a state; ``level`` says which, the most
+    telling first. Rows are counted per place first, so clues are derived once per place.
     """
-    clues = roster.where("city IS NOT NULL").select("city", _clues()).where("clue <> ''")
+    places = head_counts(roster.where("city IS NOT NULL"), ["zip", "county", "state", "city"], "n")
     return (
-        head_counts(clues, ["level", "clue", "city"], "n")
+        places.select("city", "n", _clues())
+        .where("clue <> ''")
+        .groupBy("level", "clue", "city")
+        .agg(F.sum("n").alias("n"))
         .groupBy("level", "clue")
         .agg(
             F.expr("min(struct(-n, city)).city AS city"),
@@ -47,5 +51,5 @@ def predict_cities(model: DataFrame, records: DataFrame, key: str) -> DataFrame:
 def _clues() -> Column:
     state = F.upper(F.trim("state"))
     county = F.lower(F.trim("county"))
-    clues = [zip_key().cast("string"), F.concat(county, F.lit("/"), state), county, state, F.col("company_name")]
+    clues = [zip_key().cast("string"), F.concat(county, F.lit("/"), state), county, state]
     return F.posexplode(F.array(*clues)).alias("level", "clue")

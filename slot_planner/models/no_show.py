@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -18,6 +19,7 @@ from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.rows import once_each
 from slot_planner.sources.scratch import pin
 
+APPOINTMENT = ("visit_id", "city", "booked_day")
 # What is known when a visit is booked. Numbers are clamped so that a typing error cannot dominate.
 FEATURES = {
     "channel": "channel",
@@ -66,10 +68,10 @@ class NoShowModel:
         return cls(regression, _with_probability(regression, city_cells).groupBy("city").agg(F.expr(shift)))
 
     def score(self, visits: DataFrame) -> DataFrame:
-        """One row per ``visit_id`` with its ``risk``. Nothing that is learned after booking is read."""
-        bookings = once_each(_with_features(visits), "visit_id", "city", *FEATURES)
+        """Each ``visit_id``, ``city`` and ``booked_day`` with its ``risk``, from what was known at booking."""
+        bookings = once_each(_with_features(visits), *APPOINTMENT, *FEATURES)
         scored = _with_probability(self.regression, lookup_join(bookings, self.city_shifts, "city", "left"))
-        return scored.selectExpr("visit_id", "p / (p + (1 - p) * exp(-coalesce(shift, 0))) AS risk")
+        return scored.selectExpr(*APPOINTMENT, "p / (p + (1 - p) * exp(-coalesce(shift, 0))) AS risk")
 
 
 def no_show_risks(visits: DataFrame, from_day: date | str) -> DataFrame:
@@ -78,6 +80,28 @@ def no_show_risks(visits: DataFrame, from_day: date | str) -> DataFrame:
     return NoShowModel.fit(visits.where(~upcoming)).score(visits.where(upcoming))
 
 
+def overbooking_plan(visits: DataFrame, from_day: date | str, overflow_chance: float = 0.05) -> DataFrame:
+    """How many people each city can invite on ``standby`` for each ``booked_day`` from ``from_day``.
+
+    That is as many as will find a missed appointment to take, except with ``overflow_chance``. The
+    number missed is taken as normal, with the mean and variance of the standing visits' risks,
+    which errs on the safe side while risks are below one half.
+    """
+    if not 0 < overflow_chance < 1:
+        raise ValueError(f"overflow_chance must lie between 0 and 1, not {overflow_chance!r}")
+    margin = NormalDist().inv_cdf(1 - overflow_chance)
+    return (
+        no_show_risks(visits.where("NOT outcome <=> 'cancelled'"), from_day)
+        .where("city IS NOT NULL")
+        .groupBy("city", "booked_day")
+        .agg(
+            F.count("*").alias("booked"),
+            F.sum("risk").alias("expected_no_shows"),
+            F.expr(f"greatest(floor(sum(risk) + 0.5 - {margin}D * sqrt(sum(risk * (1 - risk)))), 0) AS standby"),
+        )
+    )
+
+
 def _with_features(visits: DataFrame) -> DataFrame:
     return visits.withColumns({name: F.expr(expression) for name, expression in FEATURES.items()})
 

@@ -15,7 +15,7 @@ from slot_planner.functions.columns import all_present, quote_all
 from slot_planner.operators.census import Census, head_counts
 from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.numbering import number_and_attach
-from slot_planner.tuning import small_rows
+from slot_planner.tuning import small_summary_rows
 
 
 def size_tiers(counts: DataFrame, by: Names = "city", within: Names = ()) -> DataFrame:
@@ -64,7 +64,7 @@ def queue_groups(census: Census, within: Names = ()) -> DataFrame:
     With ``within``, some of the census's keys, each value of those has a queue of its own.
     """
     within = as_names(within)
-    if census.groups <= small_rows(census.table.sparkSession):
+    if census.groups <= small_summary_rows(census.table.sparkSession):
         queue = _queue_by_sorting(census, within)
     else:
         queue = _queue_by_tiers(census, within)

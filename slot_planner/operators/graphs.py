@@ -10,23 +10,23 @@ from pyspark.sql import functions as F
 
 from slot_planner.operators.joins import lookup_join
 from slot_planner.sources.scratch import stage
-from slot_planner.tuning import small_rows
+from slot_planner.tuning import small_summary_rows
 
-# A pass over a graph costs several shuffles, so a graph counts as small for longer than a table.
-SMALL_GRAPH_FACTOR = 10
 JUMPS_PER_PASS = 5
 
 
 def link_by_keys(holdings: DataFrame) -> DataFrame:
     """Group the nodes that share a key, directly or through a chain of others.
 
-    ``holdings`` has the columns ``node`` and ``key``, neither null. The result has ``node`` and
-    ``component`` for the nodes that share a key with another. Each holder is tied only to its key's
-    smallest holder, so a key with n holders makes n links and never all their pairs.
+    ``holdings`` has a ``node``, and its other columns are the key; none is null. The result has
+    ``node`` and ``component`` for the nodes that share a key with another. Each holder is tied only
+    to its key's smallest holder, so a key with n holders makes n links and never all their pairs.
     """
-    holders = holdings.groupBy("key").agg(F.min("node").alias("other"), F.max("node").alias("last"))
-    shared_keys = holders.where("other < last").drop("last")
-    return connected_components(lookup_join(holdings, shared_keys, "key").select("node", "other"))
+    key = [name for name in holdings.columns if name != "node"]
+    holdings = stage(holdings, "holdings")
+    holders = holdings.groupBy(*key).agg(F.min("node").alias("other"), F.count("*").alias("_holders"))
+    shared_keys = holders.where("_holders > 1").drop("_holders")
+    return connected_components(lookup_join(holdings, shared_keys, key).select("node", "other"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     even a long chain by a constant factor (randomised contraction; Bögeholz, Brand and Todor, 2020).
     Once the remaining edges are counted and found to be few, one task finishes them.
     """
-    few_edges = SMALL_GRAPH_FACTOR * small_rows(edges.sparkSession)
+    few_edges = small_summary_rows(edges.sparkSession)
     edges = _stage_edges(edges)
     merges: list[DataFrame] = []
     while edges.count() > few_edges:

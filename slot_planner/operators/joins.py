@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from slot_planner.arguments import Names, as_names, require_choice
 from slot_planner.functions.columns import all_present, comparable_columns, quote, quote_all
+from slot_planner.operators.census import head_counts
 from slot_planner.sources.scratch import pin
 from slot_planner.tuning import MAX_SHARES, broadcast_bytes, shuffle_partitions, small_rows
 
@@ -35,6 +36,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner
     return joined.select(*quote_all(rows.columns + added))
 
 
+def with_shared_keys(rows: DataFrame, key: Names) -> DataFrame:
+    """The rows whose key some other row has too."""
+    repeated = head_counts(rows, key, "_rows").where("_rows > 1").drop("_rows")
+    return lookup_join(rows, repeated, key, "semi")
+
+
 def measured_bytes(table: DataFrame) -> int:
     """About how much memory a table's rows take: a word per field, plus variable-length content."""
     variable = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -56,11 +63,14 @@ def scatter_key(rows: DataFrame) -> Column:
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Spread each hot key over several salts, and repeat its lookup row for each of them."""
+    """Spread each hot key over several salts, and repeat its lookup row for each of them.
+
+    A row's salt follows from the partition that it is in, so it is the same when a task runs again.
+    """
     max_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hot_keys = F.broadcast(_hot_keys(rows, on, max_salts))
     salts = F.when(all_present(on), F.expr("coalesce(_salts, 1)")).otherwise(max_salts)
-    salted_rows = rows.join(hot_keys, on, "left").withColumn("_salt", F.pmod(scatter_key(rows), salts))
+    salted_rows = rows.join(hot_keys, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
     salted_lookup = lookup.join(hot_keys, on, "left").withColumn(
         "_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
     )

@@ -6,13 +6,14 @@ the number of rows in the pieces before it. The cuts are fixed once drawn, so a
 on its values alone: the rows are shuffled once, are never written out, and a lost task can simply
 run again. In return the input must give the same rows every time it is read.
 
-No cut can part copies of one row. When they are many, they are counted instead of sorted, and
-made anew from that count.
+Cuts are drawn on the first few columns of the order, so that sampling and counting read little,
+and on all columns only if too many rows tie in those. No cut can part copies of one row. When they
+are many, they are counted instead of sorted, and made anew from that count.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ PIECES_PER_TASK = 16
 # Bounds the list of cuts and the table of piece sizes, both of which every task receives.
 MAX_PIECES = 65_536
 SAMPLED_ROWS_PER_PIECE = 16
+LEADING_COLUMNS = 3
 
 
 def with_row_index(
@@ -117,6 +119,10 @@ class _Order:
     def columns(self) -> list[str]:
         return [*self.by, *self.within]
 
+    def leading(self) -> _Order:
+        """A coarser order that agrees with this one wherever it tells two rows apart."""
+        return replace(self, within=self.within[:LEADING_COLUMNS])
+
     def key(self) -> Column:
         return F.expr(f"struct({', '.join(quote_all(self.columns))})")
 
@@ -137,33 +143,40 @@ class _Order:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sorted keys at which new pieces begin. ``repeated`` says that one key fills whole pieces."""
+    """The sorted ``keys`` of ``order`` at which new pieces begin.
+
+    ``has_hot_key`` says that the rows with one key would fill half a task or more.
+    """
 
+    order: _Order
     keys: Column
     count: int
-    repeated: bool
+    has_hot_key: bool
 
     @classmethod
     def draw(cls, oversized: DataFrame, total: int, order: _Order) -> _Cuts:
-        piece_rows = max(task_share(oversized.sparkSession, total) // PIECES_PER_TASK, total // MAX_PIECES, 1)
+        task_rows = task_share(oversized.sparkSession, total)
+        piece_rows = max(task_rows // PIECES_PER_TASK, total // MAX_PIECES, 1)
         stride = min(SAMPLED_ROWS_PER_PIECE, piece_rows)
         picked = (
-            oversized.sample(stride / piece_rows, seed=0)
+            oversized.select(*quote_all(order.columns))
+            .sample(stride / piece_rows, seed=0)
             .select(*quote_all(order.by), order.row_number().alias("_place"), order.key().alias("_key"))
             .where(f"_place % {stride} = 0")
         )
         cuts = pin(picked.agg(F.expr("sort_array(collect_list(struct(*)))._key AS keys")))
-        count, repeated = cuts.selectExpr(
-            "size(keys)", "size(filter(keys, (key, i) -> key <=> get(keys, i + 1))) > 0"
+        half_task = max(task_rows // piece_rows // 2, 1)
+        count, has_hot_key = cuts.selectExpr(
+            "size(keys)", f"size(filter(keys, (key, i) -> key <=> get(keys, i + {half_task}))) > 0"
         ).first()
-        return cls(cuts.scalar(), count, repeated)
+        return cls(order, cuts.scalar(), count, has_hot_key)
 
-    def assign(self, rows: DataFrame, order: _Order) -> DataFrame:
-        """Add ``_piece``, and ``_on_cut`` for rows that equal the cut at which their piece begins.
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``_piece``, and ``_on_cut`` for rows whose key is the cut at which their piece begins.
 
         A piece is known by the place of that cut among all cuts. A group's first piece is 0.
         """
-        key = F.col("_key")
+        order, key = self.order, F.col("_key")
         keyed = rows.withColumn("_key", order.key())
         placed = search_sorted(keyed, self.keys, self.count, lambda cut: order.not_after(cut, key), "_piece")
         placed = placed.withColumn("_cut", F.get(self.keys, F.expr("_piece - 1")))
@@ -188,11 +201,13 @@ def _number_in_pieces(
     groups: DataFrame | None = None,
 ) -> DataFrame:
     """Number ``rows``, cutting up the groups whose rows are in ``oversized``, and join ``groups``."""
-    cuts = _Cuts.draw(oversized, total, order)
-    pieces = _measure_pieces(cuts.assign(oversized, order), order)
-    rows_in_pieces = cuts.assign(rows, order)
-    # Rows that tie in the order are copies only if every column takes part in it.
-    if not (cuts.repeated and len(order.columns) == len(rows.columns)):
+    cuts = _Cuts.draw(oversized, total, order.leading())
+    if cuts.has_hot_key and cuts.order != order:
+        cuts = _Cuts.draw(oversized, total, order)
+    pieces = _measure_pieces(cuts.assign(oversized), order)
+    rows_in_pieces = cuts.assign(rows)
+    # Rows with one key are copies only if every column takes part in it.
+    if not (cuts.has_hot_key and len(order.columns) == len(rows.columns)):
         return _number_by_sorting(rows_in_pieces, pieces, order, name, groups)
 
     pieces = pin(pieces)

@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slot_planner.functions.columns import as_column, quote
-from slot_planner.tuning import shuffle_partitions
-
-CHUNK_ROWS = 65_536
+from slot_planner.tuning import shuffle_partitions, small_rows
 
 
 def expand_range(
@@ -21,13 +19,13 @@ def expand_range(
     An empty range gives no row. Ranges are cut into chunks that are dealt out to all tasks before
     they expand, so one long range neither builds a long array nor keeps a single task busy.
     """
+    chunk_rows = small_rows(table.sparkSession)
     bounds = {"_from": as_column(first).cast("long"), "_to": as_column(last).cast("long")}
     return (
         table.withColumns(bounds)
-        .where("_from <= _to")
-        .withColumn("_chunk", F.expr(f"explode(sequence(_from, _to, {CHUNK_ROWS}))"))
+        .withColumn("_chunk", F.expr(f"explode(if(_from <= _to, sequence(_from, _to, {chunk_rows}), NULL))"))
         .repartition(shuffle_partitions(table.sparkSession))
-        .withColumn(name, F.expr(f"explode(sequence(_chunk, least(_chunk + {CHUNK_ROWS - 1}, _to)))"))
+        .withColumn(name, F.expr(f"explode(sequence(_chunk, least(_chunk + {chunk_rows - 1}, _to)))"))
         .drop("_from", "_to", "_chunk")
     )
 

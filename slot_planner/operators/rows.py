@@ -12,6 +12,7 @@ from slot_planner.functions.columns import comparable_columns, quote_all
 from slot_planner.operators.joins import scatter_key
 from slot_planner.operators.ranges import expand_range
 from slot_planner.sources.views import named
+from slot_planner.tuning import shuffle_partitions
 
 DEFAULT_COPIES = 100
 DEFAULT_PREVIEW_ROWS = 20
@@ -28,17 +29,32 @@ def replicate(
     """Make ``copies`` of every row of any table, told apart by ``copy_id``, which counts from 0.
 
     With ``append`` the copies come on top of the original, which is copy 0. With ``shuffle`` the
-    rows are delivered in random order: they are dealt to partitions by hash and mixed there, which
-    spares the sampling pass of a global sort. ``view`` names the result for SQL.
+    rows are delivered in random order. ``view`` names the result for SQL.
     """
     require_whole_number(copies, "copies", minimum=0)
     require_columns(rows, absent=["copy_id"])
-    last_copy = copies if append else copies - 1
-    if not shuffle:
-        return named(expand_range(rows, 0, last_copy, "copy_id"), view)
-    copied = expand_range(rows.withColumn("_scatter", scatter_key(rows)), 0, last_copy, "copy_id")
-    dealt = copied.repartition(F.xxhash64("_scatter", "copy_id", F.lit(seed))).drop("_scatter")
-    return named(dealt.sortWithinPartitions(F.rand(seed)), view)
+    copies = copies + 1 if append else copies
+    if shuffle and copies:
+        return named(_scattered_copies(rows, copies, seed), view)
+    return named(expand_range(rows, 0, copies - 1, "copy_id"), view)
+
+
+def _scattered_copies(rows: DataFrame, copies: int, seed: int) -> DataFrame:
+    """Deal each row's copies evenly over the partitions, from a random one on, and mix them there.
+
+    A row travels once to each partition that gets copies of it, and is copied on arrival. There is
+    no global sort, and so no sampling pass.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    hands = min(partitions, copies)
+    dealt = expand_range(rows.withColumn("_first", F.pmod(scatter_key(rows), partitions)), 0, hands - 1, "_hand")
+    partition = F.expr(f"int((_first + _hand * {partitions} div {hands}) % {partitions})")
+    return (
+        dealt.repartitionById(partitions, partition)
+        .withColumn("copy_id", F.expr(f"explode(sequence(_hand, {copies - 1}, {hands}))"))
+        .drop("_first", "_hand")
+        .sortWithinPartitions(F.rand(seed))
+    )
 
 
 def union_all(first: DataFrame, *others: DataFrame) -> DataFrame:

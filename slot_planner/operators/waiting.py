@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from slot_planner.arguments import Names, as_names
 from slot_planner.functions.columns import as_column, quote_all
+from slot_planner.operators.numbering import with_group_index
+from slot_planner.operators.ranges import expand_range
 
 
 def with_waiting(days: DataFrame, by: Names, capacity: int, taken: Column | str | int = 0) -> DataFrame:
@@ -37,3 +39,27 @@ def with_waiting(days: DataFrame, by: Names, capacity: int, taken: Column | str
     )
     waiting = F.expr("arrived + _surplus") - F.min("_surplus").over(so_far)
     return running.withColumn("waiting", waiting).drop("_surplus")
+
+
+def fill_free_slots(people: DataFrame, bookings: DataFrame, by: Names, order_by: Names, capacity: int) -> DataFrame:
+    """Move each person's ``day`` on to the first on which their queue has a slot free.
+
+    ``bookings`` has a row, with ``by`` and ``day``, for every slot that is taken already. People are
+    served by ``day`` and then ``order_by``. The free slots that get used are worked out from daily
+    counts and numbered, and the n-th of a queue goes to its n-th person.
+    """
+    by = as_names(by)
+    queue_day = [*quote_all(by), "day"]
+    days = (
+        people.select(*queue_day, F.lit(True).alias("_is_new"))
+        .union(bookings.select(*queue_day, F.lit(False)))
+        .groupBy(*queue_day)
+        .agg(F.count_if("_is_new").alias("arrived"), F.expr(f"least(count_if(NOT _is_new), {capacity}) AS taken"))
+    )
+    # From each listed day until the next, the people who wait fill whatever slots are free.
+    served = F.expr(f"least(waiting, (next_day - day) * {capacity} - taken)")
+    slots = expand_range(with_waiting(days, by, capacity, "taken"), 1, served, "nth").selectExpr(
+        *quote_all(by), "arrived_so_far - waiting + nth AS _turn", f"day + (taken + nth - 1) div {capacity} AS day"
+    )
+    in_line = with_group_index(people, by, ["day", *as_names(order_by)], "_turn")
+    return in_line.drop("day").join(slots, [*by, "_turn"]).select(*quote_all(people.columns))

@@ -1,0 +1,37 @@
+"""Whom to notify when one schedule takes the place of another."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slot_planner.functions.identity import person_key
+
+
+def change_notices(old_schedule: DataFrame, new_schedule: DataFrame) -> DataFrame:
+    """One row per ``person`` whose appointment is ``added``, ``cancelled`` or ``moved``, with both.
+
+    A person who is listed several times holds their earliest slot. Rows without an email cannot be
+    notified. The schedules are stacked and aggregated rather than joined, so the rows of someone
+    who is listed very often collapse before the shuffle.
+    """
+
+    def slots(schedule: DataFrame, name: str) -> DataFrame:
+        return schedule.select(person_key().alias("person"), F.struct("slot_day", "city").alias(name))
+
+    return (
+        slots(old_schedule, "old")
+        .unionByName(slots(new_schedule, "new"), allowMissingColumns=True)
+        .where("person IS NOT NULL")
+        .groupBy("person")
+        .agg(F.min("old").alias("old"), F.min("new").alias("new"))
+        .where("NOT old <=> new")
+        .selectExpr(
+            "person",
+            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'cancelled' ELSE 'moved' END AS notice",
+            "old.city AS old_city",
+            "old.slot_day AS old_day",
+            "new.city AS new_city",
+            "new.slot_day AS new_day",
+        )
+    )

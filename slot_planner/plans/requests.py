@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slot_planner.drive import STANDARD_DRIVE, Drive
@@ -22,7 +22,7 @@ def request_queue_schedule(requests: DataFrame, drive: Drive = STANDARD_DRIVE) -
     ``earliest_day`` if that is a readable date. Each city takes its requests by ready day and then
     in the order in which they were made.
     """
-    ready = F.greatest(day_after("requested_at", drive), drive.day_of_date(parse_date("earliest_day")))
+    ready = F.greatest(drive.day_after("requested_at"), drive.day_of_date(parse_date("earliest_day")))
     located = once_each(requests.where("city IS NOT NULL"), "request_id", "requested_at", "city", "earliest_day")
     queue = stage(located.select("requested_at", "request_id", "city", ready.alias("day")), "requests")
     census = Census.of(queue, ["city", "day"], size_column="arrived")
@@ -38,7 +38,7 @@ def request_queue_schedule(requests: DataFrame, drive: Drive = STANDARD_DRIVE) -
 
 def request_backlog(requests: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:
     """The waiting list when all requests share one queue: one row per day on which any is served."""
-    due = once_each(requests, "request_id", "requested_at").select(day_after("requested_at", drive).alias("day"))
+    due = once_each(requests, "request_id", "requested_at").select(drive.day_after("requested_at").alias("day"))
     mornings = with_waiting(head_counts(due, "day", "arrived"), (), drive.capacity)
     # From each day with arrivals, the list drains until it is empty or more arrive.
     last_offset = F.least(drive.day_of_slot(F.expr("waiting - 1")), F.expr("next_day - day - 1"))
@@ -60,8 +60,3 @@ def standby_pairs(requests: DataFrame, visits: DataFrame) -> DataFrame:
         stage(waiting, "waiting"), stage(freed, "freed"), ["requested_at", "request_id"], ["booked_day", "visit_id"]
     )
     return pairs.selectExpr("row_idx", "request_id", "visit_id", "booked_day AS slot_day")
-
-
-def day_after(moment: str, drive: Drive) -> Column:
-    """The first day of the drive that comes after the date of a timestamp."""
-    return F.greatest(drive.day_of_date(F.to_date(moment)) + 1, F.lit(0))

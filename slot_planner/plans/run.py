@@ -68,6 +68,7 @@ def _schedule_copies(roster: DataFrame, copies: int, drive: Drive) -> DataFrame:
     queued = with_queue_slots(roster, Census.of(roster))
     return queued.withColumn("copy_id", F.expr(f"explode(sequence(0L, {copies - 1}))")).withColumns(
         {
+            "population": F.col("population") * copies,
             "serial_day": drive.day_of_slot(F.expr(f"_slot * {copies} + copy_id")),
             "parallel_day": drive.day_of_slot(F.expr(f"(_number - 1) * {copies} + copy_id")),
         }

@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 
 from slot_planner.drive import STANDARD_DRIVE, Drive
 from slot_planner.functions.identity import person_key
-from slot_planner.operators.numbering import with_group_index
-from slot_planner.operators.ranges import expand_range
 from slot_planner.operators.rows import first_per_key
-from slot_planner.operators.waiting import with_waiting
-from slot_planner.plans.requests import day_after
+from slot_planner.operators.waiting import fill_free_slots
 from slot_planner.roster.changes import CHANGE_ORDER
 from slot_planner.sources.scratch import stage
 from slot_planner.sources.stored_table import StoredTable
@@ -35,9 +32,10 @@ def top_up_schedule(
     schedule = table.read()
     newcomers = stage(_newcomers(changes, roster.select("email").union(schedule.select("email"))), "newcomers")
     if not newcomers.isEmpty():
-        in_line = with_group_index(newcomers, "city", CHANGE_ORDER, "turn")
-        placed = in_line.join(_days_by_turn(newcomers, schedule, drive), ["city", "turn"])
-        table.append(placed.select(schedule.columns))
+        ready = newcomers.withColumn("day", drive.day_after("changed_at"))
+        bookings = schedule.select("city", drive.day_of_date("slot_day").alias("day")).dropna()
+        placed = fill_free_slots(ready, bookings, "city", CHANGE_ORDER, drive.capacity)
+        table.append(placed.withColumn("slot_day", drive.date_of_day("day")).select(schedule.columns))
     return table.read().where("change_id IS NOT NULL")
 
 
@@ -46,22 +44,3 @@ def _newcomers(changes: DataFrame, listed: DataFrame) -> DataFrame:
     hires = hires.select(person_key().alias("person"), *CHANGE_ORDER, *ROSTER_COLUMNS).where("person IS NOT NULL")
     known = listed.select(person_key().alias("person")).distinct()
     return first_per_key(hires, "person", CHANGE_ORDER).join(known, "person", "anti").drop("person")
-
-
-def _days_by_turn(newcomers: DataFrame, schedule: DataFrame, drive: Drive) -> DataFrame:
-    """The ``slot_day`` for each ``turn`` in a city's line of newcomers."""
-    arrivals = newcomers.select("city", day_after("changed_at", drive).alias("day"), F.lit(True).alias("is_new"))
-    bookings = schedule.where("slot_day IS NOT NULL").select("city", drive.day_of_date("slot_day"), F.lit(False))
-    days = (
-        arrivals.union(bookings)
-        .groupBy("city", "day")
-        .agg(
-            F.count_if("is_new").alias("arrived"),
-            F.expr(f"least(count_if(NOT is_new), {drive.capacity}) AS taken"),
-        )
-    )
-    # From each listed day until the next, the people who wait fill whatever slots are free.
-    served = f"least(waiting, (next_day - day) * {drive.capacity} - taken)"
-    slots = expand_range(with_waiting(days, "city", drive.capacity, "taken"), 1, F.expr(served), "nth")
-    slot_day = drive.date_of_day(F.col("day") + drive.day_of_slot(F.expr("taken + nth - 1")))
-    return slots.select("city", F.expr("arrived_so_far - waiting + nth AS turn"), slot_day.alias("slot_day"))

@@ -40,6 +40,11 @@ def no_show_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_show.no_show_risks(read_table(spark, data_dir, "visits"), FIRST_SCORED_DAY)
 
 
+def overbooking_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people to invite on standby per city and day from 2021-11-01, given the likely no-shows."""
+    return no_show.overbooking_plan(read_table(spark, data_dir, "visits"), FIRST_SCORED_DAY)
+
+
 def dose_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's expected doses on the 14 days from 2021-12-18, learned from earlier doses."""
     return forecast.forecast_doses(read_table(spark, data_dir, "visits"), FIRST_FORECAST_DAY)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slot_planner.drive import Drive
 from slot_planner.functions.identity import person_key
-from slot_planner.plans import progress, top_up
+from slot_planner.plans import courses, progress, top_up
 from slot_planner.plans.schedules import parallel_schedule
 from slot_planner.queries.shared_sql import PERSON, QUEUE, RECORD, START, TIME_TAKEN, queue_of, seconds_between
 from slot_planner.sources.scratch import scratch_path
@@ -75,6 +75,33 @@ def catch_up_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.catch_up_schedule(*_roster_and_visits(spark, data_dir), CATCH_UP_DRIVE)
 
 
+DOSE_COURSE_AUDIT_SQL = f"""
+WITH doses AS (
+    SELECT DISTINCT visit_id, {PERSON} AS person, dose_no, given_at::DATE AS day FROM visits
+    WHERE given_at IS NOT NULL AND dose_no IN (1, 2) AND person IS NOT NULL),
+people AS (
+    SELECT person, min(day) FILTER (dose_no = 1) AS first_dose_day, min(day) FILTER (dose_no = 2) AS second_dose_day,
+           count(*) - count(DISTINCT dose_no) AS repeated_doses
+    FROM doses GROUP BY person)
+SELECT *, CASE WHEN first_dose_day IS NULL THEN 'no_first_dose'
+               WHEN second_dose_day < first_dose_day THEN 'out_of_order'
+               WHEN second_dose_day < first_dose_day + 21 THEN 'too_soon'
+               WHEN second_dose_day IS NOT NULL THEN 'complete'
+               WHEN first_dose_day + 21 < DATE '2022-01-01' THEN 'overdue'
+               ELSE 'waiting' END AS status
+FROM people"""
+
+
+def dose_course_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each dosed person's two-dose course stands on 2022-01-01, and what is wrong with its record."""
+    return courses.audit_courses(read_table(spark, data_dir, "visits"), CATCH_UP_DRIVE.start)
+
+
+def second_dose_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book the second doses that nobody has arranged into the slots left free from 2022-01-01 on."""
+    return courses.second_dose_schedule(read_table(spark, data_dir, "visits"), CATCH_UP_DRIVE)
+
+
 LATE_HIRE_TOP_UP_SQL = f"""
 WITH listed AS (SELECT city, {PERSON} AS person FROM employees),
 newcomers AS (

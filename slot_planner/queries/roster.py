@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slot_planner.plans.notices import change_notices
+from slot_planner.plans.schedules import parallel_schedule
 from slot_planner.queries.shared_sql import CHANGED_ROSTER, PERSON, RECORD, RECORD_ORDER, queue_of
 from slot_planner.roster import changes, duplicates, profiling, validation
 from slot_planner.sources.scratch import scratch_path
@@ -108,6 +110,26 @@ def replan_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.replan_after_changes(roster, read_table(spark, data_dir, "roster_changes"))
 
 
+_APPOINTMENTS = f"""
+SELECT {PERSON} AS person, city, parallel_day AS day FROM queue WHERE person IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY person ORDER BY day, city) = 1"""
+SCHEDULE_CHANGE_NOTICES_SQL = f"""
+WITH {CHANGED_ROSTER},
+old AS (WITH {queue_of("employees")} {_APPOINTMENTS}),
+new AS (WITH {queue_of("changed_roster")} {_APPOINTMENTS})
+SELECT person, CASE WHEN old.day IS NULL THEN 'added' WHEN new.day IS NULL THEN 'cancelled' ELSE 'moved' END AS notice,
+       old.city AS old_city, old.day AS old_day, new.city AS new_city, new.day AS new_day
+FROM old FULL JOIN new USING (person)
+WHERE old.city IS DISTINCT FROM new.city OR old.day IS DISTINCT FROM new.day"""
+
+
+def schedule_change_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who must be told of a new, moved or cancelled day if the parallel drive is planned anew after the changes."""
+    roster = read_table(spark, data_dir, "employees")
+    changed_roster = changes.apply_changes(roster, read_table(spark, data_dir, "roster_changes"))
+    return change_notices(parallel_schedule(roster), parallel_schedule(changed_roster))
+
+
 DISTINCT_PEOPLE_SCHEDULE_SQL = f"""
 WITH people AS (
     SELECT DISTINCT * FROM employees WHERE city IS NOT NULL

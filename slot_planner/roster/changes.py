@@ -38,6 +38,13 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return first_per_key(valid, "person", CHANGE_ORDER, last=True)
 
 
+def apply_changes(roster: DataFrame, changes: DataFrame) -> DataFrame:
+    """The roster as it would be after the changes, without storing anything."""
+    winners = latest_changes(changes.select(*RECORD_COLUMNS))
+    untouched = lookup_join(roster.withColumn("person", person_key()), winners.select("person"), "person", "anti")
+    return union_all(untouched.select(*ROSTER_COLUMNS), winners.where(IS_LISTED).select(*ROSTER_COLUMNS))
+
+
 class RosterStore:
     """A stored roster that takes in changes without being rewritten for each delivery.
 

@@ -10,13 +10,16 @@ from slot_planner.functions.columns import quote_all
 from slot_planner.functions.identity import person_key, phone_key, plain_text, zip_key
 from slot_planner.operators.census import head_counts
 from slot_planner.operators.graphs import link_by_keys
-from slot_planner.operators.joins import lookup_join
+from slot_planner.operators.joins import lookup_join, with_shared_keys
 from slot_planner.operators.rows import first_per_key
 from slot_planner.plans.schedules import serial_schedule
 from slot_planner.sources.scratch import stage
 
 # In a shorter name, one different letter more likely makes another name than a slip.
 MIN_LETTERS_FOR_TYPO = 5
+# A contact that is held under more names than this belongs to an office or is a placeholder.
+MAX_NAMES_IN_HOUSEHOLD = 20
+NAME_PARTS = ("first", "last")
 
 
 def distinct_people(roster: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def link_emails(roster: DataFrame) -> DataFrame:
     """
     listed = roster.select(person_key().alias("node"), "phone1", "phone2").where("node IS NOT NULL")
     phones = listed.select("node", F.explode(F.array(phone_key("phone1"), phone_key("phone2"))).alias("key"))
-    linked = link_by_keys(phones.where("key IS NOT NULL"))
+    linked = link_by_keys(with_shared_keys(phones.where("key IS NOT NULL"), "key"))
     groups = linked.groupBy("component").agg(F.min("node").alias("group_email"), F.count("*").alias("group_size"))
     return (
         listed.select("node")
@@ -59,7 +62,8 @@ def match_people(roster: DataFrame) -> DataFrame:
     their names agree. Neither is enough alone: families share phones, and strangers share names.
     Names agree if they are equal apart from case, accents, punctuation, the order of first and last
     name, and one slip of the pen. A missing first or last name is taken from the contact's other
-    holders if they agree on it. Matches are followed through chains.
+    holders if they agree on it. A switchboard or shared mailbox says no more than an employer does,
+    so it too counts only together with the home. Matches are followed through chains.
 
     Records are never compared in pairs: each yields keys that matching records have in common.
 
@@ -68,56 +72,75 @@ def match_people(roster: DataFrame) -> DataFrame:
     for one record per person, the most complete one with a city.
     """
     columns = quote_all(roster.columns)
-    records = head_counts(roster, roster.columns, "listings").withColumn("node", F.md5(F.to_json(F.struct(*columns))))
+    records = head_counts(roster, roster.columns, "listings").withColumn("node", F.monotonically_increasing_id())
     records = stage(records, "records")
     linked = link_by_keys(_match_keys(records))
 
+    # Nodes are numbered anew in every run, so a person is named after a record's content instead.
+    record_id = F.md5(F.to_json(F.struct(*columns)))
     gaps = F.expr(" + ".join(f"int({name} IS NULL)" for name in columns))
-    merit = F.struct(F.col("city").isNull(), gaps, "node")
-    members = stage(records.join(linked, "node").select("node", "component", "listings", merit.alias("merit")), "members")
-    people = members.groupBy("component").agg(
-        F.expr("min(merit).node AS person_id"), F.sum("listings").alias("person_rows")
+    members = lookup_join(records, linked, "node", "left")
+    people = (
+        members.where("component IS NOT NULL")
+        .groupBy("component")
+        .agg(
+            F.min(F.struct(F.isnull("city"), gaps, record_id.alias("id"), "node")).alias("best"),
+            F.sum("listings").alias("person_rows"),
+        )
+        .select("component", "best.id", F.col("best.node").alias("best_node"), "person_rows")
     )
-    matched = lookup_join(members.select("node", "component"), people, "component")
-    return records.join(matched, "node", "left").selectExpr(
+    return lookup_join(members, people, "component", "left").select(
         *columns,
         "listings",
-        "coalesce(person_id, node) AS person_id",
-        "coalesce(person_rows, listings) AS person_rows",
-        "coalesce(person_id, node) = node AS keeps_slot",
+        F.coalesce("id", record_id).alias("person_id"),
+        F.expr("coalesce(person_rows, listings) AS person_rows"),
+        F.expr("coalesce(best_node, node) = node AS keeps_slot"),
     )
 
 
 def _match_keys(records: DataFrame) -> DataFrame:
-    """A ``key`` for each contact that a record shares with another and each variant of its name."""
-    holdings = records.select("node", "first_name", "last_name", F.explode(_contacts()).alias("contact"))
-    holdings = holdings.where("contact IS NOT NULL")
-    shared_contacts = head_counts(holdings, "contact").where("population > 1").select("contact")
-    shared = lookup_join(holdings, shared_contacts, "contact", "semi").select(
-        "node", "contact", *(F.nullif(plain_text(f"{part}_name"), F.lit("")).alias(part) for part in ("first", "last"))
+    """A key for each ``contact`` that a record shares with another and each ``variant`` of its name.
+
+    Both are 64-bit hashes. A false match would need the two to collide at once, or one to collide
+    between namesakes.
+    """
+    holdings = records.withColumn("contact", F.explode(_contacts())).where("contact IS NOT NULL")
+    holders = with_shared_keys(holdings.withColumn("contact", F.xxhash64("contact")), "contact").select(
+        "node",
+        "contact",
+        _home().alias("home"),
+        *(F.nullif(plain_text(f"{part}_name"), F.lit("")).alias(part) for part in NAME_PARTS),
     )
-    shared = stage(shared, "shared-contacts")
-    agreed = shared.groupBy("contact").agg(
-        *(F.expr(f"if(min({part}) = max({part}), min({part}), '') AS agreed_{part}") for part in ("first", "last"))
+    holders = stage(holders, "shared-contacts")
+
+    names = holders.select("contact", *NAME_PARTS).distinct()
+    contacts = names.groupBy("contact").agg(
+        F.count("*").alias("names"),
+        *(F.expr(f"if(min({part}) = max({part}), min({part}), '') AS agreed_{part}") for part in NAME_PARTS),
     )
-    named = lookup_join(shared, agreed, "contact").selectExpr(
-        "node", "contact", "coalesce(first, agreed_first) AS first", "coalesce(last, agreed_last) AS last"
+    is_personal = f"names <= {MAX_NAMES_IN_HOUSEHOLD}"
+    named = (
+        lookup_join(holders, contacts, "contact")
+        .where(f"{is_personal} OR home IS NOT NULL")
+        .selectExpr(
+            "node",
+            f"if({is_personal}, contact, xxhash64(contact, home)) AS contact",
+            "names > 1 AS names_differ",
+            *(f"coalesce({part}, agreed_{part}) AS {part}" for part in NAME_PARTS),
+        )
     )
-    variants = F.concat(_name_variants("first", "last"), _name_variants("last", "first"))
-    keyed = named.select("node", "contact", F.explode(F.array_distinct(variants)).alias("variant"))
-    return keyed.select("node", F.struct("contact", "variant").alias("key"))
+    variants = F.array_distinct(F.concat(_name_variants("first", "last"), _name_variants("last", "first")))
+    return named.select("node", "contact", F.explode(variants).alias("variant"))
+
+
+def _home() -> Column:
+    address = F.nullif(F.lower(F.trim("address")), F.lit(""))
+    return F.concat(address, F.lit("/"), zip_key())
 
 
 def _contacts() -> Column:
-    address = F.nullif(plain_text("address"), F.lit(""))
-    parts = {
-        "email": [[person_key()]],
-        "phone": [[phone_key("phone1")], [phone_key("phone2")]],
-        "home": [[address, F.lit("/"), zip_key(), F.lit("/"), F.lower("company_name")]],
-    }
-    return F.array_distinct(
-        F.array(*(F.concat(F.lit(f"{kind}:"), *contact) for kind, contacts in parts.items() for contact in contacts))
-    )
+    phones = [phone_key(phone).cast("string") for phone in ("phone1", "phone2")]
+    return F.array(person_key(), *phones, F.concat(_home(), F.lit("/"), F.lower("company_name")))
 
 
 def _name_variants(part: str, other_part: str) -> Column:
@@ -125,6 +148,6 @@ def _name_variants(part: str, other_part: str) -> Column:
 
     Two spellings share a variant if a letter was dropped, added, replaced or swapped with the next.
     """
-    letters = f"if(length({part}) >= {MIN_LETTERS_FOR_TYPO}, length({part}), 0)"
+    letters = f"if(names_differ AND length({part}) >= {MIN_LETTERS_FOR_TYPO}, length({part}), 0)"
     spellings = f"transform(sequence(0, {letters}), i -> concat(left({part}, i - 1), substring({part}, i + 1)))"
     return F.expr(f"transform({spellings}, s -> xxhash64(least(s, {other_part}), greatest(s, {other_part})))")

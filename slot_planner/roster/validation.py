@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slot_planner.operators.ranges import with_opaque_column
 from slot_planner.sources.roster_csv import parse_lines
+from slot_planner.sources.scratch import pin
 from slot_planner.sources.stored_table import StoredTable
 from slot_planner.sources.tables import ROSTER_COLUMNS
 
@@ -40,12 +40,12 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     counted = lines.withColumn("field_count", F.when(~is_blank & text.rlike(WELL_FORMED), separators + 1))
-    return with_opaque_column(counted, "verdict", verdict)
+    return counted.withColumn("verdict", verdict)
 
 
 def validate_roster(lines: DataFrame, roster: StoredTable, quarantine: StoredTable) -> DataFrame:
     """Store the good lines as ``roster`` and the harmful ones in ``quarantine``; return all verdicts."""
-    judged = judge_lines(lines)
+    judged = pin(judge_lines(lines))
     harmful = judged.where(~F.col("verdict").isin(*HARMLESS_VERDICTS))
     quarantine.replace(harmful.select("file_name", "line_no", "line_text", "verdict"))
     roster.replace(parse_lines(judged.where("verdict = 'ok'")))

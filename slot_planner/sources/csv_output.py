@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from slot_planner.arguments import require_columns
 from slot_planner.functions.columns import quote, quote_all
-from slot_planner.sources.files import literal_pattern, matching_paths
+from slot_planner.sources.files import literal_pattern, locate, matching_paths
 
 # A fixed line separator keeps the parser from rewriting carriage returns inside quoted values.
 DIALECT = {
@@ -41,9 +41,11 @@ def write_report(report: DataFrame, path: str, index: str = "idx") -> None:
     The part files continue one another in the order of their names.
     """
     require_columns(report, present=[index])
-    others = [name for name in report.columns if name != index]
-    ordered = report.orderBy(quote(index)).select(F.col(quote(index)).alias(""), *quote_all(others))
-    _replacing_writer(ordered, path).csv(path)
+    # The index's empty name is to be written as nothing, yet empty text as "". Spark has one option
+    # for both and another for null, so in the rows, empty text and null trade places.
+    others = [_swap_null_and_empty(name) for name in report.columns if name != index]
+    ordered = report.orderBy(quote(index)).select(F.col(quote(index)).alias(""), *others)
+    _replacing_writer(ordered, path).csv(path, emptyValue="", nullValue='""')
 
 
 def save_report(report: DataFrame, path: str, index: str = "idx") -> DataFrame:
@@ -71,8 +73,10 @@ def read_output(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier output, which a mistyped path would destroy."""
-    pattern = literal_pattern(path)
-    for entry in matching_paths(spark, f"{pattern}/*"):
+    file_system, hadoop_path = locate(spark, path)
+    if file_system.isFile(hadoop_path):
+        raise ValueError(f"{path} is not replaced, because it is a file and outputs are folders")
+    for entry in matching_paths(spark, f"{literal_pattern(path)}/*"):
         if not entry.rpartition("/")[2].startswith(OUTPUT_PREFIXES):
             raise ValueError(f"{path} is not replaced, because {entry} is not part of an earlier output")
 
@@ -88,6 +92,11 @@ def _exact_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**DIALECT, multiLine="true", recursiveFileLookup="true", nullValue=uuid.uuid4().hex)
 
 
+def _swap_null_and_empty(name: str) -> Column:
+    text = f"string({quote(name)})"
+    return F.expr(f"if({text} IS NULL, '', nullif({text}, ''))").alias(name)
+
+
 def _folder_label(value: Column) -> Column:
     encoded = F.url_encode(value)
     return (

@@ -37,10 +37,13 @@ class StoredTable:
     therefore leaves the table as it was, also on object stores, which cannot rename atomically.
     A stream passes its ``batch_id`` along and asks ``has_batch`` before it writes, so a batch that
     is replayed after a stop is stored once. A table has one writer at a time.
+
+    With a ``schema``, a table that has not been written yet reads as empty; without, it is an error.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
+        self.schema = schema
         self.path = str(path).rstrip("/")
         self._own_commits: list[_Commit] = []
 
@@ -96,9 +99,12 @@ class StoredTable:
         return [commit for commit in commits if commit.number >= since and commit.kind in kinds]
 
     def _read(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"no such rows have been stored at {self.path}")
-        return self.spark.read.parquet(*(literal_pattern(self._folder(commit)) for commit in commits))
+        folders = [literal_pattern(self._folder(commit)) for commit in commits]
+        if self.schema is not None:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        if not folders:
+            raise FileNotFoundError(f"nothing has been stored at {self.path}")
+        return self.spark.read.parquet(*folders)
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{commit.folder_name}"

@@ -9,9 +9,15 @@ from slot_planner.arguments import require_whole_number
 from slot_planner.functions.dates import span_seconds
 from slot_planner.operators.joins import lookup_join
 from slot_planner.sources.stored_table import StoredTable
+from slot_planner.streaming.arrivals import ArrivalLog
 from slot_planner.streaming.job import StreamingJob
 
 HOURS_PER_WEEK = 168
+ARRIVAL_SCHEMA = (
+    "request_id bigint, requested_at timestamp_ntz, city string, "
+    "visit_id bigint, booked_at timestamp_ntz, booked_day date"
+)
+MATCH_SCHEMA = "request_id bigint, visit_id bigint, city string, booked_day date, wait_s bigint"
 IS_REQUEST = "visit_id IS NULL"
 IS_VISIT = "visit_id IS NOT NULL"
 
@@ -21,40 +27,29 @@ class LiveRequestBookings(StreamingJob):
 
     Either side may come first and by any margin, so a stream-to-stream join could neither evict
     state nor ever report a request as unanswered, and it would keep all visits of a busy request in
-    one task. Instead each row's first arrival is filed in a stored table, and every batch is joined
-    to the part of that file that lies in its range of request ids.
+    one task. Instead both feeds go into one log of arrivals, and every batch is matched within the
+    part of that log that lies in its range of request ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_hours: int = HOURS_PER_WEEK) -> None:
         require_whole_number(within_hours, "within_hours", minimum=0)
         super().__init__(spark, folder)
         self.within_hours = within_hours
-        self.arrivals = StoredTable(spark, f"{self.folder}/arrivals")
-        self.matches = StoredTable(spark, f"{self.folder}/matches")
+        self.arrivals = ArrivalLog(spark, f"{self.folder}/arrivals", ARRIVAL_SCHEMA, ["request_id", "visit_id"])
+        self.matches = StoredTable(spark, f"{self.folder}/matches", MATCH_SCHEMA)
 
     def transform(self, requests: DataFrame, visits: DataFrame) -> DataFrame:
         bookings = visits.where("request_id IS NOT NULL").select("request_id", "visit_id", "booked_at", "booked_day")
         return requests.select("request_id", "requested_at", "city").unionByName(bookings, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.matches.has_batch(batch_id):
-            return
-        lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
-        in_range = F.col("request_id").between(lowest, highest)
-
-        if not self.arrivals.has_batch(batch_id):
-            fresh = batch.distinct().withColumn("key", F.struct("request_id", "visit_id"))
-            if self.arrivals.exists():
-                seen = self.arrivals.read().where(in_range).select(F.struct("request_id", "visit_id").alias("key"))
-                fresh = fresh.join(seen, "key", "anti")
-            filed = fresh.drop("key").withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self.arrivals.append(filed.sortWithinPartitions("request_id"), batch_id)
-        self.matches.append(self._new_matches(self.arrivals.read().where(in_range), batch_id), batch_id)
+        if not self.matches.has_batch(batch_id):
+            self.matches.append(self._new_matches(self.arrivals.record(batch, batch_id), batch_id), batch_id)
 
     def read(self) -> DataFrame:
         """``request_id``, ``visit_id``, the request's ``city``, ``booked_day`` and the wait, ``wait_s``."""
         matches = self.matches.read()
-        requests = self.arrivals.read().where(IS_REQUEST).select("request_id", "city")
+        requests = self.arrivals.table.read().where(IS_REQUEST).select("request_id", "city")
         unanswered = requests.join(matches.select("request_id").distinct(), "request_id", "anti")
         return matches.unionByName(unanswered, allowMissingColumns=True)
 

@@ -10,7 +10,6 @@ from slot_planner.drive import STANDARD_DRIVE, Drive
 from slot_planner.operators.census import Census, head_counts
 from slot_planner.operators.density import rank_groups
 from slot_planner.plans.reports import serial_report_of_census
-from slot_planner.sources.scratch import pin
 from slot_planner.sources.stored_table import StoredTable
 from slot_planner.streaming.job import StreamingJob
 
@@ -19,24 +18,28 @@ class _CityCountJob(StreamingJob):
     """Keeps one count per city as state, and replaces a table that is derived from all of them.
 
     One new row can move every city's rank, so the table is derived anew for each batch. That takes
-    time in proportion to the cities and not to the rows so far, and a replayed batch does no harm.
+    time in proportion to the cities and not to the rows so far.
     """
 
     output_mode = "complete"
+    schema: str
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{self.folder}/cities")
+        self.table = StoredTable(spark, f"{self.folder}/cities", self.schema)
 
     @abstractmethod
-    def derive(self, counts: DataFrame) -> DataFrame:
+    def derive(self, census: Census) -> DataFrame:
         """The table to store, given each ``city`` and its ``population``."""
 
     def transform(self, roster: DataFrame) -> DataFrame:
         return head_counts(roster, "city")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace(self.derive(batch), batch_id)
+        # A replayed batch is counted too, because Spark saves its state only if it has been read.
+        census = Census.of_counts(batch)
+        if not self.table.has_batch(batch_id):
+            self.table.replace(self.derive(census), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -45,16 +48,20 @@ class _CityCountJob(StreamingJob):
 class LiveCityDensity(_CityCountJob):
     """``city_name``, ``population`` and rank (``sequence``) of every city, null included."""
 
-    def derive(self, counts: DataFrame) -> DataFrame:
-        return rank_groups(pin(counts)).withColumnRenamed("city", "city_name")
+    schema = "city_name string, population bigint, sequence bigint"
+
+    def derive(self, census: Census) -> DataFrame:
+        return rank_groups(census.table).withColumnRenamed("city", "city_name")
 
 
 class LiveSerialReport(_CityCountJob):
     """Each city's ``population``, ``first_day``, ``last_day`` and ``time_taken`` in the serial drive."""
 
+    schema = "city string, population bigint, first_day date, last_day date, time_taken string"
+
     def __init__(self, spark: SparkSession, folder: str, drive: Drive = STANDARD_DRIVE) -> None:
         super().__init__(spark, folder)
         self.drive = drive
 
-    def derive(self, counts: DataFrame) -> DataFrame:
-        return serial_report_of_census(Census.of_counts(counts), self.drive).drop("idx")
+    def derive(self, census: Census) -> DataFrame:
+        return serial_report_of_census(census, self.drive).drop("idx")

@@ -6,53 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slot_planner.sources.stored_table import StoredTable
-from slot_planner.streaming.job import StreamingJob, skip
+from slot_planner.streaming.arrivals import ArrivalLog
+from slot_planner.streaming.job import StreamingJob
+
+DOSE_SCHEMA = "visit_id bigint, city string, dose_no int, given_at timestamp_ntz"
+COUNT_SCHEMA = (
+    "city string, dose_day date, doses bigint, first_doses bigint, first_at timestamp_ntz, last_at timestamp_ntz"
+)
 
 
 class LiveDailyDoses(StreamingJob):
     """``doses``, ``first_doses``, ``first_at`` and ``last_at`` per ``city`` and ``dose_day``.
 
-    A batch appends new totals only for the days that it touches, past days included. They
-    supersede the older totals, which are folded away after ``max_pending`` batches.
+    A batch appends the counts of its new doses, for whichever days they belong to, and reading adds
+    those up. Once more than ``max_pending`` batches have piled up, their sum takes their place.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, max_pending: int = 32) -> None:
         super().__init__(spark, folder)
         self.max_pending = max_pending
-        self.table = StoredTable(spark, f"{self.folder}/daily_doses")
+        self.arrivals = ArrivalLog(spark, f"{self.folder}/arrivals", DOSE_SCHEMA, ["visit_id"])
+        self.counts = StoredTable(spark, f"{self.folder}/counts", COUNT_SCHEMA)
 
     def transform(self, visits: DataFrame) -> DataFrame:
-        doses = visits.where("given_at IS NOT NULL").select("visit_id", "city", "dose_no", "given_at")
-        return (
-            doses.dropDuplicates(["visit_id"])
-            .groupBy("city", F.to_date("given_at").alias("dose_day"))
-            .agg(
-                F.count("*").alias("doses"),
-                F.expr("count_if(dose_no = 1) AS first_doses"),
-                F.min("given_at").alias("first_at"),
-                F.max("given_at").alias("last_at"),
-            )
-        )
+        return visits.where("given_at IS NOT NULL").select("visit_id", "city", "dose_no", "given_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has_batch(batch_id):
-            skip(batch)
+        if self.counts.has_batch(batch_id):
             return
-        self.table.append(batch, batch_id)
-        if self.table.count_increments() > self.max_pending:
-            self.table.replace(self.read(), batch_id)
+        doses = self.arrivals.first_arrivals(batch, batch_id).selectExpr(
+            "city",
+            "date(given_at) AS dose_day",
+            "1 AS doses",
+            "if(dose_no = 1, 1, 0) AS first_doses",
+            "given_at AS first_at",
+            "given_at AS last_at",
+        )
+        self.counts.append(_add_up(doses), batch_id)
+        if self.counts.count_increments() > self.max_pending:
+            self.counts.replace(self.read(), batch_id)
 
     def read(self) -> DataFrame:
-        # Every figure only ever moves one way, so its most extreme value is its latest.
-        return (
-            self.table.read()
-            .groupBy("city", "dose_day")
-            .agg(
-                F.max("doses").alias("doses"),
-                F.max("first_doses").alias("first_doses"),
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-            )
-        )
+        return _add_up(self.counts.read())
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("city", "dose_day").agg(
+        F.sum("doses").alias("doses"),
+        F.sum("first_doses").alias("first_doses"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )

@@ -1,22 +1,12 @@
-"""What all streaming jobs share: their folder, their trigger and their state store."""
+"""What all streaming jobs share: their folder and their trigger."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# State that is never evicted must not live on the heap. A session's own choices take precedence.
-STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamingJob(ABC):
     """A streaming query whose batches are stored under ``folder``."""
@@ -42,35 +32,16 @@ class StreamingJob(ABC):
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process the feeds at intervals like ``"1 minute"``, or without ``every`` until caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = (
+        return (
             self.transform(*feeds)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
+            .start()
         )
-        with _session_defaults(self.spark, STATE_STORE_DEFAULTS):
-            return writer.start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
         self.start(*feeds).awaitTermination()
         return self.read()
-
-
-def skip(batch: DataFrame) -> None:
-    """Pass over a batch that is stored already. It still has to run, for Spark to save its state."""
-    batch.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that are unset, for as long as it takes a query to start and copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

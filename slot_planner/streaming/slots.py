@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from slot_planner.drive import STANDARD_DRIVE, Drive
 from slot_planner.operators.census import Census
 from slot_planner.operators.numbering import number_and_attach
-from slot_planner.sources.scratch import pin
 from slot_planner.sources.stored_table import StoredTable
-from slot_planner.streaming.job import StreamingJob, skip
+from slot_planner.streaming.arrivals import ArrivalLog
+from slot_planner.streaming.job import StreamingJob
+
+REQUEST_SCHEMA = "received_at timestamp_ntz, request_id bigint, city string"
+ASSIGNMENT_SCHEMA = "request_id bigint, city string, queue_no bigint, slot_day date"
+COUNTER_SCHEMA = "city string, issued bigint"
 
 
 class LiveSlotAssignment(StreamingJob):
@@ -24,19 +28,18 @@ class LiveSlotAssignment(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, drive: Drive = STANDARD_DRIVE) -> None:
         super().__init__(spark, folder)
         self.drive = drive
-        self.assignments = StoredTable(spark, f"{self.folder}/assignments")
-        self.counters = StoredTable(spark, f"{self.folder}/counters")
+        self.arrivals = ArrivalLog(spark, f"{self.folder}/arrivals", REQUEST_SCHEMA, ["request_id"])
+        self.assignments = StoredTable(spark, f"{self.folder}/assignments", ASSIGNMENT_SCHEMA)
+        self.counters = StoredTable(spark, f"{self.folder}/counters", COUNTER_SCHEMA)
 
     def transform(self, requests: DataFrame) -> DataFrame:
-        located = requests.where("city IS NOT NULL").select("received_at", "request_id", "city")
-        return located.dropDuplicates(["request_id"])
+        return requests.where("city IS NOT NULL").select("received_at", "request_id", "city")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The counters are written last, so until a batch is complete they stand where it began.
         if self.counters.has_batch(batch_id):
-            skip(batch)
             return
-        requests = pin(batch)
+        requests = self.arrivals.first_arrivals(batch, batch_id)
         census = Census.of(requests, "city", size_column="arrived")
         cities = census.table.withColumn("issued", F.col("arrived"))
         if self.counters.exists():

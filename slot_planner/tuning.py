@@ -12,6 +12,7 @@ BROADCAST_BYTES_SETTING = "spark.slot_planner.broadcastBytes"
 
 DEFAULT_SMALL_ROWS = 50_000
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+SUMMARY_ROWS_PER_ROW = 10
 
 # Bounds every list of oversized groups or hot keys, so that such a list can be broadcast.
 MAX_SHARES = 16_384
@@ -28,6 +29,11 @@ def small_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))
 
 
+def small_summary_rows(spark: SparkSession) -> int:
+    """The same for rows that hold only a key or two, such as head counts or the edges of a graph."""
+    return SUMMARY_ROWS_PER_ROW * small_rows(spark)
+
+
 def task_share(spark: SparkSession, total_rows: int) -> int:
     """The most rows of one group that a single task is given, out of ``total_rows``.
 
