@@ -16,8 +16,10 @@ from slot_planner.operators.rows import once_each
 # cities per city that could be reported keeps the error below a tenth of the share asked for.
 TRACKED_PER_REPORTED = 40
 MIN_SHARE = 0.0001
-# 2**14 HyperLogLog registers give a standard error of 0.8%. Small cities stay practically exact.
-LOG2_REGISTERS = 14
+# Sketches are merged in two steps, so that the last task gets this many and not one per input split.
+MERGE_GROUPS = 512
+# 2**13 HyperLogLog registers give a standard error of 1.1%. Small cities stay practically exact.
+LOG2_REGISTERS = 13
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 WAIT_PERCENTILES = (50, 90, 99)
@@ -32,11 +34,19 @@ def large_cities(roster: DataFrame, share: float = 0.01, drive: Drive = STANDARD
     if not MIN_SHARE <= share <= 1:
         raise ValueError(f"share must be from {MIN_SHARE} to 1, not {share!r}")
     most = math.ceil(1 / share)
-    sketch = roster.where("city IS NOT NULL").agg(
-        F.count("*").alias("total"),
-        F.expr(f"approx_top_k(city, {2 * most}, {TRACKED_PER_REPORTED * most}) AS leaders"),
+    sketch = (
+        roster.where("city IS NOT NULL")
+        .select("city", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(
+            F.count("*").alias("total"),
+            F.expr(f"approx_top_k_accumulate(city, {TRACKED_PER_REPORTED * most}) AS sketch"),
+        )
+        # Spark cannot combine no sketches at all. With a constant key, an empty task has no group.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("total").alias("total"), F.expr("approx_top_k_combine(sketch) AS sketch"))
     )
-    cities = sketch.selectExpr("total", "inline(leaders) AS (city, population)")
+    cities = sketch.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * most})) AS (city, population)")
     return cities.where(F.col("population") >= F.col("total") * (0.9 * share)).select(
         "city", "population", drive.days_needed("population").alias("days_needed")
     )
@@ -50,7 +60,9 @@ def people_per_city(roster: DataFrame) -> DataFrame:
         "city", F.when(person.isNotNull(), F.xxhash64(person)).alias("person")
     )
     people = F.hll_sketch_estimate(F.hll_sketch_agg("person", LOG2_REGISTERS))
-    return listed.groupBy("city").agg(F.count("*").alias("population"), F.least(people, F.count("person")).alias("people"))
+    return listed.groupBy("city").agg(
+        F.count("*").alias("population"), F.least(people, F.count("person")).alias("people")
+    )
 
 
 def wait_quantiles(visits: DataFrame) -> DataFrame:

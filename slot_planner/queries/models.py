@@ -37,7 +37,7 @@ def missing_city_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_show_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that each appointment from 2021-11-01 on is missed, learned from earlier ones."""
-    return no_show.no_show_risks(read_table(spark, data_dir, "visits"), FIRST_SCORED_DAY)
+    return no_show.no_show_risks(read_table(spark, data_dir, "visits"), FIRST_SCORED_DAY).select("visit_id", "risk")
 
 
 def overbooking_plan(spark: SparkSession, data_dir: str) -> DataFrame:

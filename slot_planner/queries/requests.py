@@ -59,7 +59,8 @@ WITH ready AS (
     SELECT DISTINCT request_id, requested_at, city,
            greatest({START}, requested_at::DATE + 1, {typed_date("earliest_day")}) AS ready_day
     FROM slot_requests WHERE city IS NOT NULL),
-turns AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY ready_day, requested_at, request_id) AS turn FROM ready),
+turns AS (
+    SELECT *, row_number() OVER (PARTITION BY city ORDER BY ready_day, requested_at, request_id) AS turn FROM ready),
 slots AS (
     SELECT *, turn + max((ready_day - {START}) * 100 - turn) OVER (PARTITION BY city ORDER BY turn) AS slot
     FROM turns)

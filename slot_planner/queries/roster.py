@@ -33,7 +33,7 @@ FROM split"""
 
 
 def roster_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every line of the roster files, store the good ones and quarantine the harmful ones."""
+    """Check every line of the roster files, store the good ones and quarantine the harmful ones."""
     return validation.validate_roster(
         read_table(spark, data_dir, "roster_lines"),
         roster=StoredTable(spark, scratch_path(spark, "valid-roster")),

@@ -17,7 +17,7 @@ from slot_planner.sources.scratch import stage
 
 # In a shorter name, one different letter more likely makes another name than a slip.
 MIN_LETTERS_FOR_TYPO = 5
-# A contact that is held under more names than this belongs to an office or is a placeholder.
+# A contact that is held under more names than this belongs to a building or is a placeholder.
 MAX_NAMES_IN_HOUSEHOLD = 20
 NAME_PARTS = ("first", "last")
 
@@ -58,12 +58,12 @@ def link_emails(roster: DataFrame) -> DataFrame:
 def match_people(roster: DataFrame) -> DataFrame:
     """Find the records that are one person, despite misspelt names and changed or missing contacts.
 
-    Two records match if they share a contact (an email, a phone, or both home and employer) and
-    their names agree. Neither is enough alone: families share phones, and strangers share names.
-    Names agree if they are equal apart from case, accents, punctuation, the order of first and last
-    name, and one slip of the pen. A missing first or last name is taken from the contact's other
-    holders if they agree on it. A switchboard or shared mailbox says no more than an employer does,
-    so it too counts only together with the home. Matches are followed through chains.
+    Two records match if they share a contact (an email, a phone or a home address) and their names
+    agree. Neither is enough alone: families share phones, and strangers share names. Names agree
+    if they are equal apart from case, accents, punctuation, the order of first and last name, and
+    at most one letter of each. A missing first or last name is taken from the contact's other
+    holders if they agree on it. A switchboard, shared mailbox or tower block identifies nobody, so
+    there both home and employer must be equal too. Matches are followed through chains.
 
     Records are never compared in pairs: each yields keys that matching records have in common.
 
@@ -108,7 +108,7 @@ def _match_keys(records: DataFrame) -> DataFrame:
     holders = with_shared_keys(holdings.withColumn("contact", F.xxhash64("contact")), "contact").select(
         "node",
         "contact",
-        _home().alias("home"),
+        F.concat(_home(), F.lit("/"), F.lower("company_name")).alias("home_and_work"),
         *(F.nullif(plain_text(f"{part}_name"), F.lit("")).alias(part) for part in NAME_PARTS),
     )
     holders = stage(holders, "shared-contacts")
@@ -121,10 +121,10 @@ def _match_keys(records: DataFrame) -> DataFrame:
     is_personal = f"names <= {MAX_NAMES_IN_HOUSEHOLD}"
     named = (
         lookup_join(holders, contacts, "contact")
-        .where(f"{is_personal} OR home IS NOT NULL")
+        .where(f"{is_personal} OR home_and_work IS NOT NULL")
         .selectExpr(
             "node",
-            f"if({is_personal}, contact, xxhash64(contact, home)) AS contact",
+            f"if({is_personal}, contact, xxhash64(contact, home_and_work)) AS contact",
             "names > 1 AS names_differ",
             *(f"coalesce({part}, agreed_{part}) AS {part}" for part in NAME_PARTS),
         )
@@ -140,7 +140,7 @@ def _home() -> Column:
 
 def _contacts() -> Column:
     phones = [phone_key(phone).cast("string") for phone in ("phone1", "phone2")]
-    return F.array(person_key(), *phones, F.concat(_home(), F.lit("/"), F.lower("company_name")))
+    return F.array(person_key(), *phones, _home())
 
 
 def _name_variants(part: str, other_part: str) -> Column:

@@ -19,7 +19,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
     All columns share one scan and one shuffle of their distinct values.
     """
     values = ", ".join(f"string({name})" for name in quote_all(table.columns))
-    counts = head_counts(table.selectExpr(f"posexplode(array({values})) AS (position, value)"), ["position", "value"], "n")
+    cells = table.selectExpr(f"posexplode(array({values})) AS (position, value)")
+    counts = head_counts(cells, ["position", "value"], "n")
     # A row of weight 0 per column keeps the columns of an empty table in the result.
     placeholders = table.sparkSession.range(len(table.columns), numPartitions=1).selectExpr("int(id)", "NULL", "0")
     columns = (

@@ -10,11 +10,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from slot_planner.arguments import require_columns
-from slot_planner.functions.columns import quote, quote_all
+from slot_planner.functions.columns import quote
+from slot_planner.operators.numbering import with_row_index
 from slot_planner.sources.files import literal_pattern, locate, matching_paths
+from slot_planner.sources.scratch import pin
 
 # A fixed line separator keeps the parser from rewriting carriage returns inside quoted values.
 DIALECT = {
@@ -26,6 +28,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Values may hold line breaks, so a file cannot be split among the tasks that read it.
+MAX_ROWS_PER_FILE = 250_000
+
 FOLDER_COLUMN = "list"
 # How the entries of an output folder begin. A folder that holds anything else is not replaced.
 OUTPUT_PREFIXES = ("part-", "_", ".", f"{FOLDER_COLUMN}=")
@@ -38,9 +43,11 @@ MAX_LABEL_LENGTH = 120
 def write_report(report: DataFrame, path: str, index: str = "idx") -> None:
     """Save a report in ``index`` order, with the index as an unnamed first column.
 
-    The part files continue one another in the order of their names.
+    A report without that column is numbered from 0 in the order of its columns. The part files
+    continue one another in the order of their names.
     """
-    require_columns(report, present=[index])
+    if index not in report.columns:
+        report = with_row_index(pin(report), name=index).withColumn(index, F.col(quote(index)) - 1)
     # The index's empty name is to be written as nothing, yet empty text as "". Spark has one option
     # for both and another for null, so in the rows, empty text and null trade places.
     others = [_swap_null_and_empty(name) for name in report.columns if name != index]
@@ -51,7 +58,7 @@ def write_report(report: DataFrame, path: str, index: str = "idx") -> None:
 def save_report(report: DataFrame, path: str, index: str = "idx") -> DataFrame:
     """``write_report``, returning the report as the saved files hold it."""
     write_report(report, path, index)
-    fields = sorted(report.schema, key=lambda field: field.name != index)
+    fields = [StructField(index, LongType()), *(field for field in report.schema if field.name != index)]
     return read_output(report.sparkSession, path, StructType(fields))
 
 
@@ -83,7 +90,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 
 def _replacing_writer(table: DataFrame, path: str) -> DataFrameWriter:
     require_replaceable(table.sparkSession, path)
-    return table.write.mode("overwrite").options(**DIALECT)
+    return table.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
 
 
 def _exact_reader(spark: SparkSession) -> DataFrameReader:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slot_planner.arguments import require_whole_number
 from slot_planner.functions.dates import span_seconds
@@ -62,6 +61,10 @@ class LiveRequestBookings(StreamingJob):
             .where(f"greatest(asked_in, batch_id) = {batch_id}")
             .where(f"booked_at BETWEEN requested_at AND requested_at + INTERVAL {self.within_hours} HOURS")
             .select(
-                "request_id", "visit_id", "city", "booked_day", span_seconds("requested_at", "booked_at").alias("wait_s")
+                "request_id",
+                "visit_id",
+                "city",
+                "booked_day",
+                span_seconds("requested_at", "booked_at").alias("wait_s"),
             )
         )

@@ -111,7 +111,7 @@ def _roster_lines(employees):
         "plain.csv": [HEADER, *(line(record, False) for record in employees[:60]), *damaged],
         "all quoted+100%.csv": [quoted_header, *(line(record, True) for record in employees[60:120])],
         "header_only.csv": [HEADER],
-        "wrong_header.csv": ["name,town", line(employees[0], False)],
+        "_wrong: header [é].gz": ["name,town", line(employees[0], False)],
     }
     return [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)]
 

@@ -9,10 +9,10 @@ import pytest
 
 from slot_planner import read_roster_csv, serial_report, write_lists, write_report
 from slot_planner.roster.validation import validate_roster
-from slot_planner.sources.csv_output import read_output
+from slot_planner.sources.csv_output import read_output, save_report
 from slot_planner.sources.roster_csv import load_roster_csv, read_lines
 from slot_planner.sources.stored_table import StoredTable
-from tests.helpers import bag, roster_of, session_settings, table
+from tests.helpers import bag, nulls_first, roster_of, session_settings, table
 from tests.odd_tables import HEADER, ODD_TEXTS
 
 RECORD = 'Ada, Example ,"Sons, ""Best"" & Co",1 Way #2 \\,North Town,"",XA,01234,,,ada@mail.example,web'
@@ -46,7 +46,8 @@ def test_every_short_line_is_split_as_the_csv_module_splits_it(spark, tmp_path):
 
 def test_columns_can_come_from_the_header(spark, tmp_path):
     write_lines(tmp_path / "other.csv", "city,e.mail", "A,a@mail.example")
-    assert read_roster_csv(spark, str(tmp_path), columns=None).first().asDict() == {"city": "A", "e.mail": "a@mail.example"}
+    record = read_roster_csv(spark, str(tmp_path), columns=None).first()
+    assert record.asDict() == {"city": "A", "e.mail": "a@mail.example"}
 
 
 def test_loading_a_folder_replaces_the_stored_roster(spark, tmp_path):
@@ -97,6 +98,12 @@ def test_a_report_has_an_unnamed_index_and_replaces_a_half_written_one(spark, tm
     ]
 
 
+def test_any_report_is_numbered_and_comes_back_unchanged(spark, tmp_path):
+    rows = [(text, len(text) if text else None) for text in ODD_TEXTS]
+    saved = save_report(table(spark, rows, "city string, letters int"), str(tmp_path))
+    assert bag(saved) == Counter((idx, *row) for idx, row in enumerate(sorted(rows, key=nulls_first)))
+
+
 def test_lists_keep_every_value_and_leave_no_stale_folder(spark, tmp_path):
     schema = "state string, text string"
     write_lists(table(spark, [("stale", "row")], schema), str(tmp_path), per="state")

@@ -10,7 +10,8 @@ from tests.helpers import START, session_settings, table
 
 
 def evaluate(spark, kind, values, expression):
-    return [row[0] for row in table(spark, [(value,) for value in values], f"value {kind}").select(expression).collect()]
+    frame = table(spark, [(value,) for value in values], f"value {kind}")
+    return [row[0] for row in frame.select(expression).collect()]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -65,7 +66,14 @@ def test_a_drive_starts_on_a_date_or_on_typed_text():
 
 @pytest.mark.parametrize(
     "arguments",
-    [{"capacity": 0}, {"capacity": 1.5}, {"capacity": True}, {"start": "31/02/2021"}, {"start": "2021-08-25"}, {"start": None}],
+    [
+        {"capacity": 0},
+        {"capacity": 1.5},
+        {"capacity": True},
+        {"start": "31/02/2021"},
+        {"start": "2021-08-25"},
+        {"start": None},
+    ],
 )
 def test_a_drive_refuses_bad_arguments(arguments):
     with pytest.raises(ValueError):

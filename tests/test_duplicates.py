@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 from slot_planner import replicate
 from slot_planner.queries.roster import fuzzy_person_match
@@ -10,6 +11,7 @@ from slot_planner.sources.tables import ROSTER_COLUMNS, read_table
 from tests.helpers import bag, read_rows, table
 
 HOME = {"address": "1 Elm Way", "zip": "01234", "company_name": "Works"}
+OFFICE = {"phone1": "010-555-0900", "zip": "55555", "company_name": "Office"}
 
 
 def record(label, first_name, last_name, **contacts):
@@ -25,13 +27,13 @@ def labels_by_person(matched):
 
 
 def test_who_is_matched_and_who_is_kept_apart(spark, either_size):
-    switchboard = [record(f"clerk {n}", "Clerk", f"{n}{n}{n}", phone1="010-555-0900", address=f"{n} Oak Way", zip="1") for n in range(30)]
+    switchboard = [record(f"clerk {n}", "Clerk", n * 6, address=f"{n} Oak Way", **OFFICE) for n in ascii_lowercase]
     rows = [
         record("marit", "Marit", "Olmqvist", email="marit@mail.example", phone1="010-555-0101"),
         record("marit", "MÁRIT", "Olmqist", email=" Marit@mail.example"),
         record("marit", "Olmqvist", "Mairt", phone1="010-555-0102", phone2="010.555.0101"),
         record("marit", "Marit", "Olmqvist", phone2="0105550102", **HOME),
-        record("marit", "Marit", "Olmkvist", **{**HOME, "zip": "1234"}),
+        record("marit", "Marit", "Olmkvist", **{**HOME, "zip": "1234", "company_name": "Mill"}),
         record("her husband", "Torvald", "Olmqvist", phone1="010-555-0101", **HOME),
         record("her namesake", "Marit", "Olmqvist", email="other@mail.example", phone1="000-000-0000"),
         record("either of them", None, "Olmqvist", phone1="010-555-0101"),
@@ -39,8 +41,11 @@ def test_who_is_matched_and_who_is_kept_apart(spark, either_size):
         record("ilse", None, "Brandvold", email="ilse@mail.example"),
         record("twin tim", "Tim", "Varga", phone1="010-555-0103"),
         record("twin tom", "Tom", "Varga", phone1="010-555-0103"),
-        record("clerk 1", "Clerk", "111", phone1="010-555-0900", address="1 OAK WAY", zip="1"),
-        record("namesake at the office", "Clerk", "111", phone1="010-555-0900", address="9 Far Way", zip="2"),
+        record("clerk a", "Clerk", "aaaaaa", address="A OAK WAY", **OFFICE),
+        record("namesake at the office", "Clerk", "aaaaaa", address="9 Far Way", **OFFICE),
+        record("tenant a", "Tenant", "aaaaaa", address="1 Tower Way", **OFFICE),
+        record("namesake in the tower", "Tenant", "aaaaaa", address="1 Tower Way", zip="55555", company_name="Other"),
+        *(record(f"tenant {n}", "TENANT", n * 6, address="1 Tower Way", **OFFICE) for n in ascii_lowercase),
         *switchboard,
         *[record("blank", None, None)] * 3,
     ]
@@ -74,7 +79,8 @@ def test_planted_duplicates_are_found_among_the_sample_roster(spark, data_root):
     for row in draw.sample([row for row in rows if row["last_name"]], 600):
         name, at = row["last_name"], draw.randrange(len(row["last_name"]))
         misspelt = name[:at] + draw.choice(["", "q", name[at] * 2]) + name[at + 1 :]
-        lost = draw.sample([{"email": f"new{row['web']}@mail.example"}, {"phone1": None, "phone2": None}, {"address": None}], 2)
+        contacts = [{"email": f"new{row['web']}@mail.example"}, {"phone1": None, "phone2": None}, {"address": None}]
+        lost = draw.sample(contacts, 2)
         planted.append(row | {"last_name": misspelt} | lost[0] | lost[1])
 
     matched = match_people(table(spark, rows + planted, "employees")).collect()

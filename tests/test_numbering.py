@@ -38,7 +38,7 @@ def numbered_by_city(rows):
 
 
 def largest_task_share(frame):
-    sizes = [row["count"] for row in frame.withColumn("task", F.spark_partition_id()).checkpoint().groupBy("task").count().collect()]
+    sizes = Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect()).values()
     return max(sizes) / sum(sizes)
 
 
@@ -74,14 +74,16 @@ def test_unsortable_columns_and_odd_names_ride_along(spark, as_if_large):
 
 @pytest.mark.parametrize("name", ["id", "0L"], ids=["one hot city", "copies of one row"])
 def test_no_task_gets_a_hot_group_whole(spark, name):
-    frame = spark.range(60_000).selectExpr("if(id % 2 = 0, -1, id % 997) AS city", f"if(id % 2 = 0, {name}, id) AS name")
+    half_hot = ["if(id % 2 = 0, -1, id % 997) AS city", f"if(id % 2 = 0, {name}, id) AS name"]
+    frame = spark.range(60_000).selectExpr(*half_hot)
     with session_settings(spark, {SMALL_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert largest_task_share(with_group_index(frame, "city")) < 0.25
         assert largest_task_share(with_row_index(frame)) < 0.25
 
 
 def test_rows_are_shuffled_once_even_if_the_census_is_not_broadcast(spark, as_if_large):
-    frame = spark.range(2000).selectExpr("greatest(id % 50, 25) AS city", "id AS a", "id AS b", "id AS c", "id AS payload")
+    columns = ["greatest(id % 50, 25) AS city", "id AS a", "id AS b", "id AS c", "id AS payload"]
+    frame = spark.range(2000).selectExpr(*columns)
     result = number_and_attach(frame, Census.of(frame))
     steps = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted").split("\n\n")
     assert len([step for step in steps if ") Exchange" in step and "payload" in step]) == 1
@@ -100,7 +102,8 @@ def test_tasks_that_fail_and_run_again_give_the_same_numbers(spark, rows, as_if_
 
 @pytest.mark.parametrize(("size", "batches"), [(2, [1, 1, 2, 2, 3]), (1, [1, 2, 3, 4, 5])])
 def test_batches(spark, size, batches):
-    assert bag(with_batches(roster_of(spark, {"A": 5}), "city", size), "row_num", "batch") == Counter(enumerate(batches, 1))
+    batched = with_batches(roster_of(spark, {"A": 5}), "city", size)
+    assert bag(batched, "row_num", "batch") == Counter(enumerate(batches, 1))
 
 
 def test_positional_join_is_as_long_as_the_shorter_side(spark):

@@ -61,7 +61,9 @@ def test_binary_search_counts_the_elements_reached(spark):
     assert [row.found for row in found.where("found >= 0").collect()] == [0, 1, 1, 4, 4, 4, 4, 4, 5, 5]
 
 
-@pytest.mark.parametrize(("copies", "append", "total"), [(3, False, 3), (3, True, 4), (20, False, 20), (0, False, 0), (0, True, 1)])
+@pytest.mark.parametrize(
+    ("copies", "append", "total"), [(3, False, 3), (3, True, 4), (20, False, 20), (0, False, 0), (0, True, 1)]
+)
 def test_replication_makes_each_copy_of_each_row_once(spark, copies, append, total):
     rows = [("a", 1), ("a", 1), (None, None)]
     expected = Counter((*row, copy_id) for row in rows for copy_id in range(total))

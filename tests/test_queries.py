@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from slot_planner.cli import standard_queries
+from slot_planner.sources.tables import ROSTER_SCHEMA
 from tests.helpers import assert_matches_sql, physical_plan
 
 QUERIES = standard_queries()
@@ -13,6 +14,22 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
+# The columns of the queries that have no statement. Other test modules check their rows.
+COLUMNS = {
+    "approx_large_cities": "city string, population bigint, days_needed bigint",
+    "approx_people_per_city": "city string, population bigint, people bigint",
+    "approx_wait_quantiles": "city string, doses bigint, p50_s bigint, p90_s bigint, p99_s bigint",
+    "dose_forecast": "city string, forecast_day date, doses double",
+    "fuzzy_person_match": f"{ROSTER_SCHEMA}, listings bigint, person_id string, person_rows bigint, keeps_slot boolean",
+    "lottery_schedule": f"{ROSTER_SCHEMA}, slot_day date",
+    "missing_city_model": "change_id bigint, predicted_city string, confidence double",
+    "no_show_model": "visit_id bigint, risk double",
+    "overbooking_plan": "city string, booked_day date, booked bigint, expected_no_shows double, standby bigint",
+    "preferred_day_matching": "request_id bigint, city string, day_no int, choice_no int",
+    "roster_shuffle": f"{ROSTER_SCHEMA}, row_idx bigint",
+    "second_dose_schedule": "person string, city string, first_dose_day date, due_day date, slot_day date",
+    "team_schedule_report": "city string, population bigint, team_no int, first_day date, last_day date",
+}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -35,4 +52,5 @@ def test_on_empty_tables(spark, empty_dir, name):
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], empty_dir)
     else:
+        assert ", ".join(" ".join(column) for column in result.dtypes) == COLUMNS[name]
         assert result.collect() == []

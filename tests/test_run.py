@@ -45,7 +45,9 @@ def test_days_after_the_year_9999_are_left_empty(spark, roster_path, tmp_path):
     )
 
 
-@pytest.mark.parametrize("arguments", [{"copies": 0}, {"capacity": -1}, {"start": "31/02/2021"}, {"input_path": "/nowhere"}])
+@pytest.mark.parametrize(
+    "arguments", [{"copies": 0}, {"capacity": -1}, {"start": "31/02/2021"}, {"input_path": "/nowhere"}]
+)
 def test_bad_arguments_are_refused_before_anything_is_written(spark, roster_path, tmp_path, arguments):
     with pytest.raises(ValueError):
         run_drive(spark, **{"input_path": roster_path, "output_folder": tmp_path / "out", **arguments})
@@ -61,7 +63,8 @@ def test_command_line_runs_the_drive(spark, roster_path, tmp_path, capsys):
 def test_command_line_loads_and_validates(spark, roster_path, tmp_path):
     main(["load", roster_path, str(tmp_path / "all")])
     main(["validate", roster_path, str(tmp_path / "checked")])
-    counts = [StoredTable(spark, tmp_path / name).read().count() for name in ("all", "checked/roster", "checked/quarantine")]
+    names = ("all", "checked/roster", "checked/quarantine")
+    counts = [StoredTable(spark, tmp_path / name).read().count() for name in names]
     assert counts == [6, 4, 2]
 
 

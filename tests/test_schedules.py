@@ -94,7 +94,9 @@ def test_five_hundred_records_copied_a_hundred_times_fill_five_hundred_days(spar
     sizes = [records for records, cities, *_ in TIERS for _ in range(cities)]
     roster = replicate(roster_of(spark, {f"city_{number:03d}": size for number, size in enumerate(sizes)}))
     report = schedule_report(serial_schedule(roster), ["city", "population", "sequence"])
-    tiers = report.groupBy("population", "sequence", "time_taken").agg(F.count("*"), F.min("first_day"), F.max("last_day"))
+    tiers = report.groupBy("population", "sequence", "time_taken").agg(
+        F.count("*"), F.min("first_day"), F.max("last_day")
+    )
     assert bag(tiers) == Counter(
         (100 * records, rank, f"{24 * (records - 1)} hours" if records > 1 else "0 seconds", cities, first, last)
         for records, cities, rank, first, last in TIERS

@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.errors import StreamingQueryException
 
 from slot_planner import Drive
@@ -100,11 +99,14 @@ def test_slots_are_given_batch_by_batch_and_never_move(spark, odd_dir, tmp_path)
 
     rows, queues = read_rows(odd_dir, "slot_requests"), defaultdict(dict)
     for part, result in enumerate(results):
-        for row in sorted(by_id(rows[part::DELIVERIES], "request_id"), key=lambda r: (r["received_at"], r["request_id"])):
+        batch = by_id(rows[part::DELIVERIES], "request_id")
+        for row in sorted(batch, key=lambda row: (row["received_at"], row["request_id"])):
             if row["city"] is not None:
                 queues[row["city"]].setdefault(row["request_id"], len(queues[row["city"]]))
         assert bag(result) == Counter(
-            (request_id, city, slot + 1, day(slot // 7)) for city, queue in queues.items() for request_id, slot in queue.items()
+            (request_id, city, slot + 1, day(slot // 7))
+            for city, queue in queues.items()
+            for request_id, slot in queue.items()
         )
 
 
