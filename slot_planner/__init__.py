@@ -4,7 +4,7 @@ The names here are what a planner needs for a drive. The subpackages hold the re
 """
 
 from slot_planner.drive import Drive
-from slot_planner.functions.dates import register_functions
+from slot_planner.functions.dates import register_functions, slot_date, slot_date_text
 from slot_planner.operators.density import group_density
 from slot_planner.operators.numbering import positional_join, with_batches, with_group_index, with_row_index
 from slot_planner.operators.rows import preview, replicate, union_all
@@ -36,6 +36,8 @@ __all__ = [
     "serial_schedule",
     "shuffle_rows",
     "slot_calendar",
+    "slot_date",
+    "slot_date_text",
     "union_all",
     "with_batches",
     "with_group_index",

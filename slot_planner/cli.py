@@ -16,6 +16,7 @@ from slot_planner.queries import clinics, models, progress, reports, requests, r
 from slot_planner.roster.validation import validate_roster
 from slot_planner.sources.roster_csv import load_roster_csv, read_lines
 from slot_planner.sources.stored_table import StoredTable
+from slot_planner.sources.tables import ROSTER_COLUMNS
 
 QUERY_MODULES = (schedules, reports, clinics, requests, progress, roster, rows, models, streams)
 
@@ -54,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--copies", type=int, default=DEFAULT_COPIES, help="times each record counts (%(default)s)")
     run.add_argument("--capacity", type=int, default=STANDARD_DRIVE.capacity, help="slots a day (%(default)s)")
     run.add_argument("--start", default=f"{STANDARD_DRIVE.start:%d/%m/%Y}", help="day/month/year (%(default)s)")
+    run.add_argument("--by-header", action="store_true", help="name the columns after the header, not by position")
     command_on_files("load", _load, "store all records of a roster as a table")
     command_on_files("validate", _validate, "store a roster's good lines and quarantine the harmful ones")
 
@@ -71,8 +73,9 @@ def _session() -> SparkSession:
 
 
 def _run(arguments: argparse.Namespace) -> None:
+    columns = None if arguments.by_header else ROSTER_COLUMNS
     saved = run_drive(
-        _session(), arguments.roster, arguments.output, arguments.copies, arguments.capacity, arguments.start
+        _session(), arguments.roster, arguments.output, arguments.copies, arguments.capacity, arguments.start, columns
     )
     preview(saved.where("queue_mode = 'serial'"), "first_day").show(truncate=False)
 

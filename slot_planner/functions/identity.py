@@ -44,6 +44,12 @@ def zip_key(zip_code: Column | str = "zip") -> Column:
     return F.regexp_extract(zip_code, f"[0-9]{{1,{ZIP_DIGITS}}}", 0).try_cast("int")
 
 
+def home_key(address: Column | str = "address", zip_code: Column | str = "zip") -> Column:
+    """The street address, in lower case and without outer spaces, together with its zip."""
+    trimmed = F.trim(address)
+    return F.when(trimmed != "", F.concat(F.lower(trimmed), F.lit("/"), zip_key(zip_code)))
+
+
 def plain_text(text: Column | str) -> Column:
     """Only the letters and digits of a text, in lower case and without accents. May be empty."""
     lower = F.lower(text)

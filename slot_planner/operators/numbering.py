@@ -26,8 +26,8 @@ from slot_planner.operators.ranges import expand_range, search_sorted
 from slot_planner.sources.scratch import pin
 from slot_planner.tuning import task_share
 
-# Pieces reach tasks by hash, so it takes several per task to even out the load.
-PIECES_PER_TASK = 16
+# Pieces reach tasks by hash, so it takes many per task to even out the load.
+PIECES_PER_TASK = 64
 # Bounds the list of cuts and the table of piece sizes, both of which every task receives.
 MAX_PIECES = 65_536
 SAMPLED_ROWS_PER_PIECE = 16

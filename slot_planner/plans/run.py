@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slot_planner.arguments import require_whole_number
+from slot_planner.arguments import require_columns, require_whole_number
 from slot_planner.drive import STANDARD_DRIVE, Drive
 from slot_planner.functions.dates import printable
 from slot_planner.operators.census import Census
@@ -18,6 +19,7 @@ from slot_planner.plans.schedules import with_queue_slots
 from slot_planner.sources.csv_output import require_replaceable, save_report
 from slot_planner.sources.roster_csv import read_roster_csv
 from slot_planner.sources.scratch import pin
+from slot_planner.sources.tables import ROSTER_COLUMNS
 from slot_planner.sources.views import named
 
 QUEUE_MODES = ("serial", "parallel")
@@ -31,9 +33,11 @@ def run_drive(
     copies: int = DEFAULT_COPIES,
     capacity: int = STANDARD_DRIVE.capacity,
     start: date | str = STANDARD_DRIVE.start,
+    columns: Sequence[str] | None = ROSTER_COLUMNS,
 ) -> DataFrame:
     """Read a CSV roster, replicate it, schedule every copy both ways, and save both city reports.
 
+    ``columns`` names the fields, among them ``city``; with ``None`` the names are the header's.
     The reports go to ``serial_report`` and ``parallel_report`` in ``output_folder``, replacing
     earlier ones, and are returned as saved, told apart by ``queue_mode``. Days after the year 9999
     are left empty. Afterwards SQL can query ``replicated_roster``, ``serial_schedule`` and
@@ -47,7 +51,8 @@ def run_drive(
     for path in report_paths.values():
         require_replaceable(spark, path)
 
-    roster = read_roster_csv(spark, str(input_path))
+    roster = read_roster_csv(spark, str(input_path), columns)
+    require_columns(roster, present=["city"])
     replicate(roster, copies, view=ROSTER_VIEW)
     scheduled = _schedule_copies(roster, copies, drive)
     for mode in QUEUE_MODES:

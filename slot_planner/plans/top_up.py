@@ -1,4 +1,4 @@
-"""Fitting late hires into the free slots of a published parallel schedule."""
+"""Keeping a published parallel schedule in step with personnel changes, without moving anyone else."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from slot_planner.drive import STANDARD_DRIVE, Drive
 from slot_planner.functions.identity import person_key
-from slot_planner.operators.rows import first_per_key
+from slot_planner.operators.joins import lookup_join
+from slot_planner.operators.rows import first_per_key, union_all
 from slot_planner.operators.waiting import fill_free_slots
-from slot_planner.roster.changes import CHANGE_ORDER
+from slot_planner.roster.changes import CHANGE_ORDER, IS_LISTED, RECORD_COLUMNS, latest_changes
 from slot_planner.sources.scratch import stage
 from slot_planner.sources.stored_table import StoredTable
 from slot_planner.sources.tables import ROSTER_COLUMNS
@@ -32,15 +33,41 @@ def top_up_schedule(
     schedule = table.read()
     newcomers = stage(_newcomers(changes, roster.select("email").union(schedule.select("email"))), "newcomers")
     if not newcomers.isEmpty():
-        ready = newcomers.withColumn("day", drive.day_after("changed_at"))
-        bookings = schedule.select("city", drive.day_of_date("slot_day").alias("day")).dropna()
-        placed = fill_free_slots(ready, bookings, "city", CHANGE_ORDER, drive.capacity)
-        table.append(placed.withColumn("slot_day", drive.date_of_day("day")).select(schedule.columns))
+        table.append(_place(newcomers, schedule, drive))
     return table.read().where("change_id IS NOT NULL")
 
 
+def amend_schedule(schedule: DataFrame, changes: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:
+    """A stored schedule after hires, updates and leavers, with the ``change_id`` of each changed row.
+
+    Planning anew would shift most people's days. Here nobody who stays in their city is moved: a
+    changed person keeps their earliest slot there. All other slots of changed people are freed.
+    Those who are new to a city then get its first free slot after their change, in the order of the
+    changes.
+    """
+    winners = stage(latest_changes(changes.select(*RECORD_COLUMNS)), "winners")
+    slots = schedule.withColumn("person", person_key())
+    marked = lookup_join(slots, winners.selectExpr("person", "true AS touched"), "person", "left")
+    held = marked.where("touched").groupBy("person", "city").agg(F.min("slot_day").alias("slot_day"))
+    changed = winners.where(f"{IS_LISTED} AND city IS NOT NULL").join(held, ["person", "city"], "left")
+    changed = stage(changed, "changed-people")
+
+    untouched = marked.where("touched IS NULL").select(schedule.columns)
+    staying = union_all(untouched, changed.where("slot_day IS NOT NULL").select(schedule.columns))
+    return union_all(staying, _place(changed.where("slot_day IS NULL"), staying, drive))
+
+
+def _place(people: DataFrame, schedule: DataFrame, drive: Drive) -> DataFrame:
+    """New rows for a schedule, which give people the first slot that it leaves free after their change."""
+    ready = people.withColumn("day", drive.day_after("changed_at"))
+    bookings = schedule.select("city", drive.day_of_date("slot_day").alias("day")).dropna()
+    placed = fill_free_slots(ready, bookings, "city", CHANGE_ORDER, drive.capacity)
+    return placed.withColumn("slot_day", drive.date_of_day("day")).select(schedule.columns)
+
+
 def _newcomers(changes: DataFrame, listed: DataFrame) -> DataFrame:
     hires = changes.where("change_type = 'hire' AND city IS NOT NULL")
     hires = hires.select(person_key().alias("person"), *CHANGE_ORDER, *ROSTER_COLUMNS).where("person IS NOT NULL")
-    known = listed.select(person_key().alias("person")).distinct()
-    return first_per_key(hires, "person", CHANGE_ORDER).join(known, "person", "anti").drop("person")
+    # Hires are usually few, so the long list is searched for them instead of being shuffled.
+    known = lookup_join(listed.select(person_key().alias("person")), hires.select("person").distinct(), "person")
+    return first_per_key(hires, "person", CHANGE_ORDER).join(known.distinct(), "person", "anti").drop("person")

@@ -120,11 +120,21 @@ FROM turns"""
 def late_hire_top_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the parallel schedule, then append new hires to its free slots without moving anyone."""
     roster = read_table(spark, data_dir, "employees")
-    table = StoredTable(spark, scratch_path(spark, "published-schedule"))
-    top_up.publish_schedule(parallel_schedule(roster), table)
-    added = top_up.top_up_schedule(table, roster, read_table(spark, data_dir, "roster_changes"))
+    added = top_up.top_up_schedule(_publish(roster), roster, read_table(spark, data_dir, "roster_changes"))
     return added.select(person_key().alias("person"), "change_id", "city", "slot_day")
 
 
+def amended_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the parallel schedule, then give leavers' slots to hires and movers and let all others be."""
+    published = _publish(read_table(spark, data_dir, "employees"))
+    return top_up.amend_schedule(published.read(), read_table(spark, data_dir, "roster_changes"))
+
+
+def _publish(roster: DataFrame) -> StoredTable:
+    table = StoredTable(roster.sparkSession, scratch_path(roster.sparkSession, "published-schedule"))
+    top_up.publish_schedule(parallel_schedule(roster), table)
+    return table
+
+
 def _roster_and_visits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "employees"), read_table(spark, data_dir, "visits")

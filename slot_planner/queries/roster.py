@@ -89,8 +89,7 @@ def roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the roster, merge hires, updates and leavers into it, and return it as stored."""
     store = changes.RosterStore(spark, scratch_path(spark, "roster"))
     store.create(read_table(spark, data_dir, "employees"))
-    store.merge(read_table(spark, data_dir, "roster_changes"))
-    store.compact()
+    store.merge(read_table(spark, data_dir, "roster_changes"), max_increments=0)
     return store.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slot_planner.functions.dates import format_date
 from slot_planner.operators.density import group_density
-from slot_planner.plans import priority, schedules
+from slot_planner.plans import households, priority, schedules
 from slot_planner.queries.shared_sql import QUEUE, RECORD, RECORD_ORDER, START
 from slot_planner.sources.csv_output import read_output, write_lists
 from slot_planner.sources.scratch import scratch_path
@@ -90,6 +90,11 @@ def lottery_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedules.lottery_schedule(read_table(spark, data_dir, "employees"), LOTTERY_SEED)
 
 
+def household_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parallel schedule with the people of one address served on the same day."""
+    return households.household_schedule(read_table(spark, data_dir, "employees"))
+
+
 STATE_QUEUE_SCHEDULE_SQL = f"""
 WITH placed AS (
     SELECT *, count(*) OVER (PARTITION BY state, city) AS population

@@ -15,13 +15,14 @@ from slot_planner.operators.density import queue_groups
 from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.rows import first_per_key, union_all
 from slot_planner.sources.scratch import pin
-from slot_planner.sources.stored_table import NO_BATCH, StoredTable
-from slot_planner.sources.tables import ROSTER_COLUMNS
+from slot_planner.sources.stored_table import DEFAULT_MAX_INCREMENTS, NO_BATCH, StoredTable
+from slot_planner.sources.tables import ROSTER_COLUMNS, ROSTER_SCHEMA
 
 CHANGE_TYPES = ("hire", "update", "leave")
 CHANGE_ORDER = ("changed_at", "change_id")
 # What is kept of a change. Rows that no change has touched have null in all but the roster columns.
 RECORD_COLUMNS = (*ROSTER_COLUMNS, "change_id", "changed_at", "change_type")
+RECORD_SCHEMA = f"{ROSTER_SCHEMA}, change_id bigint, changed_at timestamp_ntz, change_type string"
 IS_LISTED = "NOT change_type <=> 'leave'"
 
 
@@ -48,35 +49,24 @@ def apply_changes(roster: DataFrame, changes: DataFrame) -> DataFrame:
 class RosterStore:
     """A stored roster that takes in changes without being rewritten for each delivery.
 
-    ``merge`` appends a delivery's winning changes, ``read`` applies what has been appended, and
-    ``compact`` writes the outcome as a new snapshot. Each write is atomic. Leavers stay on file as
-    hidden rows, so that a change which arrives late cannot bring them back.
+    ``merge`` appends a delivery's winning changes and ``read`` applies them, until enough are pending
+    to write the outcome as a new snapshot. Each write is atomic. Leavers stay on file as hidden rows,
+    so that a change which arrives late cannot bring them back.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path)
+        self.table = StoredTable(spark, path, RECORD_SCHEMA)
 
     def create(self, roster: DataFrame) -> None:
         """Start over from ``roster``."""
-        self.table.replace(
-            roster.selectExpr(
-                *ROSTER_COLUMNS,
-                "CAST(NULL AS BIGINT) AS change_id",
-                "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
-                "CAST(NULL AS STRING) AS change_type",
-            )
-        )
+        self.table.replace(roster.select(*ROSTER_COLUMNS))
 
-    def merge(self, changes: DataFrame, batch_id: int = NO_BATCH, max_pending: int = 32) -> None:
-        """Take in a delivery of changes, and compact once more than ``max_pending`` have piled up."""
+    def merge(self, changes: DataFrame, batch_id: int = NO_BATCH, max_increments: int = DEFAULT_MAX_INCREMENTS) -> None:
+        """Take in a delivery of changes, and rewrite the roster if more than ``max_increments`` are pending."""
         if not self.table.exists():
             raise FileNotFoundError(f"no roster has been created at {self.table.path}")
         self.table.append(latest_changes(changes.select(*RECORD_COLUMNS)).drop("person"), batch_id)
-        if self.table.count_increments() > max_pending:
-            self.compact(batch_id)
-
-    def compact(self, batch_id: int = NO_BATCH) -> None:
-        self.table.replace(self._records(), batch_id)
+        self.table.compact(max_increments, lambda _: self._records())
 
     def read(self) -> DataFrame:
         """The current roster, with the ``change_id`` that last touched each row, if any did."""
@@ -84,7 +74,7 @@ class RosterStore:
 
     def _records(self) -> DataFrame:
         snapshot = self.table.read_snapshot()
-        if not self.table.count_increments():
+        if not self.table.has_increments():
             return snapshot
         pending = self.table.read_increments()
         touched = pending.select(person_key().alias("person"), F.lit(True).alias("touched")).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slot_planner.drive import STANDARD_DRIVE, Drive
 from slot_planner.functions.columns import quote_all
-from slot_planner.functions.identity import person_key, phone_key, plain_text, zip_key
+from slot_planner.functions.identity import home_key, person_key, phone_key, plain_text
 from slot_planner.operators.census import head_counts
 from slot_planner.operators.graphs import link_by_keys
 from slot_planner.operators.joins import lookup_join, with_shared_keys
@@ -108,7 +108,7 @@ def _match_keys(records: DataFrame) -> DataFrame:
     holders = with_shared_keys(holdings.withColumn("contact", F.xxhash64("contact")), "contact").select(
         "node",
         "contact",
-        F.concat(_home(), F.lit("/"), F.lower("company_name")).alias("home_and_work"),
+        F.concat(home_key(), F.lit("/"), F.lower("company_name")).alias("home_and_work"),
         *(F.nullif(plain_text(f"{part}_name"), F.lit("")).alias(part) for part in NAME_PARTS),
     )
     holders = stage(holders, "shared-contacts")
@@ -133,14 +133,9 @@ def _match_keys(records: DataFrame) -> DataFrame:
     return named.select("node", "contact", F.explode(variants).alias("variant"))
 
 
-def _home() -> Column:
-    address = F.nullif(F.lower(F.trim("address")), F.lit(""))
-    return F.concat(address, F.lit("/"), zip_key())
-
-
 def _contacts() -> Column:
     phones = [phone_key(phone).cast("string") for phone in ("phone1", "phone2")]
-    return F.array(person_key(), *phones, _home())
+    return F.array(person_key(), *phones, home_key())
 
 
 def _name_variants(part: str, other_part: str) -> Column:

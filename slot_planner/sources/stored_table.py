@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from slot_planner.sources.files import create_empty_file, literal_pattern, locat
 COMMIT_MARKER = "_COMMITTED"
 SNAPSHOT, INCREMENT = "snapshot", "increment"
 NO_BATCH = -1
+DEFAULT_MAX_INCREMENTS = 100
 
 
 class _Commit(NamedTuple):
@@ -53,9 +55,8 @@ class StoredTable:
     def has_batch(self, batch_id: int) -> bool:
         return any(commit.batch_id >= batch_id for commit in self._commits())
 
-    def count_increments(self) -> int:
-        """How many increments have been appended since the last snapshot."""
-        return len(self._current(INCREMENT))
+    def has_increments(self) -> bool:
+        return bool(self._current(INCREMENT))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -82,9 +83,16 @@ class StoredTable:
             file_system, own_folder = locate(self.spark, self._folder(self._own_commits.pop(0)))
             file_system.delete(own_folder, True)
 
+    def compact(
+        self, max_increments: int = DEFAULT_MAX_INCREMENTS, rewrite: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """If more than ``max_increments`` have piled up, store the content, or its ``rewrite``, as a snapshot."""
+        if len(self._current(INCREMENT)) > max_increments:
+            self.replace(self.read() if rewrite is None else rewrite(self.read()))
+
     def _commit(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        number = max((commit.number for commit in self._commits()), default=0) + 1
-        commit = _Commit(number, kind, batch_id, uuid.uuid4().hex)
+        latest = max(self._commits(), default=_Commit(0, SNAPSHOT, NO_BATCH, ""))
+        commit = _Commit(latest.number + 1, kind, max(batch_id, latest.batch_id), uuid.uuid4().hex)
         rows.write.parquet(self._folder(commit))
         create_empty_file(self.spark, f"{self._folder(commit)}/{COMMIT_MARKER}")
         self._own_commits.append(commit)

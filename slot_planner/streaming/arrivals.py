@@ -44,3 +44,7 @@ class ArrivalLog:
         stamped = fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
         self.table.append(stamped.sortWithinPartitions(id_column), batch_id)
         return self.table.read().where(in_range)
+
+    def compact(self, max_increments: int) -> None:
+        """Sort a log of many batches by id, so that a range of ids lies in few files."""
+        self.table.compact(max_increments, lambda rows: rows.orderBy(*self.key))

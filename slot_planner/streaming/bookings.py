@@ -42,8 +42,11 @@ class LiveRequestBookings(StreamingJob):
         return requests.select("request_id", "requested_at", "city").unionByName(bookings, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.matches.has_batch(batch_id):
-            self.matches.append(self._new_matches(self.arrivals.record(batch, batch_id), batch_id), batch_id)
+        if self.matches.has_batch(batch_id):
+            return
+        self.matches.append(self._new_matches(self.arrivals.record(batch, batch_id), batch_id), batch_id)
+        self.matches.compact(self.max_increments)
+        self.arrivals.compact(self.max_increments)
 
     def read(self) -> DataFrame:
         """``request_id``, ``visit_id``, the request's ``city``, ``booked_day`` and the wait, ``wait_s``."""

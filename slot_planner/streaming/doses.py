@@ -19,12 +19,11 @@ class LiveDailyDoses(StreamingJob):
     """``doses``, ``first_doses``, ``first_at`` and ``last_at`` per ``city`` and ``dose_day``.
 
     A batch appends the counts of its new doses, for whichever days they belong to, and reading adds
-    those up. Once more than ``max_pending`` batches have piled up, their sum takes their place.
+    those up. So a late dose corrects a past day without the table being rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_pending: int = 32) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.max_pending = max_pending
         self.arrivals = ArrivalLog(spark, f"{self.folder}/arrivals", DOSE_SCHEMA, ["visit_id"])
         self.counts = StoredTable(spark, f"{self.folder}/counts", COUNT_SCHEMA)
 
@@ -43,8 +42,8 @@ class LiveDailyDoses(StreamingJob):
             "given_at AS last_at",
         )
         self.counts.append(_add_up(doses), batch_id)
-        if self.counts.count_increments() > self.max_pending:
-            self.counts.replace(self.read(), batch_id)
+        self.counts.compact(self.max_increments, _add_up)
+        self.arrivals.compact(self.max_increments)
 
     def read(self) -> DataFrame:
         return _add_up(self.counts.read())

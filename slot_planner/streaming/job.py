@@ -7,11 +7,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from slot_planner.sources.stored_table import DEFAULT_MAX_INCREMENTS
+
 
 class StreamingJob(ABC):
-    """A streaming query whose batches are stored under ``folder``."""
+    """A streaming query whose batches are stored under ``folder``.
+
+    Tables that grow by a folder per batch are compacted once they have more than ``max_increments``.
+    """
 
     output_mode = "append"
+    max_increments = DEFAULT_MAX_INCREMENTS
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

@@ -25,7 +25,7 @@ class LiveRoster(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not self.roster.table.has_batch(batch_id):
-            self.roster.merge(batch, batch_id)
+            self.roster.merge(batch, batch_id, self.max_increments)
 
     def read(self) -> DataFrame:
         return self.roster.read()

@@ -22,7 +22,7 @@ class LiveSlotAssignment(StreamingJob):
 
     Within a batch, requests go by ``received_at`` and then by id. The numbering is a batch operator
     rather than per-city state, so a rush in one city is still numbered by many tasks. A table of
-    one row per city holds the last number ``issued``; earlier assignments are never read again.
+    one row per city holds the last number ``issued``, so numbering reads no earlier assignment.
     """
 
     def __init__(self, spark: SparkSession, folder: str, drive: Drive = STANDARD_DRIVE) -> None:
@@ -52,6 +52,8 @@ class LiveSlotAssignment(StreamingJob):
             slot_day = self.drive.date_of_slot(F.expr("queue_no - 1"))
             self.assignments.append(queued.withColumn("slot_day", slot_day), batch_id)
         self.counters.replace(cities.select("city", "issued"), batch_id)
+        self.assignments.compact(self.max_increments)
+        self.arrivals.compact(self.max_increments)
 
     def read(self) -> DataFrame:
         return self.assignments.read()

@@ -25,6 +25,8 @@ ODD_TEXTS = [
     "carriage\rreturn",
     "both\r\nends\r\n",
     "tab\t",
+    "\x00nul\x00",
+    "\ufeffbyte order mark",
     "Kél",
     "Kél",
     "～ wide",

@@ -16,11 +16,13 @@ STATEMENTS = {
 }
 # The columns of the queries that have no statement. Other test modules check their rows.
 COLUMNS = {
+    "amended_schedule": f"{ROSTER_SCHEMA}, slot_day date, change_id bigint",
     "approx_large_cities": "city string, population bigint, days_needed bigint",
     "approx_people_per_city": "city string, population bigint, people bigint",
     "approx_wait_quantiles": "city string, doses bigint, p50_s bigint, p90_s bigint, p99_s bigint",
     "dose_forecast": "city string, forecast_day date, doses double",
     "fuzzy_person_match": f"{ROSTER_SCHEMA}, listings bigint, person_id string, person_rows bigint, keeps_slot boolean",
+    "household_schedule": f"{ROSTER_SCHEMA}, party_size bigint, slot_day date",
     "lottery_schedule": f"{ROSTER_SCHEMA}, slot_day date",
     "missing_city_model": "change_id bigint, predicted_city string, confidence double",
     "no_show_model": "visit_id bigint, risk double",

@@ -60,6 +60,12 @@ def test_command_line_runs_the_drive(spark, roster_path, tmp_path, capsys):
     assert sorted(path.parent.name for path in tmp_path.glob("out/*/_SUCCESS")) == ["parallel_report", "serial_report"]
 
 
+def test_command_line_takes_any_csv_with_a_city_column(spark, tmp_path, capsys):
+    (tmp_path / "other.csv").write_text("City Code,city\n1,North Town\n")
+    main(["run", str(tmp_path / "other"), str(tmp_path / "out"), "--by-header"])
+    assert "North Town" in capsys.readouterr().out
+
+
 def test_command_line_loads_and_validates(spark, roster_path, tmp_path):
     main(["load", roster_path, str(tmp_path / "all")])
     main(["validate", roster_path, str(tmp_path / "checked")])

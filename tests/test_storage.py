@@ -37,6 +37,20 @@ def test_a_table_is_its_latest_snapshot_and_the_increments_since(spark, tmp_path
     assert [stored.has_batch(batch_id) for batch_id in range(4)] == [True, True, True, False]
 
 
+def test_compaction_keeps_the_rows_and_remembers_the_last_batch(spark, tmp_path):
+    stored = StoredTable(spark, tmp_path, "id bigint")
+    assert ids(stored.read()) == []
+    pending = []
+    for batch_id in range(4):
+        stored.append(spark.range(batch_id, batch_id + 1), batch_id)
+        stored.compact(max_increments=1)
+        pending.append(stored.has_increments())
+    stored.replace(stored.read())
+    assert pending == [True, False, True, False]
+    assert ids(stored.read()) == [0, 1, 2, 3]
+    assert stored.has_batch(3) and not stored.has_batch(4)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     stored = StoredTable(spark, tmp_path)
     stored.replace(spark.range(2))
@@ -68,7 +82,7 @@ def test_the_roster_ends_the_same_however_changes_are_delivered(spark, tmp_path,
     store = RosterStore(spark, tmp_path)
     store.create(table(spark, listed * 2, "employees"))
     for number in [*order, order[0], 0]:
-        store.merge(table(spark, deliveries[number], "roster_changes"), max_pending=1)
+        store.merge(table(spark, deliveries[number], "roster_changes"), max_increments=1)
     assert bag(store.read(), "city", "change_id") == Counter({("Tie winner", 5): 1, ("C", None): 2, ("N", None): 2})
 
 

@@ -14,6 +14,7 @@ from slot_planner.sources.tables import read_table, stream_table
 from slot_planner.streaming.bookings import LiveRequestBookings
 from slot_planner.streaming.cities import LiveCityDensity, LiveSerialReport
 from slot_planner.streaming.doses import LiveDailyDoses
+from slot_planner.streaming.job import StreamingJob
 from slot_planner.streaming.roster import LiveRoster
 from slot_planner.streaming.slots import LiveSlotAssignment
 from tests.helpers import START, assert_matches_sql, bag, by_id, day, read_rows
@@ -47,7 +48,7 @@ def catch_up_despite_stops(new_job, feeds):
         raise RuntimeError("a stop made up for the test")
 
     with patch.object(stored_table, "create_empty_file", commit_and_stop):
-        for stops in range(5):
+        for stops in range(10):
             try:
                 result = new_job().catch_up(*feeds.streams())
             except StreamingQueryException as error:
@@ -58,7 +59,9 @@ def catch_up_despite_stops(new_job, feeds):
     raise AssertionError("the job writes the same batch again and again")
 
 
+@patch.object(StreamingJob, "max_increments", 1)
 def run_in_parts(new_job, feeds):
+    """The result after each delivery. The second is stopped again and again, and also compacts."""
     results = []
     for part in range(DELIVERIES):
         feeds.deliver(part)
@@ -83,7 +86,7 @@ def test_roster_changes(spark, odd_dir, tmp_path):
 
 def test_daily_doses(spark, odd_dir, tmp_path):
     feeds = Feeds(spark, odd_dir, tmp_path / "in", "visits")
-    results = run_in_parts(lambda: LiveDailyDoses(spark, tmp_path / "job", max_pending=1), feeds)
+    results = run_in_parts(lambda: LiveDailyDoses(spark, tmp_path / "job"), feeds)
     assert_matches_sql(results[-1], streams.STREAM_DAILY_DOSES_SQL, odd_dir)
 
 
