@@ -2,9 +2,8 @@
 
 Groups that fit a task are numbered by an ordinary window. A larger group, or a whole table, is
 cut into pieces at rows drawn from a sample. The pieces are numbered side by side, and each adds
-the number of rows in the pieces before it. The cuts are fixed once drawn, so a row's piece depends
-on its values alone: the rows are shuffled once, are never written out, and a lost task can simply
-run again. In return the input must give the same rows every time it is read.
+the number of rows in the pieces before it. The rows are shuffled once, are never written out, and
+a lost task can simply run again. In return the input must give the same rows every time it is read.
 
 Cuts are drawn on the first few columns of the order, so that sampling and counting read little,
 and on all columns only if too many rows tie in those. No cut can part copies of one row. When they
@@ -13,24 +12,18 @@ are many, they are counted instead of sorted, and made anew from that count.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slot_planner.arguments import Names, as_names, require_columns, require_whole_number
-from slot_planner.functions.columns import all_present, comparable_columns, quote, quote_all
+from slot_planner.arguments import Names, require_columns, require_whole_number
+from slot_planner.functions.columns import all_present, quote, quote_all
 from slot_planner.functions.numbers import batch_number
 from slot_planner.operators.census import Census
-from slot_planner.operators.ranges import expand_range, search_sorted
+from slot_planner.operators.pieces import Cuts, RowOrder
+from slot_planner.operators.ranges import expand_range
 from slot_planner.sources.scratch import pin
 from slot_planner.tuning import task_share
 
-# Pieces reach tasks by hash, so it takes many per task to even out the load.
-PIECES_PER_TASK = 64
-# Bounds the list of cuts and the table of piece sizes, both of which every task receives.
-MAX_PIECES = 65_536
-SAMPLED_ROWS_PER_PIECE = 16
 LEADING_COLUMNS = 3
 
 
@@ -47,7 +40,8 @@ def with_row_index(
     do not depend on how the input is ordered or split. Columns ascend with nulls first, except
     those named in ``descending``. A caller who knows the row count passes it as ``total``.
     """
-    order = _Order.of(rows, [], order_by, descending, name)
+    require_columns(rows, absent=[name])
+    order = RowOrder.of(rows, (), order_by, descending)
     total = rows.count() if total is None else total
     if total <= task_share(rows.sparkSession, total):
         return rows.withColumn(name, order.row_number())
@@ -58,7 +52,8 @@ def with_group_index(
     rows: DataFrame, by: Names, order_by: Names = (), name: str = "row_num", descending: Names = ()
 ) -> DataFrame:
     """Number the rows of each group from 1, ordered as in ``with_row_index``. Null is a group."""
-    order = _Order.of(rows, as_names(by), order_by, descending, name)
+    require_columns(rows, absent=[name])
+    order = RowOrder.of(rows, by, order_by, descending)
     census = Census.of(rows, by, size_column="_rows")
     if census.largest <= census.task_share:
         return rows.withColumn(name, order.row_number())
@@ -73,9 +68,9 @@ def number_and_attach(
     The join follows the numbering and uses its partitioning, pieces included. So the rows are not
     shuffled again, a hot group stays split, and the census need not be small enough to broadcast.
     """
-    order = _Order.of(rows, census.by, order_by, (), name)
+    order = RowOrder.of(rows, census.by, order_by)
     figures = [column for column in census.table.columns if column not in census.by]
-    require_columns(rows, absent=figures)
+    require_columns(rows, absent=[*figures, name])
     rows = rows.where(all_present(census.by))
     if census.largest <= census.task_share:
         numbered = rows.withColumn(name, order.row_number()).join(census.table, census.by)
@@ -99,92 +94,6 @@ def positional_join(
     return with_row_index(left, left_order, name).join(with_row_index(right, right_order, name), name)
 
 
-@dataclass(frozen=True)
-class _Order:
-    """The full order of a table: by the group columns ``by``, then by ``within``."""
-
-    by: list[str]
-    within: list[str]
-    descending: list[str]
-
-    @classmethod
-    def of(cls, rows: DataFrame, by: list[str], order_by: Names, descending: Names, name: str) -> _Order:
-        order_by, descending = as_names(order_by), as_names(descending)
-        require_columns(rows, present=[*by, *order_by, *descending], absent=[name])
-        ordered = dict.fromkeys([*order_by, *comparable_columns(rows.schema)])
-        within = [column for column in ordered if column not in by]
-        return cls(by, within, [column for column in descending if column in within])
-
-    @property
-    def columns(self) -> list[str]:
-        return [*self.by, *self.within]
-
-    def leading(self) -> _Order:
-        """A coarser order that agrees with this one wherever it tells two rows apart."""
-        return replace(self, within=self.within[:LEADING_COLUMNS])
-
-    def key(self) -> Column:
-        return F.expr(f"struct({', '.join(quote_all(self.columns))})")
-
-    def row_number(self, *subgroup: str) -> Column:
-        terms = [F.desc(quote(name)) if name in self.descending else quote(name) for name in self.within]
-        window = Window.partitionBy(*quote_all(self.by), *subgroup).orderBy(*terms or [F.lit(True)])
-        return F.row_number().over(window).cast("long")
-
-    def not_after(self, first: Column, second: Column) -> Column:
-        """Whether one key comes no later than another; null if the first is null."""
-        if not self.descending:
-            return first <= second
-        # Structs only compare ascending, so the descending fields change sides.
-        left = [(second if name in self.descending else first)[name].alias(name) for name in self.columns]
-        right = [(first if name in self.descending else second)[name].alias(name) for name in self.columns]
-        return F.when(first.isNotNull(), F.struct(*left) <= F.struct(*right))
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """The sorted ``keys`` of ``order`` at which new pieces begin.
-
-    ``has_hot_key`` says that the rows with one key would fill half a task or more.
-    """
-
-    order: _Order
-    keys: Column
-    count: int
-    has_hot_key: bool
-
-    @classmethod
-    def draw(cls, oversized: DataFrame, total: int, order: _Order) -> _Cuts:
-        task_rows = task_share(oversized.sparkSession, total)
-        piece_rows = max(task_rows // PIECES_PER_TASK, total // MAX_PIECES, 1)
-        stride = min(SAMPLED_ROWS_PER_PIECE, piece_rows)
-        picked = (
-            oversized.select(*quote_all(order.columns))
-            .sample(stride / piece_rows, seed=0)
-            .select(*quote_all(order.by), order.row_number().alias("_place"), order.key().alias("_key"))
-            .where(f"_place % {stride} = 0")
-        )
-        cuts = pin(picked.agg(F.expr("sort_array(collect_list(struct(*)))._key AS keys")))
-        half_task = max(task_rows // piece_rows // 2, 1)
-        count, has_hot_key = cuts.selectExpr(
-            "size(keys)", f"size(filter(keys, (key, i) -> key <=> get(keys, i + {half_task}))) > 0"
-        ).first()
-        return cls(order, cuts.scalar(), count, has_hot_key)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``_piece``, and ``_on_cut`` for rows whose key is the cut at which their piece begins.
-
-        A piece is known by the place of that cut among all cuts. A group's first piece is 0.
-        """
-        order, key = self.order, F.col("_key")
-        keyed = rows.withColumn("_key", order.key())
-        placed = search_sorted(keyed, self.keys, self.count, lambda cut: order.not_after(cut, key), "_piece")
-        placed = placed.withColumn("_cut", F.get(self.keys, F.expr("_piece - 1")))
-        same_group = " AND ".join(f"_cut.{name} <=> {name}" for name in quote_all(order.by)) or "true"
-        piece = {"_piece": F.expr(f"if({same_group}, _piece, 0)"), "_on_cut": F.expr("_cut <=> _key")}
-        return placed.withColumns(piece).drop("_key", "_cut")
-
-
 def _in_oversized_groups(rows: DataFrame, census: Census) -> DataFrame:
     """The rows of the groups that exceed a task's share. By that definition the groups are few."""
     group = F.struct(*quote_all(census.by))
@@ -196,14 +105,14 @@ def _number_in_pieces(
     rows: DataFrame,
     oversized: DataFrame,
     total: int,
-    order: _Order,
+    order: RowOrder,
     name: str,
     groups: DataFrame | None = None,
 ) -> DataFrame:
     """Number ``rows``, cutting up the groups whose rows are in ``oversized``, and join ``groups``."""
-    cuts = _Cuts.draw(oversized, total, order.leading())
+    cuts = Cuts.draw(oversized, total, order.leading(LEADING_COLUMNS))
     if cuts.has_hot_key and cuts.order != order:
-        cuts = _Cuts.draw(oversized, total, order)
+        cuts = Cuts.draw(oversized, total, order)
     pieces = _measure_pieces(cuts.assign(oversized), order)
     rows_in_pieces = cuts.assign(rows)
     # Rows with one key are copies only if every column takes part in it.
@@ -216,7 +125,7 @@ def _number_in_pieces(
     return others.unionByName(_number_copies(cuts, pieces, order, name, groups))
 
 
-def _measure_pieces(rows_in_pieces: DataFrame, order: _Order) -> DataFrame:
+def _measure_pieces(rows_in_pieces: DataFrame, order: RowOrder) -> DataFrame:
     """Per piece, its group's rows in earlier pieces (``_before``) and its ``_copies`` of the cut."""
     by = quote_all(order.by)
     sizes = rows_in_pieces.groupBy(*by, "_piece").agg(
@@ -227,7 +136,7 @@ def _measure_pieces(rows_in_pieces: DataFrame, order: _Order) -> DataFrame:
 
 
 def _number_by_sorting(
-    rows_in_pieces: DataFrame, pieces: DataFrame, order: _Order, name: str, groups: DataFrame | None
+    rows_in_pieces: DataFrame, pieces: DataFrame, order: RowOrder, name: str, groups: DataFrame | None
 ) -> DataFrame:
     numbered = rows_in_pieces.drop("_on_cut").withColumn(name, order.row_number("_piece"))
     if groups is None:
@@ -241,14 +150,8 @@ def _number_by_sorting(
     return numbered.withColumn(name, number).drop("_piece", "_before")
 
 
-def _number_copies(
-    cuts: _Cuts, pieces: DataFrame, order: _Order, name: str, groups: DataFrame | None
-) -> DataFrame:
-    cut_rows = (
-        pieces.where("_copies > 0")
-        .select(F.get(cuts.keys, F.expr("_piece - 1")).alias("_cut"), "_before", "_copies")
-        .select("_cut.*", "_before", "_copies")
-    )
+def _number_copies(cuts: Cuts, pieces: DataFrame, order: RowOrder, name: str, groups: DataFrame | None) -> DataFrame:
+    cut_rows = pieces.where("_copies > 0").join(cuts.table, "_piece").select("_cut.*", "_before", "_copies")
     if groups is not None:
         cut_rows = groups.join(F.broadcast(cut_rows), order.by)
     copies = expand_range(cut_rows, F.expr("_before + 1"), F.expr("_before + _copies"), name)

@@ -1,12 +1,15 @@
 """Publishing reports and lists as CSV, and reading them back with every value intact.
 
-Each output is a folder of part files with a header each. It is written in Spark's overwrite mode,
-so it replaces an earlier or half-written output, and it is complete once ``_SUCCESS`` is there.
+Each output is a folder of part files with a header each. It is written as a draft and takes its
+place only when complete, so a job that stops leaves the earlier output as it was. Drafts and the
+outputs that were replaced are kept in ``_<name>.history`` beside it; nothing is deleted.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from slot_planner.arguments import require_columns
 from slot_planner.functions.columns import quote
 from slot_planner.operators.numbering import with_row_index
-from slot_planner.sources.files import literal_pattern, locate, matching_paths
+from slot_planner.sources.files import literal_pattern, locate, matching_paths, move
 from slot_planner.sources.scratch import pin
 
 # A fixed line separator keeps the parser from rewriting carriage returns inside quoted values.
@@ -32,8 +35,8 @@ DIALECT = {
 MAX_ROWS_PER_FILE = 250_000
 
 FOLDER_COLUMN = "list"
-# How the entries of an output folder begin. A folder that holds anything else is not replaced.
-OUTPUT_PREFIXES = ("part-", "_", ".", f"{FOLDER_COLUMN}=")
+# The entries of a whole or half-written output. A folder that holds anything else is not replaced.
+OUTPUT_ENTRY = re.compile(rf"part-.*\.csv|{FOLDER_COLUMN}=.*|_SUCCESS|_temporary|\..*\.crc")
 # Folder labels for values that cannot name a folder. Encoded values never hold brackets.
 NULL_LABEL = "(none)"
 EMPTY_LABEL = "(empty)"
@@ -52,7 +55,7 @@ def write_report(report: DataFrame, path: str, index: str = "idx") -> None:
     # for both and another for null, so in the rows, empty text and null trade places.
     others = [_swap_null_and_empty(name) for name in report.columns if name != index]
     ordered = report.orderBy(quote(index)).select(F.col(quote(index)).alias(""), *others)
-    _replacing_writer(ordered, path).csv(path, emptyValue="", nullValue='""')
+    _publish(report.sparkSession, ordered.write.options(emptyValue="", nullValue='""'), path)
 
 
 def save_report(report: DataFrame, path: str, index: str = "idx") -> DataFrame:
@@ -70,7 +73,7 @@ def write_lists(table: DataFrame, path: str, per: str) -> None:
     """
     require_columns(table, present=[per], absent=[FOLDER_COLUMN])
     labelled = table.withColumn(FOLDER_COLUMN, _folder_label(F.col(quote(per)).cast("string")))
-    _replacing_writer(labelled.hint("rebalance", FOLDER_COLUMN), path).partitionBy(FOLDER_COLUMN).csv(path)
+    _publish(table.sparkSession, labelled.hint("rebalance", FOLDER_COLUMN).write.partitionBy(FOLDER_COLUMN), path)
 
 
 def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -79,18 +82,26 @@ def read_output(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but an earlier output, which a mistyped path would destroy."""
+    """Refuse a path that holds anything but an earlier output. Most likely it was mistyped."""
     file_system, hadoop_path = locate(spark, path)
     if file_system.isFile(hadoop_path):
         raise ValueError(f"{path} is not replaced, because it is a file and outputs are folders")
     for entry in matching_paths(spark, f"{literal_pattern(path)}/*"):
-        if not entry.rpartition("/")[2].startswith(OUTPUT_PREFIXES):
+        if not OUTPUT_ENTRY.fullmatch(entry.rpartition("/")[2]):
             raise ValueError(f"{path} is not replaced, because {entry} is not part of an earlier output")
 
 
-def _replacing_writer(table: DataFrame, path: str) -> DataFrameWriter:
-    require_replaceable(table.sparkSession, path)
-    return table.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+def _publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    require_replaceable(spark, path)
+    file_system, hadoop_path = locate(spark, path)
+    target = file_system.makeQualified(hadoop_path).toString()
+    parent, _, name = target.rpartition("/")
+    this_run = f"{parent}/_{name}.history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+    writer.options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(f"{this_run}-draft")
+    if file_system.exists(hadoop_path):
+        move(spark, target, f"{this_run}-replaced")
+    move(spark, f"{this_run}-draft", target)
 
 
 def _exact_reader(spark: SparkSession) -> DataFrameReader:

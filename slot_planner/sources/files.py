@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds ``path``, and the path as it takes it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -30,6 +30,14 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(hadoop_pattern))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must not exist yet."""
+    file_system, hadoop_target = locate(spark, target)
+    file_system.mkdirs(hadoop_target.getParent())
+    if file_system.exists(hadoop_target) or not file_system.rename(locate(spark, source)[1], hadoop_target):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = locate(spark, path)
     file_system.create(hadoop_path, False).close()

@@ -15,7 +15,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 SUMMARY_ROWS_PER_ROW = 10
 
 # Bounds every list of oversized groups or hot keys, so that such a list can be broadcast.
-MAX_SHARES = 16_384
+MAX_SHARES = 65_536
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

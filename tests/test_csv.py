@@ -19,6 +19,11 @@ RECORD = 'Ada, Example ,"Sons, ""Best"" & Co",1 Way #2 \\,North Town,"",XA,01234
 FIELDS = ("Ada", " Example ", 'Sons, "Best" & Co', "1 Way #2 \\", "North Town", None, "XA", "01234")
 
 
+@pytest.fixture
+def output(tmp_path):
+    return tmp_path / "output"
+
+
 def write_lines(path, *lines, end="\n"):
     path.write_text("".join(line + end for line in lines), newline="", encoding="utf-8")
 
@@ -85,12 +90,12 @@ def test_validation_stores_good_lines_and_quarantines_harmful_ones(spark, tmp_pa
     assert bag(quarantine.read()) == Counter(("f.csv", n, texts[n - 1], verdict) for n, verdict in verdicts)
 
 
-def test_a_report_has_an_unnamed_index_and_replaces_a_half_written_one(spark, tmp_path):
-    (tmp_path / "_temporary").mkdir()
-    write_lines(tmp_path / "part-00007-stale.csv", ",city", "0,Stale")
+def test_a_report_has_an_unnamed_index_and_replaces_a_half_written_one(spark, output):
+    (output / "_temporary").mkdir(parents=True)
+    write_lines(output / "part-00007-stale.csv", ",city", "0,Stale")
     report = serial_report(roster_of(spark, {"": 1, ' "B", c ': 2, "A": 1400}))
-    write_report(report.drop("population"), str(tmp_path))
-    assert lines_in(tmp_path) == [
+    write_report(report.drop("population"), str(output))
+    assert lines_in(output) == [
         ",city,first_day,last_day,time_taken",
         "0,A,2021-08-25,2021-09-07,312 hours",
         '1," ""B"", c ",2021-09-08,2021-09-08,0 seconds',
@@ -98,19 +103,31 @@ def test_a_report_has_an_unnamed_index_and_replaces_a_half_written_one(spark, tm
     ]
 
 
-def test_any_report_is_numbered_and_comes_back_unchanged(spark, tmp_path):
+def test_a_failed_run_leaves_the_report_as_it_was_and_a_rerun_keeps_it_as_history(spark, output):
+    write_report(table(spark, [(0, "old")], "idx bigint, text string"), str(output))
+    failing = spark.range(1).selectExpr("id AS idx", "raise_error('a failure made up for the test') AS text")
+    with pytest.raises(Exception, match="made up"):
+        write_report(failing, str(output))
+    assert lines_in(output) == [",text", "0,old"]
+
+    write_report(table(spark, [(0, "new")], "idx bigint, text string"), str(output))
+    assert lines_in(output) == [",text", "0,new"]
+    assert [lines_in(folder) for folder in output.parent.glob("_output.history/*-replaced")] == [[",text", "0,old"]]
+
+
+def test_any_report_is_numbered_and_comes_back_unchanged(spark, output):
     rows = [(text, len(text) if text else None) for text in ODD_TEXTS]
-    saved = save_report(table(spark, rows, "city string, letters int"), str(tmp_path))
+    saved = save_report(table(spark, rows, "city string, letters int"), str(output))
     assert bag(saved) == Counter((idx, *row) for idx, row in enumerate(sorted(rows, key=nulls_first)))
 
 
-def test_lists_keep_every_value_and_leave_no_stale_folder(spark, tmp_path):
+def test_lists_keep_every_value_and_leave_no_stale_folder(spark, output):
     schema = "state string, text string"
-    write_lists(table(spark, [("stale", "row")], schema), str(tmp_path), per="state")
+    write_lists(table(spark, [("stale", "row")], schema), str(output), per="state")
     rows = list(product(ODD_TEXTS, ODD_TEXTS))
-    write_lists(table(spark, rows, schema), str(tmp_path), per="state")
-    assert bag(read_output(spark, str(tmp_path), schema)) == Counter(rows)
-    assert len(list(tmp_path.glob("list=*"))) == len(ODD_TEXTS)
+    write_lists(table(spark, rows, schema), str(output), per="state")
+    assert bag(read_output(spark, str(output), schema)) == Counter(rows)
+    assert len(list(output.glob("list=*"))) == len(ODD_TEXTS)
 
 
 @pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])

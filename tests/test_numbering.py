@@ -65,6 +65,20 @@ def test_descending_columns_agree_with_a_plain_window(spark, rows, as_if_large):
     assert bag(indexed) == bag(frame.withColumn("row_idx", F.row_number().over(window)))
 
 
+@pytest.mark.parametrize("signposts", [1, 7, 10_000])
+def test_cuts_are_found_however_they_fall_into_blocks(spark, rows, as_if_large, monkeypatch, signposts):
+    monkeypatch.setattr("slot_planner.operators.pieces.MAX_SIGNPOSTS", signposts)
+    frame = table(spark, rows, SCHEMA)
+    assert bag(with_row_index(frame)) == Counter(numbered(sorted(rows, key=nulls_first)))
+    assert bag(with_group_index(frame, "city")) == Counter(numbered_by_city(rows))
+
+
+def test_sparse_cuts_agree_with_a_plain_window(spark, as_if_large):
+    frame = spark.range(50_000).selectExpr("nullif(bit_count(id), 8) AS city", "xxhash64(id) % 5000 AS name")
+    expected = frame.withColumn("row_num", F.row_number().over(Window.partitionBy("city").orderBy("name")))
+    assert bag(with_group_index(frame, "city")) == bag(expected)
+
+
 def test_unsortable_columns_and_odd_names_ride_along(spark, as_if_large):
     frame = spark.range(60).selectExpr("id % 2 AS `the.key`", "map('id', id) AS `a map`")
     indexed = with_row_index(frame).collect()
