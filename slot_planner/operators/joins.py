@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from slot_planner.arguments import Names, as_names, require_choice
 from slot_planner.functions.columns import all_present, comparable_columns, quote, quote_all
 from slot_planner.operators.census import head_counts
-from slot_planner.sources.scratch import pin
+from slot_planner.sources.scratch import pin, stage
 from slot_planner.tuning import MAX_SHARES, broadcast_bytes, shuffle_partitions, small_rows
 
 JOIN_KINDS = ("inner", "left", "semi", "anti")
@@ -19,11 +19,12 @@ SAMPLED_ROWS_PER_SALT = 50
 SALTS_PER_PARTITION = 4
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner") -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner", reused: bool = False) -> DataFrame:
     """Join ``rows`` to a table that has at most one row per key. Null keys match nothing.
 
     The lookup is computed once and measured. If it is small, it is broadcast and ``rows`` are not
-    shuffled. Otherwise both sides are shuffled, with the hot keys of ``rows`` salted.
+    shuffled. Otherwise both sides are shuffled, with the hot keys of ``rows`` salted. That is too
+    costly to repeat, so it is stored if the caller says that the result is ``reused``.
     """
     require_choice(how, "how", JOIN_KINDS)
     on = as_names(on)
@@ -32,6 +33,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner
         joined = rows.join(F.broadcast(lookup), on, how)
     else:
         joined = _salted_join(rows, lookup, on, how)
+        if reused:
+            joined = stage(joined, "joined")
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*quote_all(rows.columns + added))
 

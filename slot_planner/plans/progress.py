@@ -52,8 +52,8 @@ def city_coverage(roster: DataFrame, visits: DataFrame) -> DataFrame:
 def catch_up_schedule(roster: DataFrame, visits: DataFrame, drive: Drive) -> DataFrame:
     """A second serial drive for the rows without a recorded dose; ``remaining`` counts a city's."""
     listed = roster.where("city IS NOT NULL").withColumn("person", person_key())
-    undosed = lookup_join(listed, dosed_people(visits).select("person"), "person", "anti").drop("person")
-    schedule = serial_schedule(undosed, drive)
+    undosed = lookup_join(listed, dosed_people(visits).select("person"), "person", "anti", reused=True)
+    schedule = serial_schedule(undosed.drop("person"), drive)
     return schedule.selectExpr(*quote_all(roster.columns), "population AS remaining", "slot_day")
 
 

@@ -47,7 +47,7 @@ def amend_schedule(schedule: DataFrame, changes: DataFrame, drive: Drive = STAND
     """
     winners = stage(latest_changes(changes.select(*RECORD_COLUMNS)), "winners")
     slots = schedule.withColumn("person", person_key())
-    marked = lookup_join(slots, winners.selectExpr("person", "true AS touched"), "person", "left")
+    marked = lookup_join(slots, winners.selectExpr("person", "true AS touched"), "person", "left", reused=True)
     held = marked.where("touched").groupBy("person", "city").agg(F.min("slot_day").alias("slot_day"))
     changed = winners.where(f"{IS_LISTED} AND city IS NOT NULL").join(held, ["person", "city"], "left")
     changed = stage(changed, "changed-people")

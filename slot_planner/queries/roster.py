@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slot_planner.plans.notices import change_notices
 from slot_planner.plans.schedules import parallel_schedule
 from slot_planner.queries.shared_sql import CHANGED_ROSTER, PERSON, RECORD, RECORD_ORDER, queue_of
-from slot_planner.roster import changes, duplicates, profiling, validation
+from slot_planner.roster import changes, duplicates, matching, profiling, validation
 from slot_planner.sources.scratch import scratch_path
 from slot_planner.sources.stored_table import StoredTable
 from slot_planner.sources.tables import ROSTER_COLUMNS, read_table
@@ -164,4 +164,4 @@ def person_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_person_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records that are one person despite misspelt names, and pick the one that keeps a slot."""
-    return duplicates.match_people(read_table(spark, data_dir, "employees"))
+    return matching.match_people(read_table(spark, data_dir, "employees"))

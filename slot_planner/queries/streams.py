@@ -34,6 +34,7 @@ def stream_roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_table(spark, data_dir, "roster_changes"))
 
 
+# The result when all requests come in one batch.
 STREAM_SLOT_ASSIGNMENT_SQL = f"""
 SELECT request_id, city, row_number() OVER (PARTITION BY city ORDER BY received_at, request_id) AS queue_no,
        {START} + ((queue_no - 1) // 100)::INT AS slot_day

@@ -14,7 +14,7 @@ from slot_planner.operators.census import Census
 from slot_planner.operators.density import queue_groups
 from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.rows import first_per_key, union_all
-from slot_planner.sources.scratch import pin
+from slot_planner.sources.scratch import pin, stage
 from slot_planner.sources.stored_table import DEFAULT_MAX_INCREMENTS, NO_BATCH, StoredTable
 from slot_planner.sources.tables import ROSTER_COLUMNS, ROSTER_SCHEMA
 
@@ -41,8 +41,9 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(roster: DataFrame, changes: DataFrame) -> DataFrame:
     """The roster as it would be after the changes, without storing anything."""
-    winners = latest_changes(changes.select(*RECORD_COLUMNS))
-    untouched = lookup_join(roster.withColumn("person", person_key()), winners.select("person"), "person", "anti")
+    winners = stage(latest_changes(changes.select(*RECORD_COLUMNS)), "winners")
+    listed = roster.withColumn("person", person_key())
+    untouched = lookup_join(listed, winners.select("person"), "person", "anti", reused=True)
     return union_all(untouched.select(*ROSTER_COLUMNS), winners.where(IS_LISTED).select(*ROSTER_COLUMNS))
 
 

@@ -1,26 +1,19 @@
-"""Finding people whom the roster lists more than once, so that nobody gets two slots."""
+"""Finding people whom the roster lists more than once, by their emails and phones."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slot_planner.drive import STANDARD_DRIVE, Drive
 from slot_planner.functions.columns import quote_all
-from slot_planner.functions.identity import home_key, person_key, phone_key, plain_text
-from slot_planner.operators.census import head_counts
+from slot_planner.functions.identity import person_key, phone_key
 from slot_planner.operators.graphs import link_by_keys
 from slot_planner.operators.joins import lookup_join, with_shared_keys
 from slot_planner.operators.rows import first_per_key
 from slot_planner.plans.schedules import serial_schedule
 from slot_planner.sources.scratch import stage
 
-# In a shorter name, one different letter more likely makes another name than a slip.
-MIN_LETTERS_FOR_TYPO = 5
-# A contact that is held under more names than this belongs to a building or is a placeholder.
-MAX_NAMES_IN_HOUSEHOLD = 20
-NAME_PARTS = ("first", "last")
-
 
 def distinct_people(roster: DataFrame) -> DataFrame:
     """Each person's first row in table order. Of rows without an email, one of each set of equal rows."""
@@ -53,96 +46,3 @@ def link_emails(roster: DataFrame) -> DataFrame:
             "node AS email", "coalesce(group_email, node) AS group_email", "coalesce(group_size, 1) AS group_size"
         )
     )
-
-
-def match_people(roster: DataFrame) -> DataFrame:
-    """Find the records that are one person, despite misspelt names and changed or missing contacts.
-
-    Two records match if they share a contact (an email, a phone or a home address) and their names
-    agree. Neither is enough alone: families share phones, and strangers share names. Names agree
-    if they are equal apart from case, accents, punctuation, the order of first and last name, and
-    at most one letter of each. A missing first or last name is taken from the contact's other
-    holders if they agree on it. A switchboard, shared mailbox or tower block identifies nobody, so
-    there both home and employer must be equal too. Matches are followed through chains.
-
-    Records are never compared in pairs: each yields keys that matching records have in common.
-
-    The result has one row per distinct record: its columns; ``listings``, how many roster rows equal
-    it; ``person_id``; ``person_rows``, that person's roster rows; and ``keeps_slot``, which is true
-    for one record per person, the most complete one with a city.
-    """
-    columns = quote_all(roster.columns)
-    records = head_counts(roster, roster.columns, "listings").withColumn("node", F.monotonically_increasing_id())
-    records = stage(records, "records")
-    linked = link_by_keys(_match_keys(records))
-
-    # Nodes are numbered anew in every run, so a person is named after a record's content instead.
-    record_id = F.md5(F.to_json(F.struct(*columns)))
-    gaps = F.expr(" + ".join(f"int({name} IS NULL)" for name in columns))
-    members = lookup_join(records, linked, "node", "left")
-    people = (
-        members.where("component IS NOT NULL")
-        .groupBy("component")
-        .agg(
-            F.min(F.struct(F.isnull("city"), gaps, record_id.alias("id"), "node")).alias("best"),
-            F.sum("listings").alias("person_rows"),
-        )
-        .select("component", "best.id", F.col("best.node").alias("best_node"), "person_rows")
-    )
-    return lookup_join(members, people, "component", "left").select(
-        *columns,
-        "listings",
-        F.coalesce("id", record_id).alias("person_id"),
-        F.expr("coalesce(person_rows, listings) AS person_rows"),
-        F.expr("coalesce(best_node, node) = node AS keeps_slot"),
-    )
-
-
-def _match_keys(records: DataFrame) -> DataFrame:
-    """A key for each ``contact`` that a record shares with another and each ``variant`` of its name.
-
-    Both are 64-bit hashes. A false match would need the two to collide at once, or one to collide
-    between namesakes.
-    """
-    holdings = records.withColumn("contact", F.explode(_contacts())).where("contact IS NOT NULL")
-    holders = with_shared_keys(holdings.withColumn("contact", F.xxhash64("contact")), "contact").select(
-        "node",
-        "contact",
-        F.concat(home_key(), F.lit("/"), F.lower("company_name")).alias("home_and_work"),
-        *(F.nullif(plain_text(f"{part}_name"), F.lit("")).alias(part) for part in NAME_PARTS),
-    )
-    holders = stage(holders, "shared-contacts")
-
-    names = holders.select("contact", *NAME_PARTS).distinct()
-    contacts = names.groupBy("contact").agg(
-        F.count("*").alias("names"),
-        *(F.expr(f"if(min({part}) = max({part}), min({part}), '') AS agreed_{part}") for part in NAME_PARTS),
-    )
-    is_personal = f"names <= {MAX_NAMES_IN_HOUSEHOLD}"
-    named = (
-        lookup_join(holders, contacts, "contact")
-        .where(f"{is_personal} OR home_and_work IS NOT NULL")
-        .selectExpr(
-            "node",
-            f"if({is_personal}, contact, xxhash64(contact, home_and_work)) AS contact",
-            "names > 1 AS names_differ",
-            *(f"coalesce({part}, agreed_{part}) AS {part}" for part in NAME_PARTS),
-        )
-    )
-    variants = F.array_distinct(F.concat(_name_variants("first", "last"), _name_variants("last", "first")))
-    return named.select("node", "contact", F.explode(variants).alias("variant"))
-
-
-def _contacts() -> Column:
-    phones = [phone_key(phone).cast("string") for phone in ("phone1", "phone2")]
-    return F.array(person_key(), *phones, home_key())
-
-
-def _name_variants(part: str, other_part: str) -> Column:
-    """Hashes of the full name, as it is and with each letter of ``part`` left out in turn.
-
-    Two spellings share a variant if a letter was dropped, added, replaced or swapped with the next.
-    """
-    letters = f"if(names_differ AND length({part}) >= {MIN_LETTERS_FOR_TYPO}, length({part}), 0)"
-    spellings = f"transform(sequence(0, {letters}), i -> concat(left({part}, i - 1), substring({part}, i + 1)))"
-    return F.expr(f"transform({spellings}, s -> xxhash64(least(s, {other_part}), greatest(s, {other_part})))")

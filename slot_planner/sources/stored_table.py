@@ -59,7 +59,7 @@ class StoredTable:
         return bool(self._current(INCREMENT))
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
+        """The table as it is now. The DataFrame stays valid until the table has been replaced twice."""
         return self._read(self._current(SNAPSHOT, INCREMENT))
 
     def read_snapshot(self) -> DataFrame:

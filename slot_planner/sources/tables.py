@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slot_planner.sources.files import literal_pattern
+from slot_planner.tuning import batch_limit
 
 # The columns of an employee record, in the order in which files and tables hold them.
 ROSTER_COLUMNS = (
@@ -52,8 +53,6 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream that picks up its Parquet files as they appear."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(spark, files_per_batch))
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{literal_pattern(str(data_dir))}/{{{name}.parquet}}")

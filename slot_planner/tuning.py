@@ -1,6 +1,6 @@
 """Size limits that choose between the plain and the skew-proof form of an operator.
 
-They are read from the Spark session and never change a result.
+They are read from the Spark session. Both forms give the same result.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ BROADCAST_BYTES_SETTING = "spark.slot_planner.broadcastBytes"
 DEFAULT_SMALL_ROWS = 50_000
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 SUMMARY_ROWS_PER_ROW = 10
+BATCH_BYTES_PER_PARTITION = 256 * 1024 * 1024
 
 # Bounds every list of oversized groups or hot keys, so that such a list can be broadcast.
 MAX_SHARES = 65_536
@@ -43,6 +44,13 @@ def task_share(spark: SparkSession, total_rows: int) -> int:
     return max(small_rows(spark), total_rows // shares + 1)
 
 
+def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
+    """Options that make a file stream work off a backlog in batches, by default sized to the session."""
+    if files_per_batch is not None:
+        return {"maxFilesPerTrigger": files_per_batch}
+    return {"maxBytesPerTrigger": shuffle_partitions(spark) * BATCH_BYTES_PER_PARTITION}
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The measured size up to which a lookup table is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

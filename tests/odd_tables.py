@@ -28,8 +28,8 @@ ODD_TEXTS = [
     "\x00nul\x00",
     "\ufeffbyte order mark",
     "Kél",
-    "Kél",
-    "～ wide",
+    "Ke\u0301l",
+    "\uff5e wide",
     "\U0001f600 beyond the basic plane",
     "a/b=c%20",
     "x" * 3000,

@@ -6,7 +6,8 @@ from string import ascii_lowercase
 
 from slot_planner import replicate
 from slot_planner.queries.roster import fuzzy_person_match
-from slot_planner.roster.duplicates import distinct_people_schedule, match_people
+from slot_planner.roster.duplicates import distinct_people_schedule
+from slot_planner.roster.matching import match_people
 from slot_planner.sources.tables import ROSTER_COLUMNS, read_table
 from tests.helpers import bag, read_rows, table
 
@@ -53,6 +54,13 @@ def test_who_is_matched_and_who_is_kept_apart(spark, either_size):
     assert labels_by_person(match_people(table(spark, rows, "employees"))) == expected
 
 
+def test_one_person_misspelt_in_many_ways_is_not_taken_for_an_office(spark):
+    names = [("Marit", f"Olm{letter}vist") for letter in ascii_lowercase]
+    names += [(f"Ma{letter}it", "Olmqvist") for letter in ascii_lowercase]
+    rows = [record("marit", *name, phone1="010-555-0101") for name in names]
+    assert labels_by_person(match_people(table(spark, rows, "employees"))) == [["marit"] * len(rows)]
+
+
 def test_the_most_complete_record_with_a_city_keeps_the_slot(spark):
     rows = [
         record("no city", "Ilse", "Brandvold", email="ilse@mail.example", phone1="010-555-0101", **HOME),
