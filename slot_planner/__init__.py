@@ -15,7 +15,7 @@ from slot_planner.plans.run import run_drive
 from slot_planner.plans.schedules import parallel_schedule, serial_schedule, slot_calendar
 from slot_planner.sources.csv_output import write_lists, write_report
 from slot_planner.sources.roster_csv import read_roster_csv
-from slot_planner.sources.views import register_views, run_sql
+from slot_planner.views import register_views, run_sql
 
 __all__ = [
     "Drive",

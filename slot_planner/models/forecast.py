@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slot_planner.arguments import as_day, require_whole_number
 from slot_planner.operators.census import head_counts
 from slot_planner.operators.rows import once_each
-from slot_planner.sources.scratch import pin
+from slot_planner.scratch import pin
 
 WEEK = 7
 HISTORY_WEEKS = 8

@@ -17,7 +17,7 @@ from slot_planner.arguments import as_day
 from slot_planner.operators.census import head_counts
 from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.rows import once_each
-from slot_planner.sources.scratch import pin
+from slot_planner.scratch import pin
 
 APPOINTMENT = ("visit_id", "city", "booked_day")
 # What is known when a visit is booked. Numbers are clamped so that a typing error cannot dominate.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slot_planner.arguments import Names, as_names, require_columns
 from slot_planner.functions.columns import all_present, quote_all
-from slot_planner.sources.scratch import pin
+from slot_planner.scratch import pin
 from slot_planner.tuning import task_share
 
 

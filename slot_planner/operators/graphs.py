@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slot_planner.operators.joins import lookup_join
-from slot_planner.sources.scratch import stage
+from slot_planner.scratch import stage
 from slot_planner.tuning import small_summary_rows
 
 JUMPS_PER_PASS = 5

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from slot_planner.arguments import Names, as_names, require_choice
 from slot_planner.functions.columns import all_present, comparable_columns, quote, quote_all
 from slot_planner.operators.census import head_counts
-from slot_planner.sources.scratch import pin, stage
+from slot_planner.scratch import pin, stage
 from slot_planner.tuning import MAX_SHARES, broadcast_bytes, shuffle_partitions, small_rows
 
 JOIN_KINDS = ("inner", "left", "semi", "anti")

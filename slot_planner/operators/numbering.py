@@ -21,7 +21,7 @@ from slot_planner.functions.numbers import batch_number
 from slot_planner.operators.census import Census
 from slot_planner.operators.pieces import Cuts, RowOrder
 from slot_planner.operators.ranges import expand_range
-from slot_planner.sources.scratch import pin
+from slot_planner.scratch import pin
 from slot_planner.tuning import task_share
 
 LEADING_COLUMNS = 3

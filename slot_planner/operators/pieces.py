@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slot_planner.arguments import Names, as_names, require_columns
 from slot_planner.functions.columns import comparable_columns, quote, quote_all
 from slot_planner.operators.ranges import search_sorted
-from slot_planner.sources.scratch import pin
+from slot_planner.scratch import pin
 from slot_planner.tuning import task_share
 
 # Pieces reach tasks by hash, so it takes many per task to even out the load.

@@ -11,8 +11,8 @@ from slot_planner.arguments import Names, as_names, require_columns, require_who
 from slot_planner.functions.columns import comparable_columns, quote_all
 from slot_planner.operators.joins import scatter_key
 from slot_planner.operators.ranges import expand_range
-from slot_planner.sources.views import named
 from slot_planner.tuning import shuffle_partitions
+from slot_planner.views import named
 
 DEFAULT_COPIES = 100
 DEFAULT_PREVIEW_ROWS = 20

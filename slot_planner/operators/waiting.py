@@ -10,6 +10,8 @@ from slot_planner.functions.columns import as_column, quote_all
 from slot_planner.operators.numbering import with_group_index
 from slot_planner.operators.ranges import expand_range
 
+DAYS_PER_BLOCK = 4_096
+
 
 def with_waiting(days: DataFrame, by: Names, capacity: int, taken: Column | str | int = 0) -> DataFrame:
     """Work out how many people wait in each queue on the days on which something happens to it.
@@ -56,10 +58,27 @@ def fill_free_slots(people: DataFrame, bookings: DataFrame, by: Names, order_by:
         .groupBy(*queue_day)
         .agg(F.count_if("_is_new").alias("arrived"), F.expr(f"least(count_if(NOT _is_new), {capacity}) AS taken"))
     )
+    mornings = with_waiting(_merge_full_days(days, by, capacity), by, capacity, "taken")
     # From each listed day until the next, the people who wait fill whatever slots are free.
     served = F.expr(f"least(waiting, (next_day - day) * {capacity} - taken)")
-    slots = expand_range(with_waiting(days, by, capacity, "taken"), 1, served, "nth").selectExpr(
+    slots = expand_range(mornings, 1, served, "nth").selectExpr(
         *quote_all(by), "arrived_so_far - waiting + nth AS _turn", f"day + (taken + nth - 1) div {capacity} AS day"
     )
     in_line = with_group_index(people, by, ["day", *as_names(order_by)], "_turn")
     return in_line.drop("day").join(slots, [*by, "_turn"]).select(*quote_all(people.columns))
+
+
+def _merge_full_days(days: DataFrame, by: list[str], capacity: int) -> DataFrame:
+    """Replace each block of fully booked days without arrivals by its first day, with all its slots taken.
+
+    The days that a queue has booked up grow with its size. This keeps them out of its window.
+    """
+    day_in_block = F.pmod("day", DAYS_PER_BLOCK)
+    block = Window.partitionBy(*quote_all(by), F.col("day") - day_in_block)
+    is_full = F.expr(f"count_if(taken = {capacity} AND arrived = 0)").over(block) == DAYS_PER_BLOCK
+    return (
+        days.withColumn("_is_full", is_full)
+        .where(~F.col("_is_full") | (day_in_block == 0))
+        .withColumn("taken", F.expr(f"if(_is_full, taken * {DAYS_PER_BLOCK}, taken)"))
+        .drop("_is_full")
+    )

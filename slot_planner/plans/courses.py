@@ -12,7 +12,7 @@ from slot_planner.drive import Drive
 from slot_planner.functions.identity import person_key
 from slot_planner.operators.rows import once_each
 from slot_planner.operators.waiting import fill_free_slots
-from slot_planner.sources.scratch import stage
+from slot_planner.scratch import stage
 
 DAYS_BETWEEN_DOSES = 21
 

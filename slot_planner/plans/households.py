@@ -12,7 +12,7 @@ from slot_planner.operators.census import Census, head_counts
 from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.numbering import number_and_attach
 from slot_planner.operators.waiting import fill_free_slots
-from slot_planner.sources.scratch import stage
+from slot_planner.scratch import stage
 
 
 def household_schedule(roster: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:

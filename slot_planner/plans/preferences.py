@@ -21,7 +21,7 @@ from slot_planner.operators.census import Census
 from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.numbering import with_group_index
 from slot_planner.operators.rows import once_each, union_all
-from slot_planner.sources.scratch import stage
+from slot_planner.scratch import stage
 
 TURN = ["requested_at", "request_id"]
 GRANT = ["request_id", "day_no", "choice_no"]

@@ -13,7 +13,7 @@ from slot_planner.operators.census import Census
 from slot_planner.operators.density import attach_density, queue_groups
 from slot_planner.operators.joins import scatter_key
 from slot_planner.operators.rows import DEFAULT_PREVIEW_ROWS, preview
-from slot_planner.sources.views import named
+from slot_planner.views import named
 
 
 def plan_columns(roster: DataFrame, by: Sequence[str]) -> list[Column | str]:

@@ -12,7 +12,7 @@ from slot_planner.operators.numbering import number_and_attach, positional_join
 from slot_planner.operators.ranges import expand_range
 from slot_planner.operators.rows import once_each
 from slot_planner.operators.waiting import with_waiting
-from slot_planner.sources.scratch import stage
+from slot_planner.scratch import stage
 
 
 def request_queue_schedule(requests: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:

@@ -16,11 +16,11 @@ from slot_planner.operators.rows import DEFAULT_COPIES, replicate, union_all
 from slot_planner.plans.priority import plan_columns
 from slot_planner.plans.reports import service_days
 from slot_planner.plans.schedules import with_queue_slots
+from slot_planner.scratch import pin
 from slot_planner.sources.csv_output import require_replaceable, save_report
 from slot_planner.sources.roster_csv import read_roster_csv
-from slot_planner.sources.scratch import pin
 from slot_planner.sources.tables import ROSTER_COLUMNS
-from slot_planner.sources.views import named
+from slot_planner.views import named
 
 QUEUE_MODES = ("serial", "parallel")
 ROSTER_VIEW = "replicated_roster"

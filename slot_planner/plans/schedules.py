@@ -22,7 +22,9 @@ from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.numbering import number_and_attach
 from slot_planner.operators.shuffling import permute_numbers
 from slot_planner.plans.priority import plan_columns
-from slot_planner.sources.views import named
+from slot_planner.roster.duplicates import distinct_people
+from slot_planner.scratch import stage
+from slot_planner.views import named
 
 
 def serial_schedule(
@@ -87,6 +89,12 @@ def lottery_schedule(
     return drawn.select(*quote_all(roster.columns), drive.date_of_slot(F.expr("_number - 1")).alias("slot_day"))
 
 
+def distinct_people_schedule(roster: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:
+    """The serial schedule with one slot per person; ``population`` counts a city's people."""
+    people = stage(distinct_people(roster.where("city IS NOT NULL")), "people")
+    return serial_schedule(people, drive).select(*quote_all(roster.columns), "population", "slot_day")
+
+
 def unscheduled_rows(
     roster: DataFrame, drive: Drive = STANDARD_DRIVE, by: Names = "city", order_by: Names = ()
 ) -> DataFrame:

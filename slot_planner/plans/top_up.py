@@ -11,7 +11,7 @@ from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.rows import first_per_key, union_all
 from slot_planner.operators.waiting import fill_free_slots
 from slot_planner.roster.changes import CHANGE_ORDER, IS_LISTED, RECORD_COLUMNS, latest_changes
-from slot_planner.sources.scratch import stage
+from slot_planner.scratch import stage
 from slot_planner.sources.stored_table import StoredTable
 from slot_planner.sources.tables import ROSTER_COLUMNS
 

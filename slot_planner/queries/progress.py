@@ -11,7 +11,7 @@ from slot_planner.functions.identity import person_key
 from slot_planner.plans import courses, progress, top_up
 from slot_planner.plans.schedules import parallel_schedule
 from slot_planner.queries.shared_sql import PERSON, QUEUE, RECORD, START, TIME_TAKEN, queue_of, seconds_between
-from slot_planner.sources.scratch import scratch_path
+from slot_planner.scratch import scratch_path
 from slot_planner.sources.stored_table import StoredTable
 from slot_planner.sources.tables import read_table
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slot_planner.plans import demand, employers, reports, scenarios, teams
 from slot_planner.queries.shared_sql import QUEUE, START, TIME_TAKEN, typed_date
+from slot_planner.scratch import scratch_path
 from slot_planner.sources.csv_output import save_report
-from slot_planner.sources.scratch import scratch_path
 from slot_planner.sources.stored_table import StoredTable
 from slot_planner.sources.tables import read_table
 

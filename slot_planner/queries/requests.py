@@ -10,7 +10,7 @@ from slot_planner.operators.rows import once_each
 from slot_planner.plans import preferences, requests
 from slot_planner.queries.shared_sql import START, typed_date
 from slot_planner.sources.tables import read_table
-from slot_planner.sources.views import register_views, run_sql
+from slot_planner.views import register_views, run_sql
 
 DAY_TEXT_CONVERSION_SQL = f"""
 SELECT DISTINCT request_id, {typed_date("earliest_day")} AS parsed_day,

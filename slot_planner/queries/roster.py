@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slot_planner.plans.notices import change_notices
-from slot_planner.plans.schedules import parallel_schedule
+from slot_planner.plans import replanning, schedules
 from slot_planner.queries.shared_sql import CHANGED_ROSTER, PERSON, RECORD, RECORD_ORDER, queue_of
 from slot_planner.roster import changes, duplicates, matching, profiling, validation
-from slot_planner.sources.scratch import scratch_path
+from slot_planner.scratch import scratch_path
 from slot_planner.sources.stored_table import StoredTable
 from slot_planner.sources.tables import ROSTER_COLUMNS, read_table
 
@@ -106,7 +105,7 @@ FROM old FULL JOIN new USING (city)"""
 def replan_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How personnel changes move each city's head count and its start in the serial drive."""
     roster = read_table(spark, data_dir, "employees")
-    return changes.replan_after_changes(roster, read_table(spark, data_dir, "roster_changes"))
+    return replanning.replan_after_changes(roster, read_table(spark, data_dir, "roster_changes"))
 
 
 _APPOINTMENTS = f"""
@@ -126,7 +125,7 @@ def schedule_change_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who must be told of a new, moved or cancelled day if the parallel drive is planned anew after the changes."""
     roster = read_table(spark, data_dir, "employees")
     changed_roster = changes.apply_changes(roster, read_table(spark, data_dir, "roster_changes"))
-    return change_notices(parallel_schedule(roster), parallel_schedule(changed_roster))
+    return replanning.change_notices(schedules.parallel_schedule(roster), schedules.parallel_schedule(changed_roster))
 
 
 DISTINCT_PEOPLE_SCHEDULE_SQL = f"""
@@ -139,7 +138,7 @@ SELECT {RECORD}, population, serial_day AS slot_day FROM queue"""
 
 def distinct_people_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serial schedule with one slot per person, however often the roster lists them."""
-    return duplicates.distinct_people_schedule(read_table(spark, data_dir, "employees"))
+    return schedules.distinct_people_schedule(read_table(spark, data_dir, "employees"))
 
 
 PERSON_LINKAGE_SQL = f"""

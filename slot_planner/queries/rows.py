@@ -13,7 +13,7 @@ from slot_planner.queries.shared_sql import CSV_RECORDS, QUEUE, RECORD, RECORD_O
 from slot_planner.roster.changes import append_hires
 from slot_planner.sources.roster_csv import parse_lines
 from slot_planner.sources.tables import read_table
-from slot_planner.sources.views import register_views, run_sql
+from slot_planner.views import register_views, run_sql
 
 SHUFFLE_SEED = 42
 TOP_RANKS = 10

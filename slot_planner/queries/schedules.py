@@ -8,8 +8,8 @@ from slot_planner.functions.dates import format_date
 from slot_planner.operators.density import group_density
 from slot_planner.plans import households, priority, schedules
 from slot_planner.queries.shared_sql import QUEUE, RECORD, RECORD_ORDER, START
+from slot_planner.scratch import scratch_path
 from slot_planner.sources.csv_output import read_output, write_lists
-from slot_planner.sources.scratch import scratch_path
 from slot_planner.sources.tables import ROSTER_COLUMNS, read_table
 
 LOTTERY_SEED = 42

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slot_planner.queries.shared_sql import CHANGED_ROSTER, QUEUE, START, TIME_TAKEN, seconds_between
-from slot_planner.sources.scratch import scratch_path
+from slot_planner.scratch import scratch_path
 from slot_planner.sources.tables import read_table, stream_table
 from slot_planner.streaming.bookings import LiveRequestBookings
 from slot_planner.streaming.cities import LiveSerialReport

@@ -8,13 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slot_planner.drive import STANDARD_DRIVE, Drive
 from slot_planner.functions.identity import person_key
-from slot_planner.operators.census import Census
-from slot_planner.operators.density import queue_groups
 from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.rows import first_per_key, union_all
-from slot_planner.sources.scratch import pin, stage
+from slot_planner.scratch import stage
 from slot_planner.sources.stored_table import DEFAULT_MAX_INCREMENTS, NO_BATCH, StoredTable
 from slot_planner.sources.tables import ROSTER_COLUMNS, ROSTER_SCHEMA
 
@@ -83,36 +80,3 @@ class RosterStore:
         rivals = marked.where("touched AND change_id IS NOT NULL").select(*RECORD_COLUMNS)
         winners = latest_changes(rivals.unionByName(pending))
         return union_all(marked.where("touched IS NULL").select(*RECORD_COLUMNS), winners.select(*RECORD_COLUMNS))
-
-
-def replan_after_changes(roster: DataFrame, changes: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:
-    """Each city's head count and first serial day before and after the changes, and the shift in days.
-
-    Both head counts come from one pass over the roster's cities and emails.
-    """
-    winners = pin(latest_changes(changes.select("email", *CHANGE_ORDER, "change_type", "city")))
-    listed = roster.select("city", person_key().alias("person"))
-    old_rows = lookup_join(listed, winners.select("person", "change_id"), "person", "left")
-    rows = union_all(
-        old_rows.selectExpr("city", "true AS old", "change_id IS NULL AS new"),
-        winners.where(IS_LISTED).selectExpr("city", "false", "true"),
-    )
-    counts = pin(rows.groupBy("city").agg(F.count_if("old").alias("old"), F.count_if("new").alias("new")))
-
-    def start_days(when: str) -> DataFrame:
-        census = Census.of_counts(counts.selectExpr("city", f"{when} AS population").where("population > 0"))
-        first_day = drive.date_of_slot("first_slot").alias(f"{when}_first_day")
-        return queue_groups(census).select("city", F.col("population").alias(f"{when}_population"), first_day)
-
-    return (
-        start_days("old")
-        .join(start_days("new"), "city", "full")
-        .selectExpr(
-            "city",
-            "coalesce(old_population, 0) AS old_population",
-            "coalesce(new_population, 0) AS new_population",
-            "old_first_day",
-            "new_first_day",
-            "bigint(datediff(new_first_day, old_first_day)) AS shift_days",
-        )
-    )

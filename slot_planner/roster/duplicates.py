@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slot_planner.drive import STANDARD_DRIVE, Drive
 from slot_planner.functions.columns import quote_all
 from slot_planner.functions.identity import person_key, phone_key
 from slot_planner.operators.graphs import link_by_keys
 from slot_planner.operators.joins import lookup_join, with_shared_keys
 from slot_planner.operators.rows import first_per_key
-from slot_planner.plans.schedules import serial_schedule
-from slot_planner.sources.scratch import stage
 
 
 def distinct_people(roster: DataFrame) -> DataFrame:
@@ -23,12 +20,6 @@ def distinct_people(roster: DataFrame) -> DataFrame:
     return first_per_key(roster.withColumns(keys), list(keys)).drop(*keys)
 
 
-def distinct_people_schedule(roster: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:
-    """The serial schedule with one slot per person; ``population`` counts a city's people."""
-    people = stage(distinct_people(roster.where("city IS NOT NULL")), "people")
-    return serial_schedule(people, drive).select(*quote_all(roster.columns), "population", "slot_day")
-
-
 def link_emails(roster: DataFrame) -> DataFrame:
     """Group the emails that shared phone numbers connect, through chains of any length.
 

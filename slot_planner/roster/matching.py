@@ -24,7 +24,7 @@ from slot_planner.functions.identity import home_key, person_key, phone_key, pla
 from slot_planner.operators.census import head_counts
 from slot_planner.operators.graphs import link_by_keys
 from slot_planner.operators.joins import lookup_join, with_shared_keys
-from slot_planner.sources.scratch import stage
+from slot_planner.scratch import stage
 
 NAME_PARTS = ("first_name", "last_name")
 # In a shorter name, one different letter more likely makes another name than a slip.

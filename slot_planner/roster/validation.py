@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slot_planner.scratch import pin
 from slot_planner.sources.roster_csv import parse_lines
-from slot_planner.sources.scratch import pin
 from slot_planner.sources.stored_table import StoredTable
 from slot_planner.sources.tables import ROSTER_COLUMNS
 

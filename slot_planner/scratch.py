@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slot_planner.sources.files import literal_pattern
+from slot_planner.files import literal_pattern
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV files, stored tables, SQL views and scratch space."""
+"""Reading and writing: input tables, CSV files and stored tables."""

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from slot_planner.arguments import require_columns
+from slot_planner.files import literal_pattern, locate, matching_paths, move
 from slot_planner.functions.columns import quote
 from slot_planner.operators.numbering import with_row_index
-from slot_planner.sources.files import literal_pattern, locate, matching_paths, move
-from slot_planner.sources.scratch import pin
+from slot_planner.scratch import pin
 
 # A fixed line separator keeps the parser from rewriting carriage returns inside quoted values.
 DIALECT = {

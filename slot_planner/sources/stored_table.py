@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slot_planner.sources.files import create_empty_file, literal_pattern, locate, matching_paths
+from slot_planner.files import create_empty_file, literal_pattern, locate, matching_paths
 
 COMMIT_MARKER = "_COMMITTED"
 SNAPSHOT, INCREMENT = "snapshot", "increment"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slot_planner.sources.files import literal_pattern
+from slot_planner.files import literal_pattern
 from slot_planner.tuning import batch_limit
 
 # The columns of an employee record, in the order in which files and tables hold them.

@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 from string import ascii_lowercase
 
 from slot_planner import replicate
+from slot_planner.plans.schedules import distinct_people_schedule
 from slot_planner.queries.roster import fuzzy_person_match
-from slot_planner.roster.duplicates import distinct_people_schedule
 from slot_planner.roster.matching import match_people
 from slot_planner.sources.tables import ROSTER_COLUMNS, read_table
 from tests.helpers import bag, read_rows, table

@@ -1,6 +1,7 @@
 """Every standard query against the SQL statement beside it, and the shape of its plan."""
 
 import inspect
+import re
 
 import pytest
 
@@ -48,6 +49,22 @@ def test_on_odd_tables_with_the_plans_for_large_data(spark, odd_dir, as_if_large
     assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("city_density", {"city"}),
+        ("density_tiers", {"city"}),
+        ("daily_dose_demand", {"city"}),
+        ("roster_sql_query", {"city", "state"}),
+        ("dose_span_report", {"city", "given_at"}),
+        ("employer_report", {"first_name", "last_name", "company_name", "city"}),
+    ],
+)
+def test_only_the_columns_that_matter_are_read(spark, odd_dir, name, columns):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(QUERIES[name](spark, odd_dir)))
+    assert set(re.findall(r"(\w+)#", ",".join(scans))) == columns
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

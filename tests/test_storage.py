@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 
 from slot_planner.roster.changes import RosterStore
-from slot_planner.sources.scratch import shared_folder
+from slot_planner.scratch import shared_folder
 from slot_planner.sources.stored_table import StoredTable
 from tests.helpers import bag, table
 
