@@ -32,6 +32,8 @@ FEATURES = {
 }
 HASHED_FEATURES = 2_048
 RIDGE_PENALTY = 0.001
+# With so few features, the loss has settled to five digits well before this.
+MAX_ITERATIONS = 20
 # How far a city's log-odds are expected to lie from everyone else's, before its own visits are seen.
 CITY_SPREAD = 0.2
 
@@ -59,7 +61,7 @@ class NoShowModel:
         prior = visits.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS weight")
         steps = [
             FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES),
-            LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-5, family="binomial"),
+            LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, family="binomial"),
         ]
         regression = Pipeline(stages=steps).fit(pin(cells.unionByName(prior, allowMissingColumns=True)))
 

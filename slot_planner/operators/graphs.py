@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slot_planner.operators.joins import lookup_join
-from slot_planner.scratch import stage
+from slot_planner.scratch import pin, stage
 from slot_planner.tuning import small_summary_rows
 
 JUMPS_PER_PASS = 5
@@ -23,7 +23,7 @@ def link_by_keys(holdings: DataFrame) -> DataFrame:
     to its key's smallest holder, so a key with n holders makes n links and never all their pairs.
     """
     key = [name for name in holdings.columns if name != "node"]
-    holdings = stage(holdings, "holdings")
+    holdings = pin(holdings)
     holders = holdings.groupBy(*key).agg(F.min("node").alias("other"), F.count("*").alias("_holders"))
     shared_keys = holders.where("_holders > 1").drop("_holders")
     return connected_components(lookup_join(holdings, shared_keys, key).select("node", "other"))
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _stage_edges(edges)
     merges: list[DataFrame] = []
     while edges.count() > few_edges:
-        merge = stage(_choose_leaders(edges, seed=len(merges)), "leaders")
+        merge = pin(_choose_leaders(edges, seed=len(merges)))
         for _ in ("node", "other"):
             edges = lookup_join(edges, merge, "node").selectExpr("other AS node", "leader AS other")
         edges = _stage_edges(edges)
@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         labelled = lookup_join(merge, labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = labelled.selectExpr("node", "coalesce(component, leader) AS component")
-    return stage(labels, "components")
+    return pin(labels)
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from slot_planner.arguments import Names, as_names, require_choice
 from slot_planner.functions.columns import all_present, comparable_columns, quote, quote_all
 from slot_planner.operators.census import head_counts
-from slot_planner.scratch import pin, stage
+from slot_planner.scratch import pin
 from slot_planner.tuning import MAX_SHARES, broadcast_bytes, shuffle_partitions, small_rows
 
 JOIN_KINDS = ("inner", "left", "semi", "anti")
@@ -34,7 +34,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner
     else:
         joined = _salted_join(rows, lookup, on, how)
         if reused:
-            joined = stage(joined, "joined")
+            joined = pin(joined)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*quote_all(rows.columns + added))
 

@@ -12,7 +12,7 @@ from slot_planner.drive import Drive
 from slot_planner.functions.identity import person_key
 from slot_planner.operators.rows import once_each
 from slot_planner.operators.waiting import fill_free_slots
-from slot_planner.scratch import stage
+from slot_planner.scratch import pin
 
 DAYS_BETWEEN_DOSES = 21
 
@@ -69,7 +69,7 @@ def second_dose_schedule(visits: DataFrame, drive: Drive, gap_days: int = DAYS_B
         .select("first_dose.*", "person")
     )
     due = F.greatest(drive.day_of_date(F.to_date("given_at")) + gap_days, F.lit(0))
-    people = stage(people.withColumn("due", due), "due-people")
+    people = pin(people.withColumn("due", due))
 
     bookings = once_each(visits.where(is_standing), "visit_id", "city", "booked_day")
     placed = fill_free_slots(

@@ -12,7 +12,7 @@ from slot_planner.operators.census import Census, head_counts
 from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.numbering import number_and_attach
 from slot_planner.operators.waiting import fill_free_slots
-from slot_planner.scratch import stage
+from slot_planner.scratch import pin
 
 
 def household_schedule(roster: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:
@@ -24,9 +24,8 @@ def household_schedule(roster: DataFrame, drive: Drive = STANDARD_DRIVE) -> Data
     """
     located = roster.where("city IS NOT NULL").withColumn("home", home_key())
     homes = head_counts(located, ["city", "home"], "party_size")
-    parties = stage(homes.where(f"home IS NOT NULL AND party_size BETWEEN 2 AND {drive.capacity}"), "parties")
-    booked = lookup_join(located, _book_parties(parties, drive.capacity), ["city", "home"], "left").drop("home")
-    booked = stage(booked, "household-days")
+    parties = pin(homes.where(f"home IS NOT NULL AND party_size BETWEEN 2 AND {drive.capacity}"))
+    booked = pin(lookup_join(located, _book_parties(parties, drive.capacity), ["city", "home"], "left").drop("home"))
 
     together = booked.where("day IS NOT NULL")
     alone = booked.where("day IS NULL").withColumns({"party_size": F.lit(1), "day": F.expr("0L")})

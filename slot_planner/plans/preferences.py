@@ -21,7 +21,7 @@ from slot_planner.operators.census import Census
 from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.numbering import with_group_index
 from slot_planner.operators.rows import once_each, union_all
-from slot_planner.scratch import stage
+from slot_planner.scratch import pin, stage
 
 TURN = ["requested_at", "request_id"]
 GRANT = ["request_id", "day_no", "choice_no"]
@@ -33,8 +33,7 @@ def match_preferred_days(requests: DataFrame, drive: Drive = STANDARD_DRIVE) ->
     ``day_no`` is that day and ``choice_no`` its place in the list; both are null if nothing fits.
     Entries that are null or below 1 are skipped.
     """
-    located = once_each(requests.where("city IS NOT NULL"), "city", *TURN, "wanted_days")
-    located = stage(located, "requests")
+    located = pin(once_each(requests.where("city IS NOT NULL"), "city", *TURN, "wanted_days"))
     wishes = (
         located.select("city", *TURN, F.posexplode("wanted_days").alias("position", "day_no"))
         .where("day_no >= 1")
@@ -51,7 +50,7 @@ def _grant(wishes: DataFrame, capacity: int) -> DataFrame:
         crowded_cities = F.broadcast(census.larger_than(task_share))
         granted.append(_grant_in_turn(wishes.join(crowded_cities, "city", "anti"), capacity))
         crowded = wishes.join(crowded_cities, "city", "semi")
-        best = stage(_best_wishes(crowded), "best-wishes")
+        best = pin(_best_wishes(crowded))
         wishes = stage(_strike_hopeless(crowded, best, capacity), "wishes")
         wishes_before, census = census.rows, Census.of(wishes, "city")
         if census.rows == wishes_before:

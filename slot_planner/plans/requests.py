@@ -12,7 +12,7 @@ from slot_planner.operators.numbering import number_and_attach, positional_join
 from slot_planner.operators.ranges import expand_range
 from slot_planner.operators.rows import once_each
 from slot_planner.operators.waiting import with_waiting
-from slot_planner.scratch import stage
+from slot_planner.scratch import pin
 
 
 def request_queue_schedule(requests: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:
@@ -24,7 +24,7 @@ def request_queue_schedule(requests: DataFrame, drive: Drive = STANDARD_DRIVE) -
     """
     ready = F.greatest(drive.day_after("requested_at"), drive.day_of_date(parse_date("earliest_day")))
     located = once_each(requests.where("city IS NOT NULL"), "request_id", "requested_at", "city", "earliest_day")
-    queue = stage(located.select("requested_at", "request_id", "city", ready.alias("day")), "requests")
+    queue = pin(located.select("requested_at", "request_id", "city", ready.alias("day")))
     census = Census.of(queue, ["city", "day"], size_column="arrived")
     numbered = number_and_attach(queue, census.with_table(with_waiting(census.table, "city", drive.capacity)))
     days_waited = drive.day_of_slot(F.expr("waiting - arrived + row_num - 1"))
@@ -56,7 +56,5 @@ def standby_pairs(requests: DataFrame, visits: DataFrame) -> DataFrame:
     answered = visits.where("request_id IS NOT NULL").select("request_id").distinct()
     waiting = once_each(requests, "requested_at", "request_id").join(answered, "request_id", "anti")
     freed = once_each(visits.where("outcome = 'cancelled' AND booked_day IS NOT NULL"), "booked_day", "visit_id")
-    pairs = positional_join(
-        stage(waiting, "waiting"), stage(freed, "freed"), ["requested_at", "request_id"], ["booked_day", "visit_id"]
-    )
+    pairs = positional_join(pin(waiting), pin(freed), ["requested_at", "request_id"], ["booked_day", "visit_id"])
     return pairs.selectExpr("row_idx", "request_id", "visit_id", "booked_day AS slot_day")

@@ -23,7 +23,7 @@ from slot_planner.operators.numbering import number_and_attach
 from slot_planner.operators.shuffling import permute_numbers
 from slot_planner.plans.priority import plan_columns
 from slot_planner.roster.duplicates import distinct_people
-from slot_planner.scratch import stage
+from slot_planner.scratch import pin
 from slot_planner.views import named
 
 
@@ -91,7 +91,7 @@ def lottery_schedule(
 
 def distinct_people_schedule(roster: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:
     """The serial schedule with one slot per person; ``population`` counts a city's people."""
-    people = stage(distinct_people(roster.where("city IS NOT NULL")), "people")
+    people = pin(distinct_people(roster.where("city IS NOT NULL")))
     return serial_schedule(people, drive).select(*quote_all(roster.columns), "population", "slot_day")
 
 

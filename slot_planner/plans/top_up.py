@@ -11,7 +11,7 @@ from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.rows import first_per_key, union_all
 from slot_planner.operators.waiting import fill_free_slots
 from slot_planner.roster.changes import CHANGE_ORDER, IS_LISTED, RECORD_COLUMNS, latest_changes
-from slot_planner.scratch import stage
+from slot_planner.scratch import pin
 from slot_planner.sources.stored_table import StoredTable
 from slot_planner.sources.tables import ROSTER_COLUMNS
 
@@ -31,7 +31,7 @@ def top_up_schedule(
     person who is in the schedule already is not added again.
     """
     schedule = table.read()
-    newcomers = stage(_newcomers(changes, roster.select("email").union(schedule.select("email"))), "newcomers")
+    newcomers = pin(_newcomers(changes, roster.select("email").union(schedule.select("email"))))
     if not newcomers.isEmpty():
         table.append(_place(newcomers, schedule, drive))
     return table.read().where("change_id IS NOT NULL")
@@ -45,12 +45,11 @@ def amend_schedule(schedule: DataFrame, changes: DataFrame, drive: Drive = STAND
     Those who are new to a city then get its first free slot after their change, in the order of the
     changes.
     """
-    winners = stage(latest_changes(changes.select(*RECORD_COLUMNS)), "winners")
+    winners = pin(latest_changes(changes.select(*RECORD_COLUMNS)))
     slots = schedule.withColumn("person", person_key())
     marked = lookup_join(slots, winners.selectExpr("person", "true AS touched"), "person", "left", reused=True)
     held = marked.where("touched").groupBy("person", "city").agg(F.min("slot_day").alias("slot_day"))
-    changed = winners.where(f"{IS_LISTED} AND city IS NOT NULL").join(held, ["person", "city"], "left")
-    changed = stage(changed, "changed-people")
+    changed = pin(winners.where(f"{IS_LISTED} AND city IS NOT NULL").join(held, ["person", "city"], "left"))
 
     untouched = marked.where("touched IS NULL").select(schedule.columns)
     staying = union_all(untouched, changed.where("slot_day IS NOT NULL").select(schedule.columns))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slot_planner.functions.identity import person_key
 from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.rows import first_per_key, union_all
-from slot_planner.scratch import stage
+from slot_planner.scratch import pin
 from slot_planner.sources.stored_table import DEFAULT_MAX_INCREMENTS, NO_BATCH, StoredTable
 from slot_planner.sources.tables import ROSTER_COLUMNS, ROSTER_SCHEMA
 
@@ -38,7 +38,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(roster: DataFrame, changes: DataFrame) -> DataFrame:
     """The roster as it would be after the changes, without storing anything."""
-    winners = stage(latest_changes(changes.select(*RECORD_COLUMNS)), "winners")
+    winners = pin(latest_changes(changes.select(*RECORD_COLUMNS)))
     listed = roster.withColumn("person", person_key())
     untouched = lookup_join(listed, winners.select("person"), "person", "anti", reused=True)
     return union_all(untouched.select(*ROSTER_COLUMNS), winners.where(IS_LISTED).select(*ROSTER_COLUMNS))

@@ -24,7 +24,7 @@ from slot_planner.functions.identity import home_key, person_key, phone_key, pla
 from slot_planner.operators.census import head_counts
 from slot_planner.operators.graphs import link_by_keys
 from slot_planner.operators.joins import lookup_join, with_shared_keys
-from slot_planner.scratch import stage
+from slot_planner.scratch import pin
 
 NAME_PARTS = ("first_name", "last_name")
 # In a shorter name, one different letter more likely makes another name than a slip.
@@ -42,9 +42,8 @@ def match_people(roster: DataFrame) -> DataFrame:
     ``person_id``. ``keeps_slot`` is true for one record per person: the most complete with a city.
     """
     columns = quote_all(roster.columns)
-    records = head_counts(roster, roster.columns, "listings").withColumn("node", F.monotonically_increasing_id())
-    records = stage(records, "records")
-    linked = link_by_keys(_match_keys(stage(_holders_of_shared_contacts(records), "holders")))
+    records = pin(head_counts(roster, roster.columns, "listings").withColumn("node", F.monotonically_increasing_id()))
+    linked = link_by_keys(_match_keys(pin(_holders_of_shared_contacts(records))))
 
     # Nodes are numbered anew in every run, so a person is named after a record's content instead.
     record_id = F.md5(F.to_json(F.struct(*columns)))

@@ -42,10 +42,10 @@ def pin(table: DataFrame) -> DataFrame:
 
 
 def stage(table: DataFrame, label: str) -> DataFrame:
-    """Compute a table once, now, into Parquet files.
+    """Like ``pin``, for the state of a loop: it writes Parquet files, which is slower.
 
-    Unlike ``pin``, this lets later scans prune columns and gives the optimizer the table's true
-    size. Loops need that: estimates that are carried from pass to pass grow without bound.
+    A checkpoint keeps the optimizer's estimate of its size, and an estimate that is multiplied by
+    the joins of pass after pass grows without bound. Files have their true size.
     """
     spark = table.sparkSession
     path = scratch_path(spark, label)

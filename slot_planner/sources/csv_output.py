@@ -68,12 +68,12 @@ def save_report(report: DataFrame, path: str, index: str = "idx") -> DataFrame:
 def write_lists(table: DataFrame, path: str, per: str) -> None:
     """Save a table as one folder of lists for each value of column ``per``, null included.
 
-    The column also stays in the files. Rows are rebalanced by folder, so that a small folder gets a
-    single file and a large one is written by many tasks.
+    The column also stays in the files. Each task writes its own rows to their folders, so nothing is
+    shuffled and a large folder is written by many tasks.
     """
     require_columns(table, present=[per], absent=[FOLDER_COLUMN])
     labelled = table.withColumn(FOLDER_COLUMN, _folder_label(F.col(quote(per)).cast("string")))
-    _publish(table.sparkSession, labelled.hint("rebalance", FOLDER_COLUMN).write.partitionBy(FOLDER_COLUMN), path)
+    _publish(table.sparkSession, labelled.write.partitionBy(FOLDER_COLUMN), path)
 
 
 def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
