@@ -8,17 +8,31 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slot_planner.drive import STANDARD_DRIVE
+from slot_planner.drive import STANDARD_DRIVE, Drive
 from slot_planner.operators.census import head_counts
 from slot_planner.operators.rows import DEFAULT_COPIES, preview
-from slot_planner.plans.run import run_drive
+from slot_planner.plans.run import export_schedule, run_drive
 from slot_planner.queries import clinics, models, progress, reports, requests, roster, rows, schedules, streams
 from slot_planner.roster.validation import validate_roster
-from slot_planner.sources.roster_csv import load_roster_csv, read_lines
+from slot_planner.sources.roster_csv import load_roster_csv, read_lines, read_roster_csv, stream_roster_csv
 from slot_planner.sources.stored_table import StoredTable
-from slot_planner.sources.tables import ROSTER_COLUMNS
+from slot_planner.sources.tables import ROSTER_COLUMNS, read_table, stream_table
+from slot_planner.streaming.bookings import LiveRequestBookings
+from slot_planner.streaming.cities import LiveCityDensity, LiveSerialReport
+from slot_planner.streaming.doses import LiveDailyDoses
+from slot_planner.streaming.roster import LiveRoster
+from slot_planner.streaming.slots import LiveSlotAssignment
 
 QUERY_MODULES = (schedules, reports, clinics, requests, progress, roster, rows, models, streams)
+# Each live job, and the input tables that it follows. The one without any follows CSV files.
+LIVE_JOBS = {
+    "city_density": (LiveCityDensity, []),
+    "serial_report": (LiveSerialReport, ["employees"]),
+    "roster": (LiveRoster, ["roster_changes"]),
+    "slots": (LiveSlotAssignment, ["slot_requests"]),
+    "doses": (LiveDailyDoses, ["visits"]),
+    "bookings": (LiveRequestBookings, ["slot_requests", "visits"]),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -41,30 +55,39 @@ def standard_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("roster", help="a roster CSV file, or a folder of them")
+    files.add_argument("output", help="the folder to write to")
+    drive = argparse.ArgumentParser(add_help=False)
+    drive.add_argument("--capacity", type=int, default=STANDARD_DRIVE.capacity, help="slots a day (%(default)s)")
+    drive.add_argument("--start", default=f"{STANDARD_DRIVE.start:%d/%m/%Y}", help="day/month/year (%(default)s)")
+
     parser = argparse.ArgumentParser(prog="slot_planner", description="Plan a drive with a limited daily capacity.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command_on_files(name: str, command: Callable, summary: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.add_argument("roster", help="a roster CSV file, or a folder of them")
-        subparser.add_argument("output", help="the folder to write to")
+    def add(name: str, command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=shared)
         subparser.set_defaults(command=command)
         return subparser
 
-    run = command_on_files("run", _run, "schedule a roster both ways and save the two city reports")
+    run = add("run", _run, files, drive)
     run.add_argument("--copies", type=int, default=DEFAULT_COPIES, help="times each record counts (%(default)s)")
-    run.add_argument("--capacity", type=int, default=STANDARD_DRIVE.capacity, help="slots a day (%(default)s)")
-    run.add_argument("--start", default=f"{STANDARD_DRIVE.start:%d/%m/%Y}", help="day/month/year (%(default)s)")
     run.add_argument("--by-header", action="store_true", help="name the columns after the header, not by position")
-    command_on_files("load", _load, "store all records of a roster as a table")
-    command_on_files("validate", _validate, "store a roster's good lines and quarantine the harmful ones")
-
-    query = commands.add_parser("query", help="run a standard query on a folder of input tables")
+    add("export", _export, files, drive)
+    add("load", _load, files)
+    add("validate", _validate, files)
+
+    follow = add("follow", _follow)
+    follow.add_argument("job", choices=LIVE_JOBS)
+    follow.add_argument("source", help="the folder of input tables; for city_density, of roster CSV files")
+    follow.add_argument("folder", help="the job's own folder, for its tables and its progress")
+    follow.add_argument("--every", help="keep running at an interval like '1 minute', instead of just catching up")
+
+    add("queries", _list_queries)
+    query = add("query", _query)
     query.add_argument("name", choices=standard_queries(), metavar="name", help="as listed by 'queries'")
     query.add_argument("tables", help="the folder with employees.parquet and the other tables")
     query.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
-    query.set_defaults(command=_query)
-    commands.add_parser("queries", help="list the standard queries").set_defaults(command=_list_queries)
     return parser
 
 
@@ -73,6 +96,7 @@ def _session() -> SparkSession:
 
 
 def _run(arguments: argparse.Namespace) -> None:
+    """Schedule a roster both ways and save the two city reports."""
     columns = None if arguments.by_header else ROSTER_COLUMNS
     saved = run_drive(
         _session(), arguments.roster, arguments.output, arguments.copies, arguments.capacity, arguments.start, columns
@@ -80,12 +104,20 @@ def _run(arguments: argparse.Namespace) -> None:
     preview(saved.where("queue_mode = 'serial'"), "first_day").show(truncate=False)
 
 
+def _export(arguments: argparse.Namespace) -> None:
+    """Publish a roster's parallel schedule as CSV lists, one folder per state."""
+    drive = Drive(arguments.start, arguments.capacity)
+    export_schedule(read_roster_csv(_session(), arguments.roster), arguments.output, drive)
+
+
 def _load(arguments: argparse.Namespace) -> None:
+    """Store all records of a roster as a table."""
     records = load_roster_csv(arguments.roster, StoredTable(_session(), arguments.output))
     print(f"stored {records.count()} records at {arguments.output}")
 
 
 def _validate(arguments: argparse.Namespace) -> None:
+    """Store a roster's good lines and quarantine the harmful ones."""
     spark = _session()
     verdicts = validate_roster(
         read_lines(spark, arguments.roster),
@@ -95,7 +127,19 @@ def _validate(arguments: argparse.Namespace) -> None:
     head_counts(verdicts, "verdict", "lines").orderBy("verdict").show()
 
 
+def _follow(arguments: argparse.Namespace) -> None:
+    """Run a live job, resuming from where it last stopped."""
+    spark, source = _session(), arguments.source
+    job_type, tables = LIVE_JOBS[arguments.job]
+    settings = {"initial_roster": read_table(spark, source, "employees")} if job_type is LiveRoster else {}
+    job = job_type(spark, arguments.folder, **settings)
+    feeds = [stream_table(spark, source, table) for table in tables] or [stream_roster_csv(spark, source)]
+    job.start(*feeds, every=arguments.every).awaitTermination()
+    job.read().show()
+
+
 def _query(arguments: argparse.Namespace) -> None:
+    """Run a standard query on a folder of input tables."""
     result = standard_queries()[arguments.name](_session(), arguments.tables)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -104,5 +148,6 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _list_queries(_: argparse.Namespace) -> None:
+    """List the standard queries."""
     for name, function in standard_queries().items():
         print(f"{name}: {inspect.getdoc(function).replace('``', '')}")

@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slot_planner.arguments import as_day
@@ -69,6 +69,15 @@ class NoShowModel:
         shift = f"sum(weight * (label - p)) / (sum(weight * p * (1 - p)) + {CITY_SPREAD**-2}D) AS shift"
         return cls(regression, _with_probability(regression, city_cells).groupBy("city").agg(F.expr(shift)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NoShowModel:
+        return cls(PipelineModel.load(f"{path}/regression"), spark.read.parquet(f"{path}/city_shifts"))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, so that bookings can be scored without learning again."""
+        self.regression.save(f"{path}/regression")
+        self.city_shifts.write.parquet(f"{path}/city_shifts")
+
     def score(self, visits: DataFrame) -> DataFrame:
         """Each ``visit_id``, ``city`` and ``booked_day`` with its ``risk``, from what was known at booking."""
         bookings = once_each(_with_features(visits), *APPOINTMENT, *FEATURES)

@@ -1,4 +1,4 @@
-"""The whole job: from roster files to the two saved city reports."""
+"""The whole job, from roster files to the two saved city reports, and the published lists."""
 
 from __future__ import annotations
 
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from slot_planner.arguments import require_columns, require_whole_number
 from slot_planner.drive import STANDARD_DRIVE, Drive
-from slot_planner.functions.dates import printable
+from slot_planner.functions.columns import quote_all
+from slot_planner.functions.dates import format_date, printable
 from slot_planner.operators.census import Census
 from slot_planner.operators.rows import DEFAULT_COPIES, replicate, union_all
 from slot_planner.plans.priority import plan_columns
 from slot_planner.plans.reports import service_days
-from slot_planner.plans.schedules import with_queue_slots
+from slot_planner.plans.schedules import parallel_schedule, with_queue_slots
 from slot_planner.scratch import pin
-from slot_planner.sources.csv_output import require_replaceable, save_report
+from slot_planner.sources.csv_output import read_output, require_replaceable, save_report, write_lists
 from slot_planner.sources.roster_csv import read_roster_csv
 from slot_planner.sources.tables import ROSTER_COLUMNS
 from slot_planner.views import named
@@ -51,7 +52,7 @@ def run_drive(
     for path in report_paths.values():
         require_replaceable(spark, path)
 
-    roster = read_roster_csv(spark, str(input_path), columns)
+    roster = read_roster_csv(spark, input_path, columns)
     require_columns(roster, present=["city"])
     replicate(roster, copies, view=ROSTER_VIEW)
     scheduled = _schedule_copies(roster, copies, drive)
@@ -64,6 +65,18 @@ def run_drive(
     return union_all(*(_save_report(cities, mode, path, drive) for mode, path in report_paths.items()))
 
 
+def export_schedule(roster: DataFrame, path: str, drive: Drive = STANDARD_DRIVE) -> DataFrame:
+    """Publish the parallel schedule as CSV lists, one folder per state, and return them as saved.
+
+    Each row has the roster's columns and its day as day/month/year text, ``day_text``.
+    """
+    require_columns(roster, present=["state"])
+    day_text = format_date("slot_day").alias("day_text")
+    lists = parallel_schedule(roster, drive).select(*quote_all(roster.columns), day_text)
+    write_lists(lists, path, per="state")
+    return read_output(roster.sparkSession, path, lists.schema)
+
+
 def _schedule_copies(roster: DataFrame, copies: int, drive: Drive) -> DataFrame:
     """Every copy of every record with its ``serial_day`` and ``parallel_day``.
 

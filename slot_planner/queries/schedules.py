@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slot_planner.functions.dates import format_date
 from slot_planner.operators.density import group_density
-from slot_planner.plans import households, priority, schedules
+from slot_planner.plans import households, priority, run, schedules
 from slot_planner.queries.shared_sql import QUEUE, RECORD, RECORD_ORDER, START
 from slot_planner.scratch import scratch_path
-from slot_planner.sources.csv_output import read_output, write_lists
-from slot_planner.sources.tables import ROSTER_COLUMNS, read_table
+from slot_planner.sources.tables import read_table
 
 LOTTERY_SEED = 42
 PLAN = f"{RECORD}, city_name, population, sequence"
@@ -114,8 +112,4 @@ SCHEDULE_CSV_EXPORT_SQL = f"WITH {QUEUE} SELECT {RECORD}, strftime(parallel_day,
 
 def schedule_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the parallel schedule as CSV lists, one folder per state, and read them back."""
-    schedule = schedules.parallel_schedule(read_table(spark, data_dir, "employees"))
-    lists = schedule.select(*ROSTER_COLUMNS, format_date("slot_day").alias("day_text"))
-    path = scratch_path(spark, "schedule-lists")
-    write_lists(lists, path, per="state")
-    return read_output(spark, path, lists.schema)
+    return run.export_schedule(read_table(spark, data_dir, "employees"), scratch_path(spark, "schedule-lists"))

@@ -46,7 +46,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_pattern(str(data_dir))}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_pattern(data_dir)}/{name}.parquet")
 
 
 def stream_table(
@@ -55,4 +55,4 @@ def stream_table(
     """A table as a stream that picks up its Parquet files as they appear."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(spark, files_per_batch))
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{literal_pattern(str(data_dir))}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal_pattern(data_dir)}/{{{name}.parquet}}")

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from slot_planner import run_drive, run_sql
-from slot_planner.cli import main
+from slot_planner.cli import LIVE_JOBS, main
 from slot_planner.sources.stored_table import StoredTable
 from tests.helpers import bag, day
 from tests.odd_tables import HEADER
@@ -74,6 +74,21 @@ def test_command_line_loads_and_validates(spark, roster_path, tmp_path):
     assert counts == [6, 4, 2]
 
 
+def test_command_line_exports_lists(spark, roster_path, tmp_path):
+    main(["export", roster_path, str(tmp_path / "lists"), "--capacity", "1", "--start", "1/2/2022"])
+    lines = [line for part in tmp_path.glob("lists/*/part-*") for line in part.read_text().splitlines()[1:]]
+    days = {line[0]: line.rpartition(",")[2] for line in lines}
+    assert days == {"p": "01/02/2022", "q": "01/02/2022", "r": "02/02/2022", "t": "01/02/2022"}
+
+
+@pytest.mark.parametrize("job", LIVE_JOBS)
+def test_command_line_follows_feeds(spark, roster_path, data_root, tmp_path, capsys, job):
+    source = f"{roster_path}*" if job == "city_density" else str(data_root / "sf0.001")
+    main(["follow", job, source, str(tmp_path / "live")])
+    assert "city" in capsys.readouterr().out
+    assert (tmp_path / "live/progress/commits/0").exists()
+
+
 def test_command_line_lists_and_runs_queries(spark, data_root, tmp_path, capsys):
     main(["queries"])
     assert "city_density: Count employees" in capsys.readouterr().out
