@@ -2,9 +2,13 @@
 
 Whether a wish can be met depends on all earlier requests of the city, so a city's wishes are taken
 one by one, with cities side by side. A city that is too large for one task is first thinned out by
-deferred acceptance (Gale and Shapley, 1962): once enough earlier requests have a day as their best
-remaining wish, nobody later can get it, and their wishes for it are struck. That never changes the
-outcome, and in a crowded city it leaves little more than the wishes that will be granted.
+two rules that never change the outcome:
+
+- Of the requests with one and the same list, only as many can be served as its days have slots.
+- Once enough earlier requests have a day as their best remaining wish, nobody later can get it
+  (deferred acceptance; Gale and Shapley, 1962).
+
+The second is repeated until the city fits a task, or until it has settled every request by itself.
 """
 
 from __future__ import annotations
@@ -34,17 +38,18 @@ def match_preferred_days(requests: DataFrame, drive: Drive = STANDARD_DRIVE) ->
     Entries that are null or below 1 are skipped.
     """
     located = pin(once_each(requests.where("city IS NOT NULL"), "city", *TURN, "wanted_days"))
-    wishes = (
-        located.select("city", *TURN, F.posexplode("wanted_days").alias("position", "day_no"))
-        .where("day_no >= 1")
-        .selectExpr("city", *TURN, "position + 1 AS choice_no", "day_no")
-    )
-    return located.select("request_id", "city").join(_grant(wishes, drive.capacity), "request_id", "left")
+    return located.select("request_id", "city").join(_grant(located, drive.capacity), "request_id", "left")
 
 
-def _grant(wishes: DataFrame, capacity: int) -> DataFrame:
+def _grant(requests: DataFrame, capacity: int) -> DataFrame:
+    wishes = _wishes(requests)
     census = Census.of(wishes, "city")
     task_share = census.task_share
+    if census.largest > task_share:
+        alike = with_group_index(requests, ["city", "wanted_days"], TURN)
+        wishes = _wishes(pin(alike.where(f"row_num <= {capacity}L * size(wanted_days)")))
+        census = Census.of(wishes, "city")
+
     granted = []
     while census.largest > task_share:
         crowded_cities = F.broadcast(census.larger_than(task_share))
@@ -59,6 +64,11 @@ def _grant(wishes: DataFrame, capacity: int) -> DataFrame:
     return union_all(_grant_in_turn(wishes, capacity), *granted)
 
 
+def _wishes(requests: DataFrame) -> DataFrame:
+    entries = requests.select("city", *TURN, F.posexplode("wanted_days").alias("position", "day_no"))
+    return entries.where("day_no >= 1").selectExpr("city", *TURN, "position + 1 AS choice_no", "day_no")
+
+
 def _best_wishes(wishes: DataFrame) -> DataFrame:
     return wishes.groupBy("city", *TURN).agg(
         F.min("choice_no").alias("choice_no"), F.min_by("day_no", "choice_no").alias("day_no")
