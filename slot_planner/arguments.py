@@ -39,6 +39,11 @@ def require_whole_number(value: int, what: str, minimum: int) -> None:
         raise ValueError(f"{what} must be a whole number of at least {minimum}, not {value!r}")
 
 
+def require_share(value: float, what: str) -> None:
+    if not 0 < value <= 1:
+        raise ValueError(f"{what} must be above 0 and at most 1, not {value!r}")
+
+
 def require_choice(value: str, what: str, choices: Sequence[str]) -> None:
     if value not in choices:
         raise ValueError(f"{what} must be one of {', '.join(choices)}, not {value!r}")

@@ -5,13 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slot_planner.files import literal_pattern
+from slot_planner.files import literal_pattern, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, or else the context's checkpoint folder.
@@ -47,7 +51,23 @@ def stage(table: DataFrame, label: str) -> DataFrame:
     A checkpoint keeps the optimizer's estimate of its size, and an estimate that is multiplied by
     the joins of pass after pass grows without bound. Files have their true size.
     """
-    spark = table.sparkSession
-    path = scratch_path(spark, label)
+    return _written(table, scratch_path(table.sparkSession, label))
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Gives a function like ``stage``, for tables that are no longer read once the block ends.
+
+    They go to a new folder of the block's own, which is removed at its end.
+    """
+    folder = scratch_path(spark, label)
+    try:
+        yield lambda table: _written(table, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, own_folder = locate(spark, folder)
+        file_system.delete(own_folder, True)
+
+
+def _written(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(literal_pattern(path))
+    return table.sparkSession.read.schema(table.schema).parquet(literal_pattern(path))
