@@ -147,7 +147,8 @@ def _solve_ridge(examples: DataFrame, features: FourierFeatures, ridge: float) -
 
     size = len(features.phases) + 1
     equations = sum_over_partitions(examples, (size, size + 1), accumulate)
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(size))
+    # Not ``inv``: OpenBLAS's threaded LU can deadlock in a process that has forked, as PySpark's has.
+    inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(size), hermitian=True)
     return inverse, inverse @ equations[:, -1]
 
 
