@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from tests.helpers import LARGE_DATA_SETTINGS, session_settings, write_tables
 from tests.odd_tables import odd_tables
 
+# Tests run many short jobs, on which the optimising compiler spends more time than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,9 +19,11 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.leafNodeDefaultParallelism", "3")
         .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -46,6 +51,8 @@ def either_size(request, spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
