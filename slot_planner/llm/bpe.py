@@ -4,6 +4,9 @@ A piece of text starts as single bytes, and the adjacent pair of lowest rank mer
 A segment tree over the byte positions holds ``rank * width + position`` of the pair that starts at
 each, so its root names the leftmost best pair. A merge changes three leaves, so a piece of n bytes
 takes O(n log n). Nothing is shuffled, and each distinct piece of a chunk of texts is merged once.
+
+Letters and digits are those that the ``regex`` package knows. Where it follows a newer Unicode than
+tiktoken, text next to the very newest characters can be cut differently; it still decodes exactly.
 """
 
 from __future__ import annotations
