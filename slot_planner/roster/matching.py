@@ -4,10 +4,11 @@ Two records match if they share a contact (an email, a phone or a home address)
 agree. Neither is enough alone: families share phones, and strangers share names.
 
 - Names agree if they are equal apart from case, accents, punctuation, the order of first and last
-  name, and at most one letter of each.
-- A missing first or last name is taken from the contact's other holders, if they agree on it.
-- A switchboard, shared mailbox or tower block identifies nobody. Records that share such a contact
-  match only if home and employer are equal too.
+  name, and a slip of one letter in one of them.
+- Records that share two contacts may have a slip in both, or two letters swapped in a short name.
+- A missing first or last name is taken from the contact's holders whose other name does not
+  contradict the record's, if they agree on it.
+- It makes no difference how many strangers hold a contact too.
 - Matches are followed through chains of any length.
 
 Records are never compared in pairs. Each yields keys that matching records have in common, so the
@@ -24,15 +25,11 @@ from slot_planner.functions.identity import home_key, person_key, phone_key, pla
 from slot_planner.operators.census import head_counts
 from slot_planner.operators.graphs import link_by_keys
 from slot_planner.operators.joins import lookup_join, with_shared_keys
-from slot_planner.scratch import pin
+from slot_planner.scratch import pin, stage
 
 NAME_PARTS = ("first_name", "last_name")
 # In a shorter name, one different letter more likely makes another name than a slip.
 MIN_LETTERS_FOR_TYPO = 5
-# A contact is personal if it is held under few names, or if many of them look like spellings of
-# one: they share the first or the last name, and the initial of the other.
-NAMES_IN_A_HOUSEHOLD = 20
-DOMINANT_SHARE = 0.3
 
 
 def match_people(roster: DataFrame) -> DataFrame:
@@ -42,8 +39,10 @@ def match_people(roster: DataFrame) -> DataFrame:
     ``person_id``. ``keeps_slot`` is true for one record per person: the most complete with a city.
     """
     columns = quote_all(roster.columns)
-    records = pin(head_counts(roster, roster.columns, "listings").withColumn("node", F.monotonically_increasing_id()))
-    linked = link_by_keys(_match_keys(pin(_holders_of_shared_contacts(records))))
+    records = head_counts(roster, roster.columns, "listings").withColumn("node", F.monotonically_increasing_id())
+    records = stage(records, "records")
+    holders = pin(_holders_of_shared_contacts(records))
+    linked = link_by_keys(_match_keys(pin(_with_whole_names(holders))))
 
     # Nodes are numbered anew in every run, so a person is named after a record's content instead.
     record_id = F.md5(F.to_json(F.struct(*columns)))
@@ -67,65 +66,62 @@ def match_people(roster: DataFrame) -> DataFrame:
 
 
 def _holders_of_shared_contacts(records: DataFrame) -> DataFrame:
-    """One row per record and ``contact`` that another record has too, with the name in plain form.
+    """One row per named record and ``contact`` that another has too, with the name in plain form.
 
-    The contact is a 64-bit hash. A collision does harm only between namesakes.
+    The contact is a 64-bit hash of one contact, or of two if it ``is_pair``. A collision does harm
+    only between namesakes.
     """
     phones = [phone_key(phone).cast("string") for phone in ("phone1", "phone2")]
-    holdings = records.withColumn("contact", F.explode(F.array(person_key(), *phones, home_key())))
-    hashed = holdings.where("contact IS NOT NULL").withColumn("contact", F.xxhash64("contact"))
-    return with_shared_keys(hashed, "contact").select(
-        "node",
-        "contact",
-        F.concat(home_key(), F.lit("/"), F.lower("company_name")).alias("home_and_work"),
-        *(F.nullif(plain_text(part), F.lit("")).alias(part) for part in NAME_PARTS),
+    contacts = F.array_distinct(F.array_compact(F.array(person_key(), *phones, home_key())))
+    holdings = pin(records.select("node", F.explode(contacts)).selectExpr("node", "xxhash64(col) AS contact"))
+    shared = with_shared_keys(holdings, "contact").groupBy("node").agg(F.collect_list("contact").alias("contacts"))
+    names = records.select("node", *(F.coalesce(plain_text(part), F.lit("")).alias(part) for part in NAME_PARTS))
+    return (
+        lookup_join(names, shared, "node")
+        .where("first_name <> '' OR last_name <> ''")
+        .withColumn("one", F.explode("contacts"))
+        .withColumn("other", F.explode("contacts"))
+        .where("one <= other")
+        .selectExpr("node", "xxhash64(one, other) AS contact", "one < other AS is_pair", *NAME_PARTS)
     )
 
 
-def _describe_contacts(holders: DataFrame) -> DataFrame:
-    """Per contact: whether it ``is_personal``, whether its ``names_differ``, and the parts agreed on."""
-    names = holders.select("contact", *NAME_PARTS).distinct()
-    parts = names.selectExpr(
-        "contact",
-        "stack(2, 'first_name', first_name, left(last_name, 1), 'last_name', last_name, left(first_name, 1))"
-        " AS (part, text, other_initial)",
-    )
-    spellings = head_counts(parts, parts.columns, "names")
-    all_names = F.sum("names") / len(NAME_PARTS)
-    commonest = F.expr("max(names) FILTER (WHERE text IS NOT NULL)")
-
-    def agreed(part: str) -> Column:
-        text = f"if(part = '{part}', text, NULL)"
-        return F.expr(f"if(min({text}) = max({text}), max({text}), '') AS agreed_{part}")
-
-    return spellings.groupBy("contact").agg(
-        ((all_names <= NAMES_IN_A_HOUSEHOLD) | (commonest >= all_names * DOMINANT_SHARE)).alias("is_personal"),
-        (all_names > 1).alias("names_differ"),
-        *map(agreed, NAME_PARTS),
+def _with_whole_names(holders: DataFrame) -> DataFrame:
+    """Fill in an empty part of a name, if the holders with the same other part, or with none, agree on it."""
+    parts = holders.selectExpr(
+        "node", "contact", "stack(2, 1, first_name, last_name, 2, last_name, first_name) AS (part, text, other_text)"
     )
+    key = ["contact", "part", "other_text"]
+    offered = parts.where("text <> ''").groupBy(*key).agg(F.min("text").alias("least"), F.max("text").alias("most"))
+    wanted = parts.where("text = ''").withColumn("other_text", F.explode(F.array("other_text", F.lit(""))))
+    agreed = lookup_join(wanted, offered, key).groupBy("node", "contact")
+    agreed = agreed.agg(F.expr("if(min(least) = max(most), min(least), '') AS agreed"))
+    filled = {part: F.expr(f"coalesce(nullif({part}, ''), agreed, '')") for part in NAME_PARTS}
+    return lookup_join(holders, agreed, ["node", "contact"], "left").withColumns(filled).drop("agreed")
 
 
 def _match_keys(holders: DataFrame) -> DataFrame:
-    """One row per ``node``, shared ``contact`` and ``variant`` of the name."""
-    named = (
-        lookup_join(holders, _describe_contacts(holders), "contact")
-        .where("is_personal OR home_and_work IS NOT NULL")
-        .selectExpr(
-            "node",
-            "if(is_personal, contact, xxhash64(contact, home_and_work)) AS contact",
-            "names_differ",
-            *(f"coalesce({part}, agreed_{part}) AS {part}" for part in NAME_PARTS),
-        )
-    )
-    variants = F.array_distinct(F.concat(_name_variants(*NAME_PARTS), _name_variants(*reversed(NAME_PARTS))))
-    return with_shared_keys(named, "contact").select("node", "contact", F.explode(variants).alias("variant"))
+    """One row per ``node``, shared ``contact`` and ``variant`` of the name.
+
+    Where all holders of a contact have the very same name, that name is the only variant needed.
+    """
+    name = "xxhash64(first_name, last_name)"
+    contacts = holders.groupBy("contact").agg(F.expr(f"min({name}) < max({name}) AS varied"), F.expr("count(*) AS n"))
+    named = lookup_join(holders, contacts.where("n > 1").drop("n"), "contact")
+    first_names = named.select("*", F.posexplode(_spellings("first_name", "varied")).alias("slip", "first"))
+    names = first_names.withColumn("last", F.explode(_spellings("last_name", "varied AND (is_pair OR slip = 0)")))
+    return names.selectExpr("node", "contact", "xxhash64(least(first, last), greatest(first, last)) AS variant")
 
 
-def _name_variants(part: str, other_part: str) -> Column:
-    """Hashes of the full name, as it is and with each letter of ``part`` left out in turn.
+def _spellings(part: str, may_slip: str) -> Column:
+    """A name as it is, and where it ``may_slip``, also with each letter left out in turn.
 
-    Two spellings share a variant if a letter was dropped, added, replaced or swapped with the next.
+    Two spellings then share a form if a letter was dropped, added, replaced or swapped with the next.
+    A short name on a pair of contacts gets forms with two letters swapped instead, except its first.
     """
-    letters = f"if(names_differ AND length({part}) >= {MIN_LETTERS_FOR_TYPO}, length({part}), 0)"
-    spellings = f"transform(sequence(0, {letters}), i -> concat(left({part}, i - 1), substring({part}, i + 1)))"
-    return F.expr(f"transform({spellings}, s -> xxhash64(least(s, {other_part}), greatest(s, {other_part})))")
+    left_out = f"concat(left({part}, i - 1), substring({part}, i + 1))"
+    swapped = f"concat(left({part}, i), reverse(substring({part}, i + 1, 2)), substring({part}, i + 3))"
+    is_long = f"length({part}) >= {MIN_LETTERS_FOR_TYPO}"
+    forms = f"if({may_slip} AND ({is_long} OR is_pair), length({part}), 0)"
+    form = f"CASE WHEN i = 0 THEN {part} WHEN {is_long} THEN {left_out} ELSE {swapped} END"
+    return F.expr(f"array_distinct(transform(sequence(0, {forms}), i -> xxhash64({form})))")

@@ -43,9 +43,9 @@ def test_who_is_matched_and_who_is_kept_apart(spark, either_size):
         record("twin tim", "Tim", "Varga", phone1="010-555-0103"),
         record("twin tom", "Tom", "Varga", phone1="010-555-0103"),
         record("clerk a", "Clerk", "aaaaaa", address="A OAK WAY", **OFFICE),
-        record("namesake at the office", "Clerk", "aaaaaa", address="9 Far Way", **OFFICE),
+        record("clerk a", "Clerk", "aaaaaa", address="9 Far Way", **OFFICE),
         record("tenant a", "Tenant", "aaaaaa", address="1 Tower Way", **OFFICE),
-        record("namesake in the tower", "Tenant", "aaaaaa", address="1 Tower Way", zip="55555", company_name="Other"),
+        record("tenant a", "Tenant", "aaaaaa", address="1 Tower Way", zip="55555", company_name="Other"),
         *(record(f"tenant {n}", "TENANT", n * 6, address="1 Tower Way", **OFFICE) for n in ascii_lowercase),
         *switchboard,
         *[record("blank", None, None)] * 3,
@@ -54,6 +54,33 @@ def test_who_is_matched_and_who_is_kept_apart(spark, either_size):
     assert labels_by_person(match_people(table(spark, rows, "employees"))) == expected
 
 
+def test_strangers_on_a_phone_do_not_change_who_is_matched(spark):
+    draw, rows = random.Random(0), []
+    for strangers in (0, 2, 21, 10_000):
+        office = {"phone1": f"010-55{strangers:05}", "company_name": "Works"}
+        names = [("Marit", "Olmqvist"), ("Marit", "Olmqist"), (None, "Olmqvist")]
+        rows += [record(f"marit among {strangers}", *name, **office) for name in names]
+        for number in range(strangers):
+            name = ("".join(draw.choices(ascii_lowercase, k=7)) for _ in range(2))
+            rows.append(record(f"stranger {number} of {strangers}", *name, **office))
+    expected = sorted([label] * count for label, count in Counter(row["web"] for row in rows).items())
+    assert labels_by_person(match_people(table(spark, rows, "employees"))) == expected
+
+
+def test_two_shared_contacts_allow_for_more_slips_but_keep_twins_apart(spark):
+    family = {"email": "family@mail.example", "phone1": "010-555-0101", **HOME}
+    rows = [
+        record("john", "John", "Brandvold", **family),
+        record("john", "Jhon", "Brandvold", **family),
+        record("torvald", "Torvald", "Brandvold", **family),
+        record("torvald", "Torvlad", "Brandvod", **family),
+        record("one contact only", "Torwald", "Brandwold", phone1="010-555-0101"),
+        *(record(f"twin {name}", name, "Brandvold", **family) for name in ("Amy", "May", "Tim", "Tom")),
+    ]
+    expected = sorted([label] * count for label, count in Counter(row["web"] for row in rows).items())
+    assert labels_by_person(match_people(table(spark, rows, "employees"))) == expected
+
+
 def test_one_person_misspelt_in_many_ways_is_not_taken_for_an_office(spark):
     names = [("Marit", f"Olm{letter}vist") for letter in ascii_lowercase]
     names += [(f"Ma{letter}it", "Olmqvist") for letter in ascii_lowercase]
