@@ -44,10 +44,15 @@ def zip_key(zip_code: Column | str = "zip") -> Column:
     return F.regexp_extract(zip_code, f"[0-9]{{1,{ZIP_DIGITS}}}", 0).try_cast("int")
 
 
-def home_key(address: Column | str = "address", zip_code: Column | str = "zip") -> Column:
-    """The street address, in lower case and without outer spaces, together with its zip."""
+def address_key(address: Column | str = "address") -> Column:
+    """The street address, in lower case and without outer spaces."""
     trimmed = F.trim(address)
-    return F.when(trimmed != "", F.concat(F.lower(trimmed), F.lit("/"), zip_key(zip_code)))
+    return F.when(trimmed != "", F.lower(trimmed))
+
+
+def home_key(address: Column | str = "address", zip_code: Column | str = "zip") -> Column:
+    """The ``address_key`` together with its zip."""
+    return F.concat(address_key(address), F.lit("/"), zip_key(zip_code))
 
 
 def plain_text(text: Column | str) -> Column:

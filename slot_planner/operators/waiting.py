@@ -25,22 +25,33 @@ def with_waiting(days: DataFrame, by: Names, capacity: int, taken: Column | str
     - ``next_day``: the queue's next day in the table, or null.
 
     Carrying overflow from day to day is a recurrence, but it has a closed form: the backlog is how
-    far the running surplus of arrivals over slots stands above its lowest point so far. The windows
-    run over a queue's days, never over its people, so the calendar bounds their size.
+    far the running surplus of arrivals over slots stands above its lowest point so far. Running sums
+    and minima compose, so they are taken within blocks of days, and then from block to block. No
+    window holds more than a block's days or a queue's blocks, however long the queue runs.
     """
-    in_order = Window.partitionBy(*quote_all(as_names(by))).orderBy("day")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    queue = quote_all(as_names(by))
     demand = F.col("arrived") + as_column(taken)
-    surplus = F.sum(demand).over(so_far) - demand - F.col("day") * capacity
-    running = days.withColumns(
+    block = F.struct(*queue, F.expr(f"day - pmod(day, {DAYS_PER_BLOCK}) AS _from"))
+    in_block = Window.partitionBy("_block").orderBy("day")
+    local = days.withColumn("_block", block).withColumns(
         {
-            "_surplus": surplus,
-            "arrived_so_far": F.sum("arrived").over(so_far),
-            "next_day": F.lead("day").over(in_order),
+            "_surplus": F.sum(demand).over(in_block) - demand - F.col("day") * capacity,
+            "_arrived": F.sum("arrived").over(in_block),
+            "_next": F.lead("day").over(in_block),
         }
     )
-    waiting = F.expr("arrived + _surplus") - F.min("_surplus").over(so_far)
-    return running.withColumn("waiting", waiting).drop("_surplus")
+    blocks = local.groupBy("_block").agg(F.sum(demand), F.sum("arrived"), F.min("_surplus"), F.min("day"))
+    carries = _carries(blocks.toDF("_block", "demand", "arrived", "lowest", "first_day"), queue)
+    return (
+        local.withColumn("_lowest", F.min("_surplus").over(in_block))
+        .join(carries, "_block")
+        .selectExpr(
+            *quote_all(days.columns),
+            "_arrived + _arrived_before AS arrived_so_far",
+            "coalesce(_next, _next_after) AS next_day",
+            "arrived + _surplus - least(_lowest, _lowest_before) AS waiting",
+        )
+    )
 
 
 def fill_free_slots(people: DataFrame, bookings: DataFrame, by: Names, order_by: Names, capacity: int) -> DataFrame:
@@ -58,7 +69,7 @@ def fill_free_slots(people: DataFrame, bookings: DataFrame, by: Names, order_by:
         .groupBy(*queue_day)
         .agg(F.count_if("_is_new").alias("arrived"), F.expr(f"least(count_if(NOT _is_new), {capacity}) AS taken"))
     )
-    mornings = with_waiting(_merge_full_days(days, by, capacity), by, capacity, "taken")
+    mornings = with_waiting(days, by, capacity, "taken")
     # From each listed day until the next, the people who wait fill whatever slots are free.
     served = F.expr(f"least(waiting, (next_day - day) * {capacity} - taken)")
     slots = expand_range(mornings, 1, served, "nth").selectExpr(
@@ -68,17 +79,13 @@ def fill_free_slots(people: DataFrame, bookings: DataFrame, by: Names, order_by:
     return in_line.drop("day").join(slots, [*by, "_turn"]).select(*quote_all(people.columns))
 
 
-def _merge_full_days(days: DataFrame, by: list[str], capacity: int) -> DataFrame:
-    """Replace each block of fully booked days without arrivals by its first day, with all its slots taken.
-
-    The days that a queue has booked up grow with its size. This keeps them out of its window.
-    """
-    day_in_block = F.pmod("day", DAYS_PER_BLOCK)
-    block = Window.partitionBy(*quote_all(by), F.col("day") - day_in_block)
-    is_full = F.expr(f"count_if(taken = {capacity} AND arrived = 0)").over(block) == DAYS_PER_BLOCK
-    return (
-        days.withColumn("_is_full", is_full)
-        .where(~F.col("_is_full") | (day_in_block == 0))
-        .withColumn("taken", F.expr(f"if(_is_full, taken * {DAYS_PER_BLOCK}, taken)"))
-        .drop("_is_full")
+def _carries(blocks: DataFrame, queue: list[str]) -> DataFrame:
+    """What each block needs to know of the others. ``_lowest_before`` is counted from the block's own start."""
+    in_queue = Window.partitionBy(*(f"_block.{name}" for name in queue)).orderBy("first_day")
+    earlier = in_queue.rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.withColumn("before", F.sum("demand").over(in_queue) - F.col("demand")).select(
+        "_block",
+        (F.sum("arrived").over(in_queue) - F.col("arrived")).alias("_arrived_before"),
+        (F.min(F.expr("lowest + before")).over(earlier) - F.col("before")).alias("_lowest_before"),
+        F.lead("first_day").over(in_queue).alias("_next_after"),
     )

@@ -7,54 +7,67 @@ from pyspark.sql import functions as F
 
 from slot_planner.drive import STANDARD_DRIVE, Drive
 from slot_planner.functions.columns import quote_all
-from slot_planner.functions.identity import home_key
+from slot_planner.functions.identity import ZIP_DIGITS, address_key, zip_key
 from slot_planner.operators.census import Census, head_counts
 from slot_planner.operators.joins import lookup_join
-from slot_planner.operators.numbering import number_and_attach
+from slot_planner.operators.numbering import number_and_attach, with_group_index
 from slot_planner.operators.waiting import fill_free_slots
-from slot_planner.scratch import pin
+from slot_planner.scratch import pin, stage
+
+ADDRESS = ["city", "street", "area"]
+NO_ZIP = 10**ZIP_DIGITS
 
 
 def household_schedule(roster: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:
     """The rows with a city, each with its ``party_size`` and ``slot_day``.
 
-    The rows of one address and zip are a party. A city books its parties first, largest first, and
-    starts a new day whenever the next does not fit. Everyone else then fills the gaps from the first
-    day on, in table order. That includes the people of a home too large for one day.
+    The rows of one address and zip are a party; a row without a zip joins the lowest zip of its
+    address. A city books its parties first, largest first, and starts a new day whenever the next
+    does not fit. A home too large for one day gets the fewest consecutive days that hold it.
+    Everyone else then fills the gaps from the first day on, in table order.
     """
-    located = roster.where("city IS NOT NULL").withColumn("home", home_key())
-    homes = head_counts(located, ["city", "home"], "party_size")
-    parties = pin(homes.where(f"home IS NOT NULL AND party_size BETWEEN 2 AND {drive.capacity}"))
-    booked = pin(lookup_join(located, _book_parties(parties, drive.capacity), ["city", "home"], "left").drop("home"))
+    located = roster.where("city IS NOT NULL").withColumns({"street": address_key(), "area": zip_key()})
+    located = located.fillna(NO_ZIP, "area")
+    addresses = pin(head_counts(located.where("street IS NOT NULL"), ADDRESS, "people"))
+    lowest = addresses.groupBy("city", "street").agg(F.min("area").alias("lowest"), F.max("area").alias("highest"))
+    homes = lookup_join(addresses, lowest.where(F.col("highest") == NO_ZIP), ["city", "street"], "left")
+    homes = pin(homes.selectExpr(*ADDRESS, "people", f"street || '/' || if(area = {NO_ZIP}, lowest, area) AS home"))
+    parties = pin(homes.groupBy("city", "home").agg(F.sum("people").alias("party_size")).where("party_size > 1"))
+    bookings = homes.drop("people").join(_book_parties(parties, drive.capacity), ["city", "home"])
+    booked = stage(lookup_join(located, bookings, ADDRESS, "left").drop("street", "area"), "parties")
 
-    together = booked.where("day IS NOT NULL")
+    large = with_group_index(booked.where(F.col("party_size") > drive.capacity), ["city", "home"])
+    large = large.withColumn("day", F.col("day") + drive.day_of_slot(F.expr("row_num - 1"))).drop("row_num")
+    together = booked.where(F.col("party_size") <= drive.capacity).unionByName(large)
     alone = booked.where("day IS NULL").withColumns({"party_size": F.lit(1), "day": F.expr("0L")})
     everyone = together.unionByName(fill_free_slots(alone, together, "city", (), drive.capacity))
     return everyone.select(*quote_all(roster.columns), "party_size", drive.date_of_day("day").alias("slot_day"))
 
 
 def _book_parties(parties: DataFrame, capacity: int) -> DataFrame:
-    """Each party's ``day``.
+    """Each party's first ``day``.
 
-    Where a run of equal parties ends is a formula. So the only sequential step is from one size to
-    the next, and a city has fewer sizes of parties than a day has slots.
+    Homes beyond the capacity take whole days, which simply add up. For the others, where a run of
+    equal parties ends is a formula. So the only sequential step is from one size to the next, and
+    there are fewer such sizes than a day has slots.
     """
     census = Census.of(parties, ["city", "party_size"], size_column="parties")
-    larger_runs = (
-        "collect_list(struct(party_size, parties)) OVER "
-        "(PARTITION BY city ORDER BY party_size DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    is_large, days_each = f"party_size > {capacity}", f"((party_size - 1) div {capacity} + 1)"
+    larger = "OVER (PARTITION BY city ORDER BY party_size DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    after_large = f"coalesce(sum(if({is_large}, parties * {days_each}, 0)) {larger}, 0) * {capacity}"
+    larger_runs = f"collect_list(if({is_large}, NULL, struct(party_size, parties))) {larger}"
     after_run = _slot_after("slot", "run.parties", "run.party_size", capacity)
-    first_slot = F.expr(f"aggregate({larger_runs}, 0L, (slot, run) -> {after_run})")
+    first_slot = F.expr(f"aggregate({larger_runs}, {after_large}, (slot, run) -> {after_run})")
     numbered = number_and_attach(parties, census.with_table(census.table.withColumn("first_slot", first_slot)), "home")
-    day = f"({_slot_after('first_slot', 'row_num', 'party_size', capacity)} - 1) div {capacity} AS day"
-    return numbered.selectExpr("city", "home", "party_size", day)
+    large_day = f"first_slot div {capacity} + (row_num - 1) * {days_each}"
+    day = f"({_slot_after('first_slot', 'row_num', 'party_size', capacity)} - 1) div {capacity}"
+    return numbered.selectExpr("city", "home", "party_size", f"if({is_large}, {large_day}, {day}) AS day")
 
 
 def _slot_after(slot: str, parties: str, size: str, capacity: int) -> str:
     """SQL for the next free slot once some ``parties`` of one ``size`` are booked from ``slot`` on."""
     overflow = f"({parties} - ({capacity} - {slot} % {capacity}) div {size})"
-    per_day = f"({capacity} div {size})"
+    per_day = f"greatest({capacity} div {size}, 1)"
     last_day = f"({slot} div {capacity} + 1 + ({overflow} - 1) div {per_day})"
     on_last_day = f"(({overflow} - 1) % {per_day} + 1)"
     return f"if({overflow} > 0, {last_day} * {capacity} + {on_last_day} * {size}, {slot} + {parties} * {size})"

@@ -1,14 +1,14 @@
 """Granting preferred days, first come, first served.
 
-Whether a wish can be met depends on all earlier requests of the city, so a city's wishes are taken
-one by one, with cities side by side. A city that is too large for one task is first thinned out by
-two rules that never change the outcome:
-
-- Of the requests with one and the same list, only as many can be served as its days have slots.
-- Once enough earlier requests have a day as their best remaining wish, nobody later can get it
-  (deferred acceptance; Gale and Shapley, 1962).
-
-The second is repeated until the city fits a task, or until it has settled every request by itself.
+In a city where no day is the first choice of too many, everyone simply gets theirs. Elsewhere,
+whether a wish can be met depends on all earlier requests of the city, so its wishes are taken one
+by one, with cities side by side.
+
+A city that is too large for one task is cut into pieces in the order of its requests. The pieces
+are worked through side by side, each starting from the bookings that earlier pieces made in the
+last pass, and again only if those have changed. The n-th piece is final after n passes at the
+latest, however long the chains of displaced requests are. A city has at most one piece per
+shuffle partition.
 """
 
 from __future__ import annotations
@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slot_planner.drive import STANDARD_DRIVE, Drive
-from slot_planner.operators.census import Census
+from slot_planner.operators.census import Census, head_counts
 from slot_planner.operators.joins import lookup_join
-from slot_planner.operators.numbering import with_group_index
+from slot_planner.operators.numbering import number_and_attach
 from slot_planner.operators.rows import once_each, union_all
 from slot_planner.scratch import pin, stage
 
 TURN = ["requested_at", "request_id"]
-GRANT = ["request_id", "day_no", "choice_no"]
+PIECE = ["city", "piece"]
+PIECE_DAY = [*PIECE, "day_no"]
 
 
 def match_preferred_days(requests: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:
@@ -37,68 +38,66 @@ def match_preferred_days(requests: DataFrame, drive: Drive = STANDARD_DRIVE) ->
     ``day_no`` is that day and ``choice_no`` its place in the list; both are null if nothing fits.
     Entries that are null or below 1 are skipped.
     """
-    located = pin(once_each(requests.where("city IS NOT NULL"), "city", *TURN, "wanted_days"))
-    return located.select("request_id", "city").join(_grant(located, drive.capacity), "request_id", "left")
+    first_choice = F.expr("int(nullifzero(array_position(transform(wanted_days, day -> day >= 1), true)))")
+    located = once_each(requests.where("city IS NOT NULL"), "city", *TURN, "wanted_days")
+    located = located.withColumn("choice_no", first_choice)
+    located = pin(located.withColumn("day_no", F.expr("wanted_days[choice_no - 1]")))
 
+    demand = head_counts(located.where("day_no IS NOT NULL"), ["city", "day_no"], "wanted")
+    overbooked = pin(demand.where(F.col("wanted") > drive.capacity).select("city").distinct())
+    satisfied = lookup_join(located, overbooked, "city", "anti").select("request_id", "city", "day_no", "choice_no")
+    contested = lookup_join(located.drop("day_no", "choice_no"), overbooked, "city", "semi", reused=True)
+    granted = _grant(contested, drive.capacity).drop(*PIECE)
+    return union_all(satisfied, contested.select("request_id", "city").join(granted, "request_id", "left"))
 
-def _grant(requests: DataFrame, capacity: int) -> DataFrame:
-    wishes = _wishes(requests)
-    census = Census.of(wishes, "city")
-    task_share = census.task_share
-    if census.largest > task_share:
-        alike = with_group_index(requests, ["city", "wanted_days"], TURN)
-        wishes = _wishes(pin(alike.where(f"row_num <= {capacity}L * size(wanted_days)")))
-        census = Census.of(wishes, "city")
-
-    granted = []
-    while census.largest > task_share:
-        crowded_cities = F.broadcast(census.larger_than(task_share))
-        granted.append(_grant_in_turn(wishes.join(crowded_cities, "city", "anti"), capacity))
-        crowded = wishes.join(crowded_cities, "city", "semi")
-        best = pin(_best_wishes(crowded))
-        wishes = stage(_strike_hopeless(crowded, best, capacity), "wishes")
-        wishes_before, census = census.rows, Census.of(wishes, "city")
-        if census.rows == wishes_before:
-            # Nothing was struck, so no day is overbooked and everyone gets their best remaining wish.
-            return union_all(best.select(GRANT), *granted)
-    return union_all(_grant_in_turn(wishes, capacity), *granted)
 
+def _grant(requests: DataFrame, capacity: int) -> DataFrame:
+    census = Census.of(requests, "city")
+    if census.largest <= census.task_share:
+        return _grant_in_turn(_wishes(requests.withColumn("piece", F.lit(0))).withColumn("taken", F.lit(0)), capacity)
 
-def _wishes(requests: DataFrame) -> DataFrame:
-    entries = requests.select("city", *TURN, F.posexplode("wanted_days").alias("position", "day_no"))
-    return entries.where("day_no >= 1").selectExpr("city", *TURN, "position + 1 AS choice_no", "day_no")
+    piece = F.expr(f"(row_num - 1) div {census.task_share}")
+    wishes = stage(_wishes(number_and_attach(requests, census, TURN).withColumn("piece", piece)), "wishes")
+    return _grant_in_turn(wishes.join(_settle_pieces(wishes, capacity), PIECE_DAY), capacity)
 
 
-def _best_wishes(wishes: DataFrame) -> DataFrame:
-    return wishes.groupBy("city", *TURN).agg(
-        F.min("choice_no").alias("choice_no"), F.min_by("day_no", "choice_no").alias("day_no")
-    )
+def _wishes(requests: DataFrame) -> DataFrame:
+    entries = requests.select(*PIECE, *TURN, F.posexplode("wanted_days").alias("position", "day_no"))
+    return entries.where("day_no >= 1").selectExpr(*PIECE, *TURN, "position + 1 AS choice_no", "day_no")
 
 
-def _strike_hopeless(wishes: DataFrame, best: DataFrame, capacity: int) -> DataFrame:
-    """Drop the wishes that come after the request whose best wish would take a day's last slot."""
-    in_line = with_group_index(best, ["city", "day_no"], TURN)
-    last_turns = in_line.where(F.col("row_num") == capacity).select("city", "day_no", F.struct(*TURN).alias("last"))
-    checked = lookup_join(wishes, last_turns, ["city", "day_no"], "left")
-    return checked.where(F.col("last").isNull() | (F.struct(*TURN) <= F.col("last"))).drop("last")
+def _settle_pieces(wishes: DataFrame, capacity: int) -> DataFrame:
+    """For each piece and each day wished for in it, the slots ``taken`` by earlier pieces."""
+    so_far = "sum(granted) OVER (PARTITION BY city, day_no ORDER BY piece)"
+    ledger = pin(wishes.selectExpr(*PIECE_DAY, "0L AS taken", "0L AS granted", "true AS changed").distinct())
+    while not (stale := pin(ledger.where("changed").select(*PIECE).distinct())).isEmpty():
+        redone = ledger.join(stale, PIECE, "semi").select(*PIECE_DAY, "taken")
+        grants = _grant_in_turn(lookup_join(wishes, stale, PIECE, "semi").join(redone, PIECE_DAY), capacity)
+        redone = redone.join(head_counts(grants, PIECE_DAY, "granted"), PIECE_DAY, "left").fillna(0, "granted")
+        ledger = ledger.join(stale, PIECE, "anti").drop("changed").unionByName(redone)
+        ledger = ledger.withColumn("before", F.expr(f"least({so_far} - granted, {capacity})"))
+        ledger = ledger.selectExpr(*PIECE_DAY, "before AS taken", "granted", "before != taken AS changed")
+        ledger = stage(ledger, "ledger")
+    return ledger.select(*PIECE_DAY, "taken")
 
 
 def _grant_in_turn(wishes: DataFrame, capacity: int) -> DataFrame:
-    """Walk each city's wishes in order. They stream past; only the city's bookings per day are held."""
+    """Walk each piece's wishes in order. They stream past; only the piece's bookings per day are held."""
+    grant = [*PIECE, "request_id", "day_no", "choice_no"]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_city, last_served, booked = None, None, Counter()
+        current_piece, last_served, booked = None, None, Counter()
         for batch in batches:
             kept = []
-            rows = zip(*(batch[name].to_pylist() for name in ("city", "request_id", "day_no")))
-            for position, (city, request_id, day_no) in enumerate(rows):
-                if city != current_city:
-                    current_city, booked = city, Counter()
-                if request_id != last_served and booked[day_no] < capacity:
+            rows = zip(*(batch[name].to_pylist() for name in ("request_id", "day_no", "taken", *PIECE)))
+            for position, (request_id, day_no, taken, *piece) in enumerate(rows):
+                if piece != current_piece:
+                    current_piece, booked = piece, Counter()
+                if request_id != last_served and taken + booked[day_no] < capacity:
                     booked[day_no] += 1
                     last_served = request_id
                     kept.append(position)
-            yield batch.select(GRANT).take(pa.array(kept, pa.int64()))
+            yield batch.select(grant).take(pa.array(kept, pa.int64()))
 
-    in_turn = wishes.repartition("city").sortWithinPartitions("city", *TURN, "choice_no")
-    return in_turn.select("city", *GRANT).mapInArrow(walk, wishes.select(GRANT).schema)
+    in_turn = wishes.repartition(*PIECE).sortWithinPartitions(*PIECE, *TURN, "choice_no")
+    return in_turn.select(*grant, "taken").mapInArrow(walk, wishes.select(grant).schema)
