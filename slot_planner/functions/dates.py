@@ -38,8 +38,13 @@ def parse_date(text: Column | str) -> Column:
 
 
 def format_date(day: Column | str) -> Column:
-    """A date as zero-padded day/month/year text, like ``05/08/2021``."""
-    return F.date_format(day, DAY_TEXT_FORMAT)
+    """A date as zero-padded day/month/year text, like ``05/08/2021``.
+
+    ``date_format`` would go by way of a timestamp, which overflows long before a date does.
+    """
+    year = F.year(day)
+    year_text = F.when(year.between(0, 999), F.lpad(year, 4, "0")).otherwise(year.cast("string"))
+    return F.concat(F.lpad(F.dayofmonth(day), 2, "0"), F.lit("/"), F.lpad(F.month(day), 2, "0"), F.lit("/"), year_text)
 
 
 def add_days(day: Column | str, days: Column | str | int) -> Column:

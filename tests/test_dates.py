@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +78,12 @@ def test_a_drive_starts_on_a_date_or_on_typed_text():
 def test_a_drive_refuses_bad_arguments(arguments):
     with pytest.raises(ValueError):
         Drive(**arguments)
+
+
+def test_every_date_can_be_printed_and_slots_beyond_all_dates_are_null(spark):
+    slots = [0, -73_000_000, 11_000_000_000, 214_746_478_399, 214_746_478_400, None]
+    texts = evaluate(spark, "long", slots, dates.format_date(Drive().date_of_slot("value")))
+    # The calendar repeats every 400 years, which are 146,097 days.
+    cycles, rest = divmod(110_000_000, 146_097)
+    far = START + timedelta(days=rest)
+    assert texts == ["25/08/2021", "23/12/0022", f"{far:%d/%m}/{far.year + 400 * cycles}", "11/07/5881580", None, None]
