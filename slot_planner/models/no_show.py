@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slot_planner.arguments import as_day
+from slot_planner.drive import STANDARD_DRIVE, Drive
 from slot_planner.operators.census import head_counts
 from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.rows import once_each
+from slot_planner.plans.clinics import with_day_capacity
 from slot_planner.scratch import pin
 
 APPOINTMENT = ("visit_id", "city", "booked_day")
@@ -91,26 +93,36 @@ def no_show_risks(visits: DataFrame, from_day: date | str) -> DataFrame:
     return NoShowModel.fit(visits.where(~upcoming)).score(visits.where(upcoming))
 
 
-def overbooking_plan(visits: DataFrame, from_day: date | str, overflow_chance: float = 0.05) -> DataFrame:
-    """How many people each city can invite on ``standby`` for each ``booked_day`` from ``from_day``.
-
-    That is as many as will find a missed appointment to take, except with ``overflow_chance``. The
-    number missed is taken as normal, with the mean and variance of the standing visits' risks,
-    which errs on the safe side while risks are below one half.
-    """
+def overbooking_plan(
+    visits: DataFrame,
+    clinics: DataFrame,
+    from_day: date | str,
+    drive: Drive = STANDARD_DRIVE,
+    overflow_chance: float = 0.05,
+) -> DataFrame:
+    """``standby_places`` for each day from ``from_day``, by the risks of the visits that are not cancelled."""
     if not 0 < overflow_chance < 1:
         raise ValueError(f"overflow_chance must lie between 0 and 1, not {overflow_chance!r}")
+    risks = no_show_risks(visits.where("NOT outcome <=> 'cancelled'"), from_day)
+    return standby_places(risks, clinics, drive, overflow_chance)
+
+
+def standby_places(risks: DataFrame, clinics: DataFrame, drive: Drive, overflow_chance: float) -> DataFrame:
+    """How many people each city can invite on ``standby`` for each ``booked_day``.
+
+    That is the day's ``capacity``, less a number of booked people that will be exceeded only with
+    ``overflow_chance``. The number missed is taken as normal, with the mean and variance of the
+    visits' risks, which errs on the safe side while risks are below one half.
+    """
     margin = NormalDist().inv_cdf(1 - overflow_chance)
-    return (
-        no_show_risks(visits.where("NOT outcome <=> 'cancelled'"), from_day)
-        .where("city IS NOT NULL")
-        .groupBy("city", "booked_day")
-        .agg(
-            F.count("*").alias("booked"),
-            F.sum("risk").alias("expected_no_shows"),
-            F.expr(f"greatest(floor(sum(risk) + 0.5 - {margin}D * sqrt(sum(risk * (1 - risk)))), 0) AS standby"),
-        )
+    surely_missed = f"floor(sum(risk) - greatest({margin}D * sqrt(sum(risk * (1 - risk))) - 0.5, 0))"
+    days = risks.where("city IS NOT NULL").groupBy("city", "booked_day").agg(
+        F.count("*").alias("booked"),
+        F.sum("risk").alias("expected_no_shows"),
+        F.expr(f"count(*) - greatest({surely_missed}, 0) AS most_coming"),
     )
+    standby = F.expr("greatest(capacity - most_coming, 0)")
+    return with_day_capacity(days, clinics, drive).withColumn("standby", standby).drop("most_coming")
 
 
 def _with_features(visits: DataFrame) -> DataFrame:

@@ -73,12 +73,14 @@ def capacity_audit(visits: DataFrame, clinics: DataFrame, drive: Drive = STANDAR
     """Per city and ``booked_day``: the visits ``booked``, the day's ``capacity`` and the ``excess``."""
     standing = visits.where("city IS NOT NULL AND booked_day IS NOT NULL AND NOT outcome <=> 'cancelled'")
     days = head_counts(once_each(standing, "visit_id", "city", "booked_day"), ["city", "booked_day"], "booked")
+    return with_day_capacity(days, clinics, drive).withColumn("excess", F.expr("greatest(booked - capacity, 0)"))
+
+
+def with_day_capacity(days: DataFrame, clinics: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:
+    """Add the ``capacity`` of each row's ``city`` on its ``booked_day``: 0 before it opens, and on closed days."""
     is_shut = F.expr("booked_day < opening_day OR array_contains(closed_days, booked_day)")
-    return (
-        days.join(clinics, "city", "left")
-        .withColumn("capacity", F.when(is_shut, 0).otherwise(_capacity(drive)))
-        .selectExpr("city", "booked_day", "booked", "capacity", "greatest(booked - capacity, 0) AS excess")
-    )
+    capacity = F.when(is_shut, 0).otherwise(_capacity(drive)).alias("capacity")
+    return days.join(clinics, "city", "left").select(*days.columns, capacity)
 
 
 def referral_report(roster: DataFrame, clinics: DataFrame, drive: Drive = STANDARD_DRIVE) -> DataFrame:

@@ -41,8 +41,9 @@ def no_show_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overbooking_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many people to invite on standby per city and day from 2021-11-01, given the likely no-shows."""
-    return no_show.overbooking_plan(read_table(spark, data_dir, "visits"), FIRST_SCORED_DAY)
+    """How many people to invite on standby per city and day from 2021-11-01, given capacity and likely no-shows."""
+    visits, clinics = (read_table(spark, data_dir, name) for name in ("visits", "clinics"))
+    return no_show.overbooking_plan(visits, clinics, FIRST_SCORED_DAY)
 
 
 def dose_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ COLUMNS = {
     "lottery_schedule": f"{ROSTER_SCHEMA}, slot_day date",
     "missing_city_model": "change_id bigint, predicted_city string, confidence double",
     "no_show_model": "visit_id bigint, risk double",
-    "overbooking_plan": "city string, booked_day date, booked bigint, expected_no_shows double, standby bigint",
+    "overbooking_plan": (
+        "city string, booked_day date, booked bigint, expected_no_shows double, capacity bigint, standby bigint"
+    ),
     "preferred_day_matching": "request_id bigint, city string, day_no int, choice_no int",
     "roster_shuffle": f"{ROSTER_SCHEMA}, row_idx bigint",
     "second_dose_schedule": "person string, city string, first_dose_day date, due_day date, slot_day date",
