@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +16,25 @@ SNAPSHOT, INCREMENT = "snapshot", "increment"
 NO_BATCH = -1
 DEFAULT_MAX_INCREMENTS = 100
 
+Rewrite = Callable[[DataFrame], DataFrame]
+
 
 class _Commit(NamedTuple):
     number: int
     kind: str
     batch_id: int
     token: str
+    # An increment stands in for all earlier ones of a lower tier.
+    tier: int = 0
 
     @classmethod
     def parse(cls, folder_name: str) -> _Commit:
-        number, kind, batch_id, token = folder_name.split("_")
-        return cls(int(number), kind, int(batch_id), token)
+        number, kind, batch_id, token, *tier = folder_name.split("_")
+        return cls(int(number), kind, int(batch_id), token, *map(int, tier))
 
     @property
     def folder_name(self) -> str:
-        return f"{self.number:08d}_{self.kind}_{self.batch_id}_{self.token}"
+        return f"{self.number:08d}_{self.kind}_{self.batch_id}_{self.token}_{self.tier}"
 
 
 class StoredTable:
@@ -77,22 +82,44 @@ class StoredTable:
         The content that is replaced stays on disk for readers that are still at work. Anything
         older is removed, but only if this very object wrote it.
         """
-        replaced = self._current(SNAPSHOT, INCREMENT)
-        self._commit(rows, SNAPSHOT, batch_id)
-        while replaced and self._own_commits[0] < replaced[0]:
-            file_system, own_folder = locate(self.spark, self._folder(self._own_commits.pop(0)))
-            file_system.delete(own_folder, True)
+        self._supersede(rows, SNAPSHOT, batch_id)
 
-    def compact(
-        self, max_increments: int = DEFAULT_MAX_INCREMENTS, rewrite: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
+    def compact(self, max_increments: int = DEFAULT_MAX_INCREMENTS, rewrite: Rewrite | None = None) -> None:
         """If more than ``max_increments`` have piled up, store the content, or its ``rewrite``, as a snapshot."""
         if len(self._current(INCREMENT)) > max_increments:
             self.replace(self.read() if rewrite is None else rewrite(self.read()))
 
-    def _commit(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+    def merge_increments(self, max_increments: int = DEFAULT_MAX_INCREMENTS, rewrite: Rewrite | None = None) -> None:
+        """If a tier has more than ``max_increments``, store them, or their ``rewrite``, as one of the next tier.
+
+        Unlike ``compact``, this leaves older rows alone: a row is rewritten once per tier, and the
+        number of tiers is logarithmic in the number of batches.
+        """
+        for tier in count():
+            recent = [commit for commit in self._current(INCREMENT) if commit.tier <= tier]
+            if len(recent) <= max(max_increments, 1):
+                return
+            rows = self._read(recent)
+            self._supersede(rows if rewrite is None else rewrite(rows), INCREMENT, NO_BATCH, tier + 1)
+
+    def outdated_folders(self) -> list[str]:
+        """The folders that are no longer part of the table. Their owner may remove them once no reader is left."""
+        return [self._folder(commit) for commit in self._outdated()]
+
+    def _outdated(self) -> list[_Commit]:
+        return sorted(set(self._commits()) - set(self._current(SNAPSHOT, INCREMENT)))
+
+    def _supersede(self, rows: DataFrame, kind: str, batch_id: int, tier: int = 0) -> None:
+        expired = set(self._outdated()).intersection(self._own_commits)
+        self._commit(rows, kind, batch_id, tier)
+        for commit in expired:
+            file_system, own_folder = locate(self.spark, self._folder(commit))
+            file_system.delete(own_folder, True)
+            self._own_commits.remove(commit)
+
+    def _commit(self, rows: DataFrame, kind: str, batch_id: int, tier: int = 0) -> None:
         latest = max(self._commits(), default=_Commit(0, SNAPSHOT, NO_BATCH, ""))
-        commit = _Commit(latest.number + 1, kind, max(batch_id, latest.batch_id), uuid.uuid4().hex)
+        commit = _Commit(latest.number + 1, kind, max(batch_id, latest.batch_id), uuid.uuid4().hex, tier)
         rows.write.parquet(self._folder(commit))
         create_empty_file(self.spark, f"{self._folder(commit)}/{COMMIT_MARKER}")
         self._own_commits.append(commit)
@@ -102,9 +129,13 @@ class StoredTable:
         return sorted(_Commit.parse(marker.split("/")[-2]) for marker in markers)
 
     def _current(self, *kinds: str) -> list[_Commit]:
-        commits = self._commits()
-        since = max((commit.number for commit in commits if commit.kind == SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.number >= since and commit.kind in kinds]
+        current: list[_Commit] = []
+        for commit in reversed(self._commits()):
+            if not current or commit.kind == SNAPSHOT or commit.tier >= current[-1].tier:
+                current.append(commit)
+            if commit.kind == SNAPSHOT:
+                break
+        return [commit for commit in reversed(current) if commit.kind in kinds]
 
     def _read(self, commits: list[_Commit]) -> DataFrame:
         folders = [literal_pattern(self._folder(commit)) for commit in commits]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slot_planner.files import literal_pattern
+from slot_planner.sources.stored_table import StoredTable
 from slot_planner.tuning import batch_limit
 
 # The columns of an employee record, in the order in which files and tables hold them.
@@ -46,7 +47,9 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_pattern(data_dir)}/{name}.parquet")
+    """A table, whether it is plain Parquet or a ``StoredTable`` such as loading and validating write."""
+    stored = StoredTable(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    return stored.read() if stored.exists() else spark.read.schema(SCHEMAS[name]).parquet(literal_pattern(stored.path))
 
 
 def stream_table(

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slot_planner.functions.numbers import int_div
 from slot_planner.operators.joins import lookup_join
+from slot_planner.scratch import pin
 from slot_planner.sources.stored_table import StoredTable
 
+MAX_STRETCHES = 64
+
 
 class ArrivalLog:
     """Every row of a feed once, with the ``batch_id`` in which it first came.
@@ -16,8 +23,8 @@ class ArrivalLog:
 
     Without a watermark, a stream's ``dropDuplicates`` would hold every id in executor state for
     good, and would send all copies of a row to one task. This log is a Parquet table instead. A
-    batch scans only the keys in its own range of ids, which reaches as far back as its rows really
-    are late, and copies collapse before the shuffle.
+    batch scans only the stretches of ids that it has rows in, so a late row adds its own stretch and
+    not all that lies between. Copies collapse before the shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str]) -> None:
@@ -25,26 +32,33 @@ class ArrivalLog:
         self.key = key
 
     def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch, and return those of its rows that no earlier batch had, once each."""
-        return self.record(batch, batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
+        """Record a batch unless that is done, and return those of its rows that no earlier batch had, once each."""
+        if not self.table.has_batch(batch_id):
+            fresh, key = batch.distinct(), F.struct(*self.key)
+            if self.table.exists():
+                fresh = pin(fresh)
+                known = self.with_ids_of(fresh).select(key.alias("_known"))
+                fresh = fresh.join(known, key == F.col("_known"), "anti")
+            stamped = fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            self.table.append(stamped.sortWithinPartitions(self.key[0]), batch_id)
+        return self.table.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch unless that is done, and return the part of the log in its range of ids."""
+    def with_ids_of(self, rows: DataFrame) -> DataFrame:
+        """The rows of the log whose id occurs in ``rows``."""
         id_column = self.key[0]
-        fresh, in_range = batch.distinct(), F.lit(True)
-        if self.table.exists():
-            in_range = F.col(id_column).between(*batch.agg(F.min(id_column), F.max(id_column)).first())
-            known = self.table.read().where(in_range)
-            if self.table.has_batch(batch_id):
-                return known
-            repeats = lookup_join(known.select(self.key), batch.select(id_column).distinct(), id_column, "semi")
-            key = F.struct(*self.key)
-            fresh = fresh.join(repeats.select(key.alias("_known")), key == F.col("_known"), "anti")
-
-        stamped = fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self.table.append(stamped.sortWithinPartitions(id_column), batch_id)
-        return self.table.read().where(in_range)
+        ids = pin(rows.select(id_column).distinct())
+        return lookup_join(self.table.read().where(in_stretches_of(ids, id_column)), ids, id_column, "semi")
 
     def compact(self, max_increments: int) -> None:
-        """Sort a log of many batches by id, so that a range of ids lies in few files."""
-        self.table.compact(max_increments, lambda rows: rows.orderBy(*self.key))
+        """Merge recent batches in the order of their ids, so that a stretch of ids lies in few files."""
+        self.table.merge_increments(max_increments, lambda rows: rows.orderBy(*self.key))
+
+
+def in_stretches_of(ids: DataFrame, name: str) -> Column:
+    """A filter that a Parquet scan can apply, and that all the ids pass: at most ``MAX_STRETCHES`` tight ranges."""
+    lowest, highest = ids.agg(F.min(name), F.max(name)).first()
+    if lowest is None:
+        return F.lit(False)
+    width = (highest - lowest) // (MAX_STRETCHES - 1) + 1
+    stretches = ids.groupBy(int_div(name, width)).agg(F.min(name), F.max(name)).collect()
+    return reduce(or_, (F.col(name).between(first, last) for _, first, last in stretches))

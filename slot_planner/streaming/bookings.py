@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slot_planner.arguments import require_whole_number
 from slot_planner.functions.dates import span_seconds
 from slot_planner.operators.joins import lookup_join
+from slot_planner.scratch import pin
 from slot_planner.sources.stored_table import StoredTable
 from slot_planner.streaming.arrivals import ArrivalLog
 from slot_planner.streaming.job import StreamingJob
@@ -26,8 +27,8 @@ class LiveRequestBookings(StreamingJob):
 
     Either side may come first and by any margin, so a stream-to-stream join could neither evict
     state nor ever report a request as unanswered, and it would keep all visits of a busy request in
-    one task. Instead both feeds go into one log of arrivals, and every batch is matched within the
-    part of that log that lies in its range of request ids.
+    one task. Instead both feeds go into one log of arrivals, and every batch is matched with the
+    rows of that log that have one of its request ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_hours: int = HOURS_PER_WEEK) -> None:
@@ -44,8 +45,9 @@ class LiveRequestBookings(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.matches.has_batch(batch_id):
             return
-        self.matches.append(self._new_matches(self.arrivals.record(batch, batch_id), batch_id), batch_id)
-        self.matches.compact(self.max_increments)
+        related = pin(self.arrivals.with_ids_of(self.arrivals.first_arrivals(batch, batch_id)))
+        self.matches.append(self._new_matches(related, batch_id), batch_id)
+        self.matches.merge_increments(self.max_increments)
         self.arrivals.compact(self.max_increments)
 
     def read(self) -> DataFrame:

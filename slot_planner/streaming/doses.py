@@ -42,7 +42,7 @@ class LiveDailyDoses(StreamingJob):
             "given_at AS last_at",
         )
         self.counts.append(_add_up(doses), batch_id)
-        self.counts.compact(self.max_increments, _add_up)
+        self.counts.merge_increments(self.max_increments, _add_up)
         self.arrivals.compact(self.max_increments)
 
     def read(self) -> DataFrame:

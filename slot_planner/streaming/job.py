@@ -13,7 +13,7 @@ from slot_planner.sources.stored_table import DEFAULT_MAX_INCREMENTS
 class StreamingJob(ABC):
     """A streaming query whose batches are stored under ``folder``.
 
-    Tables that grow by a folder per batch are compacted once they have more than ``max_increments``.
+    Where a table grows by a folder per batch, the recent ones are merged once they exceed ``max_increments``.
     """
 
     output_mode = "append"

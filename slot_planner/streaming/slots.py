@@ -52,7 +52,7 @@ class LiveSlotAssignment(StreamingJob):
             slot_day = self.drive.date_of_slot(F.expr("queue_no - 1"))
             self.assignments.append(queued.withColumn("slot_day", slot_day), batch_id)
         self.counters.replace(cities.select("city", "issued"), batch_id)
-        self.assignments.compact(self.max_increments)
+        self.assignments.merge_increments(self.max_increments)
         self.arrivals.compact(self.max_increments)
 
     def read(self) -> DataFrame:

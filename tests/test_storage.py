@@ -3,12 +3,14 @@
 from collections import Counter
 from datetime import datetime
 from itertools import permutations
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from slot_planner.roster.changes import RosterStore
-from slot_planner.scratch import shared_folder
+from slot_planner.scratch import shared_folder, stage, workspace
 from slot_planner.sources.stored_table import StoredTable
 from tests.helpers import bag, table
 
@@ -51,6 +53,22 @@ def test_compaction_keeps_the_rows_and_remembers_the_last_batch(spark, tmp_path)
     assert stored.has_batch(3) and not stored.has_batch(4)
 
 
+def test_merging_rewrites_a_row_once_per_tier(spark, tmp_path):
+    def noted(rows):
+        merged.append(ids(rows))
+        return rows
+
+    stored, merged = StoredTable(spark, tmp_path, "id bigint"), []
+    stored.replace(spark.range(-1, 0))
+    for batch_id in range(10):
+        stored.append(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+        stored.merge_increments(2, noted)
+    assert merged == [[0, 1, 2], [3, 4, 5], [6, 7, 8], list(range(9))]
+    assert ids(stored.read()) == list(range(-1, 10))
+    assert stored.has_batch(9) and not stored.has_batch(10)
+    assert len(list(tmp_path.iterdir())) - len(stored.outdated_folders()) == 3
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     stored = StoredTable(spark, tmp_path)
     stored.replace(spark.range(2))
@@ -86,6 +104,14 @@ def test_the_roster_ends_the_same_however_changes_are_delivered(spark, tmp_path,
     assert bag(store.read(), "city", "change_id") == Counter({("Tie winner", 5): 1, ("C", None): 2, ("N", None): 2})
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with workspace(spark, "test") as store:
+        passing = store(spark.range(3))
+        lasting = stage(passing, "test")
+    assert not any(Path(urlparse(name).path).exists() for name in passing.inputFiles())
+    assert ids(lasting) == [0, 1, 2]
+
+
 def session_with(master, setting=None, checkpoint_dir=None):
     spark = Mock()
     spark.conf.get.return_value = setting

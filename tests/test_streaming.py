@@ -11,6 +11,7 @@ from slot_planner.queries import streams
 from slot_planner.sources import stored_table
 from slot_planner.sources.roster_csv import stream_roster_csv
 from slot_planner.sources.tables import read_table, stream_table
+from slot_planner.streaming.arrivals import ArrivalLog, in_stretches_of
 from slot_planner.streaming.bookings import LiveRequestBookings
 from slot_planner.streaming.cities import LiveCityDensity, LiveSerialReport
 from slot_planner.streaming.doses import LiveDailyDoses
@@ -132,3 +133,16 @@ def test_city_density_follows_files_as_they_land(spark, tmp_path):
     land("second.csv", "A", "A", "")
     resumed = LiveCityDensity(spark, tmp_path / "job").catch_up(stream_roster_csv(spark, str(inbox)))
     assert bag(resumed) == Counter([("A", 3, 1), ("B", 2, 2), (None, 1, 3)])
+
+
+def test_late_rows_neither_widen_a_lookup_nor_have_old_batches_rewritten(spark, tmp_path):
+    log, merged_files = ArrivalLog(spark, tmp_path, "id bigint", ["id"]), set()
+    for batch_id in range(7):
+        first = 1000 * batch_id
+        batch = spark.range(first + 10, first + 1000).union(spark.range(batch_id + 1))
+        assert log.first_arrivals(batch, batch_id).count() == 991
+        log.compact(max_increments=2)
+        if batch_id == 2:
+            merged_files = set(log.table.read().inputFiles())
+    assert merged_files < set(log.table.read().inputFiles())
+    assert log.table.read().where(in_stretches_of(batch, "id")).count() == batch.count()
