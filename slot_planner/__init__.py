@@ -11,7 +11,7 @@ from slot_planner.operators.rows import preview, replicate, union_all
 from slot_planner.operators.shuffling import shuffle_rows
 from slot_planner.plans.priority import drive_plan
 from slot_planner.plans.reports import parallel_report, schedule_report, serial_report
-from slot_planner.plans.run import run_drive
+from slot_planner.plans.run import report_serial_drive, run_drive
 from slot_planner.plans.schedules import parallel_schedule, serial_schedule, slot_calendar
 from slot_planner.sources.csv_output import write_lists, write_report
 from slot_planner.sources.roster_csv import read_roster_csv
@@ -29,6 +29,7 @@ __all__ = [
     "register_functions",
     "register_views",
     "replicate",
+    "report_serial_drive",
     "run_drive",
     "run_sql",
     "schedule_report",

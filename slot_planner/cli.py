@@ -8,12 +8,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slot_planner.drive import STANDARD_DRIVE, Drive
+from slot_planner.drive import REMAINDERS, STANDARD_DRIVE, Drive
 from slot_planner.operators.census import head_counts
 from slot_planner.operators.rows import DEFAULT_COPIES, preview
-from slot_planner.plans.run import export_schedule, run_drive
+from slot_planner.plans.run import export_schedule, report_serial_drive, run_drive
 from slot_planner.queries import clinics, models, progress, reports, requests, roster, rows, schedules, streams
 from slot_planner.roster.validation import validate_roster
+from slot_planner.sources.csv_output import replaced_outputs
 from slot_planner.sources.roster_csv import load_roster_csv, read_lines, read_roster_csv, stream_roster_csv
 from slot_planner.sources.stored_table import StoredTable
 from slot_planner.sources.tables import ROSTER_COLUMNS, read_table, stream_table
@@ -61,6 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     drive = argparse.ArgumentParser(add_help=False)
     drive.add_argument("--capacity", type=int, default=STANDARD_DRIVE.capacity, help="slots a day (%(default)s)")
     drive.add_argument("--start", default=f"{STANDARD_DRIVE.start:%d/%m/%Y}", help="day/month/year (%(default)s)")
+    layout = argparse.ArgumentParser(add_help=False)
+    layout.add_argument("--by-header", action="store_true", help="find CSV columns by each header, not by position")
+    report = argparse.ArgumentParser(add_help=False)
+    report.add_argument("--remainder", choices=REMAINDERS, default="keep", help="a partly filled last serial day")
+    report.add_argument("--single-file", action="store_true", help="save a report as one CSV file, not as a folder")
 
     parser = argparse.ArgumentParser(prog="slot_planner", description="Plan a drive with a limited daily capacity.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -70,14 +76,15 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    run = add("run", _run, files, drive)
+    run = add("run", _run, files, drive, layout, report)
     run.add_argument("--copies", type=int, default=DEFAULT_COPIES, help="times each record counts (%(default)s)")
-    run.add_argument("--by-header", action="store_true", help="name the columns after the header, not by position")
-    add("export", _export, files, drive)
-    add("load", _load, files)
+    add("report", _report, files, drive, report)
+    add("export", _export, files, drive, layout)
+    add("load", _load, files, layout)
     add("validate", _validate, files)
+    add("outdated", _list_outdated).add_argument("output", help="a saved report, folder of lists or stored table")
 
-    follow = add("follow", _follow)
+    follow = add("follow", _follow, layout)
     follow.add_argument("job", choices=LIVE_JOBS)
     follow.add_argument("source", help="the folder of input tables; for city_density, of roster CSV files")
     follow.add_argument("folder", help="the job's own folder, for its tables and its progress")
@@ -98,21 +105,30 @@ def _session() -> SparkSession:
 def _run(arguments: argparse.Namespace) -> None:
     """Schedule a roster both ways and save the two city reports."""
     columns = None if arguments.by_header else ROSTER_COLUMNS
-    saved = run_drive(
-        _session(), arguments.roster, arguments.output, arguments.copies, arguments.capacity, arguments.start, columns
-    )
+    settings = {name: getattr(arguments, name) for name in ("copies", "capacity", "start", "remainder", "single_file")}
+    saved = run_drive(_session(), arguments.roster, arguments.output, columns=columns, **settings)
     preview(saved.where("queue_mode = 'serial'"), "first_day").show(truncate=False)
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    """Save the serial city report for CSV files of any layout, reading each by its header."""
+    drive = Drive(arguments.start, arguments.capacity)
+    saved = report_serial_drive(
+        _session(), arguments.roster, arguments.output, drive, arguments.remainder, arguments.single_file
+    )
+    preview(saved, "idx").show(truncate=False)
+
+
 def _export(arguments: argparse.Namespace) -> None:
     """Publish a roster's parallel schedule as CSV lists, one folder per state."""
     drive = Drive(arguments.start, arguments.capacity)
-    export_schedule(read_roster_csv(_session(), arguments.roster), arguments.output, drive)
+    records = read_roster_csv(_session(), arguments.roster, by_header=arguments.by_header)
+    export_schedule(records, arguments.output, drive)
 
 
 def _load(arguments: argparse.Namespace) -> None:
     """Store all records of a roster as a table."""
-    records = load_roster_csv(arguments.roster, StoredTable(_session(), arguments.output))
+    records = load_roster_csv(arguments.roster, StoredTable(_session(), arguments.output), arguments.by_header)
     print(f"stored {records.count()} records at {arguments.output}")
 
 
@@ -127,13 +143,21 @@ def _validate(arguments: argparse.Namespace) -> None:
     head_counts(verdicts, "verdict", "lines").orderBy("verdict").show()
 
 
+def _list_outdated(arguments: argparse.Namespace) -> None:
+    """List the earlier versions of an output, which can be removed to free their space."""
+    spark = _session()
+    for path in replaced_outputs(spark, arguments.output) + StoredTable(spark, arguments.output).outdated_folders():
+        print(path)
+
+
 def _follow(arguments: argparse.Namespace) -> None:
     """Run a live job, resuming from where it last stopped."""
     spark, source = _session(), arguments.source
     job_type, tables = LIVE_JOBS[arguments.job]
     settings = {"initial_roster": read_table(spark, source, "employees")} if job_type is LiveRoster else {}
     job = job_type(spark, arguments.folder, **settings)
-    feeds = [stream_table(spark, source, table) for table in tables] or [stream_roster_csv(spark, source)]
+    feeds = [stream_table(spark, source, table) for table in tables]
+    feeds = feeds or [stream_roster_csv(spark, source, by_header=arguments.by_header)]
     job.start(*feeds, every=arguments.every).awaitTermination()
     job.read().show()
 

@@ -57,6 +57,12 @@ class Census:
         """The same census over a table that says more about the same groups."""
         return replace(self, table=table)
 
+    def times(self, copies: int) -> Census:
+        """The census that results if every row counts ``copies`` times."""
+        table = self.table.withColumn(self.size_column, F.col(self.size_column) * copies)
+        totals = {name: getattr(self, name) * copies for name in ("rows", "named_rows", "largest")}
+        return replace(self, table=table, **totals)
+
     @property
     def task_share(self) -> int:
         """The size above which a group is too large for one task."""

@@ -19,23 +19,33 @@ from slot_planner.operators.density import queue_groups, size_tiers
 LAST_SLOT = "first_slot + population - 1"
 
 
-def serial_report(roster: DataFrame, drive: Drive = STANDARD_DRIVE, by: Names = "city") -> DataFrame:
+def serial_report(
+    roster: DataFrame, drive: Drive = STANDARD_DRIVE, by: Names = "city", remainder: str = "keep"
+) -> DataFrame:
     """Each city's ``population``, ``first_day``, ``last_day`` and ``time_taken`` in the shared queue.
 
-    ``idx`` is the city's place in that queue, from 0.
+    ``idx`` is the city's place in that queue, from 0. With ``remainder="drop"`` a partly filled
+    last day is not served, and a city that would be served on that day alone is left out.
     """
-    return serial_report_of_census(Census.of(roster, by), drive)
+    return serial_report_of_census(Census.of(roster, by), drive, remainder)
 
 
-def serial_report_of_census(census: Census, drive: Drive = STANDARD_DRIVE) -> DataFrame:
+def serial_report_of_census(census: Census, drive: Drive = STANDARD_DRIVE, remainder: str = "keep") -> DataFrame:
     """``serial_report`` for cities that have been counted already."""
-    days = service_days(drive, drive.day_of_slot("first_slot"), drive.day_of_slot(F.expr(LAST_SLOT)))
-    return _report(census, days)
+    slots = drive.slots_for(census.named_rows, remainder)
+    last_day = drive.day_of_slot(F.expr(f"least({LAST_SLOT}, {slots - 1})"))
+    served = queue_groups(census).where(F.col("first_slot") < slots)
+    return _report(served, census.by, service_days(drive, drive.day_of_slot("first_slot"), last_day))
 
 
 def parallel_report(roster: DataFrame, drive: Drive = STANDARD_DRIVE, by: Names = "city") -> DataFrame:
     """As ``serial_report``, with the same ``idx``, when each city has a queue of its own."""
-    return _report(Census.of(roster, by), service_days(drive, F.lit(0), drive.days_needed("population") - 1))
+    return parallel_report_of_census(Census.of(roster, by), drive)
+
+
+def parallel_report_of_census(census: Census, drive: Drive = STANDARD_DRIVE) -> DataFrame:
+    """``parallel_report`` for cities that have been counted already."""
+    return _report(queue_groups(census), census.by, service_days(drive, F.lit(0), drive.days_needed("population") - 1))
 
 
 def schedule_report(schedule: DataFrame, by: Names = "city", day: str = "slot_day") -> DataFrame:
@@ -83,8 +93,8 @@ def service_days(drive: Drive, first_day: Column, last_day: Column) -> list[Colu
     ]
 
 
-def _report(census: Census, days: list[Column]) -> DataFrame:
-    return queue_groups(census).select(F.col("place").alias("idx"), *quote_all(census.by), "population", *days)
+def _report(queue: DataFrame, by: list[str], days: list[Column]) -> DataFrame:
+    return queue.select(F.col("place").alias("idx"), *quote_all(by), "population", *days)
 
 
 def _mean_wait(first_slot: str, capacity: int) -> Column:

@@ -8,18 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slot_planner.arguments import require_columns, require_whole_number
-from slot_planner.drive import STANDARD_DRIVE, Drive
+from slot_planner.arguments import require_choice, require_columns, require_whole_number
+from slot_planner.drive import REMAINDERS, STANDARD_DRIVE, Drive
 from slot_planner.functions.columns import quote_all
 from slot_planner.functions.dates import format_date, printable
 from slot_planner.operators.census import Census
 from slot_planner.operators.rows import DEFAULT_COPIES, replicate, union_all
 from slot_planner.plans.priority import plan_columns
-from slot_planner.plans.reports import service_days
+from slot_planner.plans.reports import parallel_report_of_census, serial_report, serial_report_of_census
 from slot_planner.plans.schedules import parallel_schedule, with_queue_slots
-from slot_planner.scratch import pin
+from slot_planner.scratch import stage
 from slot_planner.sources.csv_output import read_output, require_replaceable, save_report, write_lists
-from slot_planner.sources.roster_csv import read_roster_csv
+from slot_planner.sources.roster_csv import CSV_SUFFIX, read_roster_csv
 from slot_planner.sources.tables import ROSTER_COLUMNS
 from slot_planner.views import named
 
@@ -35,34 +35,69 @@ def run_drive(
     capacity: int = STANDARD_DRIVE.capacity,
     start: date | str = STANDARD_DRIVE.start,
     columns: Sequence[str] | None = ROSTER_COLUMNS,
+    remainder: str = "keep",
+    single_file: bool = False,
 ) -> DataFrame:
     """Read a CSV roster, replicate it, schedule every copy both ways, and save both city reports.
 
-    ``columns`` names the fields, among them ``city``; with ``None`` the names are the header's.
-    The reports go to ``serial_report`` and ``parallel_report`` in ``output_folder``, replacing
-    earlier ones, and are returned as saved, told apart by ``queue_mode``. Days after the year 9999
-    are left empty. Afterwards SQL can query ``replicated_roster``, ``serial_schedule`` and
-    ``parallel_schedule``. Bad arguments raise ``ValueError`` before anything is written.
+    ``columns`` names the fields, among them ``city``; with ``None``, each file's header names them.
+    With ``remainder="drop"`` the serial drive runs on whole days only. The reports go to
+    ``serial_report`` and ``parallel_report`` in ``output_folder``, as folders or each as a
+    ``single_file``, and replace earlier ones. They are returned as saved, told apart by
+    ``queue_mode``. Days after the year 9999 are left empty.
+
+    Afterwards SQL can query ``replicated_roster``, ``serial_schedule`` and ``parallel_schedule``.
+    The reports follow from head counts, so the copies are made only when those views are read.
+    Bad arguments raise ``ValueError`` before anything is written.
     """
     drive = Drive(start, capacity)
     require_whole_number(copies, "copies", minimum=1)
+    require_choice(remainder, "remainder", REMAINDERS)
     if not input_path or not output_folder:
         raise ValueError("an input path and an output folder are required")
-    report_paths = {mode: f"{output_folder}/{mode}_report" for mode in QUEUE_MODES}
-    for path in report_paths.values():
+    paths = {mode: f"{output_folder}/{mode}_report{CSV_SUFFIX if single_file else ''}" for mode in QUEUE_MODES}
+    for path in paths.values():
         require_replaceable(spark, path)
 
     roster = read_roster_csv(spark, input_path, columns)
     require_columns(roster, present=["city"])
+    roster = stage(roster, "roster")
+    records = Census.of(roster)
+    people = records.times(copies)
+
     replicate(roster, copies, view=ROSTER_VIEW)
-    scheduled = _schedule_copies(roster, copies, drive)
-    for mode in QUEUE_MODES:
-        slot_day = drive.date_of_day(f"{mode}_day").alias("slot_day")
-        named(scheduled.select(*plan_columns(roster, ["city"]), "copy_id", slot_day), f"{mode}_schedule")
+    queued = _queue_copies(roster, records, copies)
+    served = queued.where(F.col("_serial") < drive.slots_for(people.named_rows, remainder))
+    for mode, rows in (("serial", served), ("parallel", queued)):
+        slot_day = drive.date_of_slot(f"_{mode}").alias("slot_day")
+        named(rows.select(*plan_columns(roster, ["city"]), "copy_id", slot_day), f"{mode}_schedule")
+
+    def save(mode: str, report: DataFrame) -> DataFrame:
+        report = report.drop("population").withColumns({day: printable(day) for day in ("first_day", "last_day")})
+        saved = save_report(report, paths[mode], single_file=single_file)
+        return saved.select(F.lit(mode).alias("queue_mode"), "city", "first_day", "last_day", "time_taken")
+
+    serial = save("serial", serial_report_of_census(people, drive, remainder))
+    return union_all(serial, save("parallel", parallel_report_of_census(people, drive)))
+
+
+def report_serial_drive(
+    spark: SparkSession,
+    input_path: str,
+    report_path: str,
+    drive: Drive = STANDARD_DRIVE,
+    remainder: str = "keep",
+    single_file: bool = False,
+) -> DataFrame:
+    """Save the serial city report for CSV files of any layout, and return it as saved.
 
-    bounds = [F.expr(f"{end}({mode}_day) AS {mode}_{end}") for mode in QUEUE_MODES for end in ("min", "max")]
-    cities = pin(scheduled.groupBy(F.col("_place").alias("idx"), "city").agg(*bounds))
-    return union_all(*(_save_report(cities, mode, path, drive) for mode, path in report_paths.items()))
+    Each file is read by its own header, and only its ``city`` is used. A file without that column,
+    like any bad argument, raises ``ValueError`` before an earlier report is touched.
+    """
+    require_choice(remainder, "remainder", REMAINDERS)
+    require_replaceable(spark, report_path)
+    report = serial_report(read_roster_csv(spark, input_path, ["city"], by_header=True), drive, remainder=remainder)
+    return save_report(report.drop("population"), report_path, single_file=single_file)
 
 
 def export_schedule(roster: DataFrame, path: str, drive: Drive = STANDARD_DRIVE) -> DataFrame:
@@ -77,23 +112,17 @@ def export_schedule(roster: DataFrame, path: str, drive: Drive = STANDARD_DRIVE)
     return read_output(roster.sparkSession, path, lists.schema)
 
 
-def _schedule_copies(roster: DataFrame, copies: int, drive: Drive) -> DataFrame:
-    """Every copy of every record with its ``serial_day`` and ``parallel_day``.
+def _queue_copies(roster: DataFrame, census: Census, copies: int) -> DataFrame:
+    """Every copy of every record, with its slot in the ``_serial`` and in the ``_parallel`` queue.
 
     A record's copies stand next to each other in the queue. So the records are queued first and
     copied afterwards, and the shuffle carries each record once instead of ``copies`` times.
     """
-    queued = with_queue_slots(roster, Census.of(roster))
+    queued = with_queue_slots(roster, census)
     return queued.withColumn("copy_id", F.expr(f"explode(sequence(0L, {copies - 1}))")).withColumns(
         {
             "population": F.col("population") * copies,
-            "serial_day": drive.day_of_slot(F.expr(f"_slot * {copies} + copy_id")),
-            "parallel_day": drive.day_of_slot(F.expr(f"(_number - 1) * {copies} + copy_id")),
+            "_serial": F.expr(f"_slot * {copies} + copy_id"),
+            "_parallel": F.expr(f"(_number - 1) * {copies} + copy_id"),
         }
     )
-
-
-def _save_report(cities: DataFrame, mode: str, path: str, drive: Drive) -> DataFrame:
-    report = cities.select("idx", "city", *service_days(drive, F.col(f"{mode}_min"), F.col(f"{mode}_max")))
-    saved = save_report(report.withColumns({day: printable(day) for day in ("first_day", "last_day")}), path)
-    return saved.select(F.lit(mode).alias("queue_mode"), "city", "first_day", "last_day", "time_taken")

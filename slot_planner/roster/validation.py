@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slot_planner.scratch import pin
-from slot_planner.sources.roster_csv import parse_lines
+from slot_planner.sources.roster_csv import QUOTED_TEXT, parse_lines
 from slot_planner.sources.stored_table import StoredTable
 from slot_planner.sources.tables import ROSTER_COLUMNS
 
-# The quantifiers are possessive, so a line of any length is matched in one pass without recursion.
-QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
-FIELD = f'(?>{QUOTED_FIELD}|[^",]*+)'
+FIELD = f'(?>"{QUOTED_TEXT}"|[^",]*+)'
 WELL_FORMED = rf"\A{FIELD}(?:,{FIELD})*+\z"
 HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in ROSTER_COLUMNS) + r"\z"
 BLANK_CITY = rf'\A(?:{FIELD},){{{ROSTER_COLUMNS.index("city")}}}(?:" *+"| *+),'

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -43,11 +44,12 @@ EMPTY_LABEL = "(empty)"
 MAX_LABEL_LENGTH = 120
 
 
-def write_report(report: DataFrame, path: str, index: str = "idx") -> None:
+def write_report(report: DataFrame, path: str, index: str = "idx", single_file: bool = False) -> None:
     """Save a report in ``index`` order, with the index as an unnamed first column.
 
     A report without that column is numbered from 0 in the order of its columns. The part files
-    continue one another in the order of their names.
+    continue one another in the order of their names. With ``single_file``, ``path`` becomes one
+    file instead of a folder. One task writes that, so it suits only reports of modest size.
     """
     if index not in report.columns:
         report = with_row_index(pin(report), name=index).withColumn(index, F.col(quote(index)) - 1)
@@ -55,12 +57,13 @@ def write_report(report: DataFrame, path: str, index: str = "idx") -> None:
     # for both and another for null, so in the rows, empty text and null trade places.
     others = [_swap_null_and_empty(name) for name in report.columns if name != index]
     ordered = report.orderBy(quote(index)).select(F.col(quote(index)).alias(""), *others)
-    _publish(report.sparkSession, ordered.write.options(emptyValue="", nullValue='""'), path)
+    writer = (ordered.coalesce(1) if single_file else ordered).write.options(emptyValue="", nullValue='""')
+    _publish(report.sparkSession, writer, path, single_file)
 
 
-def save_report(report: DataFrame, path: str, index: str = "idx") -> DataFrame:
+def save_report(report: DataFrame, path: str, index: str = "idx", single_file: bool = False) -> DataFrame:
     """``write_report``, returning the report as the saved files hold it."""
-    write_report(report, path, index)
+    write_report(report, path, index, single_file)
     fields = [StructField(index, LongType()), *(field for field in report.schema if field.name != index)]
     return read_output(report.sparkSession, path, StructType(fields))
 
@@ -85,23 +88,39 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier output. Most likely it was mistyped."""
     file_system, hadoop_path = locate(spark, path)
     if file_system.isFile(hadoop_path):
-        raise ValueError(f"{path} is not replaced, because it is a file and outputs are folders")
+        # A report's header starts with the comma after its unnamed index.
+        with closing(file_system.open(hadoop_path)) as content:
+            if content.read() != ord(","):
+                raise ValueError(f"{path} is not replaced, because it is not an earlier report")
+        return
     for entry in matching_paths(spark, f"{literal_pattern(path)}/*"):
         if not OUTPUT_ENTRY.fullmatch(entry.rpartition("/")[2]):
             raise ValueError(f"{path} is not replaced, because {entry} is not part of an earlier output")
 
 
-def _publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+def replaced_outputs(spark: SparkSession, path: str) -> list[str]:
+    """The earlier versions of an output, oldest first. Nothing reads them, so their owner may remove them."""
+    return sorted(matching_paths(spark, f"{literal_pattern(_history_folder(spark, path))}/*-replaced"))
+
+
+def _history_folder(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = locate(spark, path)
+    parent, _, name = file_system.makeQualified(hadoop_path).toString().rpartition("/")
+    return f"{parent}/_{name}.history"
+
+
+def _publish(spark: SparkSession, writer: DataFrameWriter, path: str, single_file: bool = False) -> None:
     require_replaceable(spark, path)
     file_system, hadoop_path = locate(spark, path)
-    target = file_system.makeQualified(hadoop_path).toString()
-    parent, _, name = target.rpartition("/")
-    this_run = f"{parent}/_{name}.history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    this_run = f"{_history_folder(spark, path)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    draft = f"{this_run}-draft"
 
-    writer.options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(f"{this_run}-draft")
+    writer.options(**DIALECT, maxRecordsPerFile=0 if single_file else MAX_ROWS_PER_FILE).csv(draft)
+    if single_file:
+        (draft,) = matching_paths(spark, f"{literal_pattern(draft)}/part-*")
     if file_system.exists(hadoop_path):
-        move(spark, target, f"{this_run}-replaced")
-    move(spark, f"{this_run}-draft", target)
+        move(spark, path, f"{this_run}-replaced")
+    move(spark, draft, file_system.makeQualified(hadoop_path).toString())
 
 
 def _exact_reader(spark: SparkSession) -> DataFrameReader:

@@ -6,17 +6,20 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from slot_planner import read_roster_csv, serial_report, write_lists, write_report
 from slot_planner.roster.validation import validate_roster
-from slot_planner.sources.csv_output import read_output, save_report
-from slot_planner.sources.roster_csv import load_roster_csv, read_lines
+from slot_planner.sources.csv_output import read_output, replaced_outputs, save_report
+from slot_planner.sources.roster_csv import load_roster_csv, parse_lines, read_lines, stream_roster_csv
 from slot_planner.sources.stored_table import StoredTable
+from slot_planner.sources.tables import read_table
 from tests.helpers import bag, nulls_first, roster_of, session_settings, table
 from tests.odd_tables import HEADER, ODD_TEXTS
 
 RECORD = 'Ada, Example ,"Sons, ""Best"" & Co",1 Way #2 \\,North Town,"",XA,01234,,,ada@mail.example,web'
 FIELDS = ("Ada", " Example ", 'Sons, "Best" & Co', "1 Way #2 \\", "North Town", None, "XA", "01234")
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 
 
 @pytest.fixture
@@ -28,6 +31,12 @@ def write_lines(path, *lines, end="\n"):
     path.write_text("".join(line + end for line in lines), newline="", encoding="utf-8")
 
 
+def streamed(records, folder):
+    writer = records.writeStream.trigger(availableNow=True).option("checkpointLocation", str(folder / "progress"))
+    writer.start(str(folder / "streamed")).awaitTermination()
+    return records.sparkSession.read.parquet(str(folder / "streamed"))
+
+
 def lines_in(folder):
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
 
@@ -55,6 +64,45 @@ def test_columns_can_come_from_the_header(spark, tmp_path):
     assert record.asDict() == {"city": "A", "e.mail": "a@mail.example"}
 
 
+def test_files_streams_and_tables_of_lines_lose_nothing(spark, tmp_path):
+    records = {
+        "\t": ("\t", None),
+        "\x00,,,,\x1f": ("\x00", "\x1f"),
+        "a\uffffb\ufffe,,,,North Town": ("a\uffffb\ufffe", "North Town"),
+        'bare\rreturn,,,,"Mill\u2028Town': ("bare\rreturn", "Mill\u2028Town"),
+        HEADER: ("first_name", "city"),
+    }
+    lines = ["", *list(records) * 20, "  "]
+    (files := tmp_path / "files").mkdir()
+    write_lines(files / "one.csv", *lines)
+    write_lines(files / "two.csv", *lines, end="\r\n")
+    in_table = [(name, *line) for name in ("one.csv", "two.csv") for line in enumerate(lines, 1)]
+    expected = Counter(list(records.values()) * 40)
+    with session_settings(spark, SMALL_SPLITS):
+        assert bag(read_roster_csv(spark, str(files)), "first_name", "city") == expected
+        assert bag(streamed(stream_roster_csv(spark, str(files)), tmp_path), "first_name", "city") == expected
+        assert bag(read_lines(spark, str(files))) == Counter(in_table)
+    assert bag(parse_lines(table(spark, in_table, "roster_lines")), "first_name", "city") == expected
+
+
+def test_each_file_can_be_read_by_its_own_header(spark, tmp_path):
+    (files := tmp_path / "files").mkdir()
+    write_lines(files / "usual.csv", HEADER, RECORD)
+    write_lines(files / "other.csv", '\ufeffzip,badge,"city"', *["007,b,Mill Town"] * 99, "", "008", end="\r\n")
+    expected = {("Ada", "North Town", "01234"): 1, (None, "Mill Town", "007"): 99, (None, None, "008"): 1}
+    stored, columns = StoredTable(spark, tmp_path / "employees.parquet"), ("first_name", "city", "zip")
+    with session_settings(spark, SMALL_SPLITS):
+        assert bag(load_roster_csv(str(files), stored, by_header=True), *columns) == expected
+        assert bag(streamed(stream_roster_csv(spark, str(files), by_header=True), tmp_path), *columns) == expected
+
+    write_lines(files / "townless.csv", "town,zip")
+    with pytest.raises(ValueError, match="no city in the header of townless.csv"):
+        load_roster_csv(str(files), stored, by_header=True)
+    with pytest.raises(StreamingQueryException, match="no city in the header of townless.csv"):
+        streamed(stream_roster_csv(spark, str(files), by_header=True), tmp_path)
+    assert bag(read_table(spark, str(tmp_path), "employees"), *columns) == expected
+
+
 def test_loading_a_folder_replaces_the_stored_roster(spark, tmp_path):
     (files := tmp_path / "files").mkdir()
     write_lines(files / "a b+c%.csv", HEADER, "", "  ", "one", HEADER, 'odd"quo"ting')
@@ -115,6 +163,15 @@ def test_a_failed_run_leaves_the_report_as_it_was_and_a_rerun_keeps_it_as_histor
     assert [lines_in(folder) for folder in output.parent.glob("_output.history/*-replaced")] == [[",text", "0,old"]]
 
 
+def test_a_report_can_be_one_file_and_its_earlier_versions_are_listed(spark, output):
+    report = spark.range(0, 3, 1, 3).selectExpr("2 - id AS idx", "'A' AS city")
+    write_report(report, str(output))
+    assert save_report(report.where("idx < 0"), str(output), single_file=True).isEmpty()
+    assert bag(save_report(report, str(output), single_file=True)) == bag(report)
+    assert output.read_text() == ",city\n0,A\n1,A\n2,A\n"
+    assert len(replaced_outputs(spark, str(output))) == 2
+
+
 def test_any_report_is_numbered_and_comes_back_unchanged(spark, output):
     rows = [(text, len(text) if text else None) for text in ODD_TEXTS]
     saved = save_report(table(spark, rows, "city string, letters int"), str(output))

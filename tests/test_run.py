@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from slot_planner import run_drive, run_sql
+from slot_planner import run_drive, run_sql, schedule_report
 from slot_planner.cli import LIVE_JOBS, main
 from slot_planner.sources.stored_table import StoredTable
 from tests.helpers import bag, day
@@ -38,6 +38,16 @@ def test_the_whole_job_saves_both_reports_and_names_its_tables(spark, roster_pat
     assert bag(cities) == Counter([("B", 6, 1, 6), ("A", 3, 3, 3), ("C", 3, 3, 3)])
 
 
+@pytest.mark.parametrize(("remainder", "served"), [("keep", 12), ("drop", 7)])
+def test_the_saved_reports_are_those_of_the_named_schedules(spark, roster_path, tmp_path, remainder, served):
+    reports = run_drive(spark, roster_path, tmp_path, copies=3, capacity=7, remainder=remainder, single_file=True)
+    assert spark.table("serial_schedule").count() == served
+    for mode in ("serial", "parallel"):
+        saved = reports.where(f"queue_mode = '{mode}'").drop("queue_mode")
+        assert bag(saved) == bag(schedule_report(spark.table(f"{mode}_schedule")))
+        assert (tmp_path / f"{mode}_report.csv").is_file()
+
+
 def test_days_after_the_year_9999_are_left_empty(spark, roster_path, tmp_path):
     reports = run_drive(spark, roster_path, tmp_path / "out", start="31/12/9999").where("queue_mode = 'serial'")
     assert bag(reports.drop("queue_mode")) == Counter(
@@ -66,6 +76,15 @@ def test_command_line_takes_any_csv_with_a_city_column(spark, tmp_path, capsys):
     assert "North Town" in capsys.readouterr().out
 
 
+def test_command_line_reports_whole_days_and_lists_what_it_replaced(spark, roster_path, tmp_path, capsys):
+    report = tmp_path / "report.csv"
+    report.write_text(",city\n0,Half writ")
+    main(["report", roster_path, str(report), "--capacity", "3", "--remainder", "drop", "--single-file"])
+    assert [line[:3] for line in report.read_text().splitlines()] == [",ci", "0,B", "1,A"]
+    main(["outdated", str(report)])
+    assert capsys.readouterr().out.count("_report.csv.history") == 1
+
+
 def test_command_line_loads_and_validates(spark, roster_path, tmp_path):
     main(["load", roster_path, str(tmp_path / "all")])
     main(["validate", roster_path, str(tmp_path / "checked")])
