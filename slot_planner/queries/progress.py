@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slot_planner.drive import Drive
 from slot_planner.functions.identity import person_key
-from slot_planner.plans import courses, progress, top_up
+from slot_planner.plans import courses, eligibility, progress, supply, top_up
 from slot_planner.plans.schedules import parallel_schedule
 from slot_planner.queries.shared_sql import PERSON, QUEUE, RECORD, START, TIME_TAKEN, queue_of, seconds_between
 from slot_planner.scratch import scratch_path
@@ -75,6 +75,49 @@ def catch_up_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.catch_up_schedule(*_roster_and_visits(spark, data_dir), CATCH_UP_DRIVE)
 
 
+SUPPLY_ALLOCATION_SQL = f"""
+WITH {DOSED},
+needs AS (
+    SELECT city, count(*) AS need, sum(count(*)) OVER () AS total FROM employees
+    WHERE city IS NOT NULL AND ({PERSON} IS NULL OR {PERSON} NOT IN (SELECT person FROM dosed)) GROUP BY city),
+shares AS (SELECT *, total * 3 // 10 AS supply, supply * need // total AS whole FROM needs)
+SELECT city, need,
+       (whole + (row_number() OVER (ORDER BY supply * need % total DESC, need DESC, city)
+                 <= supply - sum(whole) OVER ())::INT)::BIGINT AS doses
+FROM shares"""
+
+
+def supply_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share doses for 30% of the people still without one among the cities, in proportion to their need."""
+    needs = supply.unmet_need(*_roster_and_visits(spark, data_dir))
+    return supply.allocate_supply(needs, needs.rows * 3 // 10)
+
+
+DOSE_ELIGIBILITY_AUDIT_SQL = f"""
+WITH doses AS (SELECT DISTINCT visit_id, {PERSON} AS person, city, given_at FROM visits WHERE given_at IS NOT NULL),
+changes AS (SELECT *, {PERSON} AS person FROM roster_changes WHERE change_type IN ('hire', 'update', 'leave')),
+listed AS (SELECT {PERSON} AS person, list(DISTINCT city) AS cities FROM employees GROUP BY ALL),
+latest AS (
+    SELECT doses.*, change_id, change_type, if(change_id IS NULL, cities, [changes.city]) AS cities
+    FROM doses LEFT JOIN changes ON changes.person = doses.person AND changed_at <= given_at
+               LEFT JOIN listed ON listed.person = doses.person
+    QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT visit_id, person, city, change_id,
+       CASE WHEN person IS NULL THEN 'no_person'
+            WHEN change_type = 'leave' THEN 'left'
+            WHEN cities IS NULL THEN 'not_listed'
+            WHEN city IS NULL OR list_count(cities) = 0 THEN 'no_city'
+            WHEN list_contains(cities, city) THEN 'ok'
+            ELSE 'other_city' END AS verdict
+FROM latest"""
+
+
+def dose_eligibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the doses that went to leavers, unlisted people or another city's staff, as the roster then stood."""
+    roster, visits = _roster_and_visits(spark, data_dir)
+    return eligibility.dose_eligibility_audit(visits, roster, read_table(spark, data_dir, "roster_changes"))
+
+
 DOSE_COURSE_AUDIT_SQL = f"""
 WITH doses AS (
     SELECT DISTINCT visit_id, {PERSON} AS person, dose_no, given_at::DATE AS day FROM visits
