@@ -35,8 +35,8 @@ from slot_planner.operators.joins import lookup_join
 from slot_planner.scratch import Store, stage, workspace
 
 LEAST_RECALL = 0.99
-# A block holds about a million shingles at most, and about a thousand texts.
-BLOCK_WEIGHT, WEIGHT_PER_TEXT = 1_000_000, 1_000
+# A block holds about 6 MB of text at most, and about a thousand texts.
+BLOCK_WEIGHT, WEIGHT_PER_TEXT = 6_000_000, 6_000
 KEPT = "tied IS NULL OR doc_id <=> component_id"
 
 
@@ -91,7 +91,8 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
         sets = ShingleSets.of(texts, likeness.shingle_words)
         return [sets.sizes, rows_as_binary(likeness.index.signatures(sets))]
 
-    return map_column(_keyed_texts(docs), "text", sketch, "n_shingles long, signature binary")
+    texts = _keyed_texts(docs).withColumn("weight", F.octet_length("text") + WEIGHT_PER_TEXT)
+    return map_column(texts, "text", sketch, "n_shingles long, signature binary")
 
 
 def _components(docs: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
@@ -129,7 +130,7 @@ def _components(docs: DataFrame, sketches: DataFrame, likeness: Likeness) -> Dat
 
 def _nodes(sketches: DataFrame) -> DataFrame:
     """A numbered row per distinct text with words: its ``rows``, and its ``first`` id with that id's rows."""
-    text = ["text_key", "n_shingles", "signature"]
+    text = ["text_key", "weight", "signature"]
     holders = sketches.where("n_shingles > 0").groupBy(*text, "doc_id").agg(F.count("*").alias("rows"))
     nodes = holders.groupBy(*text).agg(
         F.expr("min(struct(isnull(doc_id) AS nameless, doc_id, rows)) AS first"), F.sum("rows").alias("rows")
@@ -186,7 +187,7 @@ def _hamming_filter(members: DataFrame, index: MultiIndex) -> DataFrame:
                 yield pa.record_batch({"tile": tile, "member": side, "partners": counts}).filter(counts > 0)
 
     member = F.struct("node", "component", "signature").alias("member")
-    members = members.select("group", "settled", (F.col("n_shingles") + WEIGHT_PER_TEXT).alias("weight"), member)
+    members = members.select("group", "settled", "weight", member)
     schema = f"tile {TILE_TYPE}, member {members.schema['member'].dataType.simpleString()}, partners long"
     return tiles(members, BLOCK_WEIGHT).mapInArrow(count_partners, schema).select("tile", "member.*", "partners")
 

@@ -38,7 +38,7 @@ def test_odd_rows_match_all_pairs(odd_docs):
 
 
 def test_hard_families_match_all_pairs_in_small_tiles(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 15_000)
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 90_000)
     passage, strip = prose(1, 60), prose(2, 400).split()
     texts = [edited(prose(3, 120), seed, 1 + seed % 4) for seed in range(120)]
     texts += [f"{passage} {prose(100 + seed, 3 + seed % 25)}" for seed in range(100)]
