@@ -1,7 +1,7 @@
 """Random orders that a seed makes repeatable.
 
 Sorting by a hash of each row would keep equal rows side by side, and ``rand()`` depends on how the
-input is split. So rows are first numbered in their natural order, and the numbers are then permuted.
+input is split. So rows are first numbered in a fixed order, and the numbers are then permuted.
 """
 
 from __future__ import annotations
@@ -9,17 +9,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slot_planner.functions.columns import as_column, quote
-from slot_planner.operators.numbering import with_row_index
+from slot_planner.functions.columns import as_column, comparable_columns, quote, quote_all
+from slot_planner.functions.numbers import int_div
+from slot_planner.operators.census import Census
+from slot_planner.operators.numbering import number_and_attach
 from slot_planner.operators.ranges import with_opaque_column
+from slot_planner.tuning import MAX_SHARES, shuffle_partitions
 
+BUCKETS_PER_PARTITION = 16
 MIXING_PASSES = 4
 
 
 def shuffle_rows(rows: DataFrame, seed: int, name: str = "row_idx") -> DataFrame:
-    """Add each row's place, from 1, in a random order that depends only on the rows and the seed."""
-    total = rows.count()
-    return permute_numbers(with_row_index(rows, name=name, total=total), name, max(total, 1), F.lit(seed))
+    """Add each row's place, from 1, in a random order that depends only on the rows and the seed.
+
+    Rows are first numbered in the order of their hashes. Those fall into even buckets without any
+    sampling, and sort faster than the rows would. The permutation then parts equal rows.
+    """
+    buckets = min(BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SHARES)
+    row_hash = F.shiftrightunsigned(F.xxhash64(*quote_all(comparable_columns(rows.schema))), 1)
+    hashed = rows.withColumn("_hash", row_hash).withColumn("_bucket", int_div("_hash", 2**63 // buckets + 1))
+    census = Census.of(hashed, "_bucket", size_column="_rows")
+    offsets = census.table.selectExpr("_bucket", "sum(_rows) OVER (ORDER BY _bucket) - _rows AS _offset")
+    numbered = number_and_attach(hashed, census.with_table(offsets), "_hash", name)
+    numbered = numbered.withColumn(name, F.col(quote(name)) + F.col("_offset")).drop("_hash", "_bucket", "_offset")
+    return permute_numbers(numbered, name, max(census.rows, 1), F.lit(seed))
 
 
 def permute_numbers(table: DataFrame, name: str, size: Column | str | int, seed: Column) -> DataFrame:
