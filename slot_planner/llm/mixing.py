@@ -18,9 +18,10 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from slot_planner.arguments import require_columns, require_whole_number
 from slot_planner.functions.columns import quote
@@ -118,10 +119,16 @@ def plan_mix(
         for pattern, total in totals.items()
         for source, end in zip(flows[pattern], accumulate(flows[pattern].values()))
     ]
-    ends = spark.createDataFrame(ends, "pattern string, buckets long, source string, epoch long, last_word long")
+    ends = _small_table(spark, ends, "pattern string, buckets long, source string, epoch long, last_word long")
     targets = [(source, source_sizes[source], target) for source, target in targets.items()]
-    targets = spark.createDataFrame(targets, "source string, source_size long, target double")
-    return Mix(sources, seed, sized, targets, flows, stage(_find_cuts(sized, stage(ends, "ends"), seed), "cuts"))
+    targets = _small_table(spark, targets, "source string, source_size long, target double")
+    return Mix(sources, seed, sized, targets, flows, stage(_find_cuts(sized, ends, seed), "cuts"))
+
+
+def _small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """By way of Arrow, the rows become a local relation, which needs no task to read it."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
 
 
 def _pattern(docs: DataFrame, name: str) -> Column:
