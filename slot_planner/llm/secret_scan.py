@@ -34,7 +34,7 @@ class Shape:
         """All matches, leftmost first and without overlap, each with the ``gap`` since the one before."""
 
         def describe(match: Column, gap: Column) -> Column:
-            counts = F.length(F.regexp_extract(match, self.pattern, self.group)) >= self.least
+            counts = F.length(F.regexp_extract(match, self.pattern, self.group) if self.group else match) >= self.least
             fields = {"rank": F.lit(rank), "match": match, "gap": F.length(gap), "counts": counts}
             return F.struct(*(value.alias(name) for name, value in fields.items()))
 
