@@ -7,9 +7,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slot_planner.functions.columns import quote_all
+from slot_planner.functions.columns import quote
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+ASIDE = "given_"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -36,13 +37,17 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def whole_row(table: DataFrame) -> Column:
-    """All columns as one struct ``row``, where their names cannot clash with an operator's own."""
-    return F.struct(*quote_all(table.columns)).alias("row")
+def set_aside(table: DataFrame) -> list[Column]:
+    """A caller's columns under numbered names, which cannot clash with an operator's own."""
+    return [F.col(quote(name)).alias(f"{ASIDE}{number}") for number, name in enumerate(table.columns)]
 
 
-def unpack_row(table: DataFrame, **added: Column) -> DataFrame:
-    """The columns inside ``row``, followed by ``added``, which replace any of the same name."""
-    names = [name for name in table.schema["row"].dataType.names if name.lower() not in added]
-    own = [F.col("row").getField(name).alias(name) for name in names]
-    return table.select(*own, *(column.alias(name) for name, column in added.items()))
+def aside_names(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.startswith(ASIDE)]
+
+
+def restore(rows: DataFrame, table: DataFrame, **added: Column) -> DataFrame:
+    """The columns set aside from ``table`` under their own names, and ``added``, which replace any of that name."""
+    names = zip(aside_names(rows), table.columns)
+    given = [F.col(aside).alias(name) for aside, name in names if name.lower() not in added]
+    return rows.select(*given, *(column.alias(name) for name, column in added.items()))

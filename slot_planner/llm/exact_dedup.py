@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slot_planner.arguments import require_columns, require_whole_number
-from slot_planner.llm.columns import lower_ascii, text_or_empty, unpack_row, whole_row
+from slot_planner.llm.columns import aside_names, lower_ascii, restore, set_aside, text_or_empty
 from slot_planner.llm.selection import break_ties, with_probably_listed
 from slot_planner.operators.joins import lookup_join, with_shared_keys
 from slot_planner.scratch import stage, workspace
@@ -34,8 +34,9 @@ def mark_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) ->
     columns ride along, except those named like the three added. No rows give no rows.
     """
     rows, groups = _refine(docs, prefix_chars)
-    return unpack_row(
+    return restore(
         lookup_join(rows, groups, "digest", "left"),
+        docs,
         keep_id=F.coalesce("keep_id", "doc_id"),
         group_size=F.coalesce("group_size", F.lit(1)),
         kept=F.expr(KEPT),
@@ -51,7 +52,7 @@ def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) ->
     kept = lookup_join(rows, groups, "digest", "left").where(KEPT)
     if not groups.where("tied").isEmpty():
         kept = break_ties(kept, F.expr("tied <=> true"), "digest")
-    return unpack_row(kept)
+    return restore(kept, docs)
 
 
 def _refine(docs: DataFrame, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
@@ -60,7 +61,7 @@ def _refine(docs: DataFrame, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
     require_whole_number(prefix_chars, "prefix_chars", minimum=1)
     text = text_or_empty()
     rows = docs.select(
-        whole_row(docs),
+        *set_aside(docs),
         "doc_id",
         "text",
         F.octet_length(text).alias("length"),
@@ -70,9 +71,9 @@ def _refine(docs: DataFrame, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
         same_length = with_shared_keys(store(rows.select(*PROBE)), "length")
         same_prefix = stage(same_length.groupBy(*PROBE).count().where("count > 1"), "shared-probes")
 
-    rows = with_probably_listed(rows, same_prefix, PROBE).select(
-        "row", "doc_id", "probably_listed", F.when(F.col("probably_listed"), F.unhex(text_digest())).alias("digest")
-    )
+    digest = F.when(F.col("probably_listed"), F.unhex(text_digest())).alias("digest")
+    rows = with_probably_listed(rows, same_prefix, PROBE)
+    rows = rows.select(*aside_names(rows), "doc_id", "probably_listed", digest)
     holders = rows.where("probably_listed").groupBy("digest", "doc_id").count()
     groups = holders.groupBy("digest").agg(
         F.max("doc_id").alias("keep_id"),

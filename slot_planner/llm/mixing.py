@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from slot_planner.arguments import require_columns, require_whole_number
 from slot_planner.functions.columns import quote
-from slot_planner.llm.columns import text_or_empty, unpack_row, whole_row, word_count
+from slot_planner.llm.columns import restore, set_aside, text_or_empty, word_count
 from slot_planner.llm.flow import Flows, Pattern, Source, capped_targets, route
 from slot_planner.scratch import stage
 
@@ -63,8 +63,8 @@ class Mix:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each row as often as it is taken, with all columns unchanged."""
-        rows = docs.select(whole_row(docs), "doc_id", _pattern(docs, self.sources))
-        return unpack_row(self._with_copies(rows).select("row", F.explode("taken_for")))
+        rows = docs.select(*set_aside(docs), "doc_id", _pattern(docs, self.sources))
+        return restore(self._with_copies(rows).withColumn("copy", F.explode("taken_for")), docs)
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
         """A copy counts for the source of the first cut that it stands before."""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from slot_planner.arguments import require_columns, require_share, require_whole_number
 from slot_planner.llm.batches import binary_as_rows, map_column, offsets_of, rows_as_binary
-from slot_planner.llm.columns import fingerprint, text_or_empty, unpack_row, whole_row
+from slot_planner.llm.columns import fingerprint, restore, set_aside, text_or_empty
 from slot_planner.llm.minhash import MultiIndex, ShingleSets
 from slot_planner.llm.selection import break_ties, probably_listed
 from slot_planner.llm.tiles import TILE_TYPE, tile_slices, tiles
@@ -69,11 +69,11 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     with workspace(docs.sparkSession, "signatures") as store:
         components = _components(docs, store(_sketch(docs, likeness)), likeness)
-    rows = docs.select(whole_row(docs), "doc_id", fingerprint(text_or_empty()).alias("text_key"))
+    rows = docs.select(*set_aside(docs), "doc_id", fingerprint(text_or_empty()).alias("text_key"))
     kept = lookup_join(rows, components, "text_key", "left").where(KEPT)
     if not components.where("tied").isEmpty():
         kept = break_ties(kept, F.expr("tied <=> true"), "component")
-    return unpack_row(kept)
+    return restore(kept, docs)
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slot_planner.functions.columns import comparable_columns
+from slot_planner.llm.columns import aside_names
 
 BITMAP_WORDS = 1 << 20
 
@@ -31,8 +32,8 @@ def probably_listed(rows: DataFrame, listed: DataFrame, key: list[str]) -> DataF
 
 
 def break_ties(rows: DataFrame, tied: Column, group: str) -> DataFrame:
-    """Column ``row`` of the rows that are not ``tied``, and of the smallest tied row in each group."""
-    comparable = comparable_columns(rows.schema["row"].dataType)
-    order = F.struct(*(F.col("row").getField(name) for name in comparable))
-    winners = rows.where(tied).groupBy(group).agg(F.min_by("row", order).alias("row"))
-    return rows.where(~tied).select("row").union(winners.select("row"))
+    """The columns set aside in the rows that are not ``tied``, and in the smallest tied row of each group."""
+    given = rows.select(aside_names(rows))
+    smallest = F.min_by(F.struct(*given.columns), F.struct(*comparable_columns(given.schema)))
+    winners = rows.where(tied).groupBy(group).agg(smallest.alias("winner"))
+    return rows.where(~tied).select(given.columns).union(winners.select("winner.*"))

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import duckdb
@@ -24,6 +25,12 @@ def test_query_matches_its_sql(spark, sample_dir):
     assert not runs_python(result)
 
 
+def test_no_text_is_shuffled_even_if_the_copies_are_too_many_to_broadcast(spark, sample_dir, as_if_large, capsys):
+    queries.exact_dedup(spark, sample_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(text|given_1)#", " ".join(shuffled))
+
+
 def test_odd_rows_are_marked_as_one_by_one(odd_docs, either_size):
     marked = mark_exact_duplicates(odd_docs)
     expected = Counter((*row, "mine") for row in one_by_one(ODD_DOCUMENTS))
