@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from slot_planner.arguments import Names, as_names, require_choice
 from slot_planner.functions.columns import all_present, comparable_columns, quote, quote_all
 from slot_planner.operators.census import head_counts
-from slot_planner.scratch import pin
+from slot_planner.scratch import pin, stage
 from slot_planner.tuning import MAX_SHARES, broadcast_bytes, shuffle_partitions, small_rows
 
 JOIN_KINDS = ("inner", "left", "semi", "anti")
@@ -17,6 +17,8 @@ JOIN_KINDS = ("inner", "left", "semi", "anti")
 # A key gets one more salt for every this many of its rows that the sample holds.
 SAMPLED_ROWS_PER_SALT = 50
 SALTS_PER_PARTITION = 4
+# A hash table spends more on finding a narrow row than on holding it.
+INDEX_BYTES_PER_ROW = 80
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner", reused: bool = False) -> DataFrame:
@@ -34,7 +36,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner
     else:
         joined = _salted_join(rows, lookup, on, how)
         if reused:
-            joined = pin(joined)
+            joined = stage(joined, "joined")
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*quote_all(rows.columns + added))
 
@@ -46,9 +48,9 @@ def with_shared_keys(rows: DataFrame, key: Names) -> DataFrame:
 
 
 def measured_bytes(table: DataFrame) -> int:
-    """About how much memory a table's rows take: a word per field, plus variable-length content."""
+    """About how much memory a table takes when broadcast: its index, a word per field, and longer content."""
     variable = (StringType, BinaryType, ArrayType, MapType, StructType)
-    terms = [f"{8 * (len(table.columns) + 1)}L"] + [
+    terms = [f"{INDEX_BYTES_PER_ROW + 8 * (len(table.columns) + 1)}L"] + [
         f"coalesce(octet_length(CAST({quote(field.name)} AS STRING)), 0)"
         for field in table.schema
         if isinstance(field.dataType, variable)
