@@ -33,6 +33,7 @@ from slot_planner.llm.tiles import TILE_TYPE, tile_slices, tiles
 from slot_planner.operators.graphs import connected_components
 from slot_planner.operators.joins import lookup_join
 from slot_planner.scratch import Store, stage, workspace
+from slot_planner.tuning import shuffle_partitions
 
 LEAST_RECALL = 0.99
 # A block holds about 6 MB of text at most, and about a thousand texts.
@@ -147,9 +148,11 @@ def _pools(nodes: DataFrame, index: MultiIndex, store: Store) -> DataFrame:
                 keys = index.keys(binary_as_rows(part["signature"], np.uint8))
                 yield pa.record_batch({"key": keys.ravel(), "node": np.repeat(part["node"], keys.shape[1])})
 
-    holdings = nodes.select("node", "signature").repartition("node").mapInArrow(list_keys, "key long, node long")
+    # Signatures are small and their keys many, so the partitions must not be merged by size.
+    signatures = nodes.select("node", "signature").repartition(shuffle_partitions(nodes.sparkSession), "node")
+    holdings = signatures.mapInArrow(list_keys, "key long, node long")
     shared_keys = store(holdings.groupBy("key").count().where("count > 1"))
-    holdings = lookup_join(probably_listed(holdings, shared_keys, ["key"]), shared_keys, "key")
+    holdings = lookup_join(store(probably_listed(holdings, shared_keys, ["key"])), shared_keys, "key")
     holdings = store(holdings.select("key", "node", F.sum("count").over(Window.partitionBy("node")).alias("reach")))
     pivots = holdings.groupBy("key").agg(F.expr("max(struct(reach, node)).node AS group"))
     return lookup_join(holdings, pivots, "key").select("group", "node").distinct()

@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from slot_planner.functions.columns import comparable_columns
 from slot_planner.llm.columns import aside_names
 
-BITMAP_WORDS = 1 << 20
+# 8 MB of bits. Rows are wide, because a broadcast spends some memory on each of them.
+BITMAP_ROWS, LONGS_PER_ROW = 1 << 16, 16
 
 
 def with_probably_listed(rows: DataFrame, listed: DataFrame, key: list[str]) -> DataFrame:
     """Add ``probably_listed``: true for every row whose key is in ``listed``, and for some others.
 
-    The keys are hashed into a bitmap of at most ``BITMAP_WORDS`` longs, which is broadcast. However
-    many they are, it does not grow; it only lets more of the other rows pass. Null equals null.
+    The keys are hashed into a bitmap of fixed size, which is broadcast. However many they are, it
+    does not grow; it only lets more of the other rows pass. Null equals null.
     """
     slot = F.xxhash64(*key)
-    word = F.pmod(F.shiftright(slot, 6), F.lit(BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))
-    bitmap = listed.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
-    probed = rows.withColumn("bitmap_word", word).join(F.broadcast(bitmap), "bitmap_word", "left")
-    is_set = F.coalesce(F.col("bitmap_bits"), F.lit(0)).bitwiseAND(bit) != 0
+    lane = F.pmod(F.shiftright(slot, 8), F.lit(LONGS_PER_ROW))
+    line = F.pmod(F.shiftright(slot, 16), F.lit(BITMAP_ROWS)).alias("bitmap_row")
+    lanes = (F.expr(f"bit_or(if(lane = {index}, bit, 0))") for index in range(LONGS_PER_ROW))
+    bitmap = listed.select(line, lane.alias("lane"), bit.alias("bit"))
+    bitmap = bitmap.groupBy("bitmap_row").agg(F.array(*lanes).alias("bitmap_bits"))
+    probed = rows.select("*", line).join(F.broadcast(bitmap), "bitmap_row", "left")
+    is_set = F.coalesce(F.col("bitmap_bits")[lane], F.lit(0)).bitwiseAND(bit) != 0
     return probed.select(*rows.columns, is_set.alias("probably_listed"))
 
 
