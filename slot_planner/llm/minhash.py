@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations
 from math import comb
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from slot_planner.llm.batches import Words, offsets_from, positions_in_runs
+from slot_planner.llm.batches import Words, chunks, offsets_from, positions_in_runs
 
 # The increment and the two multipliers of the SplitMix64 generator.
 SPLITMIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -45,14 +46,17 @@ class ShingleSets:
         is_first[offsets[:-1][counts > 0]] = True
         return cls(hashes[is_first], offsets_from(is_first)[offsets])
 
+    @classmethod
+    def ranked(cls, batches: Iterable[pa.RecordBatch], shingle_words: int) -> ShingleSets:
+        """The sets of each ``text``, with every hash replaced by its rank among all, as ``overlaps`` needs them."""
+        parts = [cls.of(chunk["text"], shingle_words) for chunk in chunks(batches)]
+        hashes = np.concatenate([part.hashes for part in parts])
+        return cls(np.sort(hashes).searchsorted(hashes), offsets_from(np.concatenate([part.sizes for part in parts])))
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    def renumbered(self) -> ShingleSets:
-        """The same sets with their shingles numbered from 0, as ``overlaps`` needs them."""
-        return ShingleSets(np.unique(self.hashes, return_inverse=True)[1], self.offsets)
-
     def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
         """How many shingles set ``one`` shares with each of ``others``, none of which is empty."""
         is_member = np.zeros(len(self.hashes), bool)

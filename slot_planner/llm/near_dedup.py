@@ -202,7 +202,7 @@ def _confirm(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     def span(tile: pa.Table) -> pa.Table:
         nodes, components = tile["node"].to_numpy(), tile["component"].to_numpy().copy()
         signatures = binary_as_rows(tile["signature"].combine_chunks(), np.uint8)
-        sets = ShingleSets.of(tile["text"].combine_chunks(), likeness.shingle_words).renumbered()
+        sets = ShingleSets.ranked(tile.to_batches(), likeness.shingle_words)
         sizes, waiting, links = sets.sizes, np.ones(len(nodes), bool), []
         for one in np.argsort(-tile["partners"].to_numpy()):
             others = np.flatnonzero(components != components[one])
