@@ -36,7 +36,7 @@ from slot_planner.llm.vectors import (
 from slot_planner.operators.graphs import connected_components
 from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.numbering import with_row_index
-from slot_planner.scratch import Store, stage, workspace
+from slot_planner.scratch import Store, workspace
 
 WINDOWS_PER_CELL = 16
 BLOCK_VECTORS = 1024
