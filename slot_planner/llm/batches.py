@@ -9,16 +9,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slot_planner.llm.columns import text_or_empty
 
 CHUNK_SIZE = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark hand Python two chunks at a time.
+
+    Texts fill Spark's default batch of 64 MB, of which a task holds several copies outside the
+    JVM's heap. Results are lazy, so the setting has to stay in force.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * CHUNK_SIZE)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``CHUNK_SIZE`` bytes or elements in one column."""
     for batch in batches:
@@ -30,10 +41,14 @@ def chunks(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[pa
 
 def map_column(table: DataFrame, name: str, kernel: Kernel, schema: str) -> DataFrame:
     """Replace a column of texts or lists by the columns of ``schema``, which ``kernel`` computes from it."""
+    use_small_batches(table.sparkSession)
     added = StructType.fromDDL(schema)
     result = StructType([*table.drop(name).schema, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and their allocators hold on to what earlier tasks freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         for chunk in chunks(batches, name):
             yield pa.record_batch([*chunk.drop_columns(name).columns, *kernel(chunk[name])], names=result.names)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slot_planner.arguments import require_columns, require_whole_number
-from slot_planner.llm.batches import Words, chunks, positions_in, reduce_runs
+from slot_planner.llm.batches import Words, chunks, positions_in, reduce_runs, use_small_batches
 from slot_planner.llm.columns import text_or_empty
 from slot_planner.llm.exchange import BOUNDARY, class_bigrams, exchange_classes
 from slot_planner.llm.sums import sum_over_partitions
@@ -102,6 +102,7 @@ def fit_class_model(
     require_columns(docs, ["text"])
     require_whole_number(n_classes, "n_classes", minimum=2)
     require_whole_number(carried_words, "carried_words", minimum=word_units)
+    use_small_batches(docs.sparkSession)
     texts = docs.select(text_or_empty().alias("text"))
     counts = texts.mapInArrow(_count_words, "word binary, count long")
     vocabulary = stage(counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
