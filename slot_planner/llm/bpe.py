@@ -4,9 +4,6 @@ A piece of text starts as single bytes, and the adjacent pair of lowest rank mer
 A segment tree over the byte positions holds ``rank * width + position`` of the pair that starts at
 each, so its root names the leftmost best pair. A merge changes three leaves, so a piece of n bytes
 takes O(n log n). Nothing is shuffled, and each distinct piece of a chunk of texts is merged once.
-
-Letters and digits are those that the ``regex`` package knows. Where it follows a newer Unicode than
-tiktoken, text next to the very newest characters can be cut differently; it still decodes exactly.
 """
 
 from __future__ import annotations
@@ -19,7 +16,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +29,7 @@ from slot_planner.llm.batches import (
     positions_in_runs,
 )
 from slot_planner.llm.columns import text_or_empty
+from slot_planner.llm.splitting import Splitter
 
 # The pattern that cuts text into pieces for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,9 +47,7 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("the vocabulary must hold all 256 single bytes")
-        self.pattern = regex.compile(pattern)
-        if self.pattern.groups:
-            raise ValueError("the split pattern must not have capturing groups")
+        self.split = Splitter(pattern)
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
@@ -73,7 +68,7 @@ class BytePairCodec:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces = pa.array([self.pattern.findall(text) for text in texts.to_pylist()], pa.list_(pa.binary()))
+        pieces = self.split(texts)
         distinct = pieces.flatten().dictionary_encode()
         ids = self._encode_pieces(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)

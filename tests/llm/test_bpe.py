@@ -2,10 +2,10 @@ import base64
 import struct
 from collections import Counter
 from hashlib import sha256
-from unicodedata import category
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,9 +49,9 @@ def test_odd_rows_encode_as_in_the_library_and_come_back(odd_docs, codec, expect
     assert bag(decode(encoded, codec)) == Counter((doc_id, (text or "").encode()) for doc_id, text in ODD_DOCUMENTS)
 
 
-def test_every_established_character_is_split_as_in_the_library(codec, expected_ids):
-    characters = [character for character in map(chr, range(0xF0000)) if category(character) not in ("Cn", "Cs")]
-    texts = [f"{character}'s  {character}" for character in characters]
+def test_every_character_is_split_as_in_the_library(codec, expected_ids):
+    characters = regex.findall(r"[^\p{Cn}\p{Cs}]|\uffff", "".join(map(chr, range(0xF0000))))
+    texts = [f"{character}'s  {character}1" for character in characters]
     ids = codec.encode(pa.array(texts)).to_pylist()
     assert [hex(ord(text[0])) for text, own in zip(texts, ids) if own != expected_ids(text)] == []
 
