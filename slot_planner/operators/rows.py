@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from slot_planner.arguments import Names, as_names, require_columns, require_who
 from slot_planner.functions.columns import comparable_columns, quote_all
 from slot_planner.operators.joins import scatter_key
 from slot_planner.operators.ranges import expand_range
-from slot_planner.tuning import shuffle_partitions
+from slot_planner.tuning import shuffle_partitions, small_rows
 from slot_planner.views import named
 
 DEFAULT_COPIES = 100
 DEFAULT_PREVIEW_ROWS = 20
+# A row's copies go to this many partitions, or to more if a partition would have too few rows to mix.
+USUAL_HANDS, LEAST_HANDS_PER_PARTITION = 8, 1000
 
 
 def replicate(
@@ -40,13 +43,13 @@ def replicate(
 
 
 def _scattered_copies(rows: DataFrame, copies: int, seed: int) -> DataFrame:
-    """Deal each row's copies evenly over the partitions, from a random one on, and mix them there.
+    """Deal each row's copies in a few hands to evenly spaced partitions, from a random one on, and mix them there.
 
-    A row travels once to each partition that gets copies of it, and is copied on arrival. There is
-    no global sort, and so no sampling pass.
+    A row travels once for each hand and is copied on arrival, so a larger cluster shuffles no more
+    of a large table. There is no global sort, and so no sampling pass.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    hands = min(partitions, copies)
+    hands = _hands_per_row(rows, copies, partitions)
     dealt = expand_range(rows.withColumn("_first", F.pmod(scatter_key(rows), partitions)), 0, hands - 1, "_hand")
     partition = F.expr(f"int((_first + _hand * {partitions} div {hands}) % {partitions})")
     return (
@@ -57,6 +60,16 @@ def _scattered_copies(rows: DataFrame, copies: int, seed: int) -> DataFrame:
     )
 
 
+def _hands_per_row(rows: DataFrame, copies: int, partitions: int) -> int:
+    """As few as keep each hand short and each partition well mixed."""
+    most = min(partitions, copies)
+    if most <= USUAL_HANDS:
+        return most
+    to_stay_short = ceil(copies / small_rows(rows.sparkSession))
+    to_mix_well = ceil(LEAST_HANDS_PER_PARTITION * partitions / max(rows.count(), 1))
+    return min(most, max(USUAL_HANDS, to_stay_short, to_mix_well))
+
+
 def union_all(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Append tables to one another by column position, keeping duplicates."""
     return reduce(lambda left, right: left.union(right), others, first)

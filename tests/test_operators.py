@@ -13,7 +13,7 @@ from slot_planner.operators.census import Census
 from slot_planner.operators.density import queue_groups
 from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.ranges import expand_range, search_sorted
-from slot_planner.operators.rows import first_per_key
+from slot_planner.operators.rows import USUAL_HANDS, first_per_key
 from slot_planner.operators.shuffling import permute_numbers
 from slot_planner.tuning import DEFAULT_SMALL_ROWS
 from tests.helpers import bag, physical_plan, roster_of, session_settings, table
@@ -78,6 +78,20 @@ def test_copies_of_any_table_come_scattered_and_named(spark):
     assert all(len(set(order[start : start + 4000])) == 200 for start in range(0, len(order), 4000))
 
 
+def test_more_partitions_do_not_make_a_large_table_travel_more(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        placed = replicate(spark.range(5000)).select("id", F.spark_partition_id().alias("partition")).toPandas()
+    assert set(placed.groupby("id").size()) == {100}
+    assert set(placed.groupby("id").partition.nunique()) == {USUAL_HANDS}
+    assert placed.groupby("partition").size().max() < 1.2 * len(placed) / 32
+
+
+def test_a_small_table_is_mixed_in_every_one_of_many_partitions(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        placed = bag(replicate(spark.range(10)), "id", F.spark_partition_id())
+    assert len(placed) == 10 * 32
+
+
 def test_negative_copies_are_refused(spark):
     with pytest.raises(ValueError):
         replicate(spark.range(1), -1)
