@@ -8,8 +8,6 @@ from the text itself. Only its character classes are asked of tiktoken, once; it
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +15,7 @@ import regex
 import tiktoken
 
 # For letters, for digits, and for neither: a character that is of that kind in every version of Unicode.
-CLASS_STAND_INS = {r"\p{L}": "\N{HEBREW LETTER ALEF}", r"\p{N}": "\N{ARABIC-INDIC DIGIT ZERO}"}
+CLASS_STAND_INS = {r"\p{L}+": "\N{HEBREW LETTER ALEF}", r"\p{N}+": "\N{ARABIC-INDIC DIGIT ZERO}"}
 UNASSIGNED = "\uffff"
 
 
@@ -44,7 +42,6 @@ class Splitter:
         return [text[match.start() : match.end()] for match in self.pattern.finditer(text.translate(self.stand_ins))]
 
 
-@cache
 def _stand_ins() -> dict[int, str]:
     """For each code point that the two libraries class differently, a character of its class in tiktoken."""
     all_characters = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
@@ -54,6 +51,6 @@ def _stand_ins() -> dict[int, str]:
         # Without merges, the ids are just the bytes of all that the pattern matches.
         probe = tiktoken.Encoding("probe", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={})
         wanted = set(map(ord, bytes(probe.encode_ordinary(all_characters)).decode()))
-        own = set(map(ord, "".join(regex.findall(f"{character_class}+", all_characters))))
+        own = set(map(ord, "".join(regex.findall(character_class, all_characters))))
         stand_ins = dict.fromkeys(own - wanted, UNASSIGNED) | stand_ins | dict.fromkeys(wanted - own, stand_in)
     return stand_ins
