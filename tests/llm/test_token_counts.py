@@ -16,8 +16,9 @@ LONGEST_PIECE = 64
 def greedy_pieces(word, first_pieces, later_pieces):
     count = 0
     while word:
-        pieces = later_pieces - {b""} if count else first_pieces
-        length = max((end for end in range(min(len(word), LONGEST_PIECE) + 1) if word[:end] in pieces), default=None)
+        pieces, shortest = (later_pieces, 1) if count else (first_pieces, 0)
+        ends = range(shortest, min(len(word), LONGEST_PIECE) + 1)
+        length = max((end for end in ends if word[:end] in pieces), default=None)
         if length is None:
             return UNKNOWN
         word, count = word[length:], count + 1
