@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # P-values are rounded up to this many steps per factor of e, and at most to the last step.
 STEPS_PER_NAT, LAST_STEP = 10, 400
+# A token may be an embedded file of many megabytes, so it is cut into symbols only a block at a time.
+BLOCK_SYMBOLS = 1024
 
 
 @dataclass(frozen=True)
@@ -26,13 +28,18 @@ class Encoding:
         return token.rlike(f"^{evidence}[{re.escape(''.join(self.classes))}]*$")
 
     def description(self) -> Column:
-        """The alphabet, each symbol's class, and the chances that two or three random symbols are of one class."""
+        """The alphabet, each symbol's class and value, and the chances that two or three symbols are of one class.
+
+        Values are written as consecutive characters, whose mean code is ``middle``.
+        """
         alphabet = "".join(self.classes)
         shares = [len(symbols) / len(alphabet) for symbols in self.classes]
         fields = {
             "encoding": self.name,
             "alphabet": alphabet,
             "class_names": "".join(str(index) * len(symbols) for index, symbols in enumerate(self.classes)),
+            "value_names": "".join(chr(ord("0") + value) for value in range(len(alphabet))),
+            "middle": ord("0") + (len(alphabet) - 1) / 2,
             "two_alike": sum(share**2 for share in shares),
             "three_alike": sum(share**3 for share in shares),
         }
@@ -68,20 +75,23 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
     def total(values: str) -> str:
         return f"aggregate({values}, 0D, (total, value) -> total + value)"
 
-    def neighbours(values: str, term: str) -> str:
-        return total(f"zip_with(slice({values}, 1, n - 1), slice({values}, 2, n - 1), (a, b) -> {term})")
+    def neighbours(symbols: str, term: str) -> str:
+        """Sum a term over all adjacent symbols a and b. Blocks overlap by one, so each pair is in just one."""
+        blocks = f"regexp_extract_all({symbols}, '(?=(.{{2,{BLOCK_SYMBOLS + 1}}})).{{1,{BLOCK_SYMBOLS}}}', 1)"
+        terms = f"zip_with(split(left(block, length(block) - 1), ''), split(substr(block, 2), ''), (a, b) -> {term})"
+        return total(f"transform({blocks}, block -> {total(terms)})")
 
     squared_counts = "transform(split(alphabet, ''), symbol -> pow(n - length(replace(symbols, symbol)), 2))"
     steps = [
         {
             "freedom": "length(alphabet) - 1D",
-            "values": "transform(split(symbols, ''), symbol -> instr(alphabet, symbol) - (length(alphabet) + 1) / 2D)",
-            "classes": "split(translate(symbols, alphabet, class_names), '')",
+            "values": "translate(symbols, alphabet, value_names)",
+            "classes": "translate(symbols, alphabet, class_names)",
         },
         {
             "chi_squared": f"{total(squared_counts)} * (freedom + 1) / n - n",
             "changes": neighbours("classes", "int(a != b)"),
-            "covariance": neighbours("values", "a * b"),
+            "covariance": neighbours("values", "(ascii(a) - middle) * (ascii(b) - middle)"),
         },
         {
             "z_uniformity": "(cbrt(chi_squared / freedom) - 1 + 2 / (9 * freedom)) / sqrt(2 / (9 * freedom))",

@@ -4,9 +4,13 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
+from math import cbrt, erfc, log, sqrt
+
+import pytest
 
 from slot_planner.llm import queries
-from slot_planner.llm.randomness import ENCODINGS, with_randomness, with_verdict
+from slot_planner.llm.randomness import BLOCK_SYMBOLS, ENCODINGS, with_randomness, with_verdict
 from slot_planner.llm.secret_scan import RANDOM, scan_secrets
 from tests.helpers import bag, table
 from tests.llm.corpus import ODD_DOCUMENTS, documents, runs_python, with_clashing_columns
@@ -35,6 +39,23 @@ def known_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def log_p_symbol_by_symbol(token, encoding):
+    alphabet, n = "".join(encoding.classes), len(token)
+    size, freedom = len(alphabet), len(alphabet) - 1
+    class_of = {symbol: symbols for symbols in encoding.classes for symbol in symbols}
+    two, three = (sum((len(symbols) / size) ** power for symbols in encoding.classes) for power in (2, 3))
+    chi_squared = sum((token.count(symbol) - n / size) ** 2 / (n / size) for symbol in alphabet)
+    changes = sum(class_of[a] != class_of[b] for a, b in pairwise(token))
+    covariance = sum(a * b for a, b in pairwise(alphabet.index(symbol) - freedom / 2 for symbol in token))
+    scores = [
+        (cbrt(chi_squared / freedom) - 1 + 2 / (9 * freedom)) / sqrt(2 / (9 * freedom)),
+        (changes - (n - 1) * (1 - two)) / sqrt((n - 1) * two * (1 - two) + 2 * (n - 2) * (three - two**2)),
+        covariance / ((size**2 - 1) / 12) / sqrt(n - 1),
+    ]
+    surprise = -sum(log(erfc(abs(score) / sqrt(2))) for score in scores)
+    return log(1 + surprise + surprise**2 / 2) - surprise
+
+
 def test_query_matches_plain_patterns(spark, sample_dir, sample_texts):
     result = queries.secret_findings(spark, sample_dir)
     rows = {row.doc_id: row for row in result.collect()}
@@ -85,6 +106,18 @@ def test_p_values_of_random_tokens_are_about_uniform(spark):
     assert 0.45 < sum(row.log_p < -0.69 for row in tested) / len(rows) < 0.55
 
 
+def test_no_pair_of_symbols_is_lost_or_counted_twice_between_blocks(spark, monkeypatch):
+    draw, encodings = random.Random(2), {encoding.name: encoding for encoding in ENCODINGS}
+    lengths = [2, 3, *(blocks * BLOCK_SYMBOLS + rest for blocks in (1, 3) for rest in (-1, 0, 1, 2))]
+    rows = [("".join(draw.choices("".join(kind.classes), k=length)),) for kind in ENCODINGS for length in lengths]
+    tested = bag(with_randomness(table(spark, rows, "token string")))
+    for token, encoding, log_p in tested:
+        assert log_p == pytest.approx(log_p_symbol_by_symbol(token, encodings[encoding]), abs=0.01)
+
+    monkeypatch.setattr("slot_planner.llm.randomness.BLOCK_SYMBOLS", 3)
+    assert bag(with_randomness(table(spark, rows, "token string"))) == tested
+
+
 def test_false_discoveries_are_controlled_within_each_band_of_lengths(spark):
     among_random = [("hex", 20, -5.0)] + [("hex", 20, -0.5)] * 9
     among_patterned = [("hex", 40, -5.0)] + [("hex", 40, -90.0)] * 9
