@@ -9,6 +9,7 @@ takes O(n log n). Nothing is shuffled, and each distinct piece of a chunk of tex
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -101,7 +102,7 @@ class BytePairCodec:
                 ids[positions] = self._merge_side_by_side(padded, width)[filled]
         for piece in np.flatnonzero(~is_token & (lengths >= TREE_WIDTHS[-1])):
             span = slice(offsets[piece], offsets[piece + 1])
-            ids[span] = self._merge_long_piece(ids[span].tolist())
+            ids[span] = self._merge_long_piece(ids[span])
 
         live = ids != EMPTY
         return pa.ListArray.from_arrays(offsets_from(live)[offsets], ids[live].astype(np.int32))
@@ -143,18 +144,23 @@ class BytePairCodec:
                 forest[trees + 1] = lowest
         return ids
 
-    def _merge_long_piece(self, ids: list[int]) -> list[int]:
-        """The same for one long piece, where a NumPy call for each step would cost more than the step."""
+    def _merge_long_piece(self, byte_ids: np.ndarray) -> np.ndarray:
+        """The same for one long piece, where a NumPy call for each step would cost more than the step.
+
+        A piece may be a whole text, so its state is packed: 40 bytes for each of its bytes.
+        """
         if self._merges is None:
             self._merges = dict(zip(self.pairs.tolist(), self.pair_ranks.tolist()))
-        merges, width = self._merges, len(ids) + 1
-        ids = [*ids, EMPTY]
-        following, preceding = [*range(1, width), 0], [width - 1, *range(width - 1)]
+        merges, width = self._merges, len(byte_ids) + 1
+        ids = array("q", np.append(byte_ids, EMPTY).tobytes())
+        following, preceding = array("q", range(1, width + 1)), array("q", range(-1, width - 1))
+        following[-1], preceding[0] = 0, width - 1
 
         def leaf(at: int) -> int:
             return merges.get((ids[at] << 32) + ids[following[at]], NO_RANK) * width + at
 
-        tree = [0] * width + [leaf(at) for at in range(width)]
+        tree = array("q", [0]) * width
+        tree.extend(map(leaf, range(width)))
         for node in range(width - 1, 0, -1):
             tree[node] = min(tree[2 * node], tree[2 * node + 1])
 
@@ -170,7 +176,7 @@ class BytePairCodec:
                     tree[node] = lowest
                     lowest = min(lowest, tree[node ^ 1])
                     node >>= 1
-        return ids[:-1]
+        return np.frombuffer(ids, np.int64)[:-1]
 
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
