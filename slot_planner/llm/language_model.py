@@ -2,6 +2,7 @@
 
 Every training word is counted, and has its own emission probability. That vocabulary grows with the
 corpus and stays a table: tasks carry only its most frequent words, and join the table for the rest.
+So no word that is common in training becomes a hot key of that join.
 
 Classes are assigned to *units*. The commonest words are units of their own. Any other word is seen
 too seldom to be placed by its contexts alone, and shares a unit with the words that end alike. So
@@ -12,12 +13,13 @@ a fixed size although they cover the whole corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,7 +32,7 @@ from slot_planner.llm.sums import sum_over_partitions
 from slot_planner.scratch import stage
 
 ENDING_BYTES = 3
-LONGEST_CARRIED_WORD = 64
+LONGEST_SPELT_WORD = 64
 CHUNKS_PER_COUNT = 8
 # Taken off each word's count. A class spreads it evenly over its words and as many unknown ones.
 DISCOUNT = 0.75
@@ -61,7 +63,10 @@ class Units:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` has every training ``word`` with its ``count``; ``frequent`` is its top, in memory."""
+    """``vocabulary`` has every training ``word`` with its ``count``; ``frequent`` is its top, in memory.
+
+    A word of over ``LONGEST_SPELT_WORD`` bytes is listed by its digest.
+    """
 
     vocabulary: DataFrame
     frequent: pa.Table
@@ -107,14 +112,14 @@ def fit_class_model(
     counts = texts.mapInArrow(_count_words, "word binary, count long")
     vocabulary = stage(counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
 
-    frequent = _most_frequent(vocabulary.where(F.length("word") <= LONGEST_CARRIED_WORD), carried_words)
+    frequent = _most_frequent(vocabulary, carried_words)
     endings = vocabulary.groupBy(F.substring("word", -ENDING_BYTES, ENDING_BYTES).alias("ending")).count()
     endings = endings.orderBy(F.desc("count"), "ending").limit(ending_units).toArrow()
     units = Units(_as_binary(frequent["word"][:word_units]), _as_binary(endings["ending"]))
 
     def count_bigrams(matrix: np.ndarray, batch: pa.RecordBatch) -> None:
         for chunk in chunks([batch]):
-            before, after = units.bigrams(Words.of(chunk["text"]))
+            before, after = units.bigrams(_short_words(chunk["text"]))
             np.add.at(matrix.reshape(-1), before * len(units) + after, 1.0)
 
     bigrams = sum_over_partitions(texts, (len(units), len(units)), count_bigrams)
@@ -173,7 +178,7 @@ def _terms(texts: DataFrame, model: ClassModel) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            words, keys = Words.of(chunk["text"]), chunk.drop_columns("text")
+            words, keys = _short_words(chunk["text"]), chunk.drop_columns("text")
             places = positions_in(words.distinct, frequent_words)
             counts, carried = frequent_counts[places], places >= 0
 
@@ -199,9 +204,20 @@ def _terms(texts: DataFrame, model: ClassModel) -> DataFrame:
     return texts.mapInArrow(split, schema)
 
 
+def _short_words(texts: pa.Array) -> Words:
+    """The words, with each long one replaced by a tab, which no word holds, its 128-bit digest and its ending."""
+    words = Words.of(texts)
+    is_long = pc.greater(pc.binary_length(words.distinct), LONGEST_SPELT_WORD)
+    long_words = words.distinct.filter(is_long).to_pylist()
+    if not long_words:
+        return words
+    digests = pa.array(b"\t" + xxhash.xxh3_128_digest(word) + word[-ENDING_BYTES:] for word in long_words)
+    return replace(words, distinct=pc.replace_with_mask(words.distinct, is_long, digests))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words.of(chunk["text"])
+        words = _short_words(chunk["text"])
         return pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 
     counted = map(count, chunks(batches))

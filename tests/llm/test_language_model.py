@@ -68,6 +68,17 @@ def test_odd_rows_score_as_token_by_token_when_few_words_are_carried(spark, odd_
         assert row[0] == expected_row[0] and row[1:] == pytest.approx(expected_row[1:], rel=1e-9)
 
 
+def test_a_common_long_word_is_carried_by_the_tasks_and_told_from_its_lookalike(spark):
+    common, lookalike = ("a" * 100 + middle + "z" * 100 for middle in "12")
+    rows = [(number, f"{common} w{number}") for number in range(30)] + [(30, lookalike)]
+    model = fit_class_model(documents(spark, rows), n_classes=3, word_units=1, ending_units=2, carried_words=1)
+    assert model.frequent["count"].to_pylist() == [30]
+
+    counts = Counter(token for _, text in rows for token in tokens_of(text))
+    scored = {row.doc_id: row[1:4] for row in score_texts(documents(spark, rows), model).collect()}
+    assert scored == {doc_id: pytest.approx(unigram_figures(text, counts)) for doc_id, text in rows}
+
+
 def test_rare_words_share_a_unit_by_their_ending():
     units = Units(words=pa.array([b"thing"]), endings=pa.array([b"ing", b"a"]))
     words = pa.array([b"thing", b"sing", b"ing", b"a", b"ha", b"other"])
