@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame], DataFrame]
 
+# What ``pin`` and ``stage`` returned. A workspace's tables do not count, since they end with it.
+_lasting_tables: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, or else the context's checkpoint folder.
@@ -40,9 +44,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def pin(table: DataFrame) -> DataFrame:
-    """Compute a table once, now, into a reliable checkpoint."""
+    """Compute a table once, now, into a reliable checkpoint. One that is pinned or staged is not written again."""
+    if table in _lasting_tables:
+        return table
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    return _lasting(table.checkpoint())
 
 
 def stage(table: DataFrame, label: str) -> DataFrame:
@@ -51,7 +57,7 @@ def stage(table: DataFrame, label: str) -> DataFrame:
     A checkpoint keeps the optimizer's estimate of its size, and an estimate that is multiplied by
     the joins of pass after pass grows without bound. Files have their true size.
     """
-    return _written(table, scratch_path(table.sparkSession, label))
+    return _lasting(_written(table, scratch_path(table.sparkSession, label)))
 
 
 @contextmanager
@@ -68,6 +74,11 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
         file_system.delete(own_folder, True)
 
 
+def _lasting(table: DataFrame) -> DataFrame:
+    _lasting_tables.add(table)
+    return table
+
+
 def _written(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(literal_pattern(path))

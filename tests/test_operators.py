@@ -15,6 +15,7 @@ from slot_planner.operators.joins import lookup_join
 from slot_planner.operators.ranges import expand_range, search_sorted
 from slot_planner.operators.rows import USUAL_HANDS, first_per_key
 from slot_planner.operators.shuffling import permute_numbers
+from slot_planner.scratch import pin, stage, workspace
 from slot_planner.tuning import DEFAULT_SMALL_ROWS
 from tests.helpers import bag, physical_plan, roster_of, session_settings, table
 
@@ -48,6 +49,16 @@ def test_lookup_join_broadcasts_only_what_it_has_measured_and_else_splits_hot_ke
         assert max(bag(joined.select(F.spark_partition_id())).values()) < 8000 / 3
 
 
+def test_a_stored_lookup_is_written_again_only_if_it_would_not_last(spark):
+    rows = spark.range(10)
+    pinned, staged = pin(spark.range(3)), stage(spark.range(3), "lookup")
+    assert pin(pinned) is pinned
+    assert sorted(lookup_join(rows, staged, "id").inputFiles()) == sorted(staged.inputFiles())
+    with workspace(spark, "lookup") as store:
+        joined = lookup_join(rows, store(spark.range(3)), "id")
+    assert bag(joined) == bag(pinned)
+
+
 def test_ranges_may_be_empty_negative_or_longer_than_a_chunk(spark):
     long = 2 * DEFAULT_SMALL_ROWS + 5
     ranges = table(spark, [("a", -2, 1), ("b", 3, 2), ("c", None, 4), ("d", 1, long)], "name string, low int, high int")
