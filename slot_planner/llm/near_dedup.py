@@ -151,7 +151,7 @@ def _pools(nodes: DataFrame, index: MultiIndex, store: Store) -> DataFrame:
     # Signatures are small and their keys many, so the partitions must not be merged by size.
     signatures = nodes.select("node", "signature").repartition(shuffle_partitions(nodes.sparkSession), "node")
     holdings = signatures.mapInArrow(list_keys, "key long, node long")
-    shared_keys = store(holdings.groupBy("key").count().where("count > 1"))
+    shared_keys = stage(holdings.groupBy("key").count().where("count > 1"), "shared-keys")
     holdings = lookup_join(store(probably_listed(holdings, shared_keys, ["key"])), shared_keys, "key")
     holdings = store(holdings.select("key", "node", F.sum("count").over(Window.partitionBy("node")).alias("reach")))
     pivots = holdings.groupBy("key").agg(F.expr("max(struct(reach, node)).node AS group"))
