@@ -1,13 +1,17 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, 2002).
 
 Each pass sorts the vectors by a code of concatenated random hashes, and compares each with a window
-of its neighbours. The pairs that exact cosines confirm are united across passes into components.
+of its neighbours. The pairs that exact cosines confirm are united across passes into pools.
 Sorting and windows work on small sketches; a vector itself is fetched only if a neighbour's sketch
 is close to its own.
 
-A window cannot hold all partners of a vector in a large cluster. So the links within each component
-are then counted exactly, in tiles of bounded size and without listing them. Vectors within half the
-threshold's angle of their component's centre are all linked, and need no comparing.
+Where the order is crowded, a window ends before a vector's partners do. A window is saturated if the
+sketches at its two ends are still close. Those ends join one pool, linked or not, which gathers a
+family of similar vectors from all passes. Looser crowds show as stretches that share a prefix of the
+code and are longer than a window. These are compared in full, and their links unite pools as well.
+
+The links within each pool are then found exactly, in tiles of bounded size and without listing them.
+Vectors within half the threshold's angle of their pool's centre are all linked, and need no comparing.
 """
 
 from __future__ import annotations
@@ -26,9 +30,11 @@ from slot_planner.llm.batches import binary_as_rows, map_column, offsets_of, row
 from slot_planner.llm.columns import fingerprint
 from slot_planner.llm.tiles import tile_slices, tiles
 from slot_planner.llm.vectors import (
+    CODE_BITS,
     SKETCH_BITS,
     close_neighbours,
     component_roots,
+    prefix_bits,
     random_hashes,
     sketch_radius,
     unit_vectors,
@@ -45,10 +51,10 @@ ROUNDING_MARGIN = 1e-9
 
 @dataclass(frozen=True)
 class Passes:
-    """How many sorted passes are made, and with how many of the next vectors each is compared in one.
+    """How many sorted passes are made, and with how many of the next vectors each is compared at least.
 
-    A pair at cosine 0.98 meets in about two passes of three among 5,000 vectors, and in one of five
-    among a billion. Recall falls with the logarithm of their number, and more passes restore it.
+    A pair right at the threshold is missed less than once in 10,000, however many vectors lie around
+    it. More passes keep that promise with a longer prefix, and so with shorter stretches to compare.
     """
 
     count: int = 16
@@ -85,13 +91,14 @@ def embedding_duplicates(
         nodes = nodes.toDF("key", "group", "vector", "first_id", "rows")
         nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-        labels = connected_components(_window_links(nodes, cosine, passes, store))
-        labelled = lookup_join(nodes, labels, "node", "left")
-        members = store(labelled.where("component IS NOT NULL"))
+        compared = _exact_links(lookup_join(nodes, _pools(nodes, cosine, passes, store), "node"), cosine, store)
+        labels = connected_components(compared.select("node", "other"))
+        labelled = lookup_join(nodes.drop("vector"), labels, "node", "left")
+        linked = store(labelled.where("component IS NOT NULL OR rows > 1"))
+        members = linked.where("component IS NOT NULL")
         first_ids = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        linked = labelled.where("component IS NOT NULL OR rows > 1").drop("vector")
         linked = lookup_join(linked, first_ids, "component", "left")
-        linked = linked.join(_count_links(members, cosine, store), "node", "left")
+        linked = linked.join(compared.groupBy("node").agg(F.sum("others").alias("others")), "node", "left")
         linked = linked.selectExpr(
             "key", "coalesce(others, 0) + rows - 1 AS n_links", "coalesce(component_id, first_id) AS component_id"
         )
@@ -109,12 +116,8 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _window_links(nodes: DataFrame, cosine: float, passes: Passes, store: Store) -> DataFrame:
-    """Edges that connect all confirmed pairs of neighbours.
-
-    The passes are numbered as one sequence, and cut into cells that overlap by a window. So no pair
-    of neighbours is lost between tasks, and the result does not depend on how the input is split.
-    """
+def _pools(nodes: DataFrame, cosine: float, passes: Passes, store: Store) -> DataFrame:
+    """The ``pool`` of each ``node`` that may have a link. Its partners are in the same one."""
 
     def hash_vectors(vectors: pa.Array) -> list[pa.Array]:
         lengths = np.diff(offsets_of(vectors))
@@ -125,57 +128,107 @@ def _window_links(nodes: DataFrame, cosine: float, passes: Passes, store: Store)
             sketches[alike], codes[alike] = random_hashes(units, passes.count, passes.seed)
         return [rows_as_binary(sketches), pa.array(list(codes), pa.list_(pa.int64()))]
 
+    hashed = nodes.select("node", "key", "group", "vector")
+    hashed = store(map_column(hashed, "vector", hash_vectors, "sketch binary, codes array<long>"))
+    entries = hashed.select("group", F.posexplode("codes").alias("pass", "code"), "key", "node", "sketch")
+    entries = entries.selectExpr("xxhash64(group, pass) AS run", "code", "key.*", "node", "sketch")
+
+    pools = connected_components(_window_edges(entries, nodes, cosine, passes))
+    crowds = _long_stretches(entries, pools, prefix_bits(cosine, passes.count), passes.window, store)
+    if not crowds.isEmpty():
+        links = _compare(store(crowds.join(nodes.select("node", "rows", "vector"), "node")), cosine)
+        pools = connected_components(links.select("node", "other").union(pools))
+    return pools.withColumnRenamed("component", "pool")
+
+
+def _window_edges(entries: DataFrame, nodes: DataFrame, cosine: float, passes: Passes) -> DataFrame:
+    """Edges that connect all confirmed pairs of neighbours, and the two ends of each saturated window.
+
+    The passes are numbered as one sequence, and cut into cells that overlap by a window. So no pair
+    of neighbours is lost between tasks, and the result does not depend on how the input is split.
+    """
+
     def shortlist(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("place").combine_chunks()
         sketches = binary_as_rows(cell["sketch"].combine_chunks(), np.uint64)
-        wanted = np.zeros(len(cell), bool)
+        wanted, saturated = np.zeros((2, len(cell)), bool)
         for pairs in close_neighbours(sketches, cell["run"].to_numpy(), passes.window, sketch_radius(cosine)):
             wanted[pairs] = True
-        return cell.filter(wanted).select(["cell", "run", "place", "node"])
+            saturated[pairs[0]] = pairs[1] - pairs[0] == passes.window
+        return cell.select(["cell", "run", "place", "node"]).append_column("saturated", [saturated]).filter(wanted)
 
     def confirm(cell: pa.Table) -> pa.Table:
         units, places = unit_vectors(cell["vector"].combine_chunks()), cell["place"].to_numpy()
-        linked = (units @ units.T >= cosine) & (np.abs(places[:, None] - places) <= passes.window)
-        roots = component_roots(len(cell), *np.nonzero(linked))
+        gaps = places - places[:, None]
+        linked = (units @ units.T >= cosine) & (np.abs(gaps) <= passes.window)
+        far_ends = cell["saturated"].to_numpy()[:, None] & (gaps == passes.window)
+        roots = component_roots(len(cell), *np.nonzero(linked | far_ends))
         return pa.table({"node": cell["node"], "other": cell["node"].take(roots)})
 
-    hashed = nodes.select("node", "key", "group", "vector")
-    hashed = store(map_column(hashed, "vector", hash_vectors, "sketch binary, codes array<long>"))
-    entries = hashed.select("group", F.posexplode("codes").alias("pass", "code"), "key", "node", "sketch")
-    entries = entries.selectExpr("xxhash64(group, pass) AS run", "code", "key.*", "node", "sketch")
     cell_size = WINDOWS_PER_CELL * passes.window
     cells = with_row_index(entries, name="place").selectExpr(
         f"explode(sequence(place div {cell_size}, (place + {passes.window}) div {cell_size})) AS cell",
         *("run", "place", "node", "sketch"),
     )
-    shortlisted = cells.groupBy("cell").applyInArrow(shortlist, "cell long, run long, place long, node long")
+    schema = "cell long, run long, place long, node long, saturated boolean"
+    shortlisted = cells.groupBy("cell").applyInArrow(shortlist, schema)
     fetched = shortlisted.join(nodes.select("node", "vector"), "node")
     return fetched.groupBy("cell", "run").applyInArrow(confirm, "node long, other long")
 
 
-def _count_links(members: DataFrame, cosine: float, store: Store) -> DataFrame:
-    """For each ``node`` of a component, the rows of ``others`` that it is linked to."""
+def _long_stretches(entries: DataFrame, pools: DataFrame, bits: int, window: int, store: Store) -> DataFrame:
+    """As a ``group``, each stretch with the same leading ``bits`` that neither a window nor one pool holds whole.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A ``node`` is ``settled`` if it is in its stretch's commonest pool, whose members meet in any case.
+    """
+    prefix = F.shiftright("code", CODE_BITS - bits) if bits else F.lit(0)
+    members = entries.select(F.xxhash64("run", prefix).alias("group"), "node")
+    members = lookup_join(members, members.groupBy("group").count().where(F.col("count") > window + 1), "group", "semi")
+    members = lookup_join(members, pools, "node", "left")
+    members = store(members.selectExpr("group", "node", "coalesce(component, node) AS pool"))
+    shares = members.groupBy("group", "pool").count().groupBy("group")
+    mixed = shares.agg(F.expr("max(struct(count, pool)).pool AS commonest"), F.count("*").alias("pools"))
+    members = lookup_join(members, mixed.where("pools > 1"), "group")
+    return store(members.selectExpr("group", "node", "pool = commonest AS settled"))
+
+
+def _exact_links(members: DataFrame, cosine: float, store: Store) -> DataFrame:
+    """All links within each ``pool``, in the form that ``_compare`` gives."""
+    members = store(members.selectExpr("pool AS group", "node", "rows", "vector"))
+    members = store(_with_core(members, cosine))
+    core = members.where("settled").drop("vector")
+    cores = core.groupBy("group").agg(F.min("node").alias("other"), F.sum("rows").alias("core_rows"))
+    within_core = lookup_join(core, cores, "group").selectExpr("node", "other", "core_rows - rows AS others")
+    return store(within_core.union(_compare(members, cosine)))
+
+
+def _compare(members: DataFrame, cosine: float) -> DataFrame:
+    """The links within each ``group``, except between two ``settled`` members.
+
+    A ``node`` has a row for each tile in which it has links. ``others`` counts the rows that they
+    lead to, and the edges to ``other`` connect just what they connect.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [batch[side].flatten() for side in ("left", "right")]
             vectors = [side.field("vector") for side in sides]
-            rows = [side.field("rows").to_numpy() for side in sides]
-            others = [np.zeros(len(side), np.int64) for side in sides]
+            nodes, rows = ([side.field(name).to_numpy() for side in sides] for name in ("node", "rows"))
+            roots, others = ([np.zeros(len(side), np.int64) for side in sides] for _ in range(2))
             for left, right, same_block in tile_slices(batch):
                 linked = unit_vectors(vectors[0][left]) @ unit_vectors(vectors[1][right]).T >= cosine
                 linked = np.triu(linked, 1) if same_block else linked
+                if not linked.any():
+                    continue
                 others[0][left], others[1][right] = linked @ rows[1][right], rows[0][left] @ linked
-            for side, counts in zip(sides, others):
-                yield pa.record_batch({"node": side.field("node"), "others": counts})
-
-    members = store(_with_core(members.selectExpr("component AS group", "node", "rows", "vector"), cosine))
-    core = members.where("settled").drop("vector")
-    core_sizes = core.groupBy("group").agg(F.sum("rows").alias("core_rows"))
-    within_core = lookup_join(core, core_sizes, "group").selectExpr("node", "core_rows - rows AS others")
-    compared = tiles(members.selectExpr("*", "1 AS weight", "struct(node, rows, vector) AS member"), BLOCK_VECTORS)
-    counts = within_core.union(compared.mapInArrow(count, "node long, others long"))
-    return counts.groupBy("node").agg(F.sum("others").alias("others"))
+                both, (first, second) = np.concatenate([nodes[0][left], nodes[1][right]]), np.nonzero(linked)
+                reached = both[component_roots(len(both), first, len(linked) + second)]
+                roots[0][left], roots[1][right] = np.split(reached, [len(linked)])
+            for node, root, counts in zip(nodes, roots, others):
+                yield pa.record_batch({"node": node, "other": root, "others": counts}).filter(counts > 0)
+
+    paired = tiles(members.selectExpr("*", "1 AS weight", "struct(node, rows, vector) AS member"), BLOCK_VECTORS)
+    return paired.mapInArrow(compare, "node long, other long, others long")
 
 
 def _with_core(members: DataFrame, cosine: float) -> DataFrame:

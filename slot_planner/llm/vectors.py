@@ -10,6 +10,7 @@ import pyarrow as pa
 SKETCH_BITS = 256
 CODE_BITS = 64
 SKETCH_TOLERANCE = 6
+MISS_CHANCE = 1e-4
 
 
 def unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -37,6 +38,12 @@ def sketch_radius(cosine: float) -> float:
     return SKETCH_BITS * differs + SKETCH_TOLERANCE * np.sqrt(SKETCH_BITS * differs * (1 - differs)) + 1
 
 
+def prefix_bits(cosine: float, passes: int) -> int:
+    """The most leading bits that vectors with this cosine share in some pass's code, but for ``MISS_CHANCE``."""
+    agrees = 1 - np.arccos(cosine) / np.pi
+    return max(bits for bits in range(CODE_BITS + 1) if (1 - agrees**bits) ** passes <= MISS_CHANCE)
+
+
 def close_neighbours(sketches: np.ndarray, groups: np.ndarray, window: int, radius: float) -> Iterator[np.ndarray]:
     """For each distance up to ``window``, the pairs of rows that far apart with one group and close sketches."""
     for gap in range(1, min(window + 1, len(groups))):

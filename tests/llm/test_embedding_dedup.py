@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from slot_planner.llm import embedding_dedup, queries
 from slot_planner.llm.embedding_dedup import Passes, embedding_duplicates
@@ -22,6 +23,28 @@ def rows_of(vectors, labels):
     return list(zip(range(len(labels)), vectors.tolist(), labels.tolist()))
 
 
+def family_with_pairs(size, mutual_cosine, pairs):
+    """Made-up vectors around one centre, some of which have a partner at cosine 0.982."""
+    random = np.random.default_rng(2)
+
+    def turned(units, cosine):
+        aside = random.standard_normal(units.shape)
+        aside -= (aside * units).sum(axis=1, keepdims=True) * units
+        return cosine * units + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+    family = turned(np.full((size, 64), 1 / 8), np.sqrt(mutual_cosine))
+    return np.vstack([family, turned(family[:pairs], 0.982)]).astype(np.float32)
+
+
+def all_pairs_in_blocks(vectors):
+    units = vectors.astype(np.float64) / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    starts = range(0, len(units), 500)
+    links = np.vstack([start + np.argwhere(units[start : start + 500] @ units[start:].T >= 0.98) for start in starts])
+    links = links[links[:, 0] < links[:, 1]]
+    counts, groups = np.bincount(links.ravel(), minlength=len(units)), components_of(len(units), links.tolist())
+    return Counter((row, counts[row], min(group), row == min(group)) for row, group in enumerate(groups))
+
+
 def test_query_finds_pairs_near_the_threshold_among_strangers(spark, tmp_path):
     random = np.random.default_rng(0)
     strangers = random.standard_normal((3000, 64))
@@ -50,6 +73,18 @@ def test_clusters_larger_than_window_and_tile_lose_no_link(spark, as_if_large, m
     assert bag(result) == all_pairs(vectors, labels)
 
 
+@pytest.mark.parametrize(
+    ("size", "mutual_cosine", "passes"),
+    [(30_000, 0.94, Passes()), (4000, 0.6, Passes(window=1))],
+    ids=["saturated windows", "too loose to saturate"],
+)
+def test_a_crowd_of_unlinked_vectors_hides_no_link(spark, size, mutual_cosine, passes):
+    vectors = family_with_pairs(size, mutual_cosine, pairs=500)
+    result = embedding_duplicates(table(spark, rows_of(vectors, np.zeros(len(vectors), int)), SCHEMA), passes=passes)
+    found, expected = bag(result), all_pairs_in_blocks(vectors)
+    assert ((expected - found).total(), (found - expected).total()) == (0, 0)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     alone = [(vec_id, vector, 1) for vec_id, vector in enumerate(unusable * 2, start=100)]
