@@ -8,6 +8,8 @@ from __future__ import annotations
 import numpy as np
 
 BOUNDARY = 0
+# Per occurrence of a unit, a gain below this is taken for rounding.
+LEAST_GAIN = 1e-9
 
 
 def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray:
@@ -21,6 +23,14 @@ def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np
     by_frequency = 1 + np.argsort(-counts[1:], kind="stable")
     classes = np.full(len(counts), BOUNDARY)
     classes[by_frequency] = 1 + np.arange(len(by_frequency)) % (n_classes - 1)
+    return exchange_in_turn(bigrams, classes, by_frequency, n_classes, max_sweeps)
+
+
+def exchange_in_turn(
+    bigrams: np.ndarray, classes: np.ndarray, movable: np.ndarray, n_classes: int, max_sweeps: int
+) -> np.ndarray:
+    """The classes after sweeps over the ``movable`` units, starting from the given ones."""
+    counts, classes = bigrams.sum(axis=1), classes.copy()
     pairs = class_bigrams(bigrams, classes, n_classes)
     sizes = pairs.sum(axis=1)
 
@@ -41,13 +51,13 @@ def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np
         gains = _pair_gains(pairs, successors, predecessors, loops)
         gains -= 2 * (_n_log_n(sizes + counts[unit]) - _n_log_n(sizes))
         gains[BOUNDARY] = -np.inf
-        if gains.max() > gains[home] + 1e-9 * counts[unit]:
+        if gains.max() > gains[home] + LEAST_GAIN * counts[unit]:
             classes[unit] = gains.argmax()
         add_to(classes[unit], 1)
         return classes[unit] != home
 
     for _ in range(max_sweeps):
-        if not sum(exchange(unit) for unit in by_frequency if counts[unit]):
+        if not sum(exchange(unit) for unit in movable if counts[unit]):
             break
     return classes
 
@@ -58,6 +68,48 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
     return membership.T @ bigrams @ membership
 
 
+def log_likelihood(pairs: np.ndarray) -> float:
+    """The part of the training texts' log likelihood that depends on the classes."""
+    return _n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=1)).sum()
+
+
+def move_gains(
+    pairs: np.ndarray, homes: np.ndarray, successors: np.ndarray, predecessors: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """For some units and each class, how much the log likelihood grows if that unit alone moves there.
+
+    A unit's ``successors`` and ``predecessors`` are counted by class, its ``loops`` to itself included.
+    """
+
+    def growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+        return _n_log_n(counts + added) - _n_log_n(counts)
+
+    homes, loops, counts = homes[:, None], loops[:, None], successors.sum(axis=1, keepdims=True)
+    at_home, sizes, within = homes == np.arange(len(pairs)), pairs.sum(axis=1), pairs.diagonal()
+    successors, predecessors = successors - at_home * loops, predecessors - at_home * loops
+    to_home, from_home = successors[at_home][:, None], predecessors[at_home][:, None]
+    home_rows, home_columns = pairs[homes[:, 0]], pairs.T[homes[:, 0]]
+
+    # The sizes of home and target, and the four pairs that these two form.
+    gains = -2 * (growth(sizes[homes], -counts) + growth(sizes, counts))
+    gains += growth(within[homes], -to_home - from_home - loops) + growth(within, successors + predecessors + loops)
+    gains += growth(home_rows, from_home - successors) + growth(home_columns, to_home - predecessors)
+    # Their pairs with each third class.
+    for matrix, home_lines, neighbours in ((pairs, home_rows, successors), (pairs.T, home_columns, predecessors)):
+        neighbours = neighbours * ~at_home
+        leaving = growth(home_lines, -neighbours)
+        gains += leaving.sum(axis=1, keepdims=True) - leaving
+        for third, column in enumerate(neighbours.T):
+            seen = np.flatnonzero(column)
+            added, places = np.unique(column[seen], return_inverse=True)
+            joining = growth(matrix[:, third], added[:, None])
+            joining[:, third] = 0
+            gains[seen] += joining[places]
+    gains[at_home] = 0
+    gains[:, BOUNDARY] = -np.inf
+    return gains
+
+
 def _pair_gains(pairs: np.ndarray, successors: np.ndarray, predecessors: np.ndarray, loops: float) -> np.ndarray:
     """For each class, how much the sum of n log n over all class pairs grows if a unit joins it."""
     before, within = _n_log_n(pairs), pairs.diagonal()

@@ -4,10 +4,10 @@ Every training word is counted, and has its own emission probability. That vocab
 corpus and stays a table: tasks carry only its most frequent words, and join the table for the rest.
 So no word that is common in training becomes a hot key of that join.
 
-Classes are assigned to *units*. The commonest words are units of their own. Any other word is seen
-too seldom to be placed by its contexts alone, and shares a unit with the words that end alike. So
-every word has a class, unknown ones included, and the bigram counts that the clustering needs have
-a fixed size although they cover the whole corpus.
+Classes are assigned to *units*. Every word with a least count is a unit of its own, however many there
+are. A rarer word shares a unit with the words that end alike, so every word has a class, unknown ones
+included. A small clustering of the commonest words and the endings gives the first classes. All units
+are then exchanged by their own contexts, whose counts stay a table (see ``contexts``).
 """
 
 from __future__ import annotations
@@ -25,15 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slot_planner.arguments import require_columns, require_whole_number
-from slot_planner.llm.batches import Words, chunks, positions_in, reduce_runs, use_small_batches
+from slot_planner.llm.batches import Words, chunks, map_column, positions_in, reduce_runs, use_small_batches
 from slot_planner.llm.columns import text_or_empty
-from slot_planner.llm.exchange import BOUNDARY, class_bigrams, exchange_classes
-from slot_planner.llm.sums import sum_over_partitions
-from slot_planner.scratch import stage
+from slot_planner.llm.contexts import PACKED, Blocks, merge_pieces, pair_counts, refine_classes
+from slot_planner.llm.exchange import BOUNDARY, exchange_classes
+from slot_planner.operators.numbering import with_row_index
+from slot_planner.scratch import stage, workspace
 
 ENDING_BYTES = 3
 LONGEST_SPELT_WORD = 64
 CHUNKS_PER_COUNT = 8
+SEED_WORDS = 1280
 # Taken off each word's count. A class spreads it evenly over its words and as many unknown ones.
 DISCOUNT = 0.75
 
@@ -65,7 +67,8 @@ class Units:
 class ClassModel:
     """``vocabulary`` has every training ``word`` with its ``count``; ``frequent`` is its top, in memory.
 
-    A word of over ``LONGEST_SPELT_WORD`` bytes is listed by its digest.
+    A word of over ``LONGEST_SPELT_WORD`` bytes is listed by its digest. If words outside ``frequent``
+    are units too, ``further_units`` has each such ``word`` with its ``unit``, numbered on from ``units``.
     """
 
     vocabulary: DataFrame
@@ -74,6 +77,7 @@ class ClassModel:
     classes: np.ndarray
     class_bigrams: np.ndarray
     n_words: int
+    further_units: DataFrame | None = None
 
     @property
     def n_tokens(self) -> int:
@@ -93,20 +97,23 @@ class ClassModel:
 def fit_class_model(
     docs: DataFrame,
     n_classes: int = 64,
-    word_units: int = 1280,
+    word_units: int | None = None,
     ending_units: int = 766,
     max_sweeps: int = 10,
     carried_words: int = 400_000,
+    least_count: int = 10,
 ) -> ClassModel:
     """Learn from the whole ``text`` of every row, repeated ones included. Null counts as empty.
 
     Tokens are the words between ASCII white space, A to Z in lower case, and one end per text.
-    Tasks carry at most ``carried_words`` counts, and a square matrix with a line per unit. Without
-    rows, the model knows no word and finds all classes equally likely.
+    All words seen ``least_count`` times are placed by their own contexts, unless ``word_units`` asks for
+    only so many. Tasks carry at most ``carried_words`` words, which does not limit that, and the class
+    of each unit. Without rows, the model knows no word and finds all classes equally likely.
     """
     require_columns(docs, ["text"])
     require_whole_number(n_classes, "n_classes", minimum=2)
-    require_whole_number(carried_words, "carried_words", minimum=word_units)
+    require_whole_number(carried_words, "carried_words", minimum=word_units or 0)
+    require_whole_number(least_count, "least_count", minimum=1)
     use_small_batches(docs.sparkSession)
     texts = docs.select(text_or_empty().alias("text"))
     counts = texts.mapInArrow(_count_words, "word binary, count long")
@@ -115,18 +122,25 @@ def fit_class_model(
     frequent = _most_frequent(vocabulary, carried_words)
     endings = vocabulary.groupBy(F.substring("word", -ENDING_BYTES, ENDING_BYTES).alias("ending")).count()
     endings = endings.orderBy(F.desc("count"), "ending").limit(ending_units).toArrow()
-    units = Units(_as_binary(frequent["word"][:word_units]), _as_binary(endings["ending"]))
-
-    def count_bigrams(matrix: np.ndarray, batch: pa.RecordBatch) -> None:
-        for chunk in chunks([batch]):
-            before, after = units.bigrams(_short_words(chunk["text"]))
-            np.add.at(matrix.reshape(-1), before * len(units) + after, 1.0)
-
-    bigrams = sum_over_partitions(texts, (len(units), len(units)), count_bigrams)
-    classes = exchange_classes(bigrams, n_classes, max_sweeps)
-    return ClassModel(
-        vocabulary, frequent, units, classes, class_bigrams(bigrams, classes, n_classes), vocabulary.count()
-    )
+    common = frequent.filter(pc.field("count") >= least_count)["word"]
+    units = Units(_as_binary(common[:word_units]), _as_binary(endings["ending"]))
+    is_common = F.col("count") >= least_count
+    n_words, n_common, n_tokens = vocabulary.agg(F.count("*"), F.count_if(is_common), F.sum("count")).first()
+    further = None
+    if word_units is None and n_common > len(common):
+        is_carried = F.col("count") >= frequent["count"][-1].as_py() if len(frequent) else F.lit(False)
+        further = with_row_index(vocabulary.where(is_common & ~is_carried).select("word"), name="unit")
+        further = stage(further.withColumn("unit", F.col("unit") + len(units) - 1), "units")
+
+    seeds = replace(units, words=units.words[:SEED_WORDS])
+    seed_units = _seed_units(seeds, units, further)
+    blocks = Blocks.of(len(seed_units), n_tokens or 0)
+    with workspace(docs.sparkSession, "contexts") as store:
+        contexts = store(_count_bigrams(texts, units, further, blocks))
+        classes = exchange_classes(pair_counts(contexts, blocks, seed_units, len(seeds)), n_classes, max_sweeps)
+        classes = classes.astype(np.min_scalar_type(n_classes))[seed_units]
+        classes, pairs = refine_classes(contexts, blocks, classes, len(seeds), n_classes, max_sweeps)
+    return ClassModel(vocabulary, frequent, units, classes, pairs, n_words, further)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -166,8 +180,67 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _seed_units(seeds: Units, units: Units, further: DataFrame | None) -> np.ndarray:
+    """For each unit, the one among ``seeds`` whose class it starts in."""
+    parts = [np.arange(len(units) - len(units.words)), seeds.of(units.words)]
+    if further is not None:
+        seeded = map_column(further, "word", lambda words: [seeds.of(words).astype(np.int32)], "seed int")
+        parts.append(seeded.toArrow().sort_by("unit")["seed"].to_numpy())
+    return np.concatenate(parts).astype(np.min_scalar_type(len(seeds)))
+
+
+def _count_bigrams(texts: DataFrame, units: Units, further: DataFrame | None, blocks: Blocks) -> DataFrame:
+    """The contexts of all units. Tasks count a further word under its ending, and a join sets that right."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            yield blocks.pieces(*units.bigrams(_short_words(chunk["text"])))
+
+    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield blocks.pieces(batch["before"].to_numpy(), batch["after"].to_numpy(), times=-1)
+            yield blocks.pieces(batch["own_before"].to_numpy(), batch["own_after"].to_numpy())
+
+    pieces = texts.mapInArrow(count, PACKED)
+    if further is not None:
+        pieces = pieces.union(_further_bigrams(texts, units, further).mapInArrow(correct, PACKED))
+    return merge_pieces(pieces)
+
+
+def _further_bigrams(texts: DataFrame, units: Units, further: DataFrame) -> DataFrame:
+    """Each bigram with a further word, beside its text's other columns.
+
+    ``before`` and ``after`` are the units that a task takes it for, ``own_before`` and ``own_after`` its true ones.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words = _short_words(chunk["text"])
+            carried = positions_in(words.distinct, units.words) >= 0
+            codes = np.insert(np.where(carried[words.codes], -1, words.codes), words.offsets[1:], -1)
+            codes = np.stack([np.roll(codes, 1), codes])
+            unsure = (codes >= 0).any(axis=0)
+            owners = np.repeat(np.arange(len(chunk)), words.counts + 1)[unsure]
+            keys = [key.take(owners) for key in chunk.drop_columns("text").columns]
+            spelt = [words.distinct.take(pa.array(side, mask=side < 0)) for side in codes[:, unsure].copy()]
+            taken_for = [side[unsure].astype(np.int64) for side in units.bigrams(words)]
+            yield pa.record_batch([*keys, *taken_for, *spelt], schema.names)
+
+    added = StructType.fromDDL("before long, after long, word_before binary, word_after binary")
+    schema = StructType([*texts.drop("text").schema, *added])
+    bigrams = texts.mapInArrow(split, schema)
+    for side, other in (("before", "after"), ("after", "before")):
+        # A carried word is not looked up. A space and its neighbour match nothing, and make no hot key.
+        bigrams = bigrams.withColumn("word", F.expr(f"coalesce(word_{side}, concat(X'20', word_{other}))"))
+        bigrams = bigrams.join(further, "word", "left").withColumn(f"own_{side}", F.coalesce("unit", side)).drop("unit")
+    return bigrams.where("own_before != before OR own_after != after").drop("word", "word_before", "word_after")
+
+
 def _terms(texts: DataFrame, model: ClassModel) -> DataFrame:
-    """For each text a row with all that a task can sum up itself, and one for each word that it does not carry."""
+    """For each text a row with all that a task can sum up itself, and one for each word that it does not carry.
+
+    A task scores a further word in the class of its ending, so each bigram with one adds a correction.
+    """
     frequent_words = _as_binary(model.frequent["word"])
     frequent_counts = np.append(model.frequent["count"].to_numpy(), 0)
     units, classes, n_texts = model.units, model.classes, model.n_texts
@@ -200,8 +273,23 @@ def _terms(texts: DataFrame, model: ClassModel) -> DataFrame:
             lookups = [*keys.take(missing >> 32).columns, words.distinct.take(missing & 0xFFFFFFFF), times]
             yield pa.record_batch([*lookups, *no_sums], schema.names)
 
+    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["before", "after", "own_before", "own_after"]
+        for batch in batches:
+            before, after, own_before, own_after = (classes[batch[name].to_numpy()] for name in names)
+            change = steps[own_before, own_after] - steps[before, after]
+            yield batch.drop_columns(names).append_column("score", pa.array(change))
+
     schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(TERMS)])
-    return texts.mapInArrow(split, schema)
+    terms = texts.mapInArrow(split, schema)
+    if model.further_units is None:
+        return terms
+    corrections = _further_bigrams(texts, units, model.further_units)
+    corrections = corrections.mapInArrow(correct, StructType([*texts.drop("text").schema, schema["score"]]))
+    return terms.unionByName(
+        corrections.withColumn("word", F.expr("binary(concat_ws(' ', doc_id, text_hash, score))")),
+        allowMissingColumns=True,
+    )
 
 
 def _short_words(texts: pa.Array) -> Words:

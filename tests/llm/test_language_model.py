@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from slot_planner.llm import queries
-from slot_planner.llm.exchange import BOUNDARY, class_bigrams, exchange_classes
+from slot_planner.llm.exchange import BOUNDARY, class_bigrams, exchange_classes, log_likelihood, move_gains
 from slot_planner.llm.language_model import DISCOUNT, Units, fit_class_model, score_texts
 from tests.helpers import nulls_first
 from tests.llm.corpus import ODD_DOCUMENTS, documents, lower_ascii, words_of
@@ -79,6 +79,37 @@ def test_a_common_long_word_is_carried_by_the_tasks_and_told_from_its_lookalike(
     assert scored == {doc_id: pytest.approx(unigram_figures(text, counts)) for doc_id, text in rows}
 
 
+def test_thousands_of_words_that_end_alike_are_placed_by_their_own_contexts(spark):
+    draw = random.Random(0)
+    firsts, seconds = ([f"{kind}{number}ing" for number in range(1200)] for kind in "ab")
+    often = [words * 12 + words[:500] * 12 for words in (firsts, seconds)]
+    phrases = [f"the {a} of {b}" for a, b in zip(*(draw.sample(words, len(words)) for words in often))]
+    rows = [(number, " ".join(phrases[number::100])) for number in range(100)]
+    model = fit_class_model(documents(spark, rows), n_classes=8)
+    found = [set(model.classes[model.units.of(pa.array(words, pa.binary()))]) for words in (firsts, seconds)]
+    assert not found[0] & found[1]
+
+
+def test_words_that_tasks_do_not_carry_are_placed_and_scored_alike(spark, odd_docs):
+    whole, joined = (fit_class_model(odd_docs, n_classes=5, max_sweeps=2, carried_words=n) for n in (10_000, 2000))
+    assert whole.further_units is None and joined.further_units.count() > 2000
+    assert (joined.class_bigrams == whole.class_bigrams).all()
+    scores = [sorted(row.score for row in score_texts(odd_docs, model).collect()) for model in (whole, joined)]
+    assert scores[1] == pytest.approx(scores[0], rel=1e-9)
+
+
+def test_the_gain_of_a_move_is_the_change_in_likelihood():
+    bigrams = np.random.default_rng(0).poisson(2, (12, 12)).astype(float)
+    bigrams += bigrams.T + 7 * np.roll(np.eye(12), 1, axis=1)
+    classes = np.array([BOUNDARY, *(1 + np.arange(11) % 4)])
+    pairs, membership = class_bigrams(bigrams, classes, 5), np.eye(5)[classes]
+    gains = move_gains(pairs, classes, bigrams @ membership, bigrams.T @ membership, bigrams.diagonal())
+    for unit in range(1, 12):
+        for target in range(1, 5):
+            moved = class_bigrams(bigrams, np.where(np.arange(12) == unit, target, classes), 5)
+            assert gains[unit, target] == pytest.approx(log_likelihood(moved) - log_likelihood(pairs))
+
+
 def test_rare_words_share_a_unit_by_their_ending():
     units = Units(words=pa.array([b"thing"]), endings=pa.array([b"ing", b"a"]))
     words = pa.array([b"thing", b"sing", b"ing", b"a", b"ha", b"other"])
