@@ -64,6 +64,10 @@ def scan_secrets(
     ``shapes``, with kind ``random`` last; those of different kinds may overlap. Of the tokens
     that are dismissed as not random, about ``false_discovery_rate`` at most are random after all.
 
+    A key may be joined to a prefix or a path. So a run is tested whole, and so is each of its parts
+    between ``/``, ``-`` and ``_`` that has ``least_token_length``, in its own encoding. The whole run
+    is reported if any of these passes as random.
+
     A null or empty text has no spans. Repeated rows and null ids each get their own row. Other
     columns are ignored. No rows give no rows.
     """
@@ -76,10 +80,14 @@ def scan_secrets(
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_or_empty().alias("text"))
     found = F.concat(*(shape.matches(F.col("text"), rank) for rank, shape in enumerate(shapes)))
     matches = texts.select("row", "doc_id", F.posexplode_outer(found)).select("row", "doc_id", "pos", "col.*")
-    matches = matches.withColumns({"length": F.length("match"), "token": F.when(is_token, F.col("match"))})
-    matches = stage(with_randomness(matches).drop("match", "token"), "matches")
-
-    matches = with_verdict(matches, false_discovery_rate).repartition("row")
+    matches = matches.withColumn("match_length", F.length("match"))
+    tokens = F.explode_outer(F.when(is_token, _run_and_parts(F.col("match"), least_token_length)))
+    tokens = matches.withColumn("token", tokens).drop("match").withColumn("length", F.length("token"))
+    tokens = stage(with_randomness(tokens).drop("token"), "matches")
+
+    tokens = with_verdict(tokens, false_discovery_rate).repartition("row")
+    matches = tokens.groupBy("row", "doc_id", "rank", "pos", "gap", "counts", F.col("match_length").alias("length"))
+    matches = matches.agg(F.bool_or("is_random").alias("is_random"))
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "rank").orderBy("pos"))
     span = F.expr("if(coalesce(is_random, counts), struct(end - length AS start, rank, end), NULL)")
     spans = matches.withColumn("end", end).groupBy("row", "doc_id")
@@ -90,3 +98,8 @@ def scan_secrets(
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     return spans.select("doc_id", F.transform("spans", named).alias("spans"))
+
+
+def _run_and_parts(run: Column, least: int) -> Column:
+    parts = F.regexp_extract_all(run, F.lit(f"[A-Za-z0-9+]{{{least},}}"), 0)
+    return F.when(run.rlike("[/_-]"), F.concat(F.array(run), parts)).otherwise(F.array(run))

@@ -97,6 +97,25 @@ def test_random_tokens_are_found_and_patterned_ones_are_not(spark):
     assert found <= set(secrets) and len(found) >= 0.98 * len(secrets)
 
 
+def test_keys_joined_to_a_prefix_or_path_are_found(spark):
+    draw, alphabets = random.Random(3), {encoding.name: "".join(encoding.classes) for encoding in ENCODINGS}
+    # Made-up keys in made-up surroundings.
+    forms = [
+        ("key-{}", "base36", 32),
+        ("example/services/incoming/webhooks/notifications/channel/{}", "base62", 24),
+        ("internationalization_{}_production_settings", "base32", 32),
+    ]
+    runs = [form.format("".join(draw.choices(alphabets[name], k=n))) for form, name, n in forms for _ in range(300)]
+    harmless = ["docs/internationalization/AbstractSingletonProxyFactoryBean", "key-" + "a1b2" * 10]
+    rows = [(doc_id, f"é {harmless[0]} {run} {harmless[1]}.") for doc_id, run in enumerate(runs)]
+    spans = scan_secrets(documents(spark, rows)).selectExpr("doc_id", "inline(spans)").where(f"kind = '{RANDOM}'")
+    spans = spans.collect()
+    assert all(rows[row.doc_id][1][row.start : row.end] == runs[row.doc_id] for row in spans)
+    assert len(set(spans)) == len(spans)
+    found = [sum(row.doc_id // 300 == form for row in spans) for form in range(len(forms))]
+    assert min(found) >= 0.98 * 300, found
+
+
 def test_p_values_of_random_tokens_are_about_uniform(spark):
     draw = random.Random(1)
     rows = [(kind.name, "".join(draw.choices("".join(kind.classes), k=200))) for kind in ENCODINGS for _ in range(300)]
