@@ -76,7 +76,8 @@ def fill_free_slots(people: DataFrame, bookings: DataFrame, by: Names, order_by:
         *quote_all(by), "arrived_so_far - waiting + nth AS _turn", f"day + (taken + nth - 1) div {capacity} AS day"
     )
     in_line = with_group_index(people, by, ["day", *as_names(order_by)], "_turn")
-    return in_line.drop("day").join(slots, [*by, "_turn"]).select(*quote_all(people.columns))
+    # Spark takes the slots for as small as the days they expand from, and would broadcast a row per person.
+    return in_line.drop("day").join(slots.hint("merge"), [*by, "_turn"]).select(*quote_all(people.columns))
 
 
 def _carries(blocks: DataFrame, queue: list[str]) -> DataFrame:
