@@ -22,11 +22,16 @@ def link_by_keys(holdings: DataFrame) -> DataFrame:
     ``node`` and ``component`` for the nodes that share a key with another. Each holder is tied only
     to its key's smallest holder, so a key with n holders makes n links and never all their pairs.
     """
+    return connected_components(key_links(holdings))
+
+
+def key_links(holdings: DataFrame) -> DataFrame:
+    """The links behind ``link_by_keys``: each ``node`` with the smallest holder, ``other``, of each key it shares."""
     key = [name for name in holdings.columns if name != "node"]
     holdings = pin(holdings)
     holders = holdings.groupBy(*key).agg(F.min("node").alias("other"), F.count("*").alias("_holders"))
     shared_keys = holders.where("_holders > 1").drop("_holders")
-    return connected_components(lookup_join(holdings, shared_keys, key).select("node", "other"))
+    return lookup_join(holdings, shared_keys, key).select("node", "other")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -17,19 +17,23 @@ work grows with the rows however many of them share a name or a contact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slot_planner.functions.columns import quote_all
 from slot_planner.functions.identity import home_key, person_key, phone_key, plain_text
 from slot_planner.operators.census import head_counts
-from slot_planner.operators.graphs import link_by_keys
-from slot_planner.operators.joins import lookup_join, with_shared_keys
+from slot_planner.operators.graphs import connected_components, key_links
+from slot_planner.operators.joins import lookup_join
 from slot_planner.scratch import pin, stage
+from slot_planner.tuning import MAX_SHARES, shuffle_partitions, small_rows
 
 NAME_PARTS = ("first_name", "last_name")
+RECORD_KEY = ["_fingerprint", "_digest"]
 # In a shorter name, one different letter more likely makes another name than a slip.
 MIN_LETTERS_FOR_TYPO = 5
+# A contact with this many holders in a sample is crowded: they are too many for one task.
+SAMPLED_CROWD = 50
 
 
 def match_people(roster: DataFrame) -> DataFrame:
@@ -37,49 +41,94 @@ def match_people(roster: DataFrame) -> DataFrame:
 
     ``listings`` counts the roster rows that equal the record, and ``person_rows`` those of its
     ``person_id``. ``keeps_slot`` is true for one record per person: the most complete with a city.
+
+    Matching works on names and hashes, and whole records are shuffled only once, at the end. In
+    return the roster must give the same rows every time it is read.
     """
     columns = quote_all(roster.columns)
-    records = head_counts(roster, roster.columns, "listings").withColumn("node", F.monotonically_increasing_id())
-    records = stage(records, "records")
-    holders = pin(_holders_of_shared_contacts(records))
-    linked = link_by_keys(_match_keys(pin(_with_whole_names(holders))))
+    candidates = stage(_candidates(roster), "candidates")
+    linked = connected_components(_links(_with_whole_names(_holders(candidates))))
 
     # Nodes are numbered anew in every run, so a person is named after a record's content instead.
-    record_id = F.md5(F.to_json(F.struct(*columns)))
-    gaps = F.expr(" + ".join(f"int({name} IS NULL)" for name in columns))
-    people = (
-        lookup_join(records, linked, "node")
-        .groupBy("component")
-        .agg(
-            F.min(F.struct(F.isnull("city"), gaps, record_id.alias("id"), "node")).alias("best"),
-            F.sum("listings").alias("person_rows"),
-        )
-        .select("component", "best.id", F.col("best.node").alias("best_node"), "person_rows")
+    members = lookup_join(candidates.drop("contacts", *NAME_PARTS), linked, "node", reused=True)
+    people = members.groupBy("component").agg(
+        F.min(F.struct("no_city", "gaps", "_digest", "node")).alias("best"), F.sum("listings").alias("person_rows")
+    )
+    matches = lookup_join(members, people, "component").selectExpr(
+        *RECORD_KEY, "best._digest AS best_digest", "person_rows", "best.node = node AS keeps_slot"
     )
-    return lookup_join(records, lookup_join(linked, people, "component"), "node", "left").select(
-        *columns,
+    records = (
+        roster.select(*_record_key(roster), F.struct(*columns).alias("record"))
+        .groupBy(*RECORD_KEY)
+        .agg(F.first("record").alias("record"), F.count("*").alias("listings"))
+    )
+    return records.join(matches.hint("merge"), RECORD_KEY, "left").selectExpr(
+        "record.*",
         "listings",
-        F.coalesce("id", record_id).alias("person_id"),
-        F.expr("coalesce(person_rows, listings) AS person_rows"),
-        F.expr("coalesce(best_node, node) = node AS keeps_slot"),
+        "lower(hex(coalesce(best_digest, _digest))) AS person_id",
+        "coalesce(person_rows, listings) AS person_rows",
+        "coalesce(keeps_slot, true) AS keeps_slot",
     )
 
 
-def _holders_of_shared_contacts(records: DataFrame) -> DataFrame:
-    """One row per named record and ``contact`` that another has too, with the name in plain form.
+def _record_key(roster: DataFrame) -> list[Column]:
+    """A quick 64-bit hash of a record, and a 128-bit digest. Together they identify it."""
+    columns = quote_all(roster.columns)
+    fingerprint = F.xxhash64(*columns, *map(F.isnull, columns))
+    return [fingerprint.alias("_fingerprint"), F.unhex(F.md5(F.to_json(F.struct(*columns)))).alias("_digest")]
 
-    The contact is a 64-bit hash of one contact, or of two if it ``is_pair``. A collision does harm
-    only between namesakes.
+
+def _candidates(roster: DataFrame) -> DataFrame:
+    """One ``node`` per named record with ``contacts`` that another has too, with the name in plain form.
+
+    Contacts are 64-bit hashes, and find their record by its fingerprint. A collision of either does
+    harm only between namesakes.
     """
-    phones = [phone_key(phone).cast("string") for phone in ("phone1", "phone2")]
-    contacts = F.array_distinct(F.array_compact(F.array(person_key(), *phones, home_key())))
-    holdings = pin(records.select("node", F.explode(contacts)).selectExpr("node", "xxhash64(col) AS contact"))
-    shared = with_shared_keys(holdings, "contact").groupBy("node").agg(F.collect_list("contact").alias("contacts"))
-    names = records.select("node", *(F.coalesce(plain_text(part), F.lit("")).alias(part) for part in NAME_PARTS))
+    holdings = _mark_crowded(_holdings(roster), _holdings(_sample(roster)))
+    # A crowded contact is taken as shared, so its holders need not meet.
+    holdings = holdings.withColumn("salt", F.when(F.col("crowded"), F.spark_partition_id()))
+    holders = Window.partitionBy("contact", "salt")
+    is_shared = F.min("_fingerprint").over(holders) < F.max("_fingerprint").over(holders)
+    shared = holdings.withColumn("shared", is_shared).where("shared OR salt IS NOT NULL")
+    shared = shared.groupBy("_fingerprint").agg(F.collect_set("contact").alias("contacts"))
+
+    facts = roster.select(
+        *_record_key(roster),
+        *(F.coalesce(plain_text(part), F.lit("")).alias(part) for part in NAME_PARTS),
+        F.isnull("city").alias("no_city"),
+        F.expr(" + ".join(f"int({name} IS NULL)" for name in quote_all(roster.columns))).alias("gaps"),
+    )
     return (
-        lookup_join(names, shared, "node")
+        lookup_join(facts, stage(shared, "shared"), "_fingerprint")
+        .groupBy(*facts.columns)
+        .agg(F.count("*").alias("listings"), F.first("contacts").alias("contacts"))
+        .withColumn("node", F.monotonically_increasing_id())
         .where("first_name <> '' OR last_name <> ''")
-        .withColumn("one", F.explode("contacts"))
+    )
+
+
+def _holdings(roster: DataFrame) -> DataFrame:
+    phones = [phone_key(phone).cast("string") for phone in ("phone1", "phone2")]
+    records = roster.select(*_record_key(roster), F.array(person_key(), *phones, home_key()).alias("contacts"))
+    holdings = records.select("_fingerprint", F.explode_outer("contacts")).where("col IS NOT NULL")
+    return holdings.selectExpr("_fingerprint", "xxhash64(col) AS contact")
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(min(1.0, SAMPLED_CROWD / small_rows(rows.sparkSession)), seed=0)
+
+
+def _mark_crowded(holders: DataFrame, sample: DataFrame) -> DataFrame:
+    """Add whether the ``contact`` is ``crowded``. That decides how its holders are dealt out, never who matches."""
+    crowds = head_counts(sample, "contact", "crowd").where(F.col("crowd") >= SAMPLED_CROWD)
+    crowds = F.broadcast(pin(crowds.orderBy(F.desc("crowd")).limit(MAX_SHARES)))
+    return holders.join(crowds, "contact", "left").withColumn("crowded", F.isnotnull("crowd")).drop("crowd")
+
+
+def _holders(candidates: DataFrame) -> DataFrame:
+    """One row per ``node`` and ``contact``, which is a hash of one shared contact, or of two if it ``is_pair``."""
+    return (
+        candidates.withColumn("one", F.explode("contacts"))
         .withColumn("other", F.explode("contacts"))
         .where("one <= other")
         .selectExpr("node", "xxhash64(one, other) AS contact", "one < other AS is_pair", *NAME_PARTS)
@@ -88,27 +137,44 @@ def _holders_of_shared_contacts(records: DataFrame) -> DataFrame:
 
 def _with_whole_names(holders: DataFrame) -> DataFrame:
     """Fill in an empty part of a name, if the holders with the same other part, or with none, agree on it."""
-    parts = holders.selectExpr(
-        "node", "contact", "stack(2, 1, first_name, last_name, 2, last_name, first_name) AS (part, text, other_text)"
-    )
+
+    def parts(rows: DataFrame) -> DataFrame:
+        both_ways = "stack(2, 1, first_name, last_name, 2, last_name, first_name) AS (part, text, other_text)"
+        return rows.selectExpr("node", "contact", both_ways)
+
+    is_whole = F.expr("first_name <> '' AND last_name <> ''")
+    lacking = holders.where(~is_whole)
+    asked = lookup_join(holders, lacking.select("contact").distinct(), "contact", "semi")
     key = ["contact", "part", "other_text"]
-    offered = parts.where("text <> ''").groupBy(*key).agg(F.min("text").alias("least"), F.max("text").alias("most"))
-    wanted = parts.where("text = ''").withColumn("other_text", F.explode(F.array("other_text", F.lit(""))))
+    offered = parts(asked).where("text <> ''").groupBy(*key)
+    offered = offered.agg(F.min("text").alias("least"), F.max("text").alias("most"))
+    wanted = parts(lacking).where("text = ''").withColumn("other_text", F.explode(F.array("other_text", F.lit(""))))
     agreed = lookup_join(wanted, offered, key).groupBy("node", "contact")
     agreed = agreed.agg(F.expr("if(min(least) = max(most), min(least), '') AS agreed"))
     filled = {part: F.expr(f"coalesce(nullif({part}, ''), agreed, '')") for part in NAME_PARTS}
-    return lookup_join(holders, agreed, ["node", "contact"], "left").withColumns(filled).drop("agreed")
+    completed = lookup_join(lacking, agreed, ["node", "contact"], "left", reused=True).withColumns(filled)
+    return holders.where(is_whole).unionByName(completed.drop("agreed"))
 
 
-def _match_keys(holders: DataFrame) -> DataFrame:
-    """One row per ``node``, shared ``contact`` and ``variant`` of the name.
+def _links(holders: DataFrame) -> DataFrame:
+    """Tie each ``node`` to the smallest ``other`` with the same contact and variant of the name.
 
-    Where all holders of a contact have the very same name, that name is the only variant needed.
+    A name has dozens of variants, so a contact's holders meet first, and their variants never leave
+    that task. Where they all have the very same name, it is the only variant needed. Only the
+    holders of a crowded contact are dealt out by variant.
     """
-    name = "xxhash64(first_name, last_name)"
-    contacts = holders.groupBy("contact").agg(F.expr(f"min({name}) < max({name}) AS varied"), F.expr("count(*) AS n"))
-    named = lookup_join(holders, contacts.where("n > 1").drop("n"), "contact")
-    first_names = named.select("*", F.posexplode(_spellings("first_name", "varied")).alias("slip", "first"))
+    holders = _mark_crowded(holders, _sample(holders))
+    name, of_contact = F.xxhash64(*NAME_PARTS), Window.partitionBy("contact")
+    together = holders.where("NOT crowded").repartition(shuffle_partitions(holders.sparkSession), "contact")
+    together = together.withColumn("varied", F.min(name).over(of_contact) < F.max(name).over(of_contact))
+    smallest = F.min("node").over(Window.partitionBy("contact", "variant"))
+    in_crowds = key_links(_match_keys(holders.where("crowded").withColumn("varied", F.lit(True))))
+    return _match_keys(together).select("node", smallest.alias("other")).union(in_crowds)
+
+
+def _match_keys(holders: DataFrame) -> DataFrame:
+    """One row per ``node``, ``contact`` and ``variant`` of the name. Only ``varied`` holders have several."""
+    first_names = holders.select("*", F.posexplode(_spellings("first_name", "varied")).alias("slip", "first"))
     names = first_names.withColumn("last", F.explode(_spellings("last_name", "varied AND (is_pair OR slip = 0)")))
     return names.selectExpr("node", "contact", "xxhash64(least(first, last), greatest(first, last)) AS variant")
 
