@@ -12,19 +12,20 @@ from slot_planner.tuning import shuffle_partitions, small_rows
 
 
 def expand_range(
-    table: DataFrame, first: Column | str | int, last: Column | str | int, name: str
+    table: DataFrame, first: Column | str | int, last: Column | str | int, name: str, partitions: int | None = None
 ) -> DataFrame:
     """Repeat each row for every number from ``first`` to ``last``, which becomes column ``name``.
 
     An empty range gives no row. Ranges are cut into chunks that are dealt out to all tasks before
     they expand, so one long range neither builds a long array nor keeps a single task busy.
+    There are as many tasks as ``partitions``, by default the session's number for a shuffle.
     """
     chunk_rows = small_rows(table.sparkSession)
     bounds = {"_from": as_column(first).cast("long"), "_to": as_column(last).cast("long")}
     return (
         table.withColumns(bounds)
         .withColumn("_chunk", F.expr(f"explode(if(_from <= _to, sequence(_from, _to, {chunk_rows}), NULL))"))
-        .repartition(shuffle_partitions(table.sparkSession))
+        .repartition(partitions or shuffle_partitions(table.sparkSession))
         .withColumn(name, F.expr(f"explode(sequence(_chunk, least(_chunk + {chunk_rows - 1}, _to)))"))
         .drop("_from", "_to", "_chunk")
     )

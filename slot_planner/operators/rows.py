@@ -5,20 +5,23 @@ from __future__ import annotations
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slot_planner.arguments import Names, as_names, require_columns, require_whole_number
 from slot_planner.functions.columns import comparable_columns, quote_all
 from slot_planner.operators.joins import scatter_key
 from slot_planner.operators.ranges import expand_range
-from slot_planner.tuning import shuffle_partitions, small_rows
+from slot_planner.tuning import MAX_SHARES, shuffle_partitions, small_rows
 from slot_planner.views import named
 
 DEFAULT_COPIES = 100
 DEFAULT_PREVIEW_ROWS = 20
 # A row's copies go to this many partitions, or to more if a partition would have too few rows to mix.
 USUAL_HANDS, LEAST_HANDS_PER_PARTITION = 8, 1000
+# So many copies are mixed in memory, and stem from few enough rows for a file's dictionaries to hold their values.
+COPIES_PER_PARTITION = 200_000
+PARTITIONS_PER_DEALER = 32
 
 
 def replicate(
@@ -46,11 +49,14 @@ def _scattered_copies(rows: DataFrame, copies: int, seed: int) -> DataFrame:
     """Deal each row's copies in a few hands to evenly spaced partitions, from a random one on, and mix them there.
 
     A row travels once for each hand and is copied on arrival, so a larger cluster shuffles no more
-    of a large table. There is no global sort, and so no sampling pass.
+    of a large table. There is no global sort, and so no sampling pass. More copies make more
+    partitions instead of larger ones, which would spill while they are mixed.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    hands = _hands_per_row(rows, copies, partitions)
-    dealt = expand_range(rows.withColumn("_first", F.pmod(scatter_key(rows), partitions)), 0, hands - 1, "_hand")
+    total, least = rows.count(), shuffle_partitions(rows.sparkSession)
+    partitions = max(least, min(ceil(total * copies / COPIES_PER_PARTITION), MAX_SHARES))
+    hands = _hands_per_row(rows.sparkSession, total, copies, partitions)
+    started = rows.withColumn("_first", F.pmod(scatter_key(rows), partitions))
+    dealt = expand_range(started, 0, hands - 1, "_hand", max(least, partitions // PARTITIONS_PER_DEALER))
     partition = F.expr(f"int((_first + _hand * {partitions} div {hands}) % {partitions})")
     return (
         dealt.repartitionById(partitions, partition)
@@ -60,13 +66,13 @@ def _scattered_copies(rows: DataFrame, copies: int, seed: int) -> DataFrame:
     )
 
 
-def _hands_per_row(rows: DataFrame, copies: int, partitions: int) -> int:
+def _hands_per_row(spark: SparkSession, total: int, copies: int, partitions: int) -> int:
     """As few as keep each hand short and each partition well mixed."""
     most = min(partitions, copies)
     if most <= USUAL_HANDS:
         return most
-    to_stay_short = ceil(copies / small_rows(rows.sparkSession))
-    to_mix_well = ceil(LEAST_HANDS_PER_PARTITION * partitions / max(rows.count(), 1))
+    to_stay_short = ceil(copies / small_rows(spark))
+    to_mix_well = ceil(LEAST_HANDS_PER_PARTITION * partitions / max(total, 1))
     return min(most, max(USUAL_HANDS, to_stay_short, to_mix_well))
 
 

@@ -97,6 +97,13 @@ def test_more_partitions_do_not_make_a_large_table_travel_more(spark):
     assert placed.groupby("partition").size().max() < 1.2 * len(placed) / 32
 
 
+def test_more_copies_make_more_partitions_instead_of_larger_ones(spark):
+    copied = replicate(spark.range(40_000), append=True).withColumn("partition", F.spark_partition_id()).toPandas()
+    assert copied.groupby("partition").size().max() < 220_000
+    assert len(copied) == (copied.id * 101 + copied.copy_id).nunique() == 40_000 * 101
+    assert (copied.id.diff() == 0).mean() < 0.001
+
+
 def test_a_small_table_is_mixed_in_every_one_of_many_partitions(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         placed = bag(replicate(spark.range(10)), "id", F.spark_partition_id())
