@@ -38,18 +38,23 @@ class Blocks:
     def units(self, block: int) -> np.ndarray:
         return np.arange(block, self.n_units, self.count)
 
-    def pieces(self, before: np.ndarray, after: np.ndarray, times: int = 1) -> pa.RecordBatch:
-        """Packed rows that count each of one or more bigrams so many ``times``."""
+    def pieces(self, before: np.ndarray, after: np.ndarray, times: np.ndarray | None = None) -> pa.RecordBatch:
+        """Packed rows that count each of one or more bigrams once, or its own number of ``times``."""
         span = 2 * (self.n_units // self.count + 1) * self.n_units
 
         def keys_of(units: np.ndarray, side: int, neighbours: np.ndarray) -> np.ndarray:
             places, blocks = np.divmod(units.astype(np.int64), self.count)
             return blocks * span + (2 * places + side) * self.n_units + neighbours
 
-        keys, counts = np.unique([keys_of(before, 0, after), keys_of(after, 1, before)], return_counts=True)
+        keys = np.concatenate([keys_of(before, 0, after), keys_of(after, 1, before)])
+        if times is None:
+            keys, counts = np.unique(keys, return_counts=True)
+        else:
+            keys, places = np.unique(keys, return_inverse=True)
+            counts = np.bincount(places, np.tile(times, 2)).astype(np.int64)
         blocks, keys = np.divmod(keys, span)
         cuts = pairwise([0, *(np.flatnonzero(np.diff(blocks)) + 1), len(keys)])
-        return pa.RecordBatch.from_pylist([_pack(blocks[a], keys[a:b], times * counts[a:b]) for a, b in cuts])
+        return pa.RecordBatch.from_pylist([_pack(blocks[a], keys[a:b], counts[a:b]) for a, b in cuts])
 
     def profiles(self, row: dict, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each unit of a row's block: its successors by class, its predecessors, and how often it repeats."""

@@ -29,6 +29,7 @@ from slot_planner.llm.batches import Words, chunks, map_column, positions_in, re
 from slot_planner.llm.columns import text_or_empty
 from slot_planner.llm.contexts import PACKED, Blocks, merge_pieces, pair_counts, refine_classes
 from slot_planner.llm.exchange import BOUNDARY, exchange_classes
+from slot_planner.llm.spots import changed_bigrams, collect_found, spots_of
 from slot_planner.operators.numbering import with_row_index
 from slot_planner.scratch import stage, workspace
 
@@ -39,7 +40,8 @@ SEED_WORDS = 1280
 # Taken off each word's count. A class spreads it evenly over its words and as many unknown ones.
 DISCOUNT = 0.75
 
-TERMS = "word binary, times long, n_tokens long, n_known long, base_score double, score double"
+OWN_SUMS = "n_tokens long, n_known long, base_score double, score double"
+TERMS = f"word binary, times long, spots binary, own struct<{OWN_SUMS}>"
 
 
 @dataclass(frozen=True)
@@ -52,14 +54,16 @@ class Units:
     def __len__(self) -> int:
         return 2 + len(self.endings) + len(self.words)
 
-    def of(self, words: pa.Array) -> np.ndarray:
-        own = positions_in(words, self.words)
+    def of(self, words: pa.Array, places: np.ndarray | None = None) -> np.ndarray:
+        """The unit of each word. A caller may know their ``places`` in a list that starts with ``self.words``."""
+        places = positions_in(words, self.words) if places is None else places
         endings = pc.binary_replace_slice(words, 0, -ENDING_BYTES, b"")
-        return 2 + np.where(own >= 0, len(self.endings) + own, positions_in(endings, self.endings))
+        is_listed = (places >= 0) & (places < len(self.words))
+        return 2 + np.where(is_listed, len(self.endings) + places, positions_in(endings, self.endings))
 
-    def bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def bigrams(self, words: Words, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """For each token, which is a word or the end of a text: the unit before it, and its own."""
-        units = np.insert(self.of(words.distinct)[words.codes], words.offsets[1:], BOUNDARY)
+        units = np.insert(self.of(words.distinct, places)[words.codes], words.offsets[1:], BOUNDARY)
         return np.roll(units, 1), units
 
 
@@ -69,6 +73,7 @@ class ClassModel:
 
     A word of over ``LONGEST_SPELT_WORD`` bytes is listed by its digest. If words outside ``frequent``
     are units too, ``further_units`` has each such ``word`` with its ``unit``, numbered on from ``units``.
+    The vocabulary then has that column as well, so that one lookup gives both count and unit.
     """
 
     vocabulary: DataFrame
@@ -129,8 +134,11 @@ def fit_class_model(
     further = None
     if word_units is None and n_common > len(common):
         is_carried = F.col("count") >= frequent["count"][-1].as_py() if len(frequent) else F.lit(False)
-        further = with_row_index(vocabulary.where(is_common & ~is_carried).select("word"), name="unit")
+        is_further = is_common & ~is_carried
+        further = with_row_index(vocabulary.where(is_further), name="unit", total=n_common - len(common))
         further = stage(further.withColumn("unit", F.col("unit") + len(units) - 1), "units")
+        vocabulary = vocabulary.where(~is_further).unionByName(further, allowMissingColumns=True)
+        further = further.drop("count")
 
     seeds = replace(units, words=units.words[:SEED_WORDS])
     seed_units = _seed_units(seeds, units, further)
@@ -159,15 +167,16 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         "base_score": times * F.log10(count + 1),
         "score": times * F.log10(F.greatest(count - DISCOUNT, F.lit(0)) + DISCOUNT / 2),
     }
-    sums = (
-        terms.join(model.vocabulary, "word", "left")
-        .groupBy("doc_id", "text_hash")
-        .agg(
-            F.count("n_tokens").alias("repeats"),
-            F.max("n_tokens").alias("n_tokens"),
-            *(F.sum(F.coalesce(name, term)).alias(name) for name, term in from_vocabulary.items()),
-        )
-    )
+    totals = [
+        F.count("own").alias("repeats"),
+        F.max("own.n_tokens").alias("n_tokens"),
+        *(F.sum(F.coalesce(f"own.{name}", term)).alias(name) for name, term in from_vocabulary.items()),
+    ]
+    by_text = terms.join(model.vocabulary, "word", "left").groupBy("doc_id", "text_hash")
+    if model.further_units is None:
+        sums = by_text.agg(*totals)
+    else:
+        sums = _rescore_further_words(by_text.agg(*totals, collect_found()), model)
     distinct_tokens = model.n_words + (model.n_texts > 0)
     base_divisor = F.col("n_tokens") * float(np.log10(model.n_tokens + distinct_tokens + 1))
     return sums.withColumn("repeat", F.expr("explode(sequence(1L, repeats))")).select(
@@ -198,56 +207,51 @@ def _count_bigrams(texts: DataFrame, units: Units, further: DataFrame | None, bl
 
     def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield blocks.pieces(batch["before"].to_numpy(), batch["after"].to_numpy(), times=-1)
-            yield blocks.pieces(batch["own_before"].to_numpy(), batch["own_after"].to_numpy())
+            owners, assumed, true = changed_bigrams(batch["found"])
+            copies = batch["copies"].to_numpy()[owners]
+            yield blocks.pieces(*np.hstack([assumed, true]), times=np.concatenate([-copies, copies]))
 
     pieces = texts.mapInArrow(count, PACKED)
     if further is not None:
-        pieces = pieces.union(_further_bigrams(texts, units, further).mapInArrow(correct, PACKED))
+        pieces = pieces.union(_further_words(texts, units, further).mapInArrow(correct, PACKED))
     return merge_pieces(pieces)
 
 
-def _further_bigrams(texts: DataFrame, units: Units, further: DataFrame) -> DataFrame:
-    """Each bigram with a further word, beside its text's other columns.
-
-    ``before`` and ``after`` are the units that a task takes it for, ``own_before`` and ``own_after`` its true ones.
-    """
+def _further_words(texts: DataFrame, units: Units, further: DataFrame) -> DataFrame:
+    """For each distinct text with further words: these as ``found``, and its number of ``copies``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = _short_words(chunk["text"])
-            carried = positions_in(words.distinct, units.words) >= 0
-            codes = np.insert(np.where(carried[words.codes], -1, words.codes), words.offsets[1:], -1)
-            codes = np.stack([np.roll(codes, 1), codes])
-            unsure = (codes >= 0).any(axis=0)
-            owners = np.repeat(np.arange(len(chunk)), words.counts + 1)[unsure]
-            keys = [key.take(owners) for key in chunk.drop_columns("text").columns]
-            spelt = [words.distinct.take(pa.array(side, mask=side < 0)) for side in codes[:, unsure].copy()]
-            taken_for = [side[unsure].astype(np.int64) for side in units.bigrams(words)]
-            yield pa.record_batch([*keys, *taken_for, *spelt], schema.names)
-
-    added = StructType.fromDDL("before long, after long, word_before binary, word_after binary")
-    schema = StructType([*texts.drop("text").schema, *added])
-    bigrams = texts.mapInArrow(split, schema)
-    for side, other in (("before", "after"), ("after", "before")):
-        # A carried word is not looked up. A space and its neighbour match nothing, and make no hot key.
-        bigrams = bigrams.withColumn("word", F.expr(f"coalesce(word_{side}, concat(X'20', word_{other}))"))
-        bigrams = bigrams.join(further, "word", "left").withColumn(f"own_{side}", F.coalesce("unit", side)).drop("unit")
-    return bigrams.where("own_before != before OR own_after != after").drop("word", "word_before", "word_after")
+            places = positions_in(words.distinct, units.words)
+            owners, missing, _, spots = spots_of(words, places < 0, units.bigrams(words, places)[1])
+            yield pa.record_batch([*chunk.drop_columns("text").take(owners).columns, missing, spots], schema.names)
+
+    keyed = texts.selectExpr("xxhash64(text) AS text_hash", "hash(text) AS second_hash", "text")
+    schema = StructType([*keyed.drop("text").schema, *StructType.fromDDL("word binary, spots binary")])
+    # Spark cannot tell how many rows the tasks make, and must not broadcast them.
+    found = keyed.mapInArrow(split, schema).join(further.hint("shuffle_hash"), "word")
+    found = found.groupBy("text_hash", "second_hash").agg(collect_found(), F.count("*").alias("lookups"))
+    return found.selectExpr("found", "lookups div size(found) AS copies")
+
+
+def _steps(model: ClassModel) -> np.ndarray:
+    """For each pair of classes, the log10 probability of a token, but for its word's discounted count."""
+    # An emission is a discounted count over the class's size. The end is all that its class emits.
+    class_sizes = np.maximum(model.class_bigrams.sum(axis=0), 1)
+    class_sizes[BOUNDARY] = 1
+    return np.log10(model.transitions() / class_sizes)
 
 
 def _terms(texts: DataFrame, model: ClassModel) -> DataFrame:
     """For each text a row with all that a task can sum up itself, and one for each word that it does not carry.
 
-    A task scores a further word in the class of its ending, so each bigram with one adds a correction.
+    A task scores such a word in the class of its ending. If it may have its own, its ``spots`` go with it.
     """
     frequent_words = _as_binary(model.frequent["word"])
     frequent_counts = np.append(model.frequent["count"].to_numpy(), 0)
-    units, classes, n_texts = model.units, model.classes, model.n_texts
-    # An emission is a discounted count over the class's size. The end is all that its class emits.
-    class_sizes = np.maximum(model.class_bigrams.sum(axis=0), 1)
-    class_sizes[BOUNDARY] = 1
-    steps = np.log10(model.transitions() / class_sizes)
+    units, classes, n_texts, steps = model.units, model.classes, model.n_texts, _steps(model)
+    needs_spots = model.further_units is not None
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -255,41 +259,38 @@ def _terms(texts: DataFrame, model: ClassModel) -> DataFrame:
             places = positions_in(words.distinct, frequent_words)
             counts, carried = frequent_counts[places], places >= 0
 
-            before, after = units.bigrams(words)
+            before, after = (classes[side] for side in units.bigrams(words, places))
             token_offsets = words.offsets + np.arange(len(words.offsets))
-            score = reduce_runs(np.add, steps[classes[before], classes[after]], token_offsets, np.float64)
+            score = reduce_runs(np.add, steps[before, after], token_offsets, np.float64)
             score += words.total(np.log10(np.where(carried, counts - DISCOUNT / 2, 1)), np.float64)
             base_score = words.total(np.log10(counts + 1), np.float64) + np.log10(n_texts + 1)
             # No word holds a space, so these rows match nothing in the join, and yet spread evenly in it.
             no_word = pc.binary_join_element_wise(*(key.cast(pa.string()).fill_null("") for key in keys.columns), " ")
             own_sums = [words.counts + 1, words.total(carried) + (n_texts > 0), base_score, score]
-            no_times = pa.nulls(len(chunk), pa.int64())
-            totals = pa.record_batch([*keys.columns, no_word.cast(pa.binary()), no_times, *own_sums], schema.names)
-            yield totals
+            own = pa.StructArray.from_arrays(own_sums, schema["own"].dataType.names)
+            no_lookup = [no_word.cast(pa.binary()), pa.nulls(len(chunk), pa.int64()), pa.nulls(len(chunk), pa.binary())]
+            yield pa.record_batch([*keys.columns, *no_lookup, own], schema.names)
+
+            owners, missing, times, spots = spots_of(words, ~carried, after)
+            lookups = [missing, times, spots if needs_spots else pa.nulls(len(owners), pa.binary())]
+            yield pa.record_batch([*keys.take(owners).columns, *lookups, pa.nulls(len(owners), own.type)], schema.names)
+
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(TERMS)])
+    return texts.mapInArrow(split, schema)
 
-            missing = (words.owners << 32 | words.codes)[~carried[words.codes]]
-            missing, times = np.unique(missing, return_counts=True)
-            no_sums = [pa.nulls(len(missing), column.type) for column in totals.columns[-len(own_sums) :]]
-            lookups = [*keys.take(missing >> 32).columns, words.distinct.take(missing & 0xFFFFFFFF), times]
-            yield pa.record_batch([*lookups, *no_sums], schema.names)
+
+def _rescore_further_words(sums: DataFrame, model: ClassModel) -> DataFrame:
+    """Set each ``score`` right for the words that were ``found`` to have a class of their own."""
+    classes, steps = model.classes, _steps(model)
 
     def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["before", "after", "own_before", "own_after"]
-        for batch in batches:
-            before, after, own_before, own_after = (classes[batch[name].to_numpy()] for name in names)
-            change = steps[own_before, own_after] - steps[before, after]
-            yield batch.drop_columns(names).append_column("score", pa.array(change))
+        for batch in filter(len, batches):
+            owners, assumed, true = changed_bigrams(batch["found"], classes)
+            change = np.bincount(owners, steps[*true] - steps[*assumed], len(batch))
+            score = pa.array(batch["score"].to_numpy() + batch["repeats"].to_numpy() * change)
+            yield batch.drop_columns(["found", "score"]).append_column("score", score)
 
-    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(TERMS)])
-    terms = texts.mapInArrow(split, schema)
-    if model.further_units is None:
-        return terms
-    corrections = _further_bigrams(texts, units, model.further_units)
-    corrections = corrections.mapInArrow(correct, StructType([*texts.drop("text").schema, schema["score"]]))
-    return terms.unionByName(
-        corrections.withColumn("word", F.expr("binary(concat_ws(' ', doc_id, text_hash, score))")),
-        allowMissingColumns=True,
-    )
+    return sums.mapInArrow(correct, StructType([*sums.drop("found", "score").schema, sums.schema["score"]]))
 
 
 def _short_words(texts: pa.Array) -> Words:

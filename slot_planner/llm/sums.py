@@ -8,9 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from slot_planner.llm.batches import binary_as_rows, rows_as_binary
-
 MATRIX_ROWS = "line long, cells binary"
+CODEC = "lz4_raw"
 
 Accumulator = Callable[[np.ndarray, pa.RecordBatch], None]
 
@@ -19,12 +18,13 @@ def sum_over_partitions(table: DataFrame, shape: tuple[int, int], accumulate: Ac
     """The matrix of doubles that results if ``accumulate(matrix, batch)`` adds every batch of a table.
 
     Each task fills a matrix of its own. These are shuffled line by line and added in parallel, so
-    the caller receives a single matrix however many tasks there are.
+    the caller receives a single matrix however many tasks there are. Lines travel compressed, since
+    those of a matrix of counts are mostly zeros.
     """
 
     def add_lines(matrix: np.ndarray, batch: pa.RecordBatch) -> None:
-        for line, cells in zip(batch["line"].to_numpy(), binary_as_rows(batch["cells"], np.float64)):
-            matrix[line] += cells
+        for line, cells in zip(batch["line"].to_numpy(), batch["cells"].to_pylist()):
+            matrix[line] += np.frombuffer(pa.decompress(cells, matrix[line].nbytes, CODEC), np.float64)
 
     def total(batches: Iterable[pa.RecordBatch], add: Accumulator) -> np.ndarray:
         matrix = np.zeros(shape)
@@ -35,7 +35,8 @@ def sum_over_partitions(table: DataFrame, shape: tuple[int, int], accumulate: Ac
 
     def used_lines(matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
         lines = np.flatnonzero(matrix.any(axis=1))
-        yield pa.record_batch({"line": lines, "cells": rows_as_binary(matrix[lines])})
+        cells = [pa.compress(matrix[line].tobytes(), CODEC, asbytes=True) for line in lines]
+        yield pa.record_batch({"line": lines, "cells": pa.array(cells, pa.binary())})
 
     partial = table.mapInArrow(lambda batches: used_lines(total(batches, accumulate)), MATRIX_ROWS)
     summed = partial.repartition("line").mapInArrow(lambda batches: used_lines(total(batches, add_lines)), MATRIX_ROWS)

@@ -1,7 +1,9 @@
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 from math import log10
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,8 @@ import pytest
 from slot_planner.llm import queries
 from slot_planner.llm.exchange import BOUNDARY, class_bigrams, exchange_classes, log_likelihood, move_gains
 from slot_planner.llm.language_model import DISCOUNT, Units, fit_class_model, score_texts
-from tests.helpers import nulls_first
+from slot_planner.llm.sums import sum_over_partitions
+from tests.helpers import nulls_first, physical_plan
 from tests.llm.corpus import ODD_DOCUMENTS, documents, lower_ascii, words_of
 
 END = None
@@ -98,6 +101,54 @@ def test_words_that_tasks_do_not_carry_are_placed_and_scored_alike(spark, odd_do
     assert scores[1] == pytest.approx(scores[0], rel=1e-9)
 
 
+def test_one_lookup_places_uncarried_words_in_runs_and_in_copied_texts(spark):
+    draw = random.Random(1)
+    words = ["the"] * 30 + [f"w{number}" for number in range(40)] * 2 + [f"rare{number}" for number in range(40)]
+    texts = [" ".join(draw.choices(words, k=draw.randrange(30))) for _ in range(60)] + ["w1", "w1 w1 w1", "the", None]
+    rows = [*enumerate(texts), *list(enumerate(texts))[::3], *[(None, texts[1])] * 5]
+    docs = documents(spark, rows).repartition(3)
+    whole, joined = (fit_class_model(docs, n_classes=4, max_sweeps=1, carried_words=n) for n in (1000, 1))
+    unit_of = {bytes(row.word): row.unit for row in joined.further_units.collect()}
+    assert len(unit_of) == len(whole.units.words) - 1 > 30
+
+    def class_of(token):
+        if token is END:
+            return BOUNDARY
+        word = pa.array([token], pa.binary())
+        return joined.classes[unit_of.get(word[0].as_py(), joined.units.of(word)[0])]
+
+    pairs = np.zeros((4, 4))
+    for _, text in rows:
+        classes = [BOUNDARY, *map(class_of, tokens_of(text))]
+        np.add.at(pairs, (classes[:-1], classes[1:]), 1)
+    assert (pairs == joined.class_bigrams).all()
+
+    same_classes = np.append(joined.classes[: len(joined.units) - 1], [*map(class_of, whole.units.words.to_pylist())])
+    expected = score_texts(docs, replace(whole, classes=same_classes, class_bigrams=pairs))
+    scored = score_texts(docs, joined)
+    assert physical_plan(scored).count("Join [word") == 1
+    in_order = (sorted(side.collect(), key=nulls_first) for side in (scored, expected))
+    for row, expected_row in zip(*in_order, strict=True):
+        assert row[0] == expected_row[0] and row[1:] == pytest.approx(expected_row[1:], rel=1e-9)
+
+
+def test_a_sparse_matrix_of_counts_reaches_the_caller_compressed(spark):
+    def add(matrix, batch):
+        np.add.at(matrix, (batch["id"].to_numpy() % 500, batch["id"].to_numpy() % 500), 1)
+
+    rows, received = spark.range(1500), []
+    to_arrow = type(rows).toArrow
+
+    def receive(table):
+        received.append(to_arrow(table))
+        return received[-1]
+
+    with patch.object(type(rows), "toArrow", receive):
+        matrix = sum_over_partitions(rows, (500, 500), add)
+    assert (matrix == 3 * np.eye(500)).all()
+    assert 0 < sum(table.nbytes for table in received) < matrix.nbytes / 10
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     bigrams = np.random.default_rng(0).poisson(2, (12, 12)).astype(float)
     bigrams += bigrams.T + 7 * np.roll(np.eye(12), 1, axis=1)
