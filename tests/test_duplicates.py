@@ -10,7 +10,6 @@ from slot_planner import replicate
 from slot_planner.plans.schedules import distinct_people_schedule
 from slot_planner.queries.roster import fuzzy_person_match
 from slot_planner.roster.matching import match_people
-from slot_planner.scratch import shared_folder
 from slot_planner.sources.tables import ROSTER_COLUMNS, read_table
 from tests.helpers import bag, read_rows, table
 
@@ -70,15 +69,17 @@ def test_strangers_on_a_phone_do_not_change_who_is_matched(spark):
     assert labels_by_person(match_people(table(spark, rows, "employees"))) == expected
 
 
-def test_the_spellings_of_housemates_are_not_written_out(spark):
+def test_the_spellings_of_housemates_are_not_written_out(spark, tmp_path, monkeypatch):
     draw = random.Random(0)
     names = [["".join(draw.choices(ascii_lowercase, k=9)) for _ in range(2)] for _ in range(6000)]
     homes = [{"address": f"{home} Elm Way", "zip": "01234", "phone1": f"010-555-{home:04}"} for home in range(2000)]
     rows = [record(str(number), *name, **homes[number // 3]) for number, name in enumerate(names)]
 
     def stored_bytes():
-        return sum(file.stat().st_size for file in Path(urlparse(shared_folder(spark)).path).rglob("part-*"))
+        folders = (tmp_path, Path(urlparse(spark.sparkContext.getCheckpointDir()).path))
+        return sum(file.stat().st_size for folder in folders for file in folder.rglob("part-*"))
 
+    monkeypatch.setattr("slot_planner.scratch.shared_folder", lambda _: str(tmp_path))
     before = stored_bytes()
     assert match_people(table(spark, rows, "employees")).where("keeps_slot").count() == len(rows)
     assert 0 < stored_bytes() - before < 200 * len(rows)
