replicate_append: let a row's copies share one shuffle

Symptom: replicate_append wrote 227 MB of shuffle for a table of 150,000 changes, about 10 MB.
Evidence: A row was written once for each of the 8 partitions that get its copies; that stage turned 150,000 rows into 1,200,000 and wrote 202 MB.
Fix: Shuffle each row into one random pile that those 8 partitions all read, so copies are scattered as widely as before. roster_replicate and the drive's roster view share the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1043 -> 998 s, shuffle 2.30 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 6256 -> 5141 s, shuffle 13.91 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 143 -> 176 MB; with hot keys, at 1 GB of input CPU 1254 -> 1060 s, shuffle 2.28 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -46,26 +46,44 @@ def replicate(
 
 
 def _scattered_copies(rows: DataFrame, copies: int, seed: int) -> DataFrame:
-    """Deal each row's copies in a few hands to evenly spaced partitions, from a random one on, and mix them there.
+    """Deal each row's copies in a few hands to partitions all over the result, and mix them there.
 
-    A row travels once for each hand and is copied on arrival, so a larger cluster shuffles no more
-    of a large table. There is no global sort, and so no sampling pass. More copies make more
-    partitions instead of larger ones, which would spill while they are mixed.
+    A row is copied on arrival, so a larger cluster shuffles no more of a large table. There is no
+    global sort, and so no sampling pass. More copies make more partitions instead of larger ones,
+    which would spill while they are mixed.
     """
     total, least = rows.count(), shuffle_partitions(rows.sparkSession)
     partitions = max(least, min(ceil(total * copies / COPIES_PER_PARTITION), MAX_SHARES))
     hands = _hands_per_row(rows.sparkSession, total, copies, partitions)
-    started = rows.withColumn("_first", F.pmod(scatter_key(rows), partitions))
-    dealt = expand_range(started, 0, hands - 1, "_hand", max(least, partitions // PARTITIONS_PER_DEALER))
-    partition = F.expr(f"int((_first + _hand * {partitions} div {hands}) % {partitions})")
     return (
-        dealt.repartitionById(partitions, partition)
-        .withColumn("copy_id", F.expr(f"explode(sequence(_hand, {copies - 1}, {hands}))"))
-        .drop("_first", "_hand")
+        _deal_hands(rows, hands, partitions, seed)
+        .withColumn("copy_id", F.expr(f"explode(if(_hand < {hands}, sequence(_hand, {copies - 1}, {hands}), NULL))"))
+        .drop("_hand")
         .sortWithinPartitions(F.rand(seed))
     )
 
 
+def _deal_hands(rows: DataFrame, hands: int, partitions: int, seed: int) -> DataFrame:
+    """Put each row in ``hands`` of the ``partitions``, numbered by ``_hand``. Both counts may be rounded up.
+
+    Rows are shuffled into random piles, and each pile is read by several evenly spaced partitions.
+    These share one shuffle, so a row is written to a single pile unless it has unusually many hands.
+    """
+    piles_per_row = ceil(hands / USUAL_HANDS)
+    readers = ceil(hands / piles_per_row)
+    piles = ceil(partitions / readers)
+    dealers = max(shuffle_partitions(rows.sparkSession), partitions // PARTITIONS_PER_DEALER)
+    started = rows.withColumn("_first", F.pmod(scatter_key(rows), piles))
+    dealt = expand_range(started, 0, piles_per_row - 1, "_hand", dealers)
+    pile = F.expr(f"int((_first + _hand * {piles} div {piles_per_row}) % {piles})")
+    # Spark runs a union of single partitions as one task, so a lone pile gets an empty neighbour.
+    piled = dealt.repartitionById(max(piles, 2), pile).drop("_first")
+    # Rows start their hands at different readers, or a copy's number would tell its place in the result.
+    turn = F.pmod(F.xxhash64(F.lit(seed), *quote_all(comparable_columns(rows.schema))), readers)
+    taken = [F.col("_hand") * readers + (turn + reader) % readers for reader in range(readers)]
+    return union_all(*(piled.withColumn("_hand", hand) for hand in taken))
+
+
 def _hands_per_row(spark: SparkSession, total: int, copies: int, partitions: int) -> int:
     """As few as keep each hand short and each partition well mixed."""
     most = min(partitions, copies)

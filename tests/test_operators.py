@@ -1,6 +1,7 @@
 """Ranks, lookup joins, ranges, copies and random orders."""
 
 import math
+import uuid
 from collections import Counter
 from itertools import pairwise
 from statistics import fmean
@@ -17,7 +18,7 @@ from slot_planner.operators.rows import USUAL_HANDS, first_per_key
 from slot_planner.operators.shuffling import permute_numbers
 from slot_planner.scratch import pin, stage, workspace
 from slot_planner.tuning import DEFAULT_SMALL_ROWS
-from tests.helpers import bag, physical_plan, roster_of, session_settings, table
+from tests.helpers import bag, physical_plan, roster_of, session_settings, shuffled_rows, table
 
 
 def test_ties_share_a_rank_and_null_is_ranked(spark):
@@ -110,6 +111,36 @@ def test_a_small_table_is_mixed_in_every_one_of_many_partitions(spark):
     assert len(placed) == 10 * 32
 
 
+def test_the_hands_of_a_row_share_one_shuffle(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert shuffled_rows(spark, replicate(spark.range(5000), append=True).toArrow) <= 2 * 5000
+
+
+@pytest.mark.parametrize("partitions", [8, 12, 32])
+def test_neither_a_row_nor_its_copy_number_tells_its_place(spark, partitions):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        copied = replicate(spark.range(5000)).withColumn("partition", F.spark_partition_id()).toPandas()
+    assert set(copied.groupby("id").partition.nunique()) == {USUAL_HANDS}
+    for _, quarter in copied.groupby(copied.index * 4 // len(copied)):
+        assert (quarter.id.nunique(), quarter.copy_id.nunique()) == (5000, 100)
+        assert quarter.copy_id.value_counts().between(1100, 1400).all()
+
+
+@pytest.mark.parametrize(("partitions", "copies"), [(1, 5), (9, 9), (12, 1), (17, 100), (40, 19)])
+def test_odd_rows_get_every_copy_when_hands_and_partitions_do_not_divide(spark, partitions, copies):
+    rows = [("a", 1), ("a", 1), ("", 1), (None, 2), (None, None)]
+    frame = table(spark, rows, "text string, number int").toDF("odd.text", "number")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        assert bag(replicate(frame, copies)) == Counter((*row, copy_id) for row in rows for copy_id in range(copies))
+        assert replicate(frame.where("number > 2"), copies).collect() == []
+
+
+def test_copies_agree_even_if_the_table_differs_each_time_it_is_read(spark):
+    drawn = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    copied = bag(replicate(spark.range(50).withColumn("drawn", drawn())), "id", "drawn")
+    assert list(copied.values()) == [100] * 50
+
+
 def test_negative_copies_are_refused(spark):
     with pytest.raises(ValueError):
         replicate(spark.range(1), -1)
