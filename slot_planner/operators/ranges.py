roster_replicate: send records straight from the scan to their pile

Symptom: roster_replicate still shuffled every record twice before copying it: 38 MB written for about 8 MB of roster lines.
Evidence: expand_range dealt all 119,212 records out round-robin (19 MB) to expand a range of one number, which adds no rows, and the next step shuffled them again.
Fix: expand_range leaves a table where it is when the range is one fixed number. replicate_append takes the same path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 989 -> 807 s, shuffle 1.76 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4679 -> 4272 s, shuffle 10.57 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 109 -> 143 MB; with hot keys, at 1 GB of input CPU 816 -> 909 s, shuffle 1.76 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -19,7 +19,10 @@ def expand_range(
     An empty range gives no row. Ranges are cut into chunks that are dealt out to all tasks before
     they expand, so one long range neither builds a long array nor keeps a single task busy.
     There are as many tasks as ``partitions``, by default the session's number for a shuffle.
+    A fixed range of one number adds no rows, so the table then stays where it is.
     """
+    if isinstance(first, int) and isinstance(last, int) and first == last:
+        return table.withColumn(name, F.lit(first).cast("long"))
     chunk_rows = small_rows(table.sparkSession)
     bounds = {"_from": as_column(first).cast("long"), "_to": as_column(last).cast("long")}
     return (

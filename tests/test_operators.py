@@ -67,6 +67,14 @@ def test_ranges_may_be_empty_negative_or_longer_than_a_chunk(spark):
     assert bag(summary) == Counter([("a", 4, -2), ("d", long, long * (long + 1) // 2)])
 
 
+def test_a_range_of_one_number_shuffles_nothing(spark):
+    rows = table(spark, [("a",), ("a",), (None,)], "name string")
+    fixed, computed = expand_range(rows, 7, 7, "n"), expand_range(rows, F.lit(7), F.lit(7), "n")
+    assert bag(fixed) == bag(computed) == {("a", 7): 2, (None, 7): 1}
+    assert fixed.dtypes == computed.dtypes
+    assert "Exchange" not in physical_plan(fixed)
+
+
 def test_binary_search_counts_the_elements_reached(spark):
     values = spark.range(-1, 9).selectExpr("id", "array(0, 2, 2, 2, 7) AS sorted")
     found = search_sorted(values, F.col("sorted"), 2**20, lambda element: element <= F.col("id"), "found")
@@ -113,7 +121,7 @@ def test_a_small_table_is_mixed_in_every_one_of_many_partitions(spark):
 
 def test_the_hands_of_a_row_share_one_shuffle(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        assert shuffled_rows(spark, replicate(spark.range(5000), append=True).toArrow) <= 2 * 5000
+        assert shuffled_rows(spark, replicate(spark.range(5000), append=True).toArrow) == 5000
 
 
 @pytest.mark.parametrize("partitions", [8, 12, 32])
