dose_eligibility_audit: join doses, changes and roster by person once

Symptom: dose_eligibility_audit wrote and read 332 MB of shuffle for 0.09 GB of input.
Evidence: The roster was shuffled five times (181 MB) to build and join two lookups, and every person took the as-of join's minute-by-minute plan for busy keys (six shuffles, 103 MB).
Fix: Partition the three inputs by person once and join them there; only busy people still go minute by minute. The roster travels as each person's lowest and highest city, and is scanned again for the doses whose city sorts between those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 487 -> 289 s, shuffle 3.43 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.65 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 176 -> 210 MB; at 6 GB of input CPU 1938 -> 951 s, shuffle 23.09 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 5.80 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 528 -> 300 s, shuffle 3.43 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.65 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 176 -> 210 MB.

@@ -5,15 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slot_planner.functions.columns import quote, quote_all
-from slot_planner.operators.joins import lookup_join
+from slot_planner.functions.columns import all_present, quote, quote_all
+from slot_planner.operators.joins import busy_keys, lookup_join
 
 
-def as_of_join(rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str, lookup: DataFrame | None = None
+) -> DataFrame:
     """Give each row the other columns of its key's latest event that is not after it, or nulls.
 
     Times are timestamps without a zone. Of events at one moment, the last by those columns wins.
-    Null keys and times match nothing.
+    Null keys and times match nothing. A ``lookup``, with at most one row per key, adds its columns too.
+
+    Rows, events and lookup are shuffled once, by key. Only the keys that are too busy for one task
+    are set aside and joined minute by minute, which takes several shuffles.
+    """
+    has_key = all_present([key])
+    keyed, events = rows.where(has_key), events.where(all_present([key, event_time]))
+    busy = busy_keys(keyed.select(quote(key)).union(events.select(quote(key))), key)
+    is_busy = F.col(quote(key)).isin(busy)
+
+    joined = _by_key(keyed.where(~is_busy), events.where(~is_busy), key, row_time, event_time)
+    if lookup is not None:
+        joined = joined.join(lookup.hint("merge"), key, "left")
+    if busy:
+        set_aside = keyed.where(is_busy)
+        if lookup is not None:
+            set_aside = lookup_join(set_aside, lookup.where(is_busy), key, "left")
+        joined = joined.unionByName(_by_minute(set_aside, events.where(is_busy), key, row_time, event_time))
+    return rows.where(~has_key).unionByName(joined, allowMissingColumns=True)
+
+
+def _by_key(rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str) -> DataFrame:
+    """Sort each key's rows among its events, and carry the latest event along."""
+    payload = [name for name in events.columns if name not in (key, event_time)]
+    event = F.struct(*quote_all([event_time, *payload])).alias("_event")
+    told = events.select(quote(key), F.col(quote(event_time)).alias(row_time), event)
+    return (
+        rows.unionByName(told, allowMissingColumns=True)
+        .withColumn("_latest", F.max("_event").over(Window.partitionBy(quote(key)).orderBy(quote(row_time))))
+        .where("_event IS NULL")
+        .select(*quote_all(rows.columns), *(F.col("_latest").getField(name).alias(name) for name in payload))
+    )
+
+
+def _by_minute(rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str) -> DataFrame:
+    """The same for keys with any number of rows and events.
 
     Rows and events are first reduced to one per key and moment. The latest event is then carried
     along within each minute, and from minute to minute. So no window holds all of a busy key's rows.

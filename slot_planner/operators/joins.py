@@ -47,6 +47,11 @@ def with_shared_keys(rows: DataFrame, key: Names) -> DataFrame:
     return lookup_join(rows, repeated, key, "semi")
 
 
+def busy_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key``, at most ``MAX_SHARES``, that a sample shows to have more than ``small_rows`` rows."""
+    return [row[key] for row in _hot_keys(rows, [key], MAX_SHARES).collect()]
+
+
 def measured_bytes(table: DataFrame) -> int:
     """About how much memory a table takes when broadcast: its index, a word per field, and longer content."""
     variable = (StringType, BinaryType, ArrayType, MapType, StructType)

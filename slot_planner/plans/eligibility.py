@@ -24,11 +24,11 @@ def dose_eligibility_audit(visits: DataFrame, roster: DataFrame, changes: DataFr
     doses = pin(once_each(doses, "visit_id", "person", "city", "given_at"))
     valid = changes.where(F.col("change_type").isin(*CHANGE_TYPES)).withColumn("person", person_key())
     valid = valid.selectExpr("person", "changed_at", "change_id", "change_type", "city AS moved_to")
-    places = roster.select(person_key().alias("person"), "city").where("person IS NOT NULL").distinct()
-    places = pin(places.withColumn("listed_there", F.lit(True)))
-    people = places.groupBy("person").agg(F.expr("count(city) > 0 AS has_city"))
+    places = roster.select(person_key().alias("person"), "city").where("person IS NOT NULL")
+    people = places.groupBy("person").agg(F.min("city").alias("lowest"), F.max("city").alias("highest"))
+    people = people.withColumn("has_city", F.col("lowest").isNotNull())
 
-    audited = lookup_join(as_of_join(doses, valid, "person", "given_at", "changed_at"), people, "person", "left")
+    audited = pin(as_of_join(doses, valid, "person", "given_at", "changed_at", lookup=people).drop("given_at"))
     verdict = """CASE
         WHEN person IS NULL THEN 'no_person'
         WHEN change_type = 'leave' THEN 'left'
@@ -36,5 +36,17 @@ def dose_eligibility_audit(visits: DataFrame, roster: DataFrame, changes: DataFr
         WHEN city IS NULL OR if(change_id IS NULL, NOT has_city, moved_to IS NULL) THEN 'no_city'
         WHEN if(change_id IS NULL, listed_there, moved_to = city) THEN 'ok'
         ELSE 'other_city' END AS verdict"""
-    audited = lookup_join(audited, places, ["person", "city"], "left")
-    return audited.selectExpr("visit_id", "person", "city", "change_id", verdict)
+    return _with_listed_there(audited, places).selectExpr("visit_id", "person", "city", "change_id", verdict)
+
+
+def _with_listed_there(doses: DataFrame, places: DataFrame) -> DataFrame:
+    """Add ``listed_there``, which for a dose without a change is true if ``places`` has its person and city.
+
+    The person's ``lowest`` and ``highest`` city settle that, unless the dose's city sorts between
+    them. Only those doses are sought among all places.
+    """
+    place = ["person", "city"]
+    unsettled = doses.where("change_id IS NULL AND lowest < city AND city < highest").select(*place).distinct()
+    found = lookup_join(places, unsettled, place, "semi").distinct().withColumn("found", F.lit(True))
+    marked = lookup_join(doses, found, place, "left")
+    return marked.withColumn("listed_there", F.expr("city IN (lowest, highest) OR found"))
